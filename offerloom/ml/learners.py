@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.classification import Classifier, RandomForestClassifier
+from pyspark.ml.classification import Classifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,38 +26,6 @@ MAX_ROWS_PER_TASK = 1_000_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """How a random forest is grown. Deeper trees than these did not score better when held out."""
-
-    num_trees: int = 100
-    max_depth: int = 10
-    min_leaf_rows: int = 1
-    feature_subset: str = "sqrt"
-    max_bins: int = 32
-    seed: int = 0
-
-    def classifier(self) -> RandomForestClassifier:
-        """A forest that splits by Gini impurity."""
-        return RandomForestClassifier(featureSubsetStrategy=self.feature_subset, **self._shared())
-
-    def regressor(self) -> RandomForestRegressor:
-        """A forest that splits by variance, with every feature a candidate at every split."""
-        return RandomForestRegressor(featureSubsetStrategy="all", **self._shared())
-
-    def _shared(self) -> dict[str, int]:
-        return {
-            "numTrees": self.num_trees,
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "maxBins": self.max_bins,
-            "seed": self.seed,
-        }
-
-
-DEFAULT_FOREST = ForestSettings()
-
-
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to use the cluster, as far as that leaves each a sensible number of rows."""
     at_most = math.ceil(n_rows / MIN_ROWS_PER_TASK)

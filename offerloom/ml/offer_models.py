@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerloom.ml.learners import DEFAULT_FOREST, FittedModel, ForestSettings, Learner
+from offerloom.ml.forests import ForestSettings, load_classifier
+from offerloom.ml.learners import FittedModel, Learner
 from offerloom.operators.examples import CANDIDATES, LABEL
 from offerloom.operators.offers import OFFER_KEY
 from offerloom.session import run_concurrently
@@ -51,6 +51,14 @@ class OfferSlice:
     rows: DataFrame
     n_rows: int
 
+    def learner(self, forest: ForestSettings) -> Learner:
+        """A forest that predicts completion from the spec's features."""
+        return Learner(forest.classifier(), self.spec.features, LABEL)
+
+    def fit(self, forest: ForestSettings) -> FittedModel:
+        """Fit that forest on all the rows."""
+        return self.learner(forest).fit(self.rows, self.n_rows)
+
 
 def trainable_slices(
     train: DataFrame, specs: Iterable[ModelSpec], min_per_label: int = 1
@@ -92,16 +100,12 @@ class OfferModels:
 
     @classmethod
     def train(
-        cls, train: DataFrame, specs: Iterable[ModelSpec], forest: ForestSettings = DEFAULT_FOREST
+        cls, train: DataFrame, specs: Iterable[ModelSpec], forest: ForestSettings
     ) -> "OfferModels":
         """Fit a forest for each spec whose train rows hold both labels."""
         slices, skipped = trainable_slices(train, specs)
-
-        def fit(part: OfferSlice) -> tuple[str, FittedModel]:
-            learner = Learner(forest.classifier(), part.spec.features, LABEL)
-            return part.spec.key, learner.fit(part.rows, part.n_rows)
-
-        models = dict(run_concurrently(train.sparkSession, fit, slices))
+        forests = run_concurrently(train.sparkSession, lambda part: part.fit(forest), slices)
+        models = {part.spec.key: fitted for part, fitted in zip(slices, forests)}
         return cls(train.sparkSession, [part.spec for part in slices], models, skipped)
 
     def spec_table(self) -> DataFrame:
@@ -151,7 +155,7 @@ class OfferModels:
         index = {folder: ModelSpec(**entry) for folder, entry in json.loads(text).items()}
 
         def load_forest(folder: str) -> tuple[str, FittedModel]:
-            forest = RandomForestClassificationModel.load(f"{path}/{folder}")
+            forest = load_classifier(f"{path}/{folder}")
             return index[folder].key, FittedModel(forest, index[folder].features)
 
         return cls(spark, list(index.values()), dict(run_concurrently(spark, load_forest, index)))

@@ -1,8 +1,8 @@
 """Attribution of views and completions to the receipts that led to them.
 
-Everything here starts from :func:`~offerloom.operators.events.offer_hours`. At that grain one
-customer and offer have at most one row per hour of the campaign, however many events the
-account produced, and that bounds every window and list below.
+Everything here starts from :func:`~offerloom.operators.events.hourly_activity`. At that grain a
+customer has at most one row per offer and hour of the campaign, however many events the account
+produced, and that bounds every window and list below.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -36,6 +36,27 @@ def with_latest_receipt(offer_hours: DataFrame) -> DataFrame:
     return offer_hours.withColumn("offer_received_time", F.coalesce(latest, F.lit(NO_TIME)))
 
 
+def by_customer(activity: DataFrame) -> DataFrame:
+    """Shuffle once, for all the windows, groups and joins that have the customer in their key."""
+    return activity.repartition("customer_id")
+
+
+def in_same_hour(aggregate: str) -> Column:
+    """A SQL aggregate over all of the customer's rows for this hour."""
+    return F.expr(f"{aggregate} OVER (PARTITION BY customer_id, time)")
+
+
+def with_view_hours(activity: DataFrame) -> DataFrame:
+    """Add the latest receipt, and ``view_hours``: how many hours since then have had a view."""
+    so_far = _hours_up_to(Window.currentRow)
+    before_receipt = F.expr("if(receipts > 0, view_hours - int(views > 0), 0)")
+    return (
+        with_latest_receipt(activity)
+        .withColumn("view_hours", F.count(_hour_with("views")).over(so_far))
+        .withColumn("view_hours", F.col("view_hours") - F.max(before_receipt).over(so_far))
+    )
+
+
 def attribute_completions(offer_hours: DataFrame) -> DataFrame:
     """One row per customer, offer and ``time`` of a completion, with its receipt and views.
 
@@ -56,17 +77,15 @@ def attribute_completions(offer_hours: DataFrame) -> DataFrame:
     ).withColumn("view_times", F.expr("filter(view_times, viewed -> viewed <= time)"))
 
 
-def label_receipts(offer_hours: DataFrame, purchase_hours: DataFrame) -> DataFrame:
+def label_receipts(activity: DataFrame) -> DataFrame:
     """One row per distinct receipt and completion hour attributed to it.
 
     A completion counts only in an hour in which the customer bought something. A receipt
     without any has one row, with ``offer_completed`` 0 and ``offer_completed_time`` -1.
     """
-    bought = purchase_hours.select(*CUSTOMER_HOUR, F.lit(True).alias("bought"))
     hours = (
-        offer_hours.where("receipts > 0 OR completions > 0")
-        .join(bought, CUSTOMER_HOUR, "left")
-        .withColumn("completed", F.expr("completions > 0 AND bought IS NOT NULL"))
+        by_customer(activity)
+        .withColumn("completed", F.expr("completions > 0") & (in_same_hour("sum(purchases)") > 0))
         .where("receipts > 0 OR completed")
     )
     # Only receipts and counted completions are left, so a next row that is no receipt is a
@@ -84,24 +103,22 @@ def label_receipts(offer_hours: DataFrame, purchase_hours: DataFrame) -> DataFra
     )
 
 
-def audit_attribution(
-    offer_hours: DataFrame, purchase_hours: DataFrame, offers: DataFrame
-) -> DataFrame:
+def audit_attribution(activity: DataFrame, offers: DataFrame) -> DataFrame:
     """Count each catalogue offer's distinct completions by how far their attribution holds.
 
     A completion falls in the first class that fits: no purchase in its hour, no earlier receipt,
     the latest receipt had expired, the receipt before that was still open too, or clean.
     """
     receipt_before = F.max(_hour_with("receipts")).over(_hours_up_to(-1))
+    hours = by_customer(activity).withColumn("bought", in_same_hour("sum(purchases)") > 0)
     completions = (
-        with_latest_receipt(offer_hours.where("receipts > 0 OR completions > 0"))
+        with_latest_receipt(hours.where("receipts > 0 OR completions > 0"))
         .withColumn("superseded", F.when(F.col("receipts") > 0, receipt_before))
         .withColumn("previous_receipt", F.max("superseded").over(_hours_up_to(Window.currentRow)))
         .where("completions > 0")
-        .join(purchase_hours, CUSTOMER_HOUR, "left")
     )
     verdict = F.expr(
-        f"""CASE WHEN purchases IS NULL THEN 'no_transaction'
+        f"""CASE WHEN NOT bought THEN 'no_transaction'
                  WHEN offer_received_time = {NO_TIME} THEN 'no_receipt'
                  WHEN time - offer_received_time > duration THEN 'expired'
                  WHEN time - previous_receipt <= duration THEN 'ambiguous'

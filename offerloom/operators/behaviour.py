@@ -1,123 +1,144 @@
 """What each customer has done over their lifetime: spend, and response to offers.
 
-There is one aggregation over the engagement mart and one over the offer events. Callers select
-the columns they want, and the optimizer drops the totals and joins that those do not need.
+Most features are defined on the rows of the engagement mart, which repeats a purchase for each
+completed offer and view hour. They are summed from a *ledger*, whose rows say how much they
+stand for, and which can be drawn from a stored mart or straight from the log:
+
+``purchases``, ``completing``, ``direct``
+    Purchases, each counted once, and whether they completed an offer and met its difficulty alone.
+``mart_cents``
+    Spend, counted once for each mart row.
+``completed_rows``, ``viewed``, ``offer_received_time``
+    Completed mart rows, whether they have a view, and their receipt.
+``receipts``, ``views``, ``completions``
+    Offer events as logged.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.numeric import from_cents, ratio, round_half_even
+from offerloom.functions.numeric import to_cents
+from offerloom.operators.attribution import by_customer, in_same_hour, with_view_hours
+from offerloom.operators.events import hourly_activity
 from offerloom.operators.offers import CHANNELS, INFORMATIONAL, with_offer
+from offerloom.sources.schemas import OFFER_ATTRIBUTES
 
 # How offer types and stages are spelled in feature names.
 _TYPE_NAMES = {"bogo": "bogo", INFORMATIONAL: "info", "discount": "discount"}
 _STAGE_NAMES = {"receipts": "received", "views": "viewed", "completions": "completed"}
 
-# Sums over all mart rows count a purchase again for each offer and view hour. Sums over the
-# leading rows count it once.
-_PURCHASE_TOTALS = {
-    "mart_rows": "sum(purchases)",
-    "purchase_span": "max(transaction_time) - min(transaction_time)",
-    "oc_cents": "sum(offer_completed * spend_cents)",
-    "no_oc_cents": "sum((1 - offer_completed) * spend_cents)",
-    "transaction_cnt": "sum(leading * purchases)",
-    "num_transactions_oc": "sum(leading * offer_completed * purchases)",
-    "num_transactions_oc_direct": (
-        "sum(leading * offer_completed * int(whole_amount >= difficulty) * purchases)"
-    ),
-    "num_offer_completed": "sum(offer_completed * purchases)",
-    "num_offer_completed_viewed": "sum(offer_viewed * purchases)",
-    "total_reward_amount": "double(sum(reward * purchases))",
-    "completion_hours": "sum(double(offer_completed_time - offer_received_time) * purchases)",
-    # This keeps one counter per distinct duration, of which the catalogue has only a few.
-    "median_offer_duration": "percentile(if(offer_completed = 1, duration, NULL), 0.5, purchases)",
-    **{f"num_oc_ch_{channel}": f"sum(ch_{channel} * purchases)" for channel in CHANNELS},
+
+def _per(total: str, count: str, places: int | None = None) -> str:
+    """SQL for a quotient, optionally rounded as by ``round_half_even``; null for a 0 divisor."""
+    quotient = f"try_divide({total}, {count})"
+    return quotient if places is None else f"rint({quotient} * 1e{places}) / 1e{places}"
+
+
+def _mean_gap(hour: str, count: str) -> str:
+    """Consecutive gaps add up to last minus first, so their mean needs no sorting."""
+    return _per(f"max({hour}) - min({hour})", f"{count} - 1")
+
+
+_PURCHASES = "sum(purchases)"
+_COMPLETING = "sum(if(completing, purchases, 0))"
+_NOT_COMPLETING = "sum(if(completing, 0, purchases))"
+_DIRECT = "sum(if(completing AND direct, purchases, 0))"
+_SPEND = "sum(mart_cents) / 100"
+_COMPLETING_SPEND = "sum(if(completing, mart_cents, 0)) / 100"
+_OTHER_SPEND = "sum(if(completing, 0, mart_cents)) / 100"
+_COMPLETED = "sum(completed_rows)"
+_REWARD = "double(sum(reward * completed_rows))"
+_RECEIPT_HOUR = "if(receipts > 0, time, NULL)"
+_BY_TYPE = {
+    f"num_{type_name}_offer_{stage}": f"sum(if(offer_type = '{offer_type}', {count}, 0))"
+    for count, stage in _STAGE_NAMES.items()
+    for offer_type, type_name in _TYPE_NAMES.items()
 }
 
-_OFFER_TOTALS = {
+# Each feature as an aggregate over a customer's ledger rows. Undefined values become 0.
+FEATURE_DEFINITIONS = {
+    "transaction_amount": _SPEND,
+    "transaction_cnt": _PURCHASES,
+    "transaction_aos": _per(_SPEND, _PURCHASES, places=2),
+    "transaction_oc_amount": _COMPLETING_SPEND,
+    "transaction_aos_oc": _per(_COMPLETING_SPEND, _COMPLETING),
+    "transaction_no_oc_amount": _OTHER_SPEND,
+    "transaction_aos_no_oc": _per(_OTHER_SPEND, _NOT_COMPLETING),
+    "num_transactions_no_oc": _NOT_COMPLETING,
+    "num_transactions_oc_direct": _DIRECT,
+    "num_transactions_oc_indirect": f"{_COMPLETING} - {_DIRECT}",
+    "percent_oc_direct_transactions": _per(_DIRECT, _PURCHASES, places=4),
+    "avg_hrs_bw_transactions": _mean_gap(
+        "if(purchases > 0, time, NULL)", f"{_NOT_COMPLETING} + {_COMPLETED}"
+    ),
     "num_offer_received": "sum(receipts)",
     "num_offer_viewed": "sum(views)",
-    "first_receipt": "min(if(receipts > 0, time, NULL))",
-    "last_receipt": "max(if(receipts > 0, time, NULL))",
-    **{
-        f"num_{type_name}_offer_{stage}": f"sum(if(offer_type = '{offer_type}', {count}, 0))"
-        for count, stage in _STAGE_NAMES.items()
-        for offer_type, type_name in _TYPE_NAMES.items()
-    },
+    **_BY_TYPE,
+    "num_offer_completed": _COMPLETED,
+    "num_offer_completed_viewed": "sum(if(viewed, completed_rows, 0))",
+    "num_offer_completed_not_viewed": "sum(if(viewed, 0, completed_rows))",
+    **{f"num_oc_ch_{channel}": f"sum(ch_{channel} * completed_rows)" for channel in CHANNELS},
+    "offer_view_rate": _per("sum(views)", "sum(receipts)", places=2),
+    "offer_completion_rate": _per(
+        _COMPLETED, f"sum(receipts) - {_BY_TYPE['num_info_offer_received']}", places=2
+    ),
+    "info_view_rate": _per(_BY_TYPE["num_info_offer_viewed"], _BY_TYPE["num_info_offer_received"]),
+    "total_reward_amount": _REWARD,
+    "avg_reward_per_oc_transaction": _per(_REWARD, _COMPLETING, places=2),
+    # This keeps one counter per distinct duration, of which the catalogue has only a few.
+    "median_offer_duration": "percentile(coalesce(duration, 0), 0.5, completed_rows)",
+    "avg_offer_completion_time": _per(
+        "sum(double(time - offer_received_time) * completed_rows)", _COMPLETED
+    ),
+    # A single receipt has no gap, so the wait for it since the campaign began stands in.
+    "avg_offer_received_freq": (
+        f"if(sum(receipts) = 1, min({_RECEIPT_HOUR}), {_mean_gap(_RECEIPT_HOUR, 'sum(receipts)')})"
+    ),
 }
 
-_HELPER_TOTALS = (
-    "mart_rows",
-    "purchase_span",
-    "oc_cents",
-    "no_oc_cents",
-    "num_transactions_oc",
-    "completion_hours",
-    "first_receipt",
-    "last_receipt",
-)
-
-
-def customer_behaviour(
-    customers: DataFrame, condensed_mart: DataFrame, offer_hours: DataFrame, offers: DataFrame
-) -> DataFrame:
-    """Add the behaviour features to ``customers``. They are 0 for a customer without events."""
-    # A purchase's leading row is that of the hardest offer it completed.
-    purchase = Window.partitionBy("customer_id", "transaction_time", "whole_amount")
-    leading = F.row_number().over(purchase.orderBy(F.desc("difficulty"))) == 1
-    purchases = condensed_mart.withColumn("leading", leading.cast("int"))
-    typed_hours = with_offer(offer_hours, offers, ["offer_type"], "left")
-    return (
-        customers.join(_totals(purchases, _PURCHASE_TOTALS), "customer_id", "left")
-        .join(_totals(typed_hours, _OFFER_TOTALS), "customer_id", "left")
-        .fillna(0, [*_PURCHASE_TOTALS, *_OFFER_TOTALS])
-        .withColumns({**_spend_features(), **_response_features()})
-        .drop(*_HELPER_TOTALS)
+
+def ledger_from_log(events: DataFrame, offers: DataFrame) -> DataFrame:
+    """Count the mart's rows without making them, in one pass over the valid events.
+
+    Amounts matter only against difficulties, which are whole numbers with a known maximum. So
+    a customer's purchases of one hour fold into one row for each whole amount up to that.
+    """
+    highest_difficulty = offers.agg(F.coalesce(F.max("difficulty"), F.lit(0))).scalar()
+    tiered = events.withColumn("tier", F.least(F.expr("amount_cents div 100"), highest_difficulty))
+    activity = with_view_hours(by_customer(hourly_activity(tiered, "tier")))
+    rows_per_purchase = "if(completions > 0, greatest(view_hours, 1), 0)"
+    hardest = "max(if(completions > 0, coalesce(difficulty, 0), NULL))"
+    return with_offer(activity, offers, ["offer_type", *OFFER_ATTRIBUTES.names], "left").withColumns(
+        {
+            "completing": in_same_hour("sum(completions)") > 0,
+            "direct": F.col("tier") >= in_same_hour(hardest),
+            "mart_cents": F.col("spend_cents")
+            * F.greatest(in_same_hour(f"sum({rows_per_purchase})"), F.lit(1)),
+            "completed_rows": F.expr(rows_per_purchase) * in_same_hour("sum(purchases)"),
+            "viewed": F.expr("view_hours > 0"),
+        }
     )
 
 
-def _totals(rows: DataFrame, totals: dict[str, str]) -> DataFrame:
-    aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
-    return rows.groupBy("customer_id").agg(*aggregates)
-
-
-def _spend_features() -> dict[str, Column]:
-    amount = from_cents(F.expr("oc_cents + no_oc_cents"))
-    not_completing = F.expr("transaction_cnt - num_transactions_oc")
-    direct_share = ratio("num_transactions_oc_direct", "transaction_cnt")
-    return {
-        "transaction_amount": amount,
-        "transaction_aos": round_half_even(ratio(amount, "transaction_cnt"), 2),
-        "transaction_oc_amount": from_cents("oc_cents"),
-        "transaction_aos_oc": ratio(from_cents("oc_cents"), "num_transactions_oc"),
-        "transaction_no_oc_amount": from_cents("no_oc_cents"),
-        "transaction_aos_no_oc": ratio(from_cents("no_oc_cents"), not_completing),
-        "num_transactions_no_oc": not_completing,
-        "num_transactions_oc_indirect": F.expr("num_transactions_oc - num_transactions_oc_direct"),
-        "percent_oc_direct_transactions": round_half_even(direct_share, 4),
-        "avg_hrs_bw_transactions": _mean_gap(F.col("purchase_span"), "mart_rows"),
-    }
-
-
-def _response_features() -> dict[str, Column]:
-    redeemable = F.expr("num_offer_received - num_info_offer_received")
-    not_viewed = F.expr("num_offer_completed - num_offer_completed_viewed")
-    reward = ratio("total_reward_amount", "num_transactions_oc")
-    receipt_gap = _mean_gap(F.expr("last_receipt - first_receipt"), "num_offer_received")
-    # A single receipt has no gap, so the wait for it since the campaign began stands in.
-    only_receipt = F.expr("if(num_offer_received = 1, first_receipt, NULL)")
-    return {
-        "num_offer_completed_not_viewed": not_viewed,
-        "offer_view_rate": round_half_even(ratio("num_offer_viewed", "num_offer_received"), 2),
-        "offer_completion_rate": round_half_even(ratio("num_offer_completed", redeemable), 2),
-        "info_view_rate": ratio("num_info_offer_viewed", "num_info_offer_received"),
-        "avg_reward_per_oc_transaction": round_half_even(reward, 2),
-        "avg_offer_completion_time": ratio("completion_hours", "num_offer_completed"),
-        "avg_offer_received_freq": F.coalesce(only_receipt, receipt_gap),
-    }
-
-
-def _mean_gap(span: Column, count: str) -> Column:
-    """Consecutive gaps add up to last minus first, so their mean needs no sorting."""
-    return ratio(span, F.expr(f"greatest({count} - 1, 0)"))
+def ledger_from_mart(mart: DataFrame, offer_hours: DataFrame, offers: DataFrame) -> DataFrame:
+    """Take the mart's rows as they are. A purchase counts on the row of its hardest offer."""
+    place = "row_number() OVER (PARTITION BY transaction_id ORDER BY difficulty DESC)"
+    purchases = mart.withColumnRenamed("transaction_time", "time").withColumns(
+        {
+            "purchases": F.expr(f"bigint({place} = 1)"),
+            "completing": F.expr("offer_completed = 1"),
+            "direct": F.expr("transaction_amount >= difficulty"),
+            "mart_cents": to_cents("transaction_amount"),
+            "completed_rows": F.expr("bigint(offer_completed)"),
+            "viewed": F.expr("offer_viewed = 1"),
+        }
+    )
+    offer_events = with_offer(offer_hours, offers, ["offer_type"], "left")
+    return purchases.unionByName(offer_events, allowMissingColumns=True)
+
+
+def customer_behaviour(customers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add all behaviour features to ``customers``. Those that go unused are never computed."""
+    features = [F.expr(f"{value} AS {name}") for name, value in FEATURE_DEFINITIONS.items()]
+    totals = ledger.groupBy("customer_id").agg(*features)
+    return customers.join(totals, "customer_id", "left").fillna(0, list(FEATURE_DEFINITIONS))

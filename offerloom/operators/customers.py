@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.keys import STABLE_HASH_RANGE, stable_hash
-from offerloom.functions.literals import array_literal
 from offerloom.functions.numeric import log_or_zero
 from offerloom.sources.schemas import MEASURED_FEATURES, MODEL_FEATURES
 
@@ -62,18 +61,18 @@ def encode_features(features: DataFrame) -> DataFrame:
     Gender becomes three flags, and each bin label its bin number. The codes are fixed, so a
     saved model means the same for any set of customers.
     """
-    bin_numbers = []
-    for prefix, bins in BINNED_MEASURES.values():
-        label = f"{prefix}_quantile_label"
-        place = F.array_position(array_literal(bin_labels(bins), "string"), F.col(label))
-        bin_numbers.append(F.greatest(place - 1, F.lit(0)).cast("int").alias(f"{label}_enc"))
-    return features.select(
+    bin_numbers = [
+        f"int(greatest(find_in_set({prefix}_quantile_label, '{','.join(bin_labels(bins))}') - 1, 0))"
+        f" AS {prefix}_quantile_label_enc"
+        for prefix, bins in BINNED_MEASURES.values()
+    ]
+    return features.selectExpr(
         "customer_id",
         "split",
         *MEASURED_FEATURES.names,
-        F.expr("if(gender = 'F', 1, 0) AS gender_F"),
-        F.expr("if(gender = 'M', 1, 0) AS gender_M"),
-        F.expr("if(gender IN ('F', 'M'), 0, 1) AS gender_Missing"),
+        "if(gender = 'F', 1, 0) AS gender_F",
+        "if(gender = 'M', 1, 0) AS gender_M",
+        "if(gender IN ('F', 'M'), 0, 1) AS gender_Missing",
         *bin_numbers,
     ).fillna(0)
 

@@ -29,7 +29,7 @@ def payload() -> Column:
 
 def is_kind(*kinds: str) -> Column:
     """True for events of any of the given kinds."""
-    return F.col("event").isin(*kinds)
+    return F.expr(f"event IN ({', '.join(map(repr, kinds))})")
 
 
 def count_kind(kind: str) -> Column:
@@ -54,7 +54,8 @@ def valid_events(log: DataFrame) -> DataFrame:
     Transactions get ``amount_cents`` and the other kinds ``offer_id``. Every operator with an
     ``events`` argument expects this form. It works on streams too.
     """
-    delivery = F.col("batch_no") if "batch_no" in log.columns else F.lit(None).cast("int")
+    if "batch_no" not in log.columns:
+        log = log.withColumn("batch_no", F.lit(None).cast("int"))
     return log.where(reduce(and_, _requirements().values())).select(
         F.col("person").alias("customer_id"),
         "event",
@@ -62,7 +63,7 @@ def valid_events(log: DataFrame) -> DataFrame:
         payload().alias("payload"),
         F.when(~is_kind(TRANSACTION), payload()).alias("offer_id"),
         F.when(is_kind(TRANSACTION), to_cents(payload())).alias("amount_cents"),
-        delivery.alias("batch_no"),
+        "batch_no",
     )
 
 
@@ -129,28 +130,33 @@ def offer_stage(events: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def purchase_hours(events: DataFrame) -> DataFrame:
-    """One row per customer and hour with a purchase: ``purchases`` and ``spend_cents``.
+def hourly_activity(events: DataFrame, *detail: str) -> DataFrame:
+    """Count events per customer, hour, offer and ``detail``. Purchases have a null offer.
 
-    However much one account buys, it is left with no more rows than the campaign has hours.
+    The counts are ``receipts``, ``views``, ``completions`` and ``purchases``, with their
+    ``spend_cents``. This is the step that tames a busy account: whatever share of the log it
+    holds, it is left with a few rows for each hour of the campaign.
     """
-    return (
-        events.where(is_kind(TRANSACTION))
-        .groupBy("customer_id", "time")
-        .agg(F.count("*").alias("purchases"), F.sum("amount_cents").alias("spend_cents"))
+    return events.groupBy("customer_id", "offer_id", "time", *detail).agg(
+        count_kind(RECEIVED).alias("receipts"),
+        count_kind(VIEWED).alias("views"),
+        count_kind(COMPLETED).alias("completions"),
+        count_kind(TRANSACTION).alias("purchases"),
+        F.sum("amount_cents").alias("spend_cents"),
     )
 
 
 def offer_hours(events: DataFrame) -> DataFrame:
-    """One row per customer, offer and hour: ``receipts``, ``views`` and ``completions``."""
+    """The :func:`hourly_activity` of receipts, views and completions alone."""
+    return hourly_activity(events.where(is_kind(*OFFER_EVENTS))).drop("purchases", "spend_cents")
+
+
+def purchase_hours(events: DataFrame) -> DataFrame:
+    """One row per customer and hour with a purchase: ``purchases`` and ``spend_cents``."""
     return (
-        events.where(is_kind(*OFFER_EVENTS))
-        .groupBy("customer_id", "offer_id", "time")
-        .agg(
-            count_kind(RECEIVED).alias("receipts"),
-            count_kind(VIEWED).alias("views"),
-            count_kind(COMPLETED).alias("completions"),
-        )
+        events.where(is_kind(TRANSACTION))
+        .groupBy("customer_id", "time")
+        .agg(F.count("*").alias("purchases"), F.sum("amount_cents").alias("spend_cents"))
     )
 
 

@@ -22,7 +22,7 @@ def training_set(labels: DataFrame, encoded: DataFrame, offers: DataFrame) -> Da
     return (
         with_offer(labels.join(encoded, "customer_id"), offers, attributes, "left")
         .fillna(0, OFFER_ATTRIBUTES.names)
-        .select(TRAINING_SET.names)
+        .selectExpr(TRAINING_SET.names)
     )
 
 
@@ -30,6 +30,6 @@ def candidate_rows(examples: DataFrame) -> DataFrame:
     """The train rows of redeemable offers, cut to key, candidates and label, without repeats."""
     return (
         examples.where(in_split(TRAIN) & is_redeemable())
-        .select(OFFER_KEY, *CANDIDATES, LABEL)
+        .selectExpr(OFFER_KEY, *CANDIDATES, LABEL)
         .distinct()
     )

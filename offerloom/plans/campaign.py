@@ -6,10 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.ml.forests import ForestSettings
 from offerloom.ml.offer_models import ModelSpec, collect_specs
 from offerloom.ml.preprocessing import demographics_pipeline
-from offerloom.operators import attribution, customers, engagement, events, examples
-from offerloom.operators.behaviour import customer_behaviour
+from offerloom.operators import attribution, behaviour, customers, events, examples
 from offerloom.operators.offers import expand_offers
 from offerloom.sources import schemas
 from offerloom.sources.storage import local_table
@@ -48,6 +48,11 @@ class Campaign:
         """The hand-kept settings of the offer models."""
         return collect_specs(self.tables.read("model_specs"))
 
+    @cached_property
+    def forest(self) -> ForestSettings:
+        """How this session grows its forests."""
+        return ForestSettings.from_session(self.spark)
+
     @cached_property
     def events(self) -> DataFrame:
         """The valid events."""
@@ -69,10 +74,15 @@ class Campaign:
         """Distinct completions with their receipts and views."""
         return attribution.attribute_completions(self.offer_hours)
 
+    @cached_property
+    def activity_without_views(self) -> DataFrame:
+        """Receipts, completions and purchases per customer, offer and hour."""
+        return events.hourly_activity(self.events.where(~events.is_kind(events.VIEWED)))
+
     @cached_property
     def labels(self) -> DataFrame:
         """Receipts, labelled as completed or not."""
-        return attribution.label_receipts(self.offer_hours, self.purchase_hours)
+        return attribution.label_receipts(self.activity_without_views)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -93,14 +103,15 @@ class Campaign:
     def with_behaviour(self, members: DataFrame, mart: DataFrame | None = None) -> DataFrame:
         """Add behaviour features, from a stored engagement ``mart`` or else from the log."""
         if mart is None:
-            condensed = engagement.condensed_engagement(self.events, self.completions, self.offers)
+            ledger = behaviour.ledger_from_log(self.events, self.offers)
         else:
-            condensed = engagement.condense_mart(mart)
-        return customer_behaviour(members, condensed, self.offer_hours, self.offers)
+            ledger = behaviour.ledger_from_mart(mart, self.offer_hours, self.offers)
+        return behaviour.customer_behaviour(members, ledger)
 
     def features(self, mart: DataFrame | None = None) -> DataFrame:
         """The customer feature table."""
-        return self.with_behaviour(self.demographics, mart).select(schemas.CUSTOMER_FEATURES.names)
+        described = self.with_behaviour(self.demographics, mart)
+        return described.selectExpr(schemas.CUSTOMER_FEATURES.names)
 
     @cached_property
     def encoded(self) -> DataFrame:

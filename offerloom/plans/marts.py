@@ -29,9 +29,7 @@ def label_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per offer how many completions are attributed cleanly, and why the others are not."""
     campaign = Campaign(spark, data_dir)
-    return attribution.audit_attribution(
-        campaign.offer_hours, campaign.purchase_hours, campaign.offers
-    )
+    return attribution.audit_attribution(campaign.activity_without_views, campaign.offers)
 
 
 def receipt_journeys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _stored_examples(out: OutputFolder, split: str) -> DataFrame:
 def choose_features(campaign: Campaign, out: OutputFolder) -> DataFrame:
     """Store each offer's ordered feature list, chosen on the stored train rows."""
     spark = campaign.spark
-    found = selection.select_features(_stored_examples(out, TRAIN))
+    found = selection.select_features(_stored_examples(out, TRAIN), campaign.forest)
     out.report(FEATURE_LISTS, local_table(spark, found.specs(), schemas.MODEL_SPECS), JSON)
     out.report("skipped_in_selection", skipped_table(spark, found.skipped), JSON)
     chosen = local_table(spark, found.chosen, selection.CHOSEN_FEATURES)
@@ -94,7 +94,7 @@ def choose_features(campaign: Campaign, out: OutputFolder) -> DataFrame:
 def train_models(campaign: Campaign, out: OutputFolder) -> DataFrame:
     """Fit and save a forest for each stored feature list. Returns the skipped keys."""
     specs = collect_specs(out.read(FEATURE_LISTS, schemas.MODEL_SPECS, JSON))
-    family = OfferModels.train(_stored_examples(out, TRAIN), specs)
+    family = OfferModels.train(_stored_examples(out, TRAIN), specs, campaign.forest)
     family.save(out.path(MODELS))
     return out.report("skipped_in_training", skipped_table(campaign.spark, family.skipped), JSON)
 

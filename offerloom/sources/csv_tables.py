@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offerloom.sources.storage import conform, partitioned_writer
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -33,7 +35,7 @@ def write_csv(
     """
     flat = frame.withColumns({name: F.to_json(name) for name in _nested_fields(frame.schema)})
     (
-        flat.write.partitionBy(*partition_by)
+        partitioned_writer(flat, partition_by)
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .csv(path, mode="overwrite", compression="gzip", **_DIALECT)
     )
@@ -55,4 +57,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         **_DIALECT,
     )
     parsed = {name: F.from_json(name, kind) for name, kind in nested.items()}
-    return stored.withColumns(parsed).select(schema.names)
+    return conform(stored.withColumns(parsed), schema)

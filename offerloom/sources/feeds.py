@@ -64,6 +64,17 @@ def _is_one_object(line: Column) -> Column:
     return bare.startswith("{") & bare.endswith("}") & n_values.eqNullSafe(1)
 
 
+def _has_nested_text(feed: Feed) -> Column:
+    """Spark reads a list or an object into a text field as its JSON, so look at such fields again."""
+    tests = [
+        f"left({name}, 1) IN ('[', '{{')"
+        f" AND schema_of_variant(try_variant_get(try_parse_json(line), '$.{name}')) != 'STRING'"
+        for name in feed.schema.names
+        if feed.schema[name].dataType == STRING
+    ]
+    return F.expr(" OR ".join(tests))
+
+
 def _with_verdict(lines: DataFrame, problem: Column) -> DataFrame:
     is_blank = F.expr("coalesce(trim(line), '') = ''")
     status = F.when(is_blank, BLANK).when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
@@ -78,7 +89,7 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     schema = StructType([*feed.schema, *schema_of(_misfit=STRING)])
     problem = F.coalesce(
         F.when(~_is_one_object(F.col("line")), "not one JSON object"),
-        F.when(F.col("_misfit").isNotNull(), "does not fit the schema"),
+        F.when(F.col("_misfit").isNotNull() | _has_nested_text(feed), "does not fit the schema"),
         *[F.when(F.col(name).isNull(), f"missing {name}") for name in feed.required],
     )
     # A generator keeps the optimizer from parsing the line anew for each field and filter.

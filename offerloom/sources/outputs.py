@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.sources.csv_tables import read_csv, write_csv
-from offerloom.sources.storage import scratch_folder
+from offerloom.sources.storage import conform, partitioned_writer, scratch_folder
 
 TABLE_FORMAT_SETTING = "spark.offerloom.tableFormat"
 CSV, PARQUET, JSON = "csv", "parquet", "json"
@@ -42,7 +42,7 @@ class OutputFolder:
         if table_format == CSV:
             write_csv(frame, self.path(name), partition_by, keep_others)
             return
-        frame.write.partitionBy(*partition_by).save(
+        partitioned_writer(frame, partition_by).save(
             self.path(name),
             table_format,
             "overwrite",
@@ -55,7 +55,7 @@ class OutputFolder:
         if table_format == CSV:
             return read_csv(self.spark, self.path(name), schema)
         stored = self.spark.read.load(self.path(name), table_format, schema, mode="FAILFAST")
-        return stored.select(schema.names)
+        return conform(stored, schema)
 
     def publish(
         self,

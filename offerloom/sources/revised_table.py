@@ -59,22 +59,22 @@ class RevisedTable:
         rows = self._scan("revision", revisions)
         if self.key and len(revisions) > 1:
             age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("number")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
+            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
         if snapshots:
             changed = self._scan("revision", revisions).select(self.key)
             kept = self._scan("snapshot", snapshots).join(changed, self.key, "left_anti")
-            rows = rows.select(kept.columns).unionByName(kept)
-        return rows.select(self.schema.names)
+            rows = rows.unionByName(kept)
+        return rows.drop("number")
 
     def read_revision(self, revision: int) -> DataFrame:
         """The rows that one revision brought."""
-        return self._scan("revision", [revision]).select(self.schema.names)
+        return self._scan("revision", [revision]).drop("number")
 
     def read_unmerged(self) -> DataFrame:
         """The current rows and some replaced ones: a plain scan, for columns that never change."""
         snapshots, revisions = self._layout()
         rows = self._scan("snapshot", snapshots).unionByName(self._scan("revision", revisions))
-        return rows.select(self.schema.names)
+        return rows.drop("number")
 
     def _layout(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the revisions after it."""
@@ -86,7 +86,7 @@ class RevisedTable:
 
     def _store(self, rows: DataFrame, kind: str, number: int) -> None:
         folder = f"{self.path}/{kind}s/number={number}"
-        rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
+        storage.conform(rows, self.schema).write.parquet(folder, mode="overwrite")
         storage.write_note(self.spark, f"{self.path}/finished/{kind}s/{number}", "")
 
     def _scan(self, kind: str, numbers: list[int]) -> DataFrame:

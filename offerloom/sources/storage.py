@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,6 +93,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def partitioned_writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that makes few, evenly sized files rather than one per task and partition.
+
+    Adaptive execution cuts a large partition into as many tasks as its size calls for.
+    """
+    if not partition_by:
+        return frame.write
+    return frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
+def conform(frame: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, in its order and with its types."""
+    if frame.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return frame
+    return frame.to(schema.toNullable())
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into a scratch Parquet table and return a scan of that table.
 
@@ -101,9 +118,8 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.partitionBy(*partition_by).parquet(path)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    return stored.select(frame.columns) if partition_by else stored
+    partitioned_writer(frame, partition_by).parquet(path)
+    return conform(spark.read.schema(frame.schema).parquet(path), frame.schema)
 
 
 def materialize_each(
@@ -121,7 +137,7 @@ def materialize_each(
 
     def write_part(numbered: tuple[int, Item]) -> None:
         number, item = numbered
-        build(item).select(schema.names).write.parquet(f"{folder}/{number}")
+        conform(build(item), schema).write.parquet(f"{folder}/{number}")
 
     run_concurrently(spark, write_part, enumerate(items))
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)

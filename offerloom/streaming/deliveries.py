@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from offerloom.operators.attribution import attribute_completions
 from offerloom.operators.engagement import engagement_mart
-from offerloom.operators.events import transactions
+from offerloom.operators.events import OFFER_EVENTS, is_kind, transactions
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.revised_table import RevisedTable
 from offerloom.sources.schemas import ENGAGEMENT_MART, PROFILES
 from offerloom.sources.storage import materialize
-from offerloom.streaming.history import CUSTOMER_OFFER, OfferHistory
+from offerloom.streaming.history import CUSTOMER_OFFER, ActivityHistory
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -27,7 +27,7 @@ class IncrementalMart:
 
     def __init__(self, spark: SparkSession, path: str):
         self._mart = RevisedTable(spark, path, ENGAGEMENT_MART, ["transaction_id"])
-        self._history = OfferHistory(spark, f"{path}/offer_history")
+        self._history = ActivityHistory(spark, f"{path}/history")
 
     def applied(self) -> list[int]:
         """The numbers of the finished deliveries."""
@@ -41,7 +41,7 @@ class IncrementalMart:
         """Merge in one delivery's valid events. A finished delivery is left alone."""
         if batch_no in self.applied():
             return
-        arrived = self._history.add(events, batch_no)
+        arrived = self._history.add(events.where(is_kind(*OFFER_EVENTS)), batch_no)
         completed = self._history.completions().withColumnRenamed("time", "transaction_time")
 
         purchases = transactions(events.withColumn("batch_no", F.lit(batch_no)))
@@ -51,7 +51,7 @@ class IncrementalMart:
 
         hours = broadcast_if_small(purchases.select(_PURCHASE_HOUR).distinct())
         involved = completed.join(hours, _PURCHASE_HOUR, "left_semi")
-        completions = attribute_completions(self._history.hours_of(involved))
+        completions = attribute_completions(self._history.offer_hours(involved))
         self._mart.write(engagement_mart(purchases, completions, offers), batch_no)
 
     def _revised(self, arrived: DataFrame, completed: DataFrame, columns: list[str]) -> DataFrame:

@@ -1,46 +1,51 @@
-"""What incremental jobs remember of earlier offer events."""
+"""What incremental jobs remember of earlier events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.operators.events import offer_hours
+from offerloom.operators.events import hourly_activity
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.revised_table import RevisedTable
 from offerloom.sources.schemas import LONG, STRING, schema_of
 
 CUSTOMER_OFFER = ["customer_id", "offer_id"]
 
-_COUNTS = ("receipts", "views", "completions")
-_OFFER_HOURS = schema_of(
-    customer_id=STRING, offer_id=STRING, time=LONG, **dict.fromkeys(_COUNTS, LONG)
-)
+_COUNTS = ("receipts", "views", "completions", "purchases")
+_ACTIVITY = schema_of(customer_id=STRING, offer_id=STRING, time=LONG, **dict.fromkeys(_COUNTS, LONG))
 
 
-class OfferHistory:
-    """Counts of offer events per customer, offer and hour, stored batch by batch.
+class ActivityHistory:
+    """Event counts per customer, offer and hour, stored batch by batch.
 
     Any past receipt can matter to a late event, so this history never expires. That is why it is
     a table and not streaming state.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = RevisedTable(spark, path, _OFFER_HOURS)
+        self._table = RevisedTable(spark, path, _ACTIVITY)
 
     def add(self, events: DataFrame, batch_no: int) -> DataFrame:
         """Remember a batch of valid events, and return its counts."""
-        self._table.write(offer_hours(events), batch_no)
+        self._table.write(hourly_activity(events), batch_no)
         return self._table.read_revision(batch_no)
 
     def completions(self) -> DataFrame:
         """The customer, offer and hour of every completion so far, possibly more than once."""
         return self._table.read().where("completions > 0").select(*CUSTOMER_OFFER, "time")
 
-    def hours_of(self, pairs: DataFrame) -> DataFrame:
-        """The counts over all batches, for the given customers and offers only."""
-        wanted = broadcast_if_small(pairs.select(CUSTOMER_OFFER))
+    def offer_hours(self, wanted: DataFrame) -> DataFrame:
+        """The offer events of all batches, for the customers and offers in ``wanted``."""
+        return self._totals(F.col("purchases") == 0, wanted.select(CUSTOMER_OFFER))
+
+    def purchase_hours(self, wanted: DataFrame) -> DataFrame:
+        """The purchases of all batches, for the customers in ``wanted``."""
+        return self._totals(F.col("purchases") > 0, wanted.select("customer_id"))
+
+    def _totals(self, kind: Column, keys: DataFrame) -> DataFrame:
         return (
             self._table.read()
-            .join(wanted, CUSTOMER_OFFER, "left_semi")
+            .where(kind)
+            .join(broadcast_if_small(keys), keys.columns, "left_semi")
             .groupBy(*CUSTOMER_OFFER, "time")
             .agg(*[F.sum(name).alias(name) for name in _COUNTS])
         )

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from offerloom.operators.attribution import CUSTOMER_HOUR, label_receipts
-from offerloom.operators.events import VIEWED, is_kind, purchase_hours
+from offerloom.operators.events import VIEWED, is_kind
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.revised_table import RevisedTable
-from offerloom.sources.schemas import LONG, RECEIPT_LABELS, STRING, schema_of
-from offerloom.streaming.history import CUSTOMER_OFFER, OfferHistory
+from offerloom.sources.schemas import RECEIPT_LABELS, STRING, schema_of
+from offerloom.streaming.history import CUSTOMER_OFFER, ActivityHistory
 from offerloom.streaming.sinks import LiveTable
 
-_PURCHASE_HOURS = schema_of(customer_id=STRING, time=LONG)
 _PAIRS = schema_of(customer_id=STRING, offer_id=STRING)
 
 
@@ -23,21 +22,18 @@ def live_labels(events: DataFrame, path: str) -> LiveTable:
     """
     spark = events.sparkSession
     labels = RevisedTable(spark, path, RECEIPT_LABELS, CUSTOMER_OFFER)
-    history = OfferHistory(spark, f"{path}/offer_history")
-    purchases = RevisedTable(spark, f"{path}/purchase_history", _PURCHASE_HOURS)
+    history = ActivityHistory(spark, f"{path}/history")
     relabelled = RevisedTable(spark, f"{path}/relabelled", _PAIRS)
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
         arrived = history.add(batch, batch_id)
-        purchases.write(purchase_hours(batch), batch_id)
-        new_purchases = broadcast_if_small(purchases.read_revision(batch_id))
+        new_purchases = broadcast_if_small(arrived.where("purchases > 0").select(CUSTOMER_HOUR))
         confirmed = history.completions().join(new_purchases, CUSTOMER_HOUR, "left_semi")
-        pairs = arrived.select(CUSTOMER_OFFER).union(confirmed.select(CUSTOMER_OFFER))
-        relabelled.write(pairs.distinct(), batch_id)
+        mentioned = arrived.where("purchases = 0").select(CUSTOMER_OFFER)
+        relabelled.write(mentioned.union(confirmed.select(CUSTOMER_OFFER)).distinct(), batch_id)
 
         affected = relabelled.read_revision(batch_id)
-        buyers = broadcast_if_small(affected.select("customer_id"))
-        bought = purchases.read().join(buyers, "customer_id", "left_semi").distinct()
-        labels.write(label_receipts(history.hours_of(affected), bought), batch_id)
+        activity = history.offer_hours(affected).unionByName(history.purchase_hours(affected))
+        labels.write(label_receipts(activity), batch_id)
 
     return LiveTable(events.where(~is_kind(VIEWED)), labels, relabel)

@@ -1,16 +1,20 @@
 """Helpers for building input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from offerloom.plans import sql
+from offerloom.sources.storage import local_table
 from offerloom.sources.tables import INPUT_SCHEMAS
 
 
@@ -18,19 +22,47 @@ def write_table(folder: Path, name: str, rows: Iterable[Sequence], part: str = "
     """Add a file with ``rows`` to the input table ``name``."""
     schema = INPUT_SCHEMAS[name]
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    table = folder / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), table / f"{part}.parquet")
+    path = folder / f"{name}.parquet" / f"{part}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A frame of ``rows`` with columns such as ``"x double, y int"``."""
+    return local_table(spark, rows, StructType.fromDDL(columns))
+
+
+def pair_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    differences = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float((np.sign(differences).mean() + 1) / 2)
 
 
 def run_sql(data_dir: str | Path, name: str) -> pa.Table:
     """The result of one of the library's plain SQL statements on the tables in ``data_dir``."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in INPUT_SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for view in INPUT_SCHEMAS:
+            path = Path(data_dir) / f"{view}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                connection.sql(f"CREATE VIEW {view} AS FROM read_parquet('{files}')")
         return connection.sql(sql.statement(name)).to_arrow_table()
 
 
