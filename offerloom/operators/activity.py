@@ -138,21 +138,38 @@ def campaign_kpis(events: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def spend_t_test(events: DataFrame) -> DataFrame:
-    """One row: Welch's test of purchases that complete an offer (``oc``) against the others."""
-    completing_hours = (
-        events.where(is_kind(COMPLETED)).groupBy(CUSTOMER_HOUR).agg(F.lit(True).alias("completes"))
-    )
-    amounts = (
-        events.where(is_kind(TRANSACTION))
-        .select(*CUSTOMER_HOUR, from_cents("amount_cents").alias("amount"))
-        .join(completing_hours, CUSTOMER_HOUR, "left")
-        .selectExpr("if(completes, amount, NULL) AS oc", "if(completes, NULL, amount) AS no_oc")
+    """One row: Welch's test of purchases that complete an offer (``oc``) against the others.
+
+    Each customer's hour is first reduced to a count, a sum and a sum of squares. These are whole
+    numbers of cents, so the variances lose nothing to cancellation.
+    """
+    hours = (
+        events.where(is_kind(TRANSACTION, COMPLETED))
+        .withColumn("cents", F.col("amount_cents").cast("decimal(12, 0)"))
+        .groupBy(CUSTOMER_HOUR)
+        .agg(
+            (count_kind(COMPLETED) > 0).alias("completing"),
+            F.count("cents").alias("n"),
+            F.sum("cents").alias("cents"),
+            F.expr("sum(cents * cents) AS squares"),
+        )
     )
-    groups = amounts.agg(
+
+    def describe(member: Column) -> dict[str, Column]:
+        n, cents, squares = (F.sum(F.when(member, F.col(c))) for c in ("n", "cents", "squares"))
+        scatter = (squares * n - cents * cents).cast("double") / 100**2
+        return {
+            "n": F.coalesce(n, F.lit(0)),
+            "mean": F.try_divide(from_cents(cents), n),
+            "var": F.try_divide(scatter, n * (n - 1.0)),
+        }
+
+    samples = {"oc": describe(F.col("completing")), "no_oc": describe(~F.col("completing"))}
+    groups = hours.agg(
         *[
-            statistic(group).alias(f"{prefix}_{group}")
-            for prefix, statistic in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))
-            for group in ("oc", "no_oc")
+            samples[group][statistic].alias(f"{statistic}_{group}")
+            for statistic in ("n", "mean", "var")
+            for group in samples
         ]
     )
     error_oc, error_no_oc = F.try_divide("var_oc", "n_oc"), F.try_divide("var_no_oc", "n_no_oc")

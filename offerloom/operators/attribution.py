@@ -64,7 +64,7 @@ def attribute_completions(offer_hours: DataFrame) -> DataFrame:
     a receipt, every view up to the completion qualifies.
     """
     by_receipt = (
-        with_latest_receipt(offer_hours)
+        with_latest_receipt(by_customer(offer_hours))
         .where("views > 0 OR completions > 0")
         .groupBy(RECEIPT)
         .agg(

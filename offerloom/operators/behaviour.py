@@ -108,7 +108,8 @@ def ledger_from_log(events: DataFrame, offers: DataFrame) -> DataFrame:
     activity = with_view_hours(by_customer(hourly_activity(tiered, "tier")))
     rows_per_purchase = "if(completions > 0, greatest(view_hours, 1), 0)"
     hardest = "max(if(completions > 0, coalesce(difficulty, 0), NULL))"
-    return with_offer(activity, offers, ["offer_type", *OFFER_ATTRIBUTES.names], "left").withColumns(
+    described = with_offer(activity, offers, ["offer_type", *OFFER_ATTRIBUTES.names], "left")
+    return described.withColumns(
         {
             "completing": in_same_hour("sum(completions)") > 0,
             "direct": F.col("tier") >= in_same_hour(hardest),

@@ -55,17 +55,17 @@ def bin_labels(bins: int) -> list[str]:
     return [f"{100 * step / bins:g}-{100 * (step + 1) / bins:g}Q" for step in range(bins)]
 
 
+def _bin_code(prefix: str, bins: int) -> str:
+    label, in_order = f"{prefix}_quantile_label", ",".join(bin_labels(bins))
+    return f"greatest(find_in_set({label}, '{in_order}') - 1, 0) AS {label}_enc"
+
+
 def encode_features(features: DataFrame) -> DataFrame:
     """Turn the customer feature table into numbers without nulls.
 
     Gender becomes three flags, and each bin label its bin number. The codes are fixed, so a
     saved model means the same for any set of customers.
     """
-    bin_numbers = [
-        f"int(greatest(find_in_set({prefix}_quantile_label, '{','.join(bin_labels(bins))}') - 1, 0))"
-        f" AS {prefix}_quantile_label_enc"
-        for prefix, bins in BINNED_MEASURES.values()
-    ]
     return features.selectExpr(
         "customer_id",
         "split",
@@ -73,7 +73,7 @@ def encode_features(features: DataFrame) -> DataFrame:
         "if(gender = 'F', 1, 0) AS gender_F",
         "if(gender = 'M', 1, 0) AS gender_M",
         "if(gender IN ('F', 'M'), 0, 1) AS gender_Missing",
-        *bin_numbers,
+        *[_bin_code(prefix, bins) for prefix, bins in BINNED_MEASURES.values()],
     ).fillna(0)
 
 

@@ -53,7 +53,8 @@ def _per_column(frame: DataFrame, columns: Sequence[str], measures: str) -> Data
 
 def null_profile(frame: DataFrame) -> DataFrame:
     """The number and share of nulls in each column."""
-    counts = _per_column(frame, frame.columns, "count(*) AS n_rows, count_if({0} IS NULL) AS n_null")
+    measures = "count(*) AS n_rows, count_if({0} IS NULL) AS n_null"
+    counts = _per_column(frame, frame.columns, measures)
     return counts.withColumn("null_share", ratio("n_null", "n_rows"))
 
 

@@ -1,33 +1,44 @@
 """Exact quantiles of columns that are too large to sort or to hold in one place.
 
-The values are counted in the cells of a grid. That tells which cell holds each wanted rank, and
-only those cells are divided further, until each holds a single distinct value. A pass shuffles
-nothing but counts per cell, and columns such as ages or incomes need only one.
+The values are counted in the cells of a fixed-size grid. That tells which cell holds each wanted
+rank, and only those cells are divided further, until each holds a single distinct value. A pass
+shuffles nothing but counts per cell, and columns such as ages or incomes need only one.
 """
 
 import math
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.literals import array_literal
-from offerloom.functions.numeric import count_at_most
+from offerloom.functions.literals import array_literal, double_array
+from offerloom.functions.numeric import count_at_most, ratio
 
 # The first grid is logarithmic, so that it fits any range of values without a look at them.
 CELLS_PER_LOG_UNIT = 4096
-# The number of cells that each later pass spends on a column.
-CELLS_PER_REFINEMENT = 32768
+# Each later pass cuts a cell that is still too wide into this many equal parts.
+PARTS_PER_CELL = 1024
 
 
 class _Cell(NamedTuple):
+    first_rank: int
     low: float
     high: float
-    n_values: int
+
+
+class _Bracket(NamedTuple):
+    """The cells of the two values that a quantile lies between, and how far along it lies."""
+
+    below: _Cell
+    above: _Cell
+    share: float
+
+    def value(self) -> float:
+        low, high = self.below.low, self.above.low
+        return low if low == high else low + self.share * (high - low)
 
 
 def evenly_spaced(parts: int) -> list[Fraction]:
@@ -43,80 +54,73 @@ def exact_quantiles(
     Quantile p interpolates linearly at position p(n-1) of the n sorted values. A column without
     values gives None. ``frame`` may be read several times.
     """
-    cells = _count_cells(frame, {name: _log_cell(F.col(name)) for name in probabilities})
-    positions = {
-        name: [p * (sum(cell.n_values for cell in cells[name]) - 1) for p in probabilities[name]]
-        for name in cells
-    }
-    while wide := _wide_cells(cells, positions):
-        finer = _count_cells(frame, {name: _sub_cell(F.col(name), wide[name]) for name in wide})
-        for name in wide:
-            cells[name] = sorted({*cells[name]} - {*wide[name]} | {*finer[name]})
+    found = {name: [None] * len(wanted) for name, wanted in probabilities.items()}
+    pending = dict(probabilities)
+    grid = F.expr(f"rint(signum(value) * log1p(abs(value)) * {CELLS_PER_LOG_UNIT})")
+    while True:
+        unresolved = {}
+        for name, brackets in _find_brackets(frame, pending, grid).items():
+            cells = sorted({cell for below, above, _ in brackets for cell in (below, above)})
+            if any(cell.low < cell.high for cell in cells):
+                unresolved[name] = cells
+            else:
+                found[name] = [bracket.value() for bracket in brackets]
+        if not unresolved:
+            return found
+        pending = {name: probabilities[name] for name in unresolved}
+        grid = _finer_grid(list(unresolved.values()))
+
+
+def _finer_grid(wanted: list[list[_Cell]]) -> Column:
+    """Cut each column's wanted cells into equal parts. Each gap between them becomes one cell.
+
+    A cell's lowest and highest value land in different parts, so every pass makes progress.
+    """
+
+    def of_own_column(edges: list[list[float]]) -> Column:
+        return F.get(array_literal(edges, "array<double>"), "column_no")
+
+    lows = of_own_column([[cell.low for cell in cells] for cells in wanted])
+    highs = of_own_column([[cell.high for cell in cells] for cells in wanted])
+    index = count_at_most(lows, "value", max(map(len, wanted))) - 1
+    value, low, high = F.col("value"), F.get(lows, index), F.get(highs, index)
+    part = F.when(value <= high, F.rint(ratio(value - low, high - low) * PARTS_PER_CELL))
+    return F.struct(index, part)
+
+
+def _find_brackets(
+    frame: DataFrame, probabilities: Mapping[str, Sequence[Fraction]], grid: Column
+) -> dict[str, list[_Bracket]]:
+    """Count the values per cell of ``grid``, and fetch only the cells next to a wanted position."""
+    names = list(probabilities)
+    wanted = array_literal([[*map(float, probabilities[name])] for name in names], "array<double>")
+    nearby = (
+        frame.select(F.posexplode(double_array(names)).alias("column_no", "value"))
+        .where("value IS NOT NULL AND NOT isnan(value)")
+        .groupBy("column_no", grid)
+        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size"))
+        .select(
+            "column_no",
+            F.expr("sum(size) OVER (PARTITION BY column_no) AS n"),
+            F.expr("sum(size) OVER (PARTITION BY column_no ORDER BY low) - size AS first_rank"),
+            *("low", "high", "size"),
+            F.get(wanted, "column_no").alias("wanted"),
+        )
+        .where("exists(wanted, p -> p * (n - 1) BETWEEN first_rank - 1 AND first_rank + size)")
+        .drop("size", "wanted")
+    )
+    cells: dict[tuple[str, int], list[_Cell]] = {}
+    for column_no, n, *cell in sorted(nearby.collect()):
+        cells.setdefault((names[column_no], n), []).append(_Cell(*cell))
     return {
-        name: _interpolate(cells[name], positions[name]) if name in cells else [None] * len(wanted)
-        for name, wanted in probabilities.items()
+        name: [_bracket(cells[name, n], p * (n - 1)) for p in probabilities[name]]
+        for name, n in cells
     }
 
 
-def _log_cell(value: Column) -> Column:
-    value = value.cast("double")
-    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT)
-
-
-def _sub_cell(value: Column, wide: list[_Cell]) -> Column:
-    """Cut each wide cell into equal parts and number them. Values in no such cell give null."""
-    value = value.cast("double")
-    parts = max(CELLS_PER_REFINEMENT // len(wide), 2)
-    lows = array_literal([cell.low for cell in wide], "double")
-    index = count_at_most(lows, value, len(wide)) - 1
-    low = F.get(lows, index)
-    high = F.get(array_literal([cell.high for cell in wide], "double"), index)
-    return F.when(value <= high, index * (parts + 1) + F.rint((value - low) / (high - low) * parts))
+def _bracket(cells: list[_Cell], position: Fraction) -> _Bracket:
+    def holding(rank: int) -> _Cell:
+        return cells[bisect_right(cells, rank, key=lambda cell: cell.first_rank) - 1]
 
-
-def _count_cells(frame: DataFrame, cell_of: Mapping[str, Column]) -> dict[str, list[_Cell]]:
-    entries = [
-        F.struct(
-            F.lit(name).alias("name"), F.col(name).cast("double").alias("value"), cell.alias("cell")
-        )
-        for name, cell in cell_of.items()
-    ]
-    counts = (
-        frame.select(F.inline(F.array(*entries)))
-        .where("cell IS NOT NULL AND NOT isnan(value)")
-        .groupBy("name", "cell")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
-        .drop("cell")
-    )
-    cells: dict[str, list[_Cell]] = {}
-    for name, *cell in sorted(counts.collect()):
-        cells.setdefault(name, []).append(_Cell(*cell))
-    return cells
-
-
-def _neighbours(cells: list[_Cell], positions: list[Fraction]) -> list[tuple[_Cell, _Cell]]:
-    """For each position, the cells that hold the values just below and just above it."""
-    ends = list(accumulate(cell.n_values for cell in cells))
-    return [
-        (cells[bisect_right(ends, math.floor(at))], cells[bisect_right(ends, math.ceil(at))])
-        for at in positions
-    ]
-
-
-def _wide_cells(
-    cells: dict[str, list[_Cell]], positions: dict[str, list[Fraction]]
-) -> dict[str, list[_Cell]]:
-    """Per column, the cells that hold a wanted rank and more than one distinct value."""
-    wide = {}
-    for name in cells:
-        wanted = {cell for pair in _neighbours(cells[name], positions[name]) for cell in pair}
-        if unresolved := sorted(cell for cell in wanted if cell.low < cell.high):
-            wide[name] = unresolved
-    return wide
-
-
-def _interpolate(cells: list[_Cell], positions: list[Fraction]) -> list[float]:
-    return [
-        below.low if below == above else below.low + float(at % 1) * (above.low - below.low)
-        for at, (below, above) in zip(positions, _neighbours(cells, positions))
-    ]
+    below, above = holding(math.floor(position)), holding(math.ceil(position))
+    return _Bracket(below, above, float(position % 1))

@@ -48,7 +48,8 @@ def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every member's labelled receipts with the offer's attributes and their features."""
-    return stages.store_examples(Campaign(spark, data_dir).examples, OutputFolder(spark, output_dir))
+    campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
+    return stages.store_examples(campaign.examples, out)
 
 
 def customer_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,6 @@ from offerloom.sources.outputs import PARQUET, OutputFolder
 from offerloom.sources.storage import materialize
 from offerloom.sources.tables import InputTables
 
-_EVENT_TABLES = {
-    events.TRANSACTION: "transactions",
-    events.RECEIVED: "offers_received",
-    events.VIEWED: "offers_viewed",
-    events.COMPLETED: "offers_completed",
-}
-
 
 def _stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
@@ -36,7 +29,7 @@ def ingest_json_feeds(
     """Load the JSON Lines feeds into typed tables, and count each file's good and bad lines.
 
     Bad lines are kept in ``quarantined_lines`` with the reason. The typed tables are named like
-    inputs, so the output folder can serve as the ``data_dir`` of other jobs.
+    inputs, so their folder ``tables`` can serve as the ``data_dir`` of other jobs.
     """
     out = OutputFolder(spark, output_dir)
     lines = _landed(InputTables(spark, data_dir).read("feed_lines"), out)
@@ -46,20 +39,19 @@ def ingest_json_feeds(
         _stack([*per_feed, feeds.unknown_feeds(lines)]).withColumn("line", bad_text)
     )
     accepted = feeds.with_status(parsed, feeds.ACCEPTED)
-    tables = {
-        f"{feed.table}.parquet": accepted.where(F.col("feed") == feed.name).select(feed.schema.names)
-        for feed in feeds.FEEDS
-    }
-    tables["quarantined_lines"] = feeds.with_status(parsed, feeds.QUARANTINED).select(
-        "feed", "file_name", "line", "reason"
-    )
+    rejected = feeds.with_status(parsed, feeds.QUARANTINED)
+    tables = {"quarantined_lines": rejected.select("feed", "file_name", "line", "reason")}
+    for feed in feeds.FEEDS:
+        tables[f"tables/{feed.table}.parquet"] = feed.lines_of(accepted).select(feed.schema.names)
     run_concurrently(spark, lambda name: out.write(name, tables[name], PARQUET), tables)
     return feeds.file_counts(parsed)
 
 
-def read_event_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_event_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the well-formed event lines, with each payload as an amount or an offer id."""
-    lines = InputTables(spark, data_dir).read("feed_lines").where(F.col("feed") == feeds.EVENTS.name)
+    lines = feeds.EVENTS.lines_of(InputTables(spark, data_dir).read("feed_lines"))
     parsed = feeds.parse_feed(_landed(lines, OutputFolder(spark, output_dir)), feeds.EVENTS)
     return events.flatten_events(feeds.with_status(parsed, feeds.ACCEPTED))
 
@@ -69,25 +61,52 @@ def base_event_tables(
 ) -> DataFrame:
     """Split the log into a table per kind of event, and return those four tables stacked.
 
-    Invalid events are kept in ``quarantined_events`` with the reason.
+    The tables are ``transactions`` and, written in one pass, a folder under ``offer_events`` for
+    each of the other kinds. Invalid events are kept in ``quarantined_events`` with the reason.
     """
     campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
-    tables = {
-        "quarantined_events": events.invalid_events(campaign.tables.read("campaign_events")),
-        _EVENT_TABLES[events.TRANSACTION]: events.transactions(campaign.events),
-    }
-    for kind in events.OFFER_EVENTS:
-        tables[_EVENT_TABLES[kind]] = events.offer_stage(campaign.events, kind)
-    run_concurrently(spark, lambda name: out.write(name, tables[name], PARQUET), tables)
-    stored = [
-        out.read(name, tables[name].schema, PARQUET)
-        .withColumnRenamed(f"{kind.replace(' ', '_')}_time", "time")
-        .withColumn("event", F.lit(kind))
-        for kind, name in _EVENT_TABLES.items()
+    offer_events = campaign.events.where(events.is_kind(*events.OFFER_EVENTS)).select(
+        "customer_id", "event", "time", "offer_id"
+    )
+    tables = [
+        ("offer_events", offer_events, ["event"]),
+        ("transactions", events.transactions(campaign.events), []),
+        ("quarantined_events", events.invalid_events(campaign.tables.read("campaign_events")), []),
     ]
-    return _stack(stored).select(
-        "customer_id", "event", "time", "offer_id", "transaction_amount", "transaction_id"
+
+    def publish(table: tuple[str, DataFrame, list[str]]) -> DataFrame:
+        name, rows, partition_by = table
+        return out.publish(name, rows, PARQUET, partition_by)
+
+    stages, purchases, _ = run_concurrently(spark, publish, tables)
+    as_events = purchases.select(
+        "customer_id",
+        F.lit(events.TRANSACTION).alias("event"),
+        F.col("transaction_time").alias("time"),
+        "transaction_amount",
+        "transaction_id",
     )
+    return _stack([stages, as_events])
+
+
+def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every valid purchase with an id of its own."""
+    return events.transactions(Campaign(spark, data_dir).events)
+
+
+def offers_received(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every valid receipt of an offer."""
+    return events.offer_stage(Campaign(spark, data_dir).events, events.RECEIVED)
+
+
+def offers_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every valid view of an offer."""
+    return events.offer_stage(Campaign(spark, data_dir).events, events.VIEWED)
+
+
+def offers_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every valid completion of an offer."""
+    return events.offer_stage(Campaign(spark, data_dir).events, events.COMPLETED)
 
 
 def invalid_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

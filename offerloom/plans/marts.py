@@ -18,7 +18,21 @@ def transaction_engagement(
 def engagement_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize engagement at one row per purchase, so that sums count nothing twice."""
     campaign = Campaign(spark, data_dir)
-    return engagement.engagement_per_purchase(campaign.events, campaign.completions, campaign.offers)
+    return engagement.engagement_per_purchase(
+        campaign.events, campaign.completions, campaign.offers
+    )
+
+
+def attribute_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each distinct completion, with or without a purchase, to its receipt and views."""
+    return Campaign(spark, data_dir).completions.selectExpr(
+        "customer_id",
+        "offer_id",
+        "time AS offer_completed_time",
+        "offer_received_time",
+        "size(view_times) AS n_view_hours",
+        f"coalesce(array_min(view_times), {attribution.NO_TIME}) AS first_viewed_time",
+    )
 
 
 def label_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +47,7 @@ def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receipt_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each receipt to its first view, its first completion and the spend while it was open."""
+    """Follow each receipt to its first view and completion, and the spend while it was open."""
     campaign = Campaign(spark, data_dir)
     return attribution.receipt_journeys(
         campaign.offer_hours, campaign.purchase_hours, campaign.offers
@@ -56,6 +70,13 @@ def rank_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.rank_offers(funnel.funnel_mart(campaign.events, campaign.offers))
 
 
+def top_offers(spark: SparkSession, data_dir: str, ranks: int = funnel.TOP_RANKS) -> DataFrame:
+    """List the best-ranked offers: those given to customers for whom no model has a favourite."""
+    campaign = Campaign(spark, data_dir)
+    ranked = funnel.rank_offers(funnel.funnel_mart(campaign.events, campaign.offers), ranks)
+    return ranked.where("is_top").drop("is_top").orderBy("rank_contribution_score", "offer_id")
+
+
 def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare view and completion rates between delivery channels."""
     campaign = Campaign(spark, data_dir)

@@ -10,7 +10,9 @@ from offerloom.sources.outputs import OutputFolder
 from offerloom.sources.tables import InputTables
 
 
-def recommend_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recommend_offers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one offer per scored customer: their likeliest positive one, or a random top offer."""
     campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
     stages.build_funnel_mart(campaign, out)
@@ -23,6 +25,12 @@ def recommend_offers(spark: SparkSession, data_dir: str, output_dir: str | None
     return stages.store_recommendations(chosen, out)
 
 
+def best_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the likeliest positive prediction of each customer who has one."""
+    tables = InputTables(spark, data_dir)
+    return recommend.best_offers(tables.read("prediction_log"), tables.read("model_specs"))
+
+
 def tuned_threshold_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whose best offer changes if each model decides at its best-F1 threshold."""
     tables = InputTables(spark, data_dir)

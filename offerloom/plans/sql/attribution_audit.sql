@@ -1,7 +1,8 @@
 -- uses: distinct_receipts, distinct_completions, purchases, expand_offers
 WITH facts AS (
     SELECT c.offer_id, c.received,
-           EXISTS (FROM purchases t WHERE t.customer_id = c.customer_id AND t.time = c.time) AS paid,
+           EXISTS (FROM purchases t
+                   WHERE t.customer_id = c.customer_id AND t.time = c.time) AS paid,
            (SELECT count(*) FROM distinct_receipts r
             WHERE r.customer_id = c.customer_id AND r.offer_id = c.offer_id
               AND c.time BETWEEN r.time AND r.time + o.duration) AS n_open

@@ -8,5 +8,6 @@ WITH counts AS (
     SELECT split, offer_type_v2, sum(n_receipts)::BIGINT AS key_total FROM counts GROUP BY ALL
 )
 SELECT counts.*, key_total,
-       NOT EXISTS (FROM totals o WHERE o.split = t.split AND o.key_total > t.key_total) AS is_largest
+       NOT EXISTS (FROM totals o
+                   WHERE o.split = t.split AND o.key_total > t.key_total) AS is_largest
 FROM counts JOIN totals t USING (split, offer_type_v2)

@@ -1,4 +1,4 @@
--- uses: best_offers, rank_offers
+-- uses: best_offer, rank_offers
 WITH drawn AS (
     SELECT customer_id,
            keys[('0x' || md5('3:' || customer_id)[:8])::BIGINT % len(keys) + 1] AS fallback
@@ -10,4 +10,4 @@ WITH drawn AS (
 SELECT customer_id, if(b.offer_type_v2 IS NULL, 'random', 'model') AS source,
        coalesce(b.offer_type_v2, fallback) AS offer_type_v2, b.offer_type_v2 AS model_offer,
        pred_proba
-FROM drawn LEFT JOIN best_offers b USING (customer_id)
+FROM drawn LEFT JOIN best_offer b USING (customer_id)

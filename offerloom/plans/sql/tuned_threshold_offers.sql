@@ -1,4 +1,4 @@
--- uses: partitioned_predictions, optimal_threshold, best_offers
+-- uses: partitioned_predictions, optimal_threshold, best_offer
 WITH tuned AS (
     SELECT customer_id, offer_type_v2 AS tuned_offer, y_positive_pred_proba AS tuned_score
     FROM partitioned_predictions
@@ -11,5 +11,5 @@ WITH tuned AS (
 SELECT customer_id, offer_type_v2 AS default_offer, tuned_offer, tuned_score,
        offer_type_v2 IS DISTINCT FROM tuned_offer AS changed
 FROM (SELECT DISTINCT customer_id FROM prediction_log)
-LEFT JOIN best_offers USING (customer_id)
+LEFT JOIN best_offer USING (customer_id)
 LEFT JOIN tuned USING (customer_id)

@@ -20,7 +20,7 @@ from offerloom.session import run_concurrently
 from offerloom.sources import schemas
 from offerloom.sources.outputs import JSON, PARQUET, OutputFolder
 from offerloom.sources.schemas import DOUBLE, INT, LONG, STRING, schema_of
-from offerloom.sources.storage import local_table, materialize
+from offerloom.sources.storage import in_even_files, local_table, materialize
 
 # Names in the output folder that one stage writes and another reads.
 FUNNEL_MART = "funnel_mart"
@@ -74,7 +74,8 @@ def build_training_set(campaign: Campaign, out: OutputFolder) -> DataFrame:
 
 def store_examples(rows: DataFrame, out: OutputFolder) -> DataFrame:
     """Store labelled receipts so that each model reads only its own train or test files."""
-    return out.publish(TRAINING_SET, rows, PARQUET, partition_by=["split", OFFER_KEY])
+    folders = ["split", OFFER_KEY]
+    return out.publish(TRAINING_SET, in_even_files(rows, folders), PARQUET, partition_by=folders)
 
 
 def _stored_examples(out: OutputFolder, split: str) -> DataFrame:

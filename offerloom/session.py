@@ -33,6 +33,20 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def single_machine_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for modest data on one machine: a task per core, and no more memory than needed."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:-UseAdaptiveSizePolicy -Xms1g -Xmn400m -XX:MetaspaceSize=400m"
+        ),
+    }
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

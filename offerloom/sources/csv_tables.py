@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerloom.sources.storage import conform, partitioned_writer
+from offerloom.sources.storage import conform
 
 _DIALECT = {
     "header": True,
@@ -35,7 +35,7 @@ def write_csv(
     """
     flat = frame.withColumns({name: F.to_json(name) for name in _nested_fields(frame.schema)})
     (
-        partitioned_writer(flat, partition_by)
+        flat.write.partitionBy(*partition_by)
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .csv(path, mode="overwrite", compression="gzip", **_DIALECT)
     )

@@ -28,6 +28,10 @@ class Feed:
     schema: StructType
     required: tuple[str, ...]
 
+    def lines_of(self, lines: DataFrame) -> DataFrame:
+        """The lines that were delivered as this feed."""
+        return lines.where(F.col("feed") == self.name)
+
 
 EVENTS = Feed("events", "campaign_events", schemas.EVENT_RECORD, (*schemas.EVENT_RECORD.names,))
 PROFILES = Feed("profiles", "profiles", schemas.PROFILES, ("id",))
@@ -65,7 +69,7 @@ def _is_one_object(line: Column) -> Column:
 
 
 def _has_nested_text(feed: Feed) -> Column:
-    """Spark reads a list or an object into a text field as its JSON, so look at such fields again."""
+    """Spark lets a list or object pass as text, so text that looks like one is checked again."""
     tests = [
         f"left({name}, 1) IN ('[', '{{')"
         f" AND schema_of_variant(try_variant_get(try_parse_json(line), '$.{name}')) != 'STRING'"
@@ -94,7 +98,7 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     )
     # A generator keeps the optimizer from parsing the line anew for each field and filter.
     fields = F.inline_outer(F.array(F.from_json("line", schema, _STRICT_JSON)))
-    parsed = lines.where(F.col("feed") == feed.name).select("*", fields)
+    parsed = feed.lines_of(lines).select("*", fields)
     return _with_verdict(parsed, problem).drop("_misfit")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.sources.csv_tables import read_csv, write_csv
-from offerloom.sources.storage import conform, partitioned_writer, scratch_folder
+from offerloom.sources.storage import conform, scratch_folder
 
 TABLE_FORMAT_SETTING = "spark.offerloom.tableFormat"
 CSV, PARQUET, JSON = "csv", "parquet", "json"
@@ -37,12 +37,12 @@ class OutputFolder:
         partition_by: Sequence[str] = (),
         keep_others: bool = False,
     ) -> None:
-        """Replace a table; with ``keep_others``, only the partitions that ``frame`` has rows for."""
+        """Replace a table; with ``keep_others``, only the partitions that get new rows."""
         table_format = table_format or self.default_format
         if table_format == CSV:
             write_csv(frame, self.path(name), partition_by, keep_others)
             return
-        partitioned_writer(frame, partition_by).save(
+        frame.write.partitionBy(*partition_by).save(
             self.path(name),
             table_format,
             "overwrite",

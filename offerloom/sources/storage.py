@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,8 @@ from offerloom.session import Item, run_concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -85,22 +89,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
+    """Make a new folder inside the shared one.
+
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
     folder = f"{shared_folder(spark).rstrip('/')}/offerloom-{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if scope := _scratch_scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return folder
 
 
-def partitioned_writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that makes few, evenly sized files rather than one per task and partition.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes when it ends, as endless streams must."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
+def in_even_files(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a partitioned write makes a few files, not one per task and partition.
 
     Adaptive execution cuts a large partition into as many tasks as its size calls for.
     """
-    if not partition_by:
-        return frame.write
-    return frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    return frame.hint("rebalance", *partition_by) if partition_by else frame
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -118,7 +134,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    partitioned_writer(frame, partition_by).parquet(path)
+    in_even_files(frame, partition_by).write.partitionBy(*partition_by).parquet(path)
     return conform(spark.read.schema(frame.schema).parquet(path), frame.schema)
 
 

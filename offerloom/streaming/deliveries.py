@@ -9,7 +9,7 @@ from offerloom.operators.events import OFFER_EVENTS, is_kind, transactions
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.revised_table import RevisedTable
 from offerloom.sources.schemas import ENGAGEMENT_MART, PROFILES
-from offerloom.sources.storage import materialize
+from offerloom.sources.storage import materialize, scratch_scope
 from offerloom.streaming.history import CUSTOMER_OFFER, ActivityHistory
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -39,8 +39,11 @@ class IncrementalMart:
 
     def apply(self, batch_no: int, events: DataFrame, offers: DataFrame) -> None:
         """Merge in one delivery's valid events. A finished delivery is left alone."""
-        if batch_no in self.applied():
-            return
+        if batch_no not in self.applied():
+            with scratch_scope():
+                self._mart.write(self._changed_rows(batch_no, events, offers), batch_no)
+
+    def _changed_rows(self, batch_no: int, events: DataFrame, offers: DataFrame) -> DataFrame:
         arrived = self._history.add(events.where(is_kind(*OFFER_EVENTS)), batch_no)
         completed = self._history.completions().withColumnRenamed("time", "transaction_time")
 
@@ -52,7 +55,7 @@ class IncrementalMart:
         hours = broadcast_if_small(purchases.select(_PURCHASE_HOUR).distinct())
         involved = completed.join(hours, _PURCHASE_HOUR, "left_semi")
         completions = attribute_completions(self._history.offer_hours(involved))
-        self._mart.write(engagement_mart(purchases, completions, offers), batch_no)
+        return engagement_mart(purchases, completions, offers)
 
     def _revised(self, arrived: DataFrame, completed: DataFrame, columns: list[str]) -> DataFrame:
         """Stored transactions that complete an offer at or after a newly arrived event of it."""

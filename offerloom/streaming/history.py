@@ -11,7 +11,9 @@ from offerloom.sources.schemas import LONG, STRING, schema_of
 CUSTOMER_OFFER = ["customer_id", "offer_id"]
 
 _COUNTS = ("receipts", "views", "completions", "purchases")
-_ACTIVITY = schema_of(customer_id=STRING, offer_id=STRING, time=LONG, **dict.fromkeys(_COUNTS, LONG))
+_ACTIVITY = schema_of(
+    customer_id=STRING, offer_id=STRING, time=LONG, **dict.fromkeys(_COUNTS, LONG)
+)
 
 
 class ActivityHistory:

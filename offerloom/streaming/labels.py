@@ -6,12 +6,11 @@ from offerloom.operators.attribution import CUSTOMER_HOUR, label_receipts
 from offerloom.operators.events import VIEWED, is_kind
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.revised_table import RevisedTable
-from offerloom.sources.schemas import RECEIPT_LABELS, STRING, schema_of
+from offerloom.sources.schemas import RECEIPT_LABELS
+from offerloom.sources.storage import materialize
 from offerloom.streaming.history import CUSTOMER_OFFER, ActivityHistory
 from offerloom.streaming.sinks import LiveTable
 
-_PAIRS = schema_of(customer_id=STRING, offer_id=STRING)
-
 
 def live_labels(events: DataFrame, path: str) -> LiveTable:
     """Keep a table equal to ``label_receipts`` over all valid events so far.
@@ -23,16 +22,13 @@ def live_labels(events: DataFrame, path: str) -> LiveTable:
     spark = events.sparkSession
     labels = RevisedTable(spark, path, RECEIPT_LABELS, CUSTOMER_OFFER)
     history = ActivityHistory(spark, f"{path}/history")
-    relabelled = RevisedTable(spark, f"{path}/relabelled", _PAIRS)
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
         arrived = history.add(batch, batch_id)
         new_purchases = broadcast_if_small(arrived.where("purchases > 0").select(CUSTOMER_HOUR))
         confirmed = history.completions().join(new_purchases, CUSTOMER_HOUR, "left_semi")
         mentioned = arrived.where("purchases = 0").select(CUSTOMER_OFFER)
-        relabelled.write(mentioned.union(confirmed.select(CUSTOMER_OFFER)).distinct(), batch_id)
-
-        affected = relabelled.read_revision(batch_id)
+        affected = materialize(mentioned.union(confirmed.select(CUSTOMER_OFFER)).distinct())
         activity = history.offer_hours(affected).unionByName(history.purchase_hours(affected))
         labels.write(label_receipts(activity), batch_id)
 

@@ -1,7 +1,5 @@
 """Scoring of receipts as they arrive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from offerloom.operators.events import RECEIVED, offer_stage
 from offerloom.operators.offers import OFFER_KEY, with_offer
 from offerloom.sources.revised_table import RevisedTable
 from offerloom.sources.schemas import DOUBLE, INT, LONG, STRING, schema_of
-from offerloom.sources.storage import local_table
+from offerloom.sources.storage import materialize
 from offerloom.streaming.sinks import LiveTable
 
 RECEIPT_SCORES = schema_of(
@@ -40,15 +38,7 @@ def live_scores(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         receipts = with_offer(batch.distinct(), modelled, [OFFER_KEY])
-        rows = receipts.join(features, "customer_id").persist()
-        try:
-            parts = [
-                model.score(rows.where(F.col(OFFER_KEY) == key)).select(RECEIPT_SCORES.names)
-                for key, model in family.models.items()
-            ]
-            nothing = local_table(spark, [], RECEIPT_SCORES)
-            scores.write(reduce(DataFrame.unionByName, parts, nothing), batch_id)
-        finally:
-            rows.unpersist()
+        rows = materialize(receipts.join(features, "customer_id"), [OFFER_KEY])
+        scores.write(family.score(rows, RECEIPT), batch_id)
 
     return LiveTable(offer_stage(events, RECEIVED).select(RECEIPT), scores, score)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from offerloom.sources.revised_table import RevisedTable
+from offerloom.sources.storage import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class LiveTable:
         return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.path}/progress")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -42,6 +43,10 @@ class LiveTable:
             query.stop()
         return self.table.read()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply_batch(batch, batch_id)
+
 
 def live_aggregate(aggregate: DataFrame, path: str, key: Sequence[str]) -> LiveTable:
     """Keep a table equal to a streaming aggregation, by upserting the groups that changed."""

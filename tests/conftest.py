@@ -5,23 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from offerloom.session import build_session
+from offerloom.session import build_session, single_machine_settings
 from tests import campaigns
 from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
-            "spark.buffer.pageSize": "2m",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", {**single_machine_settings(8), **shared})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -76,11 +76,12 @@ def test_ingest_accounts_for_every_line_and_a_rerun_doubles_nothing(spark, tmp_p
             (*delivered[7], "unknown feed"),
         ],
     )
-    typed = InputTables(spark, out)
+    typed = InputTables(spark, f"{out}/tables")
     assert_rows(typed.read("offers"), [("o", "bogo", 4, 4, 6.0, [])])
     assert_rows(typed.read("profiles"), [])
     assert_rows(
-        ingestion.deduplicate_events(spark, out), [("p", "transaction", 3, "4.5", 3, None, None)]
+        ingestion.deduplicate_events(spark, typed.folder),
+        [("p", "transaction", 3, "4.5", 3, None, None)],
     )
 
 

@@ -80,6 +80,7 @@ def test_the_command_line_runs_one_stage(spark, worked_example, tmp_path, capsys
 
 
 def test_the_command_line_passes_options_and_saves_results(spark, small_data, tmp_path):
-    cli.main(["top_prospects", "--data-dir", small_data, "--limit", "2", "--save-in", str(tmp_path)])
+    places = ["--data-dir", small_data, "--save-in", str(tmp_path)]
+    cli.main(["top_prospects", *places, "--limit", "2"])
     saved = pd.concat(map(pd.read_csv, _files(tmp_path / "top_prospects_result")))
     assert set(saved.position) == {1, 2}

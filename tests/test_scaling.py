@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.cli import jobs
-from offerloom.operators import attribution, engagement, events
+from offerloom.operators import engagement, events
 from offerloom.operators.behaviour import ledger_from_log
 from offerloom.operators.joins import broadcast_if_few, broadcast_if_small
 from offerloom.operators.running_totals import slice_count, value_slices
@@ -89,18 +89,22 @@ def test_a_heavily_repeated_purchase_is_expanded_by_many_tasks(spark):
 
 def test_a_busy_hour_is_split_in_the_join_of_the_mart(spark, worked_example):
     campaign = Campaign(spark, worked_example)
-    purchases = events.transactions(_one_account(spark, 5_000, "if(id < 10, id, 12)", amount="id"))
+    busy = _one_account(spark, 20_000, hour="if(id < 10, id, 12)", amount="id")
+    purchases = events.transactions(busy)
     mart = engagement.engagement_mart(purchases, campaign.completions, campaign.offers)
+    per_purchase = engagement.engagement_per_purchase(busy, campaign.completions, campaign.offers)
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, scaled_down):
         assert "skew=true" in _final_plan(mart)
+        assert "skew=true" in _final_plan(per_purchase)
 
 
 def test_slices_stay_even_when_scores_crowd_together(spark):
-    scores = spark.range(32_000).selectExpr("if(id % 3 = 0, id / 32000, 0.5D + id * 1e-14) AS score")
+    mostly_crowded = "if(id % 3 = 0, id / 32000, 0.5D + id * 1e-14) AS score"
+    scores = spark.range(32_000).selectExpr(mostly_crowded)
     sizes = scores.groupBy(value_slices(scores, "score")).count().collect()
     assert max(row[1] for row in sizes) <= 2 * 32_000 / slice_count(spark)
 

@@ -27,7 +27,8 @@ def test_tables_come_back_exactly_as_written(spark, tmp_path, table_format):
     with settings(spark, {TABLE_FORMAT_SETTING: table_format}):
         out = OutputFolder(spark, str(tmp_path))
     out.write("t", frame.limit(2))
-    assert sorted(map(repr, out.publish("t", frame).collect())) == sorted(map(repr, frame.collect()))
+    stored = out.publish("t", frame)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, frame.collect()))
     assert list(tmp_path.glob(f"t/part-*.{table_format}*"))
 
 
@@ -80,6 +81,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scratch_scope_frees_only_what_was_made_inside_it(spark):
+    before = storage.scratch_folder(spark, "before")
+    with storage.scratch_scope():
+        inside = storage.scratch_folder(spark, "inside")
+        assert Path(inside).is_dir()
+    after = storage.scratch_folder(spark, "after")
+    assert [Path(folder).is_dir() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -105,7 +115,7 @@ def test_revisions_replace_by_key_across_snapshots(spark, tmp_path):
     assert_rows(stored.read(), [("a", 3), ("b", 5), ("b", 6), ("c", 1), ("d", 4)])
 
 
-def test_a_revision_that_stopped_midway_is_not_read(spark, tmp_path: Path):
+def test_a_revision_that_stopped_midway_is_not_read(spark, tmp_path):
     numbers = spark.range(3)
     stored = RevisedTable(spark, str(tmp_path), numbers.schema)
     stored.write(numbers, 0)

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from offerloom.plans import live
@@ -52,7 +51,7 @@ def _run_with_a_stop(spark, monkeypatch, job, folder: Path, name: str, rows: lis
         (live.stream_offer_funnel, "campaign_events", "offer_stage_rates"),
         (live.stream_customer_totals, "campaign_events", "customer_totals"),
         (live.stream_receipt_labels, "campaign_events", "label_receipts"),
-        (live.stream_best_offer, "prediction_log", "best_offers"),
+        (live.stream_best_offer, "prediction_log", "best_offer"),
     ],
 )
 def test_a_stopped_stream_catches_up(spark, tmp_path, monkeypatch, job, streamed, statement):
@@ -64,7 +63,7 @@ def test_a_stopped_stream_catches_up(spark, tmp_path, monkeypatch, job, streamed
 
 
 def test_a_stopped_ingest_keeps_each_line_once(spark, small_data, tmp_path, monkeypatch):
-    lines = [[*row.values()] for row in pq.read_table(f"{small_data}/feed_lines.parquet").to_pylist()]
+    lines = spark.read.parquet(f"{small_data}/feed_lines.parquet").collect()
     job = live.stream_event_ingest
     result = _run_with_a_stop(spark, monkeypatch, job, tmp_path, "feed_lines", lines)
     assert_matches_sql(result, tmp_path, "parsed_event_lines")
@@ -106,7 +105,9 @@ def test_late_events_revise_the_mart_delivery_by_delivery(spark, tmp_path):
     assert len(ids) == 2
 
 
-def test_a_stopped_mart_resumes_at_the_unfinished_delivery(spark, messy_data, tmp_path, monkeypatch):
+def test_a_stopped_mart_resumes_at_the_unfinished_delivery(
+    spark, messy_data, tmp_path, monkeypatch
+):
     mart = IncrementalMart(spark, str(tmp_path / "live_engagement_mart"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         _stop_after_storing(patch, 2)
