@@ -27,13 +27,17 @@ def _hours_up_to(last_row: int) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, last_row)
 
 
+def _latest_receipt() -> Column:
+    latest = F.max(_hour_with("receipts")).over(_hours_up_to(Window.currentRow))
+    return F.coalesce(latest, F.lit(NO_TIME)).alias("offer_received_time")
+
+
 def with_latest_receipt(offer_hours: DataFrame) -> DataFrame:
     """Add ``offer_received_time``: the latest receipt at or before each hour, or -1.
 
     This is a backward as-of join done as a running maximum. Expiry is ignored.
     """
-    latest = F.max(_hour_with("receipts")).over(_hours_up_to(Window.currentRow))
-    return offer_hours.withColumn("offer_received_time", F.coalesce(latest, F.lit(NO_TIME)))
+    return offer_hours.select("*", _latest_receipt())
 
 
 def by_customer(activity: DataFrame) -> DataFrame:
@@ -49,11 +53,10 @@ def in_same_hour(aggregate: str) -> Column:
 def with_view_hours(activity: DataFrame) -> DataFrame:
     """Add the latest receipt, and ``view_hours``: how many hours since then have had a view."""
     so_far = _hours_up_to(Window.currentRow)
-    before_receipt = F.expr("if(receipts > 0, view_hours - int(views > 0), 0)")
-    return (
-        with_latest_receipt(activity)
-        .withColumn("view_hours", F.count(_hour_with("views")).over(so_far))
-        .withColumn("view_hours", F.col("view_hours") - F.max(before_receipt).over(so_far))
+    all_so_far = F.count(_hour_with("views")).over(so_far).alias("view_hours")
+    before_receipt = F.expr("max(if(receipts > 0, view_hours - int(views > 0), 0))").over(so_far)
+    return activity.select("*", _latest_receipt(), all_so_far).withColumn(
+        "view_hours", F.col("view_hours") - before_receipt
     )
 
 

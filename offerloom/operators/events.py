@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.keys import surrogate_key
 from offerloom.functions.numeric import from_cents, to_cents
+from offerloom.session import shuffle_partitions
 
 # The four kinds of event, as spelled in the log.
 TRANSACTION = "transaction"
@@ -108,12 +109,13 @@ def _number_copies(groups: DataFrame, block: int) -> DataFrame:
     """Expand each row into ``copies`` rows, numbered from 1 in ``copy``.
 
     A group's first block is expanded in place. Further blocks are dealt out over the cluster
-    beforehand, so that a row repeated billions of times is not left to one task.
+    beforehand, so that a row repeated billions of times is not left to one task. The number of
+    tasks is given, or adaptive execution would merge the few bytes of the blocks into one again.
     """
     further = (
         groups.where(F.col("copies") > block)
         .withColumn("first", F.expr(f"explode(sequence({block + 1}L, copies, {block}L))"))
-        .repartition(*groups.columns, "first")
+        .repartition(shuffle_partitions(groups.sparkSession), *groups.columns, "first")
     )
     return (
         groups.withColumn("first", F.lit(1).cast("bigint"))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.literals import array_literal
 from offerloom.functions.numeric import count_at_most
+from offerloom.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 
 
 def slice_count(spark: SparkSession) -> int:
     """How many slices to cut a group into. It follows the session's shuffle partitions."""
-    return SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def value_slices(frame: DataFrame, column: str) -> Column:

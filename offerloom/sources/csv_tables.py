@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from offerloom.sources.storage import conform
 
+# A gzip file cannot be split, so its length bounds the work of the task that reads it.
+MAX_ROWS_PER_FILE = 500_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -36,6 +39,7 @@ def write_csv(
     flat = frame.withColumns({name: F.to_json(name) for name in _nested_fields(frame.schema)})
     (
         flat.write.partitionBy(*partition_by)
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .csv(path, mode="overwrite", compression="gzip", **_DIALECT)
     )
