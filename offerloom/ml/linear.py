@@ -25,14 +25,16 @@ COLLINEAR_BELOW = 1e-11
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An estimate of the form ``mean + sum(slope * (value - center))``."""
+    """An estimate of the form ``mean + sum(slope * (value - center))``; null without a mean."""
 
-    mean: float
+    mean: float | None
     centers: dict[str, float]
     slopes: dict[str, float]
 
     def prediction(self) -> Column:
         """The estimate as a column expression."""
+        if self.mean is None:
+            return F.lit(None).cast("double")
         terms = [
             f"double('{slope}') * ({quoted(name)} - double('{self.centers[name]}'))"
             for name, slope in self.slopes.items()
@@ -50,7 +52,7 @@ def least_squares(train: DataFrame, features: Sequence[str], target: str) -> Lin
     columns = [*features, target]
     found = moments(train, columns)
     if found is None:
-        raise ValueError("Least squares needs at least one train row.")
+        return LinearModel(None, {}, {})
     matrix = np.zeros((len(columns), len(columns)))
     pairs = pearson(train.withColumn("_all", F.lit("")), columns, "_all").dropna()
     for _, a, b, r in pairs.collect():

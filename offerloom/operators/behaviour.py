@@ -14,12 +14,14 @@ stand for, and which can be drawn from a stored mart or straight from the log:
     Offer events as logged.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import to_cents
 from offerloom.operators.attribution import by_customer, in_same_hour, with_view_hours
-from offerloom.operators.events import hourly_activity
+from offerloom.operators.events import OFFER_COUNTS, OFFER_EVENTS, hourly_activity, is_kind
 from offerloom.operators.offers import CHANNELS, INFORMATIONAL, with_offer
 from offerloom.sources.schemas import OFFER_ATTRIBUTES
 
@@ -95,6 +97,7 @@ FEATURE_DEFINITIONS = {
         f"if(sum(receipts) = 1, min({_RECEIPT_HOUR}), {_mean_gap(_RECEIPT_HOUR, 'sum(receipts)')})"
     ),
 }
+ALL_FEATURES = tuple(FEATURE_DEFINITIONS)
 
 
 def ledger_from_log(events: DataFrame, offers: DataFrame) -> DataFrame:
@@ -121,7 +124,18 @@ def ledger_from_log(events: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def ledger_from_mart(mart: DataFrame, offer_hours: DataFrame, offers: DataFrame) -> DataFrame:
+def ledger_of_offer_events(events: DataFrame, offers: DataFrame) -> DataFrame:
+    """Only the offer events as logged. That is enough for their counts and gaps."""
+    offer_events = events.where(is_kind(*OFFER_EVENTS))
+    return with_offer(offer_events, offers, ["offer_type"], "left").select(
+        "customer_id",
+        "time",
+        "offer_type",
+        *[is_kind(kind).cast("bigint").alias(count) for count, kind in OFFER_COUNTS.items()],
+    )
+
+
+def ledger_from_mart(mart: DataFrame, events: DataFrame, offers: DataFrame) -> DataFrame:
     """Take the mart's rows as they are. A purchase counts on the row of its hardest offer."""
     place = "row_number() OVER (PARTITION BY transaction_id ORDER BY difficulty DESC)"
     purchases = mart.withColumnRenamed("transaction_time", "time").withColumns(
@@ -134,12 +148,13 @@ def ledger_from_mart(mart: DataFrame, offer_hours: DataFrame, offers: DataFrame)
             "viewed": F.expr("offer_viewed = 1"),
         }
     )
-    offer_events = with_offer(offer_hours, offers, ["offer_type"], "left")
-    return purchases.unionByName(offer_events, allowMissingColumns=True)
+    return purchases.unionByName(ledger_of_offer_events(events, offers), allowMissingColumns=True)
 
 
-def customer_behaviour(customers: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add all behaviour features to ``customers``. Those that go unused are never computed."""
-    features = [F.expr(f"{value} AS {name}") for name, value in FEATURE_DEFINITIONS.items()]
-    totals = ledger.groupBy("customer_id").agg(*features)
-    return customers.join(totals, "customer_id", "left").fillna(0, list(FEATURE_DEFINITIONS))
+def customer_behaviour(
+    customers: DataFrame, ledger: DataFrame, features: Sequence[str] = ALL_FEATURES
+) -> DataFrame:
+    """Add the named behaviour features to ``customers``. They are 0 without events."""
+    aggregates = [F.expr(f"{FEATURE_DEFINITIONS[name]} AS {name}") for name in features]
+    totals = ledger.groupBy("customer_id").agg(*aggregates)
+    return customers.join(totals, "customer_id", "left").fillna(0, list(features))

@@ -16,6 +16,7 @@ RECEIVED = "offer received"
 VIEWED = "offer viewed"
 COMPLETED = "offer completed"
 OFFER_EVENTS = (RECEIVED, VIEWED, COMPLETED)
+OFFER_COUNTS = {"receipts": RECEIVED, "views": VIEWED, "completions": COMPLETED}
 
 AMOUNT_PATTERN = r"\A[0-9]{1,9}(\.[0-9]{1,2})?\z"
 JSON_NUMBER_PATTERN = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -140,9 +141,7 @@ def hourly_activity(events: DataFrame, *detail: str) -> DataFrame:
     holds, it is left with a few rows for each hour of the campaign.
     """
     return events.groupBy("customer_id", "offer_id", "time", *detail).agg(
-        count_kind(RECEIVED).alias("receipts"),
-        count_kind(VIEWED).alias("views"),
-        count_kind(COMPLETED).alias("completions"),
+        *[count_kind(kind).alias(count) for count, kind in OFFER_COUNTS.items()],
         count_kind(TRANSACTION).alias("purchases"),
         F.sum("amount_cents").alias("spend_cents"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from offerloom.ml.forests import ForestSettings
 from offerloom.ml.offer_models import ModelSpec, collect_specs
 from offerloom.ml.preprocessing import demographics_pipeline
-from offerloom.operators import attribution, behaviour, customers, events, examples
+from offerloom.operators import attribution, customers, events, examples
+from offerloom.operators.behaviour import customer_behaviour, ledger_from_log
 from offerloom.operators.offers import expand_offers
 from offerloom.sources import schemas
 from offerloom.sources.storage import local_table
@@ -100,17 +101,19 @@ class Campaign:
         """The members with filled and binned age, income and tenure."""
         return self.demographics_model.transform(self.customers)
 
-    def with_behaviour(self, members: DataFrame, mart: DataFrame | None = None) -> DataFrame:
-        """Add behaviour features, from a stored engagement ``mart`` or else from the log."""
-        if mart is None:
-            ledger = behaviour.ledger_from_log(self.events, self.offers)
-        else:
-            ledger = behaviour.ledger_from_mart(mart, self.offer_hours, self.offers)
-        return behaviour.customer_behaviour(members, ledger)
-
-    def features(self, mart: DataFrame | None = None) -> DataFrame:
-        """The customer feature table."""
-        described = self.with_behaviour(self.demographics, mart)
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """The rows that behaviour features are summed from, drawn from the log."""
+        return ledger_from_log(self.events, self.offers)
+
+    def behaviour(self, *features: str) -> DataFrame:
+        """Each member's split and the named behaviour features."""
+        members = self.customers.select("customer_id", "split")
+        return customer_behaviour(members, self.ledger, features)
+
+    def features(self, ledger: DataFrame | None = None) -> DataFrame:
+        """The customer feature table, optionally from another ledger than the log's."""
+        described = customer_behaviour(self.demographics, self.ledger if ledger is None else ledger)
         return described.selectExpr(schemas.CUSTOMER_FEATURES.names)
 
     @cached_property

@@ -1,5 +1,6 @@
 """Jobs that describe the campaign and its customers: the numbers behind exploratory charts."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ SEGMENT_DIMENSIONS = (
 LARGE_ORDER = 100
 
 
-def _stored_train(members: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+def _stored_train(members: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(members.where(in_split(TRAIN)).select(*columns))
 
 
@@ -72,8 +73,7 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the smooth density of the train customers' order size, with and without an offer."""
-    campaign = Campaign(spark, data_dir)
-    train = _stored_train(campaign.with_behaviour(campaign.customers), ORDER_SIZES)
+    train = _stored_train(Campaign(spark, data_dir).behaviour(*ORDER_SIZES), ORDER_SIZES)
     values = profiling.feature_values(train, ORDER_SIZES).where(F.col("value") < LARGE_ORDER)
     return profiling.kernel_density(values, range(LARGE_ORDER + 1))
 
@@ -87,7 +87,7 @@ def pairwise_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the train customers' numbers of purchases against a normal distribution."""
     campaign = Campaign(spark, data_dir, use_catalogue=False)
-    train = _stored_train(campaign.with_behaviour(campaign.customers), ["transaction_cnt"])
+    train = _stored_train(campaign.behaviour("transaction_cnt"), ["transaction_cnt"])
     return profiling.normal_qq(train, "transaction_cnt")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.ml.preprocessing import ConstantColumnDropper, DemographicImputer, Standardizer
 from offerloom.operators import customers
+from offerloom.operators.behaviour import customer_behaviour, ledger_of_offer_events
 from offerloom.operators.customers import FEATURES, TRAIN, in_split
 from offerloom.operators.profiling import column_constancy
 from offerloom.plans import stages
@@ -54,8 +55,8 @@ def training_set(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def customer_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each customer's engaged label and order size, plain and logarithmic."""
-    campaign = Campaign(spark, data_dir)
-    return customers.customer_targets(campaign.with_behaviour(campaign.customers))
+    behaviour = Campaign(spark, data_dir).behaviour(*customers.ENGAGEMENT_RATES, "transaction_aos")
+    return customers.customer_targets(behaviour)
 
 
 def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,12 @@ def tenure_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _behaviour(campaign: Campaign, *features: str) -> DataFrame:
-    return campaign.with_behaviour(campaign.customers).select("customer_id", *features)
+    return campaign.behaviour(*features).drop("split")
+
+
+def _logged_behaviour(campaign: Campaign, *features: str) -> DataFrame:
+    ledger = ledger_of_offer_events(campaign.events, campaign.offers)
+    return customer_behaviour(campaign.customers.select("customer_id"), ledger, features)
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +137,13 @@ def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean hours between the offers that each member received."""
-    return _behaviour(Campaign(spark, data_dir, use_catalogue=False), "avg_offer_received_freq")
+    campaign = Campaign(spark, data_dir, use_catalogue=False)
+    return _logged_behaviour(campaign, "avg_offer_received_freq")
 
 
 def offer_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each member's logged receipts, views and completions by type of offer."""
-    return _behaviour(
+    return _logged_behaviour(
         Campaign(spark, data_dir),
         "num_offer_received",
         "num_bogo_offer_received",

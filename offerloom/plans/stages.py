@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from offerloom.ml import selection
 from offerloom.ml.offer_models import OfferModels, collect_specs, skipped_table
 from offerloom.operators import curves, engagement, events, examples, funnel, recommend
+from offerloom.operators.behaviour import ledger_from_mart
 from offerloom.operators.customers import TEST, TRAIN, encode_features, in_split
 from offerloom.operators.examples import EXAMPLE_ID, LABEL
 from offerloom.operators.metrics import SCORE, classification_metrics
@@ -63,7 +64,8 @@ def build_engagement_mart(campaign: Campaign, out: OutputFolder) -> DataFrame:
 def build_customer_features(campaign: Campaign, out: OutputFolder) -> DataFrame:
     """Store the train and test customers' features, from the stored engagement mart."""
     mart = out.read(ENGAGEMENT_MART, schemas.ENGAGEMENT_MART)
-    return out.publish(CUSTOMER_FEATURES, campaign.features(mart), partition_by=["split"])
+    ledger = ledger_from_mart(mart, campaign.events, campaign.offers)
+    return out.publish(CUSTOMER_FEATURES, campaign.features(ledger), partition_by=["split"])
 
 
 def build_training_set(campaign: Campaign, out: OutputFolder) -> DataFrame:
@@ -126,7 +128,8 @@ def features_and_models(campaign: Campaign, out: OutputFolder) -> tuple[DataFram
     return encoded, load_models(out)
 
 
-def _test_scores(out: OutputFolder) -> DataFrame:
+def score_test_rows(out: OutputFolder) -> DataFrame:
+    """The stored test rows with their outcome and the saved models' scores."""
     scored = load_models(out).score(_stored_examples(out, TEST), [*EXAMPLE_ID, LABEL])
     return scored.withColumnRenamed(LABEL, "y_test")
 
@@ -135,7 +138,7 @@ def predict_test_rows(campaign: Campaign, out: OutputFolder) -> DataFrame:
     """Store the saved models' predictions for the test rows, per offer key, and their accuracy."""
     both_classes = F.array(1 - F.col(SCORE), F.col(SCORE))
     predictions = (
-        _test_scores(out)
+        score_test_rows(out)
         .withColumns({"y_pred_proba": both_classes, "y_max_pred_proba": F.array_max(both_classes)})
         .select(TEST_PREDICTIONS.names)
     )
@@ -144,16 +147,21 @@ def predict_test_rows(campaign: Campaign, out: OutputFolder) -> DataFrame:
     return out.publish(PREDICTIONS, predictions, partition_by=[OFFER_KEY])
 
 
-def diagnose_models(campaign: Campaign, out: OutputFolder) -> DataFrame:
-    """Store the saved models' test statistics, curves and best thresholds."""
+def diagnose_predictions(campaign: Campaign, out: OutputFolder) -> DataFrame:
+    """Store the diagnostics of the stored test predictions."""
+    predictions = out.read(PREDICTIONS, TEST_PREDICTIONS)
+    return store_diagnostics(predictions.withColumn(SCORE, F.col("y_pred_proba")[1]), out)
+
+
+def store_diagnostics(scored: DataFrame, out: OutputFolder) -> DataFrame:
+    """Store each offer key's test statistics, curves and best threshold."""
     by_key = [OFFER_KEY]
-    scored = _test_scores(out)
     counts = materialize(curves.threshold_counts(scored, by_key))
     points = {
         "roc_curve": curves.roc_curve(counts, by_key),
         "precision_recall_curve": curves.precision_recall_curve(counts, by_key),
     }
-    run_concurrently(campaign.spark, lambda name: out.write(name, points[name]), points)
+    run_concurrently(out.spark, lambda name: out.write(name, points[name]), points)
     out.report("optimal_thresholds", curves.optimal_threshold(counts, by_key))
     statistics = (
         classification_metrics(scored, by_key)

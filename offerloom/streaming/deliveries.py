@@ -58,15 +58,25 @@ class IncrementalMart:
         return engagement_mart(purchases, completions, offers)
 
     def _revised(self, arrived: DataFrame, completed: DataFrame, columns: list[str]) -> DataFrame:
-        """Stored transactions that complete an offer at or after a newly arrived event of it."""
+        """Stored transactions that complete an offer at or after a newly arrived event of it.
+
+        Files that hold only hours before the delivery's earliest event are skipped unread.
+        """
+        recent = F.col("transaction_time") >= F.lit(arrived.agg(F.min("time")).first()[0])
         earliest = arrived.groupBy(CUSTOMER_OFFER).agg(F.min("time").alias("earliest"))
-        hours = materialize(
-            completed.join(broadcast_if_small(earliest), CUSTOMER_OFFER)
+        hours = (
+            completed.where(recent)
+            .join(broadcast_if_small(earliest), CUSTOMER_OFFER)
             .where("transaction_time >= earliest")
             .select(_PURCHASE_HOUR)
         )
-        stored = self._mart.read_unmerged().select(columns)
-        return stored.join(broadcast_if_small(hours), _PURCHASE_HOUR, "left_semi").distinct()
+        return (
+            self._mart.read_unmerged()
+            .where(recent)
+            .select(columns)
+            .join(broadcast_if_small(materialize(hours)), _PURCHASE_HOUR, "left_semi")
+            .distinct()
+        )
 
 
 class ProfileStore:

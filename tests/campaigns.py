@@ -123,6 +123,7 @@ def messy(seed: int = 7) -> Tables:
 
     events = [event() for _ in range(2500)]
     keys = ["bogo-5-5-6", "discount-2-10-12", "Loyalty/x=1-0-7-24", "007", "", "unlisted"]
+    features = ["age", "offer_received_time", "num_offer_completed", "transaction_amount"]
     predictions = [
         (
             draw.choice(members),
@@ -138,5 +139,5 @@ def messy(seed: int = 7) -> Tables:
         "profiles": profiles,
         "campaign_events": events + events[:150],
         "prediction_log": predictions + predictions[:20],
-        "model_specs": [(key, place // 2, ["age"]) for place, key in enumerate(keys[:-1])],
+        "model_specs": [(key, place // 2, features) for place, key in enumerate(keys[:-1])],
     }

@@ -38,6 +38,11 @@ def messy_data(tmp_path_factory) -> str:
     return campaigns.write(tmp_path_factory.mktemp("messy"), campaigns.messy())
 
 
+@pytest.fixture(scope="module", params=["medium_data", "messy_data"])
+def either_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def small_forests(spark):
     """Quick forests, for tests of what the jobs do around the models."""

@@ -91,6 +91,7 @@ def test_a_busy_hour_is_split_in_the_join_of_the_mart(spark, worked_example):
     per_purchase = engagement.engagement_per_purchase(busy, campaign.completions, campaign.offers)
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, scaled_down):

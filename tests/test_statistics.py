@@ -111,17 +111,17 @@ def test_approximate_curves_keep_their_bounds_on_crowded_scores_and_rare_positiv
     )
 
 
-def test_approximate_auc_of_the_log(spark, medium_data):
-    exact = run_sql(medium_data, "roc_auc").to_pandas().dropna().set_index("offer_type_v2")
-    rough = evaluation.approx_roc_auc(spark, medium_data).toPandas().set_index("offer_type_v2")
+def test_approximate_auc_of_the_log(spark, either_data):
+    exact = run_sql(either_data, "roc_auc").to_pandas().dropna().set_index("offer_type_v2")
+    rough = evaluation.approx_roc_auc(spark, either_data).toPandas().set_index("offer_type_v2")
     pd.testing.assert_frame_equal(rough[exact.columns], exact, check_like=True, atol=0.005)
 
 
-def test_approximate_reach(spark, medium_data):
-    events = run_sql(medium_data, "valid_events").to_pandas().dropna(subset="offer_id")
+def test_approximate_reach(spark, either_data):
+    events = run_sql(either_data, "valid_events").to_pandas().dropna(subset="offer_id")
     weekly = pd.concat([events.assign(week=events.time // 168), events.assign(week=-1)])
     exact = weekly.groupby(["offer_id", "event", "week"]).customer_id.agg(["size", "nunique"])
-    found = exploration.approx_offer_reach(spark, medium_data).collect()
+    found = exploration.approx_offer_reach(spark, either_data).collect()
     assert len(found) == len(exact)
     for *key, n_events, n_customers in found:
         events_in_truth, people = exact.loc[tuple(key)]
@@ -129,9 +129,9 @@ def test_approximate_reach(spark, medium_data):
         assert abs(n_customers - people) <= max(3, 0.05 * people)
 
 
-def test_approximate_quantiles_keep_their_rank_error(spark, medium_data):
-    train = run_sql(medium_data, "customer_features").to_pandas().query("split == 'train'")
-    found = exploration.approx_feature_quantiles(spark, medium_data).collect()
+def test_approximate_quantiles_keep_their_rank_error(spark, either_data):
+    train = run_sql(either_data, "customer_features").to_pandas().query("split == 'train'")
+    found = exploration.approx_feature_quantiles(spark, either_data).collect()
     assert len(found) == 6 * 9
     for feature, percent, n, value in found:
         values = train[feature].dropna()
@@ -140,11 +140,11 @@ def test_approximate_quantiles_keep_their_rank_error(spark, medium_data):
         assert (values <= value).sum() >= (percent / 100 - 0.001) * n - 1
 
 
-def test_normal_qq(spark, small_data):
-    train = run_sql(small_data, "customer_features").to_pandas().query("split == 'train'")
+def test_normal_qq(spark, either_data):
+    train = run_sql(either_data, "customer_features").to_pandas().query("split == 'train'")
     percents = range(1, 100)
     sample = np.percentile(train.transaction_cnt, percents).tolist()
     normal = [NormalDist().inv_cdf(percent / 100) for percent in percents]
     line = np.polyfit(normal, sample, 1).tolist()
     expected = [(*point, *line) for point in zip(percents, sample, normal)]
-    assert_rows(exploration.normal_qq(spark, small_data), expected)
+    assert_rows(exploration.normal_qq(spark, either_data), expected)

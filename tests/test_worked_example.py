@@ -2,6 +2,7 @@
 
 import pytest
 
+from offerloom.operators.behaviour import customer_behaviour, ledger_from_mart
 from offerloom.plans import marts
 from offerloom.plans.campaign import Campaign
 from tests.support import assert_rows
@@ -58,8 +59,11 @@ def test_receipt_labels(spark, worked_example):
 @pytest.mark.parametrize("from_mart", [False, True], ids=["from the log", "from the stored mart"])
 def test_behaviour_features(spark, worked_example, from_mart):
     campaign = Campaign(spark, worked_example)
-    mart = marts.transaction_engagement(spark, worked_example) if from_mart else None
-    features = campaign.with_behaviour(campaign.customers, mart).select(
+    ledger = campaign.ledger
+    if from_mart:
+        mart = marts.transaction_engagement(spark, worked_example)
+        ledger = ledger_from_mart(mart, campaign.events, campaign.offers)
+    features = customer_behaviour(campaign.customers, ledger).select(
         "customer_id",
         "transaction_amount",
         "transaction_cnt",
@@ -88,7 +92,7 @@ def test_behaviour_features(spark, worked_example, from_mart):
 
 def test_a_cutoff_hides_later_events(spark, worked_example):
     past = Campaign(spark, worked_example, before_hour=60)
-    spend = past.with_behaviour(past.customers).where("transaction_cnt > 0")
+    spend = past.behaviour("transaction_amount").where("transaction_amount > 0")
     assert_rows(
         spend.select("customer_id", "transaction_amount"), [("c1", 12.0), ("c2", 40.0), ("c5", 9.0)]
     )
