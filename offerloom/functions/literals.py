@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def double_literal(value: float | None) -> str:
+    """SQL for a double constant, with every digit kept."""
+    return "double(NULL)" if value is None else f"double('{value}')"
+
+
 def double_array(columns: Sequence[str]) -> Column:
     """The named columns as one array of doubles."""
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in columns) + ")")

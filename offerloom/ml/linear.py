@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.literals import quoted
+from offerloom.functions.literals import double_literal, quoted
 from offerloom.ml.learners import Learner
 from offerloom.operators.correlation import pearson
 from offerloom.operators.moments import moments
@@ -33,13 +33,11 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The estimate as a column expression."""
-        if self.mean is None:
-            return F.lit(None).cast("double")
         terms = [
-            f"double('{slope}') * ({quoted(name)} - double('{self.centers[name]}'))"
+            f"{double_literal(slope)} * ({quoted(name)} - {double_literal(self.centers[name])})"
             for name, slope in self.slopes.items()
         ]
-        return F.expr(" + ".join([f"double('{self.mean}')", *terms]))
+        return F.expr(" + ".join([double_literal(self.mean), *terms]))
 
 
 def least_squares(train: DataFrame, features: Sequence[str], target: str) -> LinearModel:

@@ -14,7 +14,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.literals import array_literal, quoted
+from offerloom.functions.literals import double_literal, quoted
 from offerloom.operators.customers import BINNED_MEASURES, MISSING, bin_labels
 from offerloom.operators.moments import moments
 from offerloom.operators.profiling import column_constancy
@@ -110,26 +110,22 @@ class QuantileBinnerModel(_Stage, Model):
     edges = _param("edges", "per column: the prefix of its outputs and its ascending edges")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        columns = {}
+        columns = []
         for name, (prefix, edges) in self.getOrDefault(self.edges).items():
-            index = self._bin_number(name, edges)
+            bounds = [double_literal(edge) for edge in edges]
             per_bin = {
-                "quantile_label": array_literal(bin_labels(len(edges) - 1), "string"),
-                "quantile_range": array_literal(
-                    [f"({low}, {high}]" for low, high in pairwise(edges)], "string"
-                ),
-                "low": array_literal(edges[:-1], "double"),
-                "high": array_literal(edges[1:], "double"),
+                "quantile_label": [f"'{label}'" for label in bin_labels(len(edges) - 1)],
+                "quantile_range": [f"'({low}, {high}]'" for low, high in pairwise(edges)],
+                "low": bounds[:-1],
+                "high": bounds[1:],
             }
-            columns |= {f"{prefix}_{part}": F.get(per_bin[part], index) for part in per_bin}
-        return dataset.withColumns(columns)
-
-    @staticmethod
-    def _bin_number(name: str, edges: list[float | None]) -> Column:
-        if edges[0] is None:
-            return F.lit(None).cast("int")
-        passed = [f"int({quoted(name)} > double('{edge}'))" for edge in edges[1:-1]]
-        return F.when(F.col(name).isNotNull(), F.expr(" + ".join(["0", *passed])))
+            passed = [f"int({quoted(name)} > {bound})" for bound in bounds[1:-1]]
+            index = " + ".join([f"nvl2({quoted(name)}, 0, NULL)", *passed])
+            columns += [
+                f"get(array({', '.join(values)}), {index}) AS {quoted(f'{prefix}_{part}')}"
+                for part, values in per_bin.items()
+            ]
+        return dataset.selectExpr("*", *columns)
 
 
 class ConstantColumnDropper(_Stage, HasInputCols, Estimator):
@@ -159,7 +155,7 @@ class Standardizer(_Stage, HasInputCols, Estimator):
         columns = self.getInputCols()
         found = moments(dataset, columns)
         if found is None:
-            return StandardizerModel(scaling=dict.fromkeys(columns))
+            return StandardizerModel(scaling=dict.fromkeys(columns, (None, None)))
         pairs = zip(found.center.tolist(), found.scale.tolist())
         return StandardizerModel(scaling=dict(zip(columns, pairs)))
 
@@ -170,14 +166,11 @@ class StandardizerModel(_Stage, Model):
     scaling = _param("scaling", "per column: what to subtract and what to divide by")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        columns = {}
+        columns = {name: quoted(name) for name in dataset.columns}
         for name, learned in self.getOrDefault(self.scaling).items():
-            if learned is None:
-                columns[name] = F.lit(None).cast("double")
-            else:
-                center, scale = learned
-                columns[name] = F.expr(f"({quoted(name)} - double('{center}')) / double('{scale}')")
-        return dataset.withColumns(columns)
+            center, scale = map(double_literal, learned)
+            columns[name] = f"({quoted(name)} - {center}) / {scale} AS {quoted(name)}"
+        return dataset.selectExpr(*columns.values())
 
 
 def demographics_pipeline() -> Pipeline:

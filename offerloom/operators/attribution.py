@@ -5,7 +5,7 @@ customer has at most one row per offer and hour of the campaign, however many ev
 produced, and that bounds every window and list below.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import from_cents
@@ -17,27 +17,18 @@ CUSTOMER_HOUR = ["customer_id", "time"]
 
 AUDIT_CLASSES = ("no_transaction", "no_receipt", "expired", "ambiguous", "clean")
 
+# Windows: a customer's rows of one hour, and the hours of a customer and offer.
+SAME_HOUR = "OVER (PARTITION BY customer_id, time)"
+_IN_ORDER = "PARTITION BY customer_id, offer_id ORDER BY time"
+_SO_FAR = f"OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_EARLIER = f"OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-def _hour_with(count: str) -> Column:
-    return F.expr(f"if({count} > 0, time, NULL)")
+RECEIPT_HOUR = "if(receipts > 0, time, NULL)"
+_VIEW_HOUR = "if(views > 0, time, NULL)"
+_COMPLETION_HOUR = "if(completions > 0, time, NULL)"
 
-
-def _hours_up_to(last_row: int) -> WindowSpec:
-    in_order = Window.partitionBy("customer_id", "offer_id").orderBy("time")
-    return in_order.rowsBetween(Window.unboundedPreceding, last_row)
-
-
-def _latest_receipt() -> Column:
-    latest = F.max(_hour_with("receipts")).over(_hours_up_to(Window.currentRow))
-    return F.coalesce(latest, F.lit(NO_TIME)).alias("offer_received_time")
-
-
-def with_latest_receipt(offer_hours: DataFrame) -> DataFrame:
-    """Add ``offer_received_time``: the latest receipt at or before each hour, or -1.
-
-    This is a backward as-of join done as a running maximum. Expiry is ignored.
-    """
-    return offer_hours.select("*", _latest_receipt())
+# A backward as-of join, done as a running maximum. Expiry is ignored.
+_LATEST_RECEIPT = f"coalesce(max({RECEIPT_HOUR}) {_SO_FAR}, {NO_TIME}) AS offer_received_time"
 
 
 def by_customer(activity: DataFrame) -> DataFrame:
@@ -45,19 +36,17 @@ def by_customer(activity: DataFrame) -> DataFrame:
     return activity.repartition("customer_id")
 
 
-def in_same_hour(aggregate: str) -> Column:
-    """A SQL aggregate over all of the customer's rows for this hour."""
-    return F.expr(f"{aggregate} OVER (PARTITION BY customer_id, time)")
+def with_latest_receipt(activity: DataFrame) -> DataFrame:
+    """Add ``offer_received_time``: the latest receipt at or before each hour, or -1."""
+    return activity.selectExpr("*", _LATEST_RECEIPT)
 
 
 def with_view_hours(activity: DataFrame) -> DataFrame:
     """Add the latest receipt, and ``view_hours``: how many hours since then have had a view."""
-    so_far = _hours_up_to(Window.currentRow)
-    all_so_far = F.count(_hour_with("views")).over(so_far).alias("view_hours")
-    before_receipt = F.expr("max(if(receipts > 0, view_hours - int(views > 0), 0))").over(so_far)
-    return activity.select("*", _latest_receipt(), all_so_far).withColumn(
-        "view_hours", F.col("view_hours") - before_receipt
-    )
+    before_receipt = f"max(if(receipts > 0, view_hours - int(views > 0), 0)) {_SO_FAR}"
+    return activity.selectExpr(
+        "*", _LATEST_RECEIPT, f"count({_VIEW_HOUR}) {_SO_FAR} AS view_hours"
+    ).withColumn("view_hours", F.expr(f"view_hours - {before_receipt}"))
 
 
 def attribute_completions(offer_hours: DataFrame) -> DataFrame:
@@ -66,18 +55,17 @@ def attribute_completions(offer_hours: DataFrame) -> DataFrame:
     ``view_times`` lists the hours with a view from the receipt through the completion. Without
     a receipt, every view up to the completion qualifies.
     """
-    by_receipt = (
+    return (
         with_latest_receipt(by_customer(offer_hours))
         .where("views > 0 OR completions > 0")
         .groupBy(RECEIPT)
         .agg(
-            F.collect_list(_hour_with("views")).alias("view_times"),
-            F.collect_list(_hour_with("completions")).alias("completion_times"),
+            F.expr(f"collect_list({_VIEW_HOUR}) AS view_times"),
+            F.expr(f"collect_list({_COMPLETION_HOUR}) AS completion_times"),
         )
+        .selectExpr(*RECEIPT, "explode(completion_times) AS time", "view_times")
+        .withColumn("view_times", F.expr("filter(view_times, viewed -> viewed <= time)"))
     )
-    return by_receipt.select(
-        *RECEIPT, F.explode("completion_times").alias("time"), "view_times"
-    ).withColumn("view_times", F.expr("filter(view_times, viewed -> viewed <= time)"))
 
 
 def label_receipts(activity: DataFrame) -> DataFrame:
@@ -88,15 +76,14 @@ def label_receipts(activity: DataFrame) -> DataFrame:
     """
     hours = (
         by_customer(activity)
-        .withColumn("completed", F.expr("completions > 0") & (in_same_hour("sum(purchases)") > 0))
+        .selectExpr("*", f"completions > 0 AND sum(purchases) {SAME_HOUR} > 0 AS completed")
         .where("receipts > 0 OR completed")
     )
     # Only receipts and counted completions are left, so a next row that is no receipt is a
     # completion of this one.
-    in_order = Window.partitionBy("customer_id", "offer_id").orderBy("time")
+    completed_later = f"lead(receipts, 1, 1) OVER ({_IN_ORDER}) = 0 AS completed_later"
     return (
-        with_latest_receipt(hours)
-        .withColumn("completed_later", F.lead("receipts", 1, 1).over(in_order) == 0)
+        hours.selectExpr("*", _LATEST_RECEIPT, completed_later)
         .where(f"offer_received_time != {NO_TIME} AND (completed OR NOT completed_later)")
         .selectExpr(
             *RECEIPT,
@@ -112,12 +99,13 @@ def audit_attribution(activity: DataFrame, offers: DataFrame) -> DataFrame:
     A completion falls in the first class that fits: no purchase in its hour, no earlier receipt,
     the latest receipt had expired, the receipt before that was still open too, or clean.
     """
-    receipt_before = F.max(_hour_with("receipts")).over(_hours_up_to(-1))
-    hours = by_customer(activity).withColumn("bought", in_same_hour("sum(purchases)") > 0)
+    superseded = f"if(receipts > 0, max({RECEIPT_HOUR}) {_EARLIER}, NULL) AS superseded"
     completions = (
-        with_latest_receipt(hours.where("receipts > 0 OR completions > 0"))
-        .withColumn("superseded", F.when(F.col("receipts") > 0, receipt_before))
-        .withColumn("previous_receipt", F.max("superseded").over(_hours_up_to(Window.currentRow)))
+        by_customer(activity)
+        .selectExpr("*", f"sum(purchases) {SAME_HOUR} > 0 AS bought")
+        .where("receipts > 0 OR completions > 0")
+        .selectExpr("*", _LATEST_RECEIPT, superseded)
+        .selectExpr("*", f"max(superseded) {_SO_FAR} AS previous_receipt")
         .where("completions > 0")
     )
     verdict = F.expr(
@@ -133,7 +121,7 @@ def audit_attribution(activity: DataFrame, offers: DataFrame) -> DataFrame:
         .groupBy("offer_id")
         .agg(
             F.count("*").alias("completions"),
-            *[F.count_if(F.col("verdict") == name).alias(name) for name in AUDIT_CLASSES],
+            *[F.expr(f"count_if(verdict = '{name}') AS {name}") for name in AUDIT_CLASSES],
         )
     )
     return (
@@ -151,17 +139,16 @@ def receipt_journeys(
 
     The window ends at expiry, or in the hour before the same offer is received again.
     """
-    in_order = Window.partitionBy("customer_id", "offer_id").orderBy("offer_received_time")
-    before_next = F.lead("offer_received_time").over(in_order) - 1
     windows = (
         with_latest_receipt(with_offer(offer_hours, offers, ["duration"]))
-        .where(F.col("offer_received_time") != NO_TIME)
+        .where(f"offer_received_time != {NO_TIME}")
         .groupBy(*RECEIPT, "duration")
         .agg(
-            F.min(_hour_with("views")).alias("viewed"),
-            F.min(_hour_with("completions")).alias("completed"),
+            F.expr(f"min({_VIEW_HOUR}) AS viewed"),
+            F.expr(f"min({_COMPLETION_HOUR}) AS completed"),
         )
-        .withColumn("window_end", F.least(F.expr("offer_received_time + duration"), before_next))
+        .withColumn("time", F.col("offer_received_time"))
+        .selectExpr("*", f"least(time + duration, lead(time) OVER ({_IN_ORDER}) - 1) AS window_end")
         .selectExpr(
             *RECEIPT,
             "window_end",
@@ -183,14 +170,17 @@ def _with_spend_in_window(windows: DataFrame, purchase_hours: DataFrame) -> Data
         """stack(2, -1, offer_received_time - 1,
                      1, greatest(window_end, offer_received_time - 1)) AS (sign, time)""",
     )
-    so_far = Window.partitionBy("customer_id").orderBy("time")
+    running = {
+        name: F.expr(f"coalesce(sum({name}) OVER (PARTITION BY customer_id ORDER BY time), 0)")
+        for name in ("purchases", "spend_cents")
+    }
     return (
         ends.unionByName(purchase_hours, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in ("purchases", "spend_cents")})
-        .where(F.col("sign").isNotNull())
+        .withColumns(running)
+        .where("sign IS NOT NULL")
         .groupBy(windows.columns)
         .agg(
-            F.expr("sum(sign * coalesce(purchases, 0))").alias("transaction_cnt"),
-            from_cents(F.expr("sum(sign * coalesce(spend_cents, 0))")).alias("transaction_amount"),
+            F.expr("sum(sign * purchases) AS transaction_cnt"),
+            from_cents(F.expr("sum(sign * spend_cents)")).alias("transaction_amount"),
         )
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import to_cents
-from offerloom.operators.attribution import by_customer, in_same_hour, with_view_hours
+from offerloom.operators.attribution import RECEIPT_HOUR, SAME_HOUR, by_customer, with_view_hours
 from offerloom.operators.events import OFFER_COUNTS, OFFER_EVENTS, hourly_activity, is_kind
 from offerloom.operators.offers import CHANNELS, INFORMATIONAL, with_offer
 from offerloom.sources.schemas import OFFER_ATTRIBUTES
@@ -50,7 +50,6 @@ _COMPLETING_SPEND = "sum(if(completing, mart_cents, 0)) / 100"
 _OTHER_SPEND = "sum(if(completing, 0, mart_cents)) / 100"
 _COMPLETED = "sum(completed_rows)"
 _REWARD = "double(sum(reward * completed_rows))"
-_RECEIPT_HOUR = "if(receipts > 0, time, NULL)"
 _BY_TYPE = {
     f"num_{type_name}_offer_{stage}": f"sum(if(offer_type = '{offer_type}', {count}, 0))"
     for count, stage in _STAGE_NAMES.items()
@@ -94,7 +93,7 @@ FEATURE_DEFINITIONS = {
     ),
     # A single receipt has no gap, so the wait for it since the campaign began stands in.
     "avg_offer_received_freq": (
-        f"if(sum(receipts) = 1, min({_RECEIPT_HOUR}), {_mean_gap(_RECEIPT_HOUR, 'sum(receipts)')})"
+        f"if(sum(receipts) = 1, min({RECEIPT_HOUR}), {_mean_gap(RECEIPT_HOUR, 'sum(receipts)')})"
     ),
 }
 ALL_FEATURES = tuple(FEATURE_DEFINITIONS)
@@ -112,15 +111,13 @@ def ledger_from_log(events: DataFrame, offers: DataFrame) -> DataFrame:
     rows_per_purchase = "if(completions > 0, greatest(view_hours, 1), 0)"
     hardest = "max(if(completions > 0, coalesce(difficulty, 0), NULL))"
     described = with_offer(activity, offers, ["offer_type", *OFFER_ATTRIBUTES.names], "left")
-    return described.withColumns(
-        {
-            "completing": in_same_hour("sum(completions)") > 0,
-            "direct": F.col("tier") >= in_same_hour(hardest),
-            "mart_cents": F.col("spend_cents")
-            * F.greatest(in_same_hour(f"sum({rows_per_purchase})"), F.lit(1)),
-            "completed_rows": F.expr(rows_per_purchase) * in_same_hour("sum(purchases)"),
-            "viewed": F.expr("view_hours > 0"),
-        }
+    return described.selectExpr(
+        "*",
+        f"sum(completions) {SAME_HOUR} > 0 AS completing",
+        f"tier >= {hardest} {SAME_HOUR} AS direct",
+        f"spend_cents * greatest(sum({rows_per_purchase}) {SAME_HOUR}, 1) AS mart_cents",
+        f"{rows_per_purchase} * sum(purchases) {SAME_HOUR} AS completed_rows",
+        "view_hours > 0 AS viewed",
     )
 
 

@@ -26,7 +26,7 @@ COPIES_PER_BLOCK = 100_000
 
 def payload() -> Column:
     """An event's amount or offer id: the first value of its map, whatever the key is called."""
-    return F.get(F.map_values("value"), 0)
+    return F.expr("get(map_values(value), 0)")
 
 
 def is_kind(*kinds: str) -> Column:

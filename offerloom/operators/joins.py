@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.sources.storage import materialize
+
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_SUMMARY_ROWS = 4096
 
@@ -21,9 +23,10 @@ def broadcast_if_few(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> Da
     """Compute a per-group summary now, and mark it for broadcast if the groups are few.
 
     The optimizer cannot foresee the size of an aggregate, and would shuffle the large side of
-    the join before it found out. With more than ``max_rows`` groups it is left to do so.
+    the join before it found out. With more than ``max_rows`` groups it is left to do so. Either
+    way the rows are fixed here, so a retried task joins the same ones even if they are estimates.
     """
     rows = summary.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows:
-        return summary
+        return materialize(summary)
     return F.broadcast(summary.sparkSession.createDataFrame(rows, summary.schema))

@@ -13,11 +13,11 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS_SETTING = "spark.offerloom.concurrentJobs"
 DEFAULT_CONCURRENT_JOBS = 8
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,11 +26,17 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them."""
+    """Start a session with the recommended settings. No result depends on them.
+
+    Streaming state has a row per customer, so it is kept off the heap unless a store is named.
+    """
     builder = SparkSession.builder.appName("offerloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    return spark
 
 
 def single_machine_settings(cores: int, memory: str = "4g") -> dict[str, str]:
