@@ -1,6 +1,5 @@
 """Linear models on standardized features."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.literals import double_literal, quoted
+from offerloom.functions.literals import double_array, double_literal, quoted
 from offerloom.ml.learners import Learner
 from offerloom.operators.correlation import pearson
 from offerloom.operators.moments import moments
@@ -71,6 +70,30 @@ def odds_ratios(
     estimator = LogisticRegression(
         regParam=RIDGE_PENALTY, standardization=False, tol=1e-12, maxIter=1000
     )
-    model = Learner(estimator, features, label, standardize=True).fit(train, n_rows).model
-    weights = {**dict(zip(features, model.coefficients.toArray())), INTERCEPT: model.intercept}
-    return {name: math.exp(weight) for name, weight in weights.items()}
+    fitted = Learner(estimator, features, label, standardize=True).fit(train, n_rows)
+    weights = np.append(fitted.model.coefficients.toArray(), fitted.model.intercept)
+    weights -= _newton_step(fitted.scaler.transform(train), features, label, weights)
+    return dict(zip([*features, INTERCEPT], np.exp(weights).tolist()))
+
+
+def _newton_step(
+    scaled: DataFrame, features: Sequence[str], label: str, weights: np.ndarray
+) -> np.ndarray:
+    """What is left between ``weights``, the last of which is the intercept, and the optimum.
+
+    MLlib's solver stops at a fixed gradient size whatever its tolerance, about six digits from
+    the optimum. From there, one pass for the gradient and the Hessian doubles those digits.
+    """
+    margin = " + ".join(f"{double_literal(w)} * x[{at}]" for at, w in enumerate(weights.tolist()))
+    curvature = ", ".join(f"avg(p * (1 - p) * value * x[{at}])" for at in range(len(weights)))
+    inputs = F.array_append(double_array(features), 1.0)
+    rows = (
+        scaled.select(inputs.alias("x"), F.col(label).alias("y"))
+        .selectExpr("*", f"1 / (1 + exp(-({margin}))) AS p")
+        .selectExpr("*", "posexplode(x) AS (position, value)")
+        .groupBy("position")
+        .agg(F.expr("avg((p - y) * value)"), F.expr(f"array({curvature})"))
+    )
+    _, gradient, hessian = map(np.array, zip(*sorted(rows.collect())))
+    penalty = np.diag([RIDGE_PENALTY] * len(features) + [0.0])
+    return np.linalg.solve(hessian + penalty, gradient + penalty @ weights)
