@@ -36,10 +36,11 @@ class ModelSpec(NamedTuple):
 def collect_specs(specs: DataFrame) -> list[ModelSpec]:
     """Fetch a table of model specs, which has one row per offer key. Repeated features go."""
     collected = []
-    for key, priority, features in sorted(specs.select(MODEL_SPECS.names).collect()):
+    for key, priority, listed in sorted(specs.select(MODEL_SPECS.names).collect()):
+        features = [name for name in dict.fromkeys(listed) if name is not None]
         if unknown := [name for name in features if name not in CANDIDATES]:
             raise ValueError(f"The spec of {key} lists unknown features: {unknown}")
-        collected.append(ModelSpec(key, priority, list(dict.fromkeys(features))))
+        collected.append(ModelSpec(key, priority, features))
     return collected
 
 

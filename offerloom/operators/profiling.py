@@ -10,7 +10,7 @@ from fractions import Fraction
 from itertools import combinations
 from statistics import NormalDist, linear_regression
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.literals import array_literal, double_array, quoted
@@ -22,6 +22,7 @@ from offerloom.sources.schemas import DOUBLE, INT, STRING, schema_of
 from offerloom.sources.storage import local_table
 
 SMALLEST_DENSITY = 1e-12
+DENSITY_STEPS = 100
 QQ_PERCENTS = range(1, 100)
 SKETCH_ACCURACY = 10_000
 
@@ -112,18 +113,23 @@ def pairwise_density(frame: DataFrame, columns: Sequence[str], bins: int = 10) -
     )
 
 
-def kernel_density(values: DataFrame, grid: Sequence[int]) -> DataFrame:
-    """The Gaussian kernel density of ``(feature, value)`` rows at each grid point.
+def kernel_density(values: DataFrame, grid: Column | None = None) -> DataFrame:
+    """The Gaussian kernel density of ``(feature, value)`` rows at each point of the array ``grid``.
 
-    The bandwidth follows Scott's rule. A feature with a single distinct value gives no rows.
+    By default the points run in equal steps over the feature's range. The bandwidth follows
+    Scott's rule. A feature with a single distinct value gives no rows.
     """
+    if grid is None:
+        steps = f"sequence(0, {DENSITY_STEPS})"
+        grid = F.expr(f"transform({steps}, step -> low + step * (high - low) / {DENSITY_STEPS})")
     bandwidths = (
         values.groupBy("feature")
         .agg(
             F.expr("stddev_samp(value) * pow(count(*), -0.2D)").alias("bandwidth"),
-            F.expr("min(value) < max(value)").alias("varies"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
         )
-        .where("varies")
+        .where("low < high")
     )
     distance = F.expr("(x - value) / bandwidth")
     kernel = F.exp(-0.5 * distance * distance) / (F.col("bandwidth") * math.sqrt(2 * math.pi))
@@ -131,7 +137,7 @@ def kernel_density(values: DataFrame, grid: Sequence[int]) -> DataFrame:
         values.groupBy("feature", "value")
         .agg(F.count("*").alias("n"))
         .join(broadcast_if_few(bandwidths), "feature")
-        .withColumn("x", F.explode(array_literal(grid, "int")))
+        .withColumn("x", F.explode(grid))
         .groupBy("feature", "x", "bandwidth")
         .agg(zero_below(F.sum(kernel * F.col("n")) / F.sum("n"), SMALLEST_DENSITY).alias("density"))
     )

@@ -10,7 +10,11 @@ from offerloom.ml.forests import ForestSettings
 from offerloom.ml.offer_models import ModelSpec, collect_specs
 from offerloom.ml.preprocessing import demographics_pipeline
 from offerloom.operators import attribution, customers, events, examples
-from offerloom.operators.behaviour import customer_behaviour, ledger_from_log
+from offerloom.operators.behaviour import (
+    customer_behaviour,
+    ledger_from_log,
+    ledger_of_offer_events,
+)
 from offerloom.operators.offers import expand_offers
 from offerloom.sources import schemas
 from offerloom.sources.storage import local_table
@@ -111,6 +115,12 @@ class Campaign:
         members = self.customers.select("customer_id", "split")
         return customer_behaviour(members, self.ledger, features)
 
+    def logged_behaviour(self, *features: str) -> DataFrame:
+        """Like :meth:`behaviour`, and cheaper, for features that do not involve purchases."""
+        members = self.customers.select("customer_id", "split")
+        ledger = ledger_of_offer_events(self.events, self.offers)
+        return customer_behaviour(members, ledger, features)
+
     def features(self, ledger: DataFrame | None = None) -> DataFrame:
         """The customer feature table, optionally from another ledger than the log's."""
         described = customer_behaviour(self.demographics, self.ledger if ledger is None else ledger)

@@ -35,6 +35,12 @@ SEGMENT_DIMENSIONS = (
     "days_reg_quantile_label",
 )
 
+# Measures of response, each with the count of receipts that it rests on.
+RESPONSES = {
+    "avg_offer_received_freq": "num_offer_received",
+    "info_view_rate": "num_info_offer_received",
+}
+
 # The density of order sizes describes everyday orders, which are those below this amount.
 LARGE_ORDER = 100
 
@@ -75,7 +81,18 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the smooth density of the train customers' order size, with and without an offer."""
     train = _stored_train(Campaign(spark, data_dir).behaviour(*ORDER_SIZES), ORDER_SIZES)
     values = profiling.feature_values(train, ORDER_SIZES).where(F.col("value") < LARGE_ORDER)
-    return profiling.kernel_density(values, range(LARGE_ORDER + 1))
+    return profiling.kernel_density(values, F.sequence(F.lit(0), F.lit(LARGE_ORDER)))
+
+
+def response_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the smooth density of hours between offers, and of the informational view rate.
+
+    Each covers the train customers for whom it is defined: those with such a receipt.
+    """
+    members = Campaign(spark, data_dir).logged_behaviour(*RESPONSES, *RESPONSES.values())
+    defined = {name: F.when(F.col(count) > 0, F.col(name)) for name, count in RESPONSES.items()}
+    train = _stored_train(members.withColumns(defined), list(RESPONSES))
+    return profiling.kernel_density(profiling.feature_values(train, list(RESPONSES)))
 
 
 def pairwise_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.ml.preprocessing import ConstantColumnDropper, DemographicImputer, Standardizer
 from offerloom.operators import customers
-from offerloom.operators.behaviour import customer_behaviour, ledger_of_offer_events
 from offerloom.operators.customers import FEATURES, TRAIN, in_split
 from offerloom.operators.profiling import column_constancy
 from offerloom.plans import stages
@@ -94,8 +93,7 @@ def _behaviour(campaign: Campaign, *features: str) -> DataFrame:
 
 
 def _logged_behaviour(campaign: Campaign, *features: str) -> DataFrame:
-    ledger = ledger_of_offer_events(campaign.events, campaign.offers)
-    return customer_behaviour(campaign.customers.select("customer_id"), ledger, features)
+    return campaign.logged_behaviour(*features).drop("split")
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:

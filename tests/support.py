@@ -19,12 +19,14 @@ from offerloom.sources.tables import INPUT_SCHEMAS
 
 
 def write_table(folder: Path, name: str, rows: Iterable[Sequence], part: str = "0") -> None:
-    """Add a file with ``rows`` to the input table ``name``."""
+    """Add a file with ``rows`` to the input table ``name``. Streams see it only whole."""
     schema = INPUT_SCHEMAS[name]
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path = folder / f"{name}.parquet" / f"{part}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), hidden)
+    hidden.rename(path)
 
 
 @contextmanager

@@ -4,11 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from offerloom.operators.activity import hourly_totals
+from offerloom.operators.events import valid_events
 from offerloom.plans import live
 from offerloom.sources.revised_table import RevisedTable
-from offerloom.sources.tables import FILES_PER_BATCH_SETTING
+from offerloom.sources.tables import FILES_PER_BATCH_SETTING, InputTables
 from offerloom.streaming.deliveries import IncrementalMart, ProfileStore
 from offerloom.streaming.ingest import quarantine_table
+from offerloom.streaming.sinks import live_aggregate
 from tests import campaigns
 from tests.campaigns import bought, completed, received, viewed
 from tests.support import assert_matches_sql, assert_rows, run_sql, settings, write_table
@@ -62,6 +65,21 @@ def test_a_stopped_stream_catches_up(spark, tmp_path, monkeypatch, job, streamed
     assert_matches_sql(result, tmp_path, statement)
 
 
+def test_a_running_stream_takes_in_new_files(spark, tmp_path):
+    write_table(tmp_path, "campaign_events", [bought("a", "1.10", 7)], "0")
+    events = valid_events(InputTables(spark, str(tmp_path)).stream("campaign_events"))
+    hourly = live_aggregate(hourly_totals(events), str(tmp_path / "out"), ["time"])
+    query = hourly.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        assert_rows(hourly.table.read(), [(7, 0, 0, 0, 1, 1.1)])
+        write_table(tmp_path, "campaign_events", [bought("b", "2.20", 7), viewed("b", "x", 0)], "1")
+        query.processAllAvailable()
+        assert_rows(hourly.table.read(), [(7, 0, 0, 0, 2, 3.3), (0, 0, 1, 0, 0, 0.0)])
+    finally:
+        query.stop()
+
+
 def test_a_stopped_ingest_keeps_each_line_once(spark, small_data, tmp_path, monkeypatch):
     lines = spark.read.parquet(f"{small_data}/feed_lines.parquet").collect()
     job = live.stream_event_ingest
