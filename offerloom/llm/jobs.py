@@ -7,11 +7,24 @@ can be compared between runs. Call the operators themselves for those results.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.llm import bpe, decontamination, quality, repeated_spans, simhash
+from offerloom.llm import (
+    bpe,
+    decontamination,
+    licences,
+    quality,
+    repeated_spans,
+    sharding,
+    simhash,
+    token_records,
+)
 from offerloom.llm.frames import text_bytes
+from offerloom.llm.language_model import LanguageModel
 from offerloom.llm.vocabularies import vocabulary_path
+from offerloom.sources.storage import scratch_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +58,40 @@ def byte_bpe_round_trip(
     )
 
 
+def token_record_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write every document's token ids as checksummed records, and read them back by the index."""
+    folder = output_dir or scratch_folder(spark, "tokens")
+    tokenizer = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
+    token_records.write_token_records(_documents(spark, data_dir), folder, tokenizer, END_ID)
+    return token_records.read_records(token_records.read_index(spark, folder), folder).select(
+        "doc_id",
+        "start",
+        F.expr("length(packed_ids) DIV 4 AS n_tokens"),
+        F.crc32("packed_ids").alias("ids_crc32"),
+    )
+
+
+def hidden_markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a hidden Markov model on all but a held-out tenth of the documents, and score all."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    model = LanguageModel.train(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every string of 400 bytes that occurs twice out of the documents."""
     n_bytes = F.length(text_bytes()).cast("long")
@@ -63,6 +110,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def licence_scan(spark: SparkSession, data_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    """Find the known licences and licence notices that each document is or holds."""
+    catalogue = licences.standard_catalogue(spark)
+    if catalogue_dir:
+        catalogue = catalogue.unionByName(licences.read_catalogue(spark, catalogue_dir))
+    return licences.scan_licences(_documents(spark, data_dir), catalogue).select(
+        "doc_id",
+        "canonical_sha256",
+        F.col("licence").alias("entire_text_licence"),
+        F.array_join(F.sort_array(F.array_distinct("matches.licence")), ",").alias("licences"),
+        F.size("matches").cast("long").alias("n_matches"),
+        F.to_json("matches").alias("matches"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that lie in ten-word passages of the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
@@ -75,3 +137,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         F.to_json("hit_spans").alias("hit_spans"),
     )
+
+
+def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Deal the documents into equal shards by id, and show where one more shard would put them."""
+    described = _documents(spark, data_dir).select(
+        "doc_id",
+        (F.length(text_bytes()).cast("long") + 1).alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    assigned = sharding.assign_shards(described, [1] * shards, tie_breakers=["size", "text_crc32"])
+    grown = sharding.rendezvous_shard(F.col("doc_id"), [1] * (shards + 1))
+    return assigned.withColumn("grown_shard", grown)
