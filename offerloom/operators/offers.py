@@ -1,5 +1,7 @@
 """The offer catalogue in the form that marts and models use."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def is_redeemable() -> Column:
     return F.col("offer_type") != INFORMATIONAL
 
 
-def expand_offers(catalogue: DataFrame) -> DataFrame:
+def expand_offers(catalogue: DataFrame, types: Sequence[str] = OFFER_TYPES) -> DataFrame:
     """Give each offer its duration in whole hours, its key, and channel and type flags."""
     return catalogue.withColumn("duration", F.expr("int(duration * 24)")).select(
         F.col("id").alias("offer_id"),
@@ -34,7 +36,7 @@ def expand_offers(catalogue: DataFrame) -> DataFrame:
         "duration",
         F.size("channels").alias("num_channels"),
         *[F.expr(f"if(array_contains(channels, '{c}'), 1, 0) AS ch_{c}") for c in CHANNELS],
-        *[F.expr(f"if(offer_type = '{t}', 1, 0) AS type_{t}") for t in OFFER_TYPES],
+        *[F.col("offer_type").eqNullSafe(t).cast("int").alias(f"type_{t}") for t in types],
         "channels",
     )
 

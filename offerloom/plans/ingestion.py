@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.operators import events
+from offerloom.operators import events, offers
 from offerloom.plans.campaign import Campaign
 from offerloom.session import run_concurrently
 from offerloom.sources import feeds
@@ -52,7 +52,8 @@ def read_event_lines(
 ) -> DataFrame:
     """Read the well-formed event lines, with each payload as an amount or an offer id."""
     lines = feeds.EVENTS.lines_of(InputTables(spark, data_dir).read("feed_lines"))
-    parsed = feeds.parse_feed(_landed(lines, OutputFolder(spark, output_dir)), feeds.EVENTS)
+    landed = _landed(lines, OutputFolder(spark, output_dir))
+    parsed = feeds.parse_feed(landed, feeds.EVENTS, nested_as_text=True)
     return events.flatten_events(feeds.with_status(parsed, feeds.ACCEPTED))
 
 
@@ -120,6 +121,13 @@ def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.deduplicate(Campaign(spark, data_dir).events)
 
 
-def expand_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the catalogue with durations in hours, offer keys, and channel and type flags."""
-    return Campaign(spark, data_dir).offers.drop("channels")
+def expand_offers(spark: SparkSession, data_dir: str, every_type: bool = False) -> DataFrame:
+    """List the catalogue with durations in hours, offer keys, and channel and type flags.
+
+    The three usual offer types get a flag, and with ``every_type`` all others in the catalogue.
+    """
+    catalogue, flagged = InputTables(spark, data_dir).read("offers"), list(offers.OFFER_TYPES)
+    if every_type:
+        present = {row.offer_type for row in catalogue.select("offer_type").distinct().collect()}
+        flagged += sorted(present - {*flagged, None})
+    return offers.expand_offers(catalogue, flagged).drop("channels")

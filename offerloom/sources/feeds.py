@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from offerloom.sources import schemas
 from offerloom.sources.schemas import STRING, schema_of
@@ -17,6 +17,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_misfit",
 }
+# All that comes before the next number outside a string, and that number.
+_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,11 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     """Lay delivered lines out as text files, in a sub-folder per feed and file name.
 
     A line break inside a line becomes a carriage return. JSON treats the two alike, and the
-    line stays one line.
+    line stays one line. A byte-order mark gets a space before it, or the reader would drop it
+    from the first line of a file and from no other.
     """
     text = F.replace(F.coalesce("line", F.lit("")), F.lit("\n"), F.lit("\r"))
+    text = F.regexp_replace(text, "^(?= *\ufeff)", " ")
     (
         lines.select("feed", "file_name", text.alias("value"))
         .write.partitionBy("feed", "file_name")
@@ -58,7 +62,8 @@ def land_lines(lines: DataFrame, folder: str) -> None:
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The ``(feed, file_name, line)`` rows of the files that :func:`land_lines` wrote."""
     landed = spark.read.schema(_LANDED).text(folder, lineSep="\n")
-    return landed.select("feed", "file_name", F.col("value").alias("line")).fillna("")
+    line = F.regexp_replace("value", "^ (?= *\ufeff)", "")
+    return landed.select("feed", "file_name", line.alias("line")).fillna("")
 
 
 def _is_one_object(line: Column) -> Column:
@@ -68,15 +73,43 @@ def _is_one_object(line: Column) -> Column:
     return bare.startswith("{") & bare.endswith("}") & n_values.eqNullSafe(1)
 
 
-def _has_nested_text(feed: Feed) -> Column:
+def _text_fields(feed: Feed) -> list[StructField]:
+    """The fields that hold text: one, or a list or map of them."""
+    return [f for f in feed.schema if isinstance(f.dataType, (type(STRING), ArrayType, MapType))]
+
+
+def _texts_in(field: StructField, value: Column) -> Column:
+    if isinstance(field.dataType, MapType):
+        return F.map_values(value)
+    return value if isinstance(field.dataType, ArrayType) else F.array(value)
+
+
+def _looks_nested(text: Column) -> Column:
+    return text.startswith("[") | text.startswith("{")
+
+
+def _has_nested_text(field: StructField) -> Column:
     """Spark lets a list or object pass as text, so text that looks like one is checked again."""
-    tests = [
-        f"left({name}, 1) IN ('[', '{{')"
-        f" AND schema_of_variant(try_variant_get(try_parse_json(line), '$.{name}')) != 'STRING'"
-        for name in feed.schema.names
-        if feed.schema[name].dataType == STRING
-    ]
-    return F.expr(" OR ".join(tests))
+    any_types = field.dataType.simpleString().replace("string", "variant")
+    any_types = any_types.replace("map<variant", "map<string")
+    written = F.try_variant_get(F.try_parse_json("line"), f"$.{field.name}", any_types)
+    return F.exists(_texts_in(field, F.col(field.name)), _looks_nested) & F.exists(
+        _texts_in(field, written), lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+    )
+
+
+def _as_written(field: StructField) -> Column:
+    """Spark respells a bare number that it reads as text, so it is taken from a quoted copy."""
+    parsed, quoted = F.col(field.name), F.col("_quoted")[field.name]
+
+    def choose(text: Column, exact: Column) -> Column:
+        return F.when(_looks_nested(text), text).otherwise(exact)
+
+    if isinstance(field.dataType, MapType):
+        return F.transform_values(parsed, lambda key, text: choose(text, quoted[key]))
+    if isinstance(field.dataType, ArrayType):
+        return F.zip_with(parsed, quoted, choose)
+    return choose(parsed, quoted)
 
 
 def _with_verdict(lines: DataFrame, problem: Column) -> DataFrame:
@@ -85,21 +118,30 @@ def _with_verdict(lines: DataFrame, problem: Column) -> DataFrame:
     return lines.withColumn("reason", F.when(~is_blank, problem)).withColumn("status", status)
 
 
-def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_feed(lines: DataFrame, feed: Feed, nested_as_text: bool = False) -> DataFrame:
     """Parse one feed's lines, adding its fields, a ``status`` and, if quarantined, a ``reason``.
 
-    Unknown fields are ignored. This works on streams too.
+    Unknown fields are ignored, and a number in place of text keeps its spelling. A list or object
+    in place of text is a misfit, or with ``nested_as_text`` is kept as JSON. A byte-order mark
+    makes a line invalid. This works on streams too.
     """
-    schema = StructType([*feed.schema, *schema_of(_misfit=STRING)])
+    texts = _text_fields(feed)
+    misfits = [F.col("_misfit").isNotNull(), *map(_has_nested_text, [] if nested_as_text else texts)]
     problem = F.coalesce(
         F.when(~_is_one_object(F.col("line")), "not one JSON object"),
-        F.when(F.col("_misfit").isNotNull() | _has_nested_text(feed), "does not fit the schema"),
+        *[F.when(misfit, "does not fit the schema") for misfit in misfits],
         *[F.when(F.col(name).isNull(), f"missing {name}") for name in feed.required],
     )
+    typed = F.from_json("line", StructType([*feed.schema, *schema_of(_misfit=STRING)]), _STRICT_JSON)
+    quoted = F.from_json(F.regexp_replace("line", _BARE_NUMBER, '$1"$2"'), StructType(texts))
     # A generator keeps the optimizer from parsing the line anew for each field and filter.
-    fields = F.inline_outer(F.array(F.from_json("line", schema, _STRICT_JSON)))
-    parsed = feed.lines_of(lines).select("*", fields)
-    return _with_verdict(parsed, problem).drop("_misfit")
+    both = F.inline_outer(F.array(F.struct(typed.alias("_typed"), quoted.alias("_quoted"))))
+    parsed = feed.lines_of(lines).select("*", both).select("*", "_typed.*")
+    return (
+        _with_verdict(parsed, problem)
+        .withColumns({field.name: _as_written(field) for field in texts})
+        .drop("_typed", "_quoted", "_misfit")
+    )
 
 
 def unknown_feeds(lines: DataFrame) -> DataFrame:

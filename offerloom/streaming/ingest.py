@@ -19,7 +19,7 @@ def quarantine_table(spark: SparkSession, path: str) -> RevisedTable:
 def live_events(feed_lines: DataFrame, path: str) -> LiveTable:
     """Append the accepted lines of the events feed to a typed table, and quarantine bad ones."""
     spark = feed_lines.sparkSession
-    parsed = feeds.parse_feed(feed_lines, feeds.EVENTS)
+    parsed = feeds.parse_feed(feed_lines, feeds.EVENTS, nested_as_text=True)
 
     def typed(lines: DataFrame) -> DataFrame:
         return flatten_events(feeds.with_status(lines, feeds.ACCEPTED), keep=("line_id",))

@@ -1,6 +1,6 @@
 """Parsing and quarantining of JSON Lines deliveries."""
 
-from offerloom.plans import ingestion
+from offerloom.plans import ingestion, live, marts
 from offerloom.sources import feeds
 from offerloom.sources.tables import InputTables
 from tests.support import assert_rows, table, write_table
@@ -104,3 +104,56 @@ def test_the_payload_is_the_first_member_as_written(spark, tmp_path):
         ingestion.read_event_lines(spark, str(tmp_path)),
         [("p", kind, n, offer, amount) for n, (kind, _, offer, amount) in enumerate(payloads)],
     )
+
+
+def _event(kind: str, value: str, hour: int, person: str = '"p"') -> str:
+    return f'{{"person": {person}, "event": "{kind}", "time": {hour}, "value": {value}}}'
+
+
+def test_amounts_reach_the_mart_as_they_were_written(spark, tmp_path):
+    note = '"' + '\\"7 ' * 20_000 + '"'
+    amounts = ["12345678.50", "1e3", "4.500", '"0.10"']
+    lines = [_event("transaction", f'{{"amount": {x}, "note": {note}}}', 1) for x in amounts]
+    delivered = [("events", "f", line) for line in lines] + [("offers", "f", OFFER)]
+    write_table(tmp_path, "feed_lines", [(n, *row) for n, row in enumerate(delivered)])
+    ingestion.ingest_json_feeds(spark, str(tmp_path), str(tmp_path / "out"))
+    (tmp_path / "campaign_events.json").write_text("\n".join(lines))
+    (tmp_path / "offers.json").write_text(OFFER)
+    for data_dir in (tmp_path / "out" / "tables", tmp_path):
+        mart = marts.transaction_engagement(spark, str(data_dir))
+        assert_rows(mart.select("transaction_amount"), [(12345678.5,), (0.1,)])
+
+
+def test_ingest_quarantines_lists_and_objects_in_place_of_text(spark, tmp_path):
+    delivered = [
+        ("events", "bad", _event("offer viewed", '{"offer_id": {"a": 1}}', 1)),
+        ("events", "bad", _event("transaction", '{"amount": 1, "note": [1]}', 1)),
+        ("events", "good", _event("offer viewed", '{"offer_id": "{a}", "note": null}', 1)),
+        ("offers", "bad", OFFER.replace("[]", '[["web"], {"a": 1}]')),
+        ("offers", "good", OFFER.replace("[]", '["[web]", 2.50, null]')),
+    ]
+    write_table(tmp_path, "feed_lines", [(n, *row) for n, row in enumerate(delivered)])
+    counts = ingestion.ingest_json_feeds(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(
+        counts.select("feed", "file_name", "n_accepted", "n_quarantined"),
+        [("events", "bad", 0, 2), ("offers", "bad", 0, 1)]
+        + [("events", "good", 1, 0), ("offers", "good", 1, 0)],
+    )
+    offers = InputTables(spark, f"{tmp_path}/out/tables").read("offers")
+    assert offers.first().channels == ["[web]", "2.50", None]
+
+
+def test_batch_and_stream_read_odd_lines_alike(spark, tmp_path):
+    lines = [
+        "\ufeff" + _event("offer viewed", '{"promo": "first in its file"}', 0),
+        _event("offer viewed", '{"promo": 1.50}', 1),
+        _event("offer viewed", '{"promo": 12e3}', 2, person="-0.10"),
+        _event("offer viewed", '{"promo": [1]}', 3, person='["p"]'),
+        "\ufeff" + _event("offer viewed", '{"promo": "later"}', 4),
+    ]
+    write_table(tmp_path, "feed_lines", [(n, "events", "f", line) for n, line in enumerate(lines)])
+    for job in (ingestion.read_event_lines, live.stream_event_ingest):
+        assert_rows(
+            job(spark, str(tmp_path)).select("time", "customer_id", "offer_id"),
+            [(1, "p", "1.50"), (2, "-0.10", "12e3"), (3, '["p"]', "[1]")],
+        )
