@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.keys import surrogate_key
 from offerloom.functions.numeric import from_cents, to_cents
-from offerloom.session import shuffle_partitions
+from offerloom.operators.copies import COPIES_PER_BLOCK, number_copies
 
 # The four kinds of event, as spelled in the log.
 TRANSACTION = "transaction"
@@ -21,8 +21,6 @@ OFFER_COUNTS = {"receipts": RECEIVED, "views": VIEWED, "completions": COMPLETED}
 AMOUNT_PATTERN = r"\A[0-9]{1,9}(\.[0-9]{1,2})?\z"
 JSON_NUMBER_PATTERN = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-COPIES_PER_BLOCK = 100_000
-
 
 def payload() -> Column:
     """An event's amount or offer id: the first value of its map, whatever the key is called."""
@@ -98,7 +96,7 @@ def transactions(events: DataFrame, copies_per_block: int = COPIES_PER_BLOCK) ->
     """
     identity = ["customer_id", "time", "amount_cents", "batch_no"]
     groups = events.where(is_kind(TRANSACTION)).groupBy(identity).agg(F.count("*").alias("copies"))
-    return _number_copies(groups, copies_per_block).select(
+    return number_copies(groups, copies_per_block).select(
         surrogate_key(*identity, "copy").alias("transaction_id"),
         "customer_id",
         F.col("time").alias("transaction_time"),
@@ -106,25 +104,6 @@ def transactions(events: DataFrame, copies_per_block: int = COPIES_PER_BLOCK) ->
     )
 
 
-def _number_copies(groups: DataFrame, block: int) -> DataFrame:
-    """Expand each row into ``copies`` rows, numbered from 1 in ``copy``.
-
-    A group's first block is expanded in place. Further blocks are dealt out over the cluster
-    beforehand, so that a row repeated billions of times is not left to one task. The number of
-    tasks is given, or adaptive execution would merge the few bytes of the blocks into one again.
-    """
-    further = (
-        groups.where(F.col("copies") > block)
-        .withColumn("first", F.expr(f"explode(sequence({block + 1}L, copies, {block}L))"))
-        .repartition(shuffle_partitions(groups.sparkSession), *groups.columns, "first")
-    )
-    return (
-        groups.withColumn("first", F.lit(1).cast("bigint"))
-        .unionByName(further)
-        .withColumn("copy", F.expr(f"explode(sequence(first, least(first + {block - 1}, copies)))"))
-    )
-
-
 def offer_stage(events: DataFrame, kind: str) -> DataFrame:
     """The receipts, views or completions, with columns such as ``offer_viewed_time``."""
     flag = kind.replace(" ", "_")

@@ -10,6 +10,7 @@ from offerloom.functions.numeric import count_at_most
 from offerloom.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
+MAX_VALUE_SLICES = 1024
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -21,9 +22,10 @@ def value_slices(frame: DataFrame, column: str) -> Column:
     """An expression that numbers ranges of ``column`` holding about equally many rows.
 
     The cuts come from a sketch, but they only balance the work and never change a result. They
-    are fixed as constants here, so that every task and retry uses the same ones.
+    are fixed as constants here, so that every task and retry uses the same ones. Their number has
+    a bound, and with it the size of the sketch, however large the cluster.
     """
-    slices = slice_count(frame.sparkSession)
+    slices = min(slice_count(frame.sparkSession), MAX_VALUE_SLICES)
     probabilities = [step / slices for step in range(1, slices)]
     cuts = sorted(set(frame.approxQuantile(column, probabilities, 0.25 / slices)))
     return count_at_most(array_literal(cuts, "double"), column, len(cuts))
@@ -69,7 +71,7 @@ def with_running_totals(
 
 
 def mean_ranks(values: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
-    """The ``rank`` of each distinct value in its group, from 1. Ties share their mean rank."""
+    """Each distinct value's count ``n`` and ``rank`` in its group. Ties share their mean rank."""
     counts = values.groupBy(*groups, column).agg(F.count("*").alias("n"))
     ranked = with_running_totals(counts, groups, value_slices(counts, column), [column], ["n"])
-    return ranked.select(*groups, column, F.expr("running_n - (n - 1) / 2").alias("rank"))
+    return ranked.select(*groups, column, "n", F.expr("running_n - (n - 1) / 2").alias("rank"))
