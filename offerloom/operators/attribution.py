@@ -72,13 +72,11 @@ def label_receipts(activity: DataFrame) -> DataFrame:
     """One row per distinct receipt and completion hour attributed to it.
 
     A completion counts only in an hour in which the customer bought something. A receipt
-    without any has one row, with ``offer_completed`` 0 and ``offer_completed_time`` -1.
+    without any has one row, with ``offer_completed`` 0 and ``offer_completed_time`` -1. Pass the
+    activity through :func:`by_customer`, and nothing more is shuffled.
     """
-    hours = (
-        by_customer(activity)
-        .selectExpr("*", f"completions > 0 AND sum(purchases) {SAME_HOUR} > 0 AS completed")
-        .where("receipts > 0 OR completed")
-    )
+    counted = f"completions > 0 AND sum(purchases) {SAME_HOUR} > 0 AS completed"
+    hours = activity.selectExpr("*", counted).where("receipts > 0 OR completed")
     # Only receipts and counted completions are left, so a next row that is no receipt is a
     # completion of this one.
     completed_later = f"lead(receipts, 1, 1) OVER ({_IN_ORDER}) = 0 AS completed_later"

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.keys import STABLE_HASH_RANGE, stable_hash
 from offerloom.functions.numeric import log_or_zero
-from offerloom.sources.schemas import MEASURED_FEATURES, MODEL_FEATURES
+from offerloom.sources.schemas import MEASURED_FEATURES, MODEL_FEATURES, PROFILES
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.33
 SPLIT_SEED = 0
 
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+
 MISSING = "Missing"
 FEATURES = MODEL_FEATURES.names
 
@@ -30,6 +32,26 @@ def in_split(split: str) -> Column:
     return F.col("split") == split
 
 
+def merge_profiles(profiles: DataFrame, records: DataFrame) -> DataFrame:
+    """Every member's record after an upsert of whole ``records``, with the ``action`` taken.
+
+    Of several records for one id, that with the highest ``line_id`` wins.
+    """
+    details = F.struct(*[name for name in PROFILES.names if name != "id"])
+    winners = records.groupBy("id").agg(F.max_by(details, "line_id").alias("new"))
+    action = (
+        F.when(F.col("old").isNull(), INSERTED)
+        .when(F.expr("new IS NULL OR new <=> old"), UNCHANGED)
+        .otherwise(UPDATED)
+    )
+    return (
+        profiles.select("id", details.alias("old"))
+        .join(winners, "id", "full")
+        .select("id", F.coalesce("new", "old").alias("record"), action.alias("action"))
+        .select("id", "record.*", "action")
+    )
+
+
 def split_customers(
     profiles: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.sources import storage
 from offerloom.sources.schemas import LONG, schema_of
 
-REVISIONS_PER_SNAPSHOT = 32
+REVISIONS_PER_SNAPSHOT = 8
 
 
 class RevisedTable:
@@ -19,8 +19,10 @@ class RevisedTable:
     upsert writes only what changed. Without one, revisions add up. A half-written revision is
     never read, and a revision number is applied once only.
 
-    A keyed table is folded into a snapshot every so often, to keep reading cheap. Older folders
-    are then unused, and are left to the retention rules of the storage.
+    Every eight revisions are folded into a snapshot, every eight such snapshots into a larger one,
+    and so on. After n revisions a read opens about log n folders, and each row has been rewritten
+    about log n times. Snapshots are sorted by ``cluster_by``, so that filters on those columns skip
+    most of them. Folded folders are unused, and are left to the retention rules of the storage.
     """
 
     def __init__(
@@ -30,12 +32,14 @@ class RevisedTable:
         schema: StructType,
         key: Sequence[str] = (),
         revisions_per_snapshot: int = REVISIONS_PER_SNAPSHOT,
+        cluster_by: Sequence[Column | str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.revisions_per_snapshot = revisions_per_snapshot
+        self.cluster_by = list(cluster_by)
 
     def revisions(self) -> list[int]:
         """The numbers of the finished revisions, in rising order."""
@@ -49,22 +53,16 @@ class RevisedTable:
         if finished and revision < finished[-1]:
             raise ValueError(f"{self.path} is at revision {finished[-1]}; {revision} is too late")
         self._store(rows, "revision", revision)
-        if self.key and len(self._layout()[1]) >= self.revisions_per_snapshot:
-            self._store(self.read(), "snapshot", revision)
+        finished.append(revision)
+        if (span := self._span(len(finished))) > 1:
+            folded = self._merged(*self._layout(finished, len(finished) - span))
+            spread = folded.repartitionByRange(*self.cluster_by) if self.cluster_by else folded
+            self._store(spread, "snapshot", revision)
         return True
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshots, revisions = self._layout()
-        rows = self._scan("revision", revisions)
-        if self.key and len(revisions) > 1:
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("number")))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        if snapshots:
-            changed = self._scan("revision", revisions).select(self.key)
-            kept = self._scan("snapshot", snapshots).join(changed, self.key, "left_anti")
-            rows = rows.unionByName(kept)
-        return rows.drop("number")
+        return self._merged(*self._layout(self.revisions()))
 
     def read_revision(self, revision: int) -> DataFrame:
         """The rows that one revision brought."""
@@ -72,20 +70,48 @@ class RevisedTable:
 
     def read_unmerged(self) -> DataFrame:
         """The current rows and some replaced ones: a plain scan, for columns that never change."""
-        snapshots, revisions = self._layout()
-        rows = self._scan("snapshot", snapshots).unionByName(self._scan("revision", revisions))
+        return self._scan_both(*self._layout(self.revisions())).drop("number")
+
+    def _span(self, count: int) -> int:
+        """How many revisions a snapshot covers that is made when there are ``count`` of them."""
+        span = 1
+        while count % (span * self.revisions_per_snapshot) == 0:
+            span *= self.revisions_per_snapshot
+        return span
+
+    def _layout(self, finished: list[int], skip: int = 0) -> tuple[list[int], list[int]]:
+        """The fewest snapshots and revisions that cover all but the first ``skip`` revisions."""
+        available, snapshots, revisions = set(self._finished("snapshot")), [], []
+        count = len(finished)
+        while count > skip:
+            is_folded = finished[count - 1] in available
+            (snapshots if is_folded else revisions).insert(0, finished[count - 1])
+            count -= self._span(count) if is_folded else 1
+        return snapshots, revisions
+
+    def _merged(self, snapshots: list[int], revisions: list[int]) -> DataFrame:
+        rows = self._scan_both(snapshots, revisions)
+        numbers = sorted(snapshots + revisions)
+        if self.key and len(numbers) > 1:
+            # The oldest folder is usually most of the table, so it is filtered and not ranked.
+            is_oldest = F.col("number") == numbers[0]
+            newer = rows.where(~is_oldest)
+            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("number")))
+            kept = rows.where(is_oldest).join(newer.select(self.key), self.key, "left_anti")
+            rows = newer.withColumn("_age", age).where("_age = 1").drop("_age").unionByName(kept)
         return rows.drop("number")
 
-    def _layout(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the revisions after it."""
-        snapshots = self._finished("snapshot")[-1:]
-        return snapshots, [n for n in self.revisions() if not snapshots or n > snapshots[0]]
+    def _scan_both(self, snapshots: list[int], revisions: list[int]) -> DataFrame:
+        rows = self._scan("revision", revisions)
+        return rows.unionByName(self._scan("snapshot", snapshots)) if snapshots else rows
 
     def _finished(self, kind: str) -> list[int]:
         return sorted(map(int, storage.list_names(self.spark, f"{self.path}/finished/{kind}s")))
 
     def _store(self, rows: DataFrame, kind: str, number: int) -> None:
         folder = f"{self.path}/{kind}s/number={number}"
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.cluster_by)
         storage.conform(rows, self.schema).write.parquet(folder, mode="overwrite")
         storage.write_note(self.spark, f"{self.path}/finished/{kind}s/{number}", "")
 

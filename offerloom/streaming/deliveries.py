@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.attribution import attribute_completions
+from offerloom.operators.customers import UNCHANGED, merge_profiles
 from offerloom.operators.engagement import engagement_mart
 from offerloom.operators.events import OFFER_EVENTS, is_kind, transactions
 from offerloom.operators.joins import broadcast_if_small
@@ -12,9 +13,8 @@ from offerloom.sources.schemas import ENGAGEMENT_MART, PROFILES
 from offerloom.sources.storage import materialize, scratch_scope
 from offerloom.streaming.history import CUSTOMER_OFFER, ActivityHistory
 
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
-
 _PURCHASE_HOUR = ["customer_id", "transaction_time"]
+_MART_ORDER = ["transaction_time", "transaction_id"]
 
 
 class IncrementalMart:
@@ -26,7 +26,9 @@ class IncrementalMart:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._mart = RevisedTable(spark, path, ENGAGEMENT_MART, ["transaction_id"])
+        self._mart = RevisedTable(
+            spark, path, ENGAGEMENT_MART, ["transaction_id"], cluster_by=_MART_ORDER
+        )
         self._history = ActivityHistory(spark, f"{path}/history")
 
     def applied(self) -> list[int]:
@@ -45,36 +47,31 @@ class IncrementalMart:
 
     def _changed_rows(self, batch_no: int, events: DataFrame, offers: DataFrame) -> DataFrame:
         arrived = self._history.add(events.where(is_kind(*OFFER_EVENTS)), batch_no)
-        completed = self._history.completions().withColumnRenamed("time", "transaction_time")
-
-        purchases = transactions(events.withColumn("batch_no", F.lit(batch_no)))
+        purchases = materialize(transactions(events.withColumn("batch_no", F.lit(batch_no))))
+        touched = arrived.select("customer_id", "time").union(purchases.select(_PURCHASE_HOUR))
+        known = materialize(self._history.offer_hours(touched))
         if self.applied():
-            purchases = purchases.unionByName(self._revised(arrived, completed, purchases.columns))
-        purchases = materialize(purchases)
+            purchases = purchases.unionByName(self._revised(arrived, known, purchases.columns))
+        return engagement_mart(purchases, attribute_completions(known), offers)
 
-        hours = broadcast_if_small(purchases.select(_PURCHASE_HOUR).distinct())
-        involved = completed.join(hours, _PURCHASE_HOUR, "left_semi")
-        completions = attribute_completions(self._history.offer_hours(involved))
-        return engagement_mart(purchases, completions, offers)
-
-    def _revised(self, arrived: DataFrame, completed: DataFrame, columns: list[str]) -> DataFrame:
+    def _revised(self, arrived: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
         """Stored transactions that complete an offer at or after a newly arrived event of it.
 
-        Files that hold only hours before the delivery's earliest event are skipped unread.
+        The mart is clustered by hour, so what lies outside the range of those hours is not read.
         """
-        recent = F.col("transaction_time") >= F.lit(arrived.agg(F.min("time")).first()[0])
         earliest = arrived.groupBy(CUSTOMER_OFFER).agg(F.min("time").alias("earliest"))
-        hours = (
-            completed.where(recent)
+        hours = materialize(
+            known.where("completions > 0")
             .join(broadcast_if_small(earliest), CUSTOMER_OFFER)
-            .where("transaction_time >= earliest")
-            .select(_PURCHASE_HOUR)
+            .where("time >= earliest")
+            .selectExpr("customer_id", "time AS transaction_time")
         )
+        hour = F.col("transaction_time")
         return (
             self._mart.read_unmerged()
-            .where(recent)
+            .where(hour.between(*hours.agg(F.min(hour), F.max(hour)).first()))
             .select(columns)
-            .join(broadcast_if_small(materialize(hours)), _PURCHASE_HOUR, "left_semi")
+            .join(broadcast_if_small(hours), _PURCHASE_HOUR, "left_semi")
             .distinct()
         )
 
@@ -98,20 +95,7 @@ class ProfileStore:
 
         Returns every member's record after the merge, with the ``action`` taken on it.
         """
-        details = F.struct(*[name for name in PROFILES.names if name != "id"])
-        winners = records.groupBy("id").agg(F.max_by(details, "line_id").alias("new"))
-        action = (
-            F.when(F.col("old").isNull(), INSERTED)
-            .when(F.expr("new IS NULL OR new <=> old"), UNCHANGED)
-            .otherwise(UPDATED)
-        )
-        merged = (
-            self.read()
-            .select("id", details.alias("old"))
-            .join(winners, "id", "full")
-            .select("id", F.coalesce("new", "old").alias("record"), action.alias("action"))
-            .select("id", "record.*", "action")
-        )
+        merged = merge_profiles(self.read(), records)
         next_revision = max(self._table.revisions(), default=-1) + 1
         self._table.write(merged.where(F.col("action") != UNCHANGED), next_revision)
         return merged

@@ -6,47 +6,67 @@ from pyspark.sql import functions as F
 from offerloom.operators.events import hourly_activity
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.revised_table import RevisedTable
-from offerloom.sources.schemas import LONG, STRING, schema_of
+from offerloom.sources.schemas import INT, LONG, STRING, schema_of
 
 CUSTOMER_OFFER = ["customer_id", "offer_id"]
+CUSTOMER_BUCKETS = 4096
 
+_HOURS_PER_CLUSTER = 168
 _COUNTS = ("receipts", "views", "completions", "purchases")
 _ACTIVITY = schema_of(
-    customer_id=STRING, offer_id=STRING, time=LONG, **dict.fromkeys(_COUNTS, LONG)
+    customer_id=STRING, offer_id=STRING, time=LONG, **dict.fromkeys(_COUNTS, LONG), bucket=INT
 )
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
+
+
 class ActivityHistory:
-    """Event counts per customer, offer and hour, stored batch by batch.
+    """Event counts per customer, offer and hour, stored batch by batch and compacted.
 
     Any past receipt can matter to a late event, so this history never expires. That is why it is
-    a table and not streaming state.
+    a table and not streaming state. Its rows are clustered by kind, week, customer bucket and
+    hour, and every lookup pushes what it knows of those into the scan. A batch then reads the
+    pages of its own customers, and of the far more numerous purchases only the weeks it needs.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = RevisedTable(spark, path, _ACTIVITY)
+        week = F.expr(f"time DIV {_HOURS_PER_CLUSTER}")
+        order = [F.col("purchases") > 0, week, "bucket", "time"]
+        self._table = RevisedTable(spark, path, _ACTIVITY, cluster_by=order)
 
     def add(self, events: DataFrame, batch_no: int) -> DataFrame:
         """Remember a batch of valid events, and return its counts."""
-        self._table.write(hourly_activity(events), batch_no)
+        self._table.write(hourly_activity(events).withColumn("bucket", _bucket()), batch_no)
         return self._table.read_revision(batch_no)
 
-    def completions(self) -> DataFrame:
-        """The customer, offer and hour of every completion so far, possibly more than once."""
-        return self._table.read().where("completions > 0").select(*CUSTOMER_OFFER, "time")
-
     def offer_hours(self, wanted: DataFrame) -> DataFrame:
-        """The offer events of all batches, for the customers and offers in ``wanted``."""
-        return self._totals(F.col("purchases") == 0, wanted.select(CUSTOMER_OFFER))
+        """The offer events of all batches, for the customers in the stored table ``wanted``."""
+        buckets, _ = self._bounds(wanted)
+        return self._totals((F.col("purchases") == 0) & buckets, wanted.select("customer_id"))
 
     def purchase_hours(self, wanted: DataFrame) -> DataFrame:
-        """The purchases of all batches, for the customers in ``wanted``."""
-        return self._totals(F.col("purchases") > 0, wanted.select("customer_id"))
+        """The purchases of all batches, for the customers and hours in the stored ``wanted``."""
+        buckets, hours = self._bounds(wanted)
+        keys = wanted.select("customer_id", "time")
+        return self._totals((F.col("purchases") > 0) & buckets & hours, keys)
+
+    @staticmethod
+    def _bounds(wanted: DataFrame) -> tuple[Column, Column]:
+        """Filters for the buckets and the range of hours that ``wanted`` touches.
+
+        Rows that an earlier version stored have no bucket, and are always read.
+        """
+        found = wanted.agg(F.collect_set(_bucket()), F.min("time"), F.max("time"))
+        buckets, first, last = found.first()
+        listed = ", ".join(map(str, sorted(buckets))) or "NULL"
+        return F.expr(f"bucket IN ({listed}) OR bucket IS NULL"), F.col("time").between(first, last)
 
-    def _totals(self, kind: Column, keys: DataFrame) -> DataFrame:
+    def _totals(self, within: Column, keys: DataFrame) -> DataFrame:
         return (
             self._table.read()
-            .where(kind)
+            .where(within)
             .join(broadcast_if_small(keys), keys.columns, "left_semi")
             .groupBy(*CUSTOMER_OFFER, "time")
             .agg(*[F.sum(name).alias(name) for name in _COUNTS])

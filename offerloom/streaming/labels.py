@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from offerloom.operators.attribution import CUSTOMER_HOUR, label_receipts
+from offerloom.operators.attribution import CUSTOMER_HOUR, by_customer, label_receipts
 from offerloom.operators.events import VIEWED, is_kind
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.revised_table import RevisedTable
@@ -25,11 +25,13 @@ def live_labels(events: DataFrame, path: str) -> LiveTable:
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
         arrived = history.add(batch, batch_id)
+        known = materialize(history.offer_hours(arrived))
         new_purchases = broadcast_if_small(arrived.where("purchases > 0").select(CUSTOMER_HOUR))
-        confirmed = history.completions().join(new_purchases, CUSTOMER_HOUR, "left_semi")
+        confirmed = known.where("completions > 0").join(new_purchases, CUSTOMER_HOUR, "left_semi")
         mentioned = arrived.where("purchases = 0").select(CUSTOMER_OFFER)
-        affected = materialize(mentioned.union(confirmed.select(CUSTOMER_OFFER)).distinct())
-        activity = history.offer_hours(affected).unionByName(history.purchase_hours(affected))
-        labels.write(label_receipts(activity), batch_id)
+        pairs = broadcast_if_small(mentioned.union(confirmed.select(CUSTOMER_OFFER)))
+        affected = materialize(known.join(pairs, CUSTOMER_OFFER, "left_semi"))
+        activity = affected.unionByName(history.purchase_hours(affected.where("completions > 0")))
+        labels.write(label_receipts(by_customer(activity)), batch_id)
 
     return LiveTable(events.where(~is_kind(VIEWED)), labels, relabel)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerloom.ml.offer_models import OfferModels
 from offerloom.operators.attribution import RECEIPT
 from offerloom.operators.events import RECEIVED, offer_stage
+from offerloom.operators.joins import broadcast_if_small
 from offerloom.operators.offers import OFFER_KEY, with_offer
 from offerloom.sources.revised_table import RevisedTable
 from offerloom.sources.schemas import DOUBLE, INT, LONG, STRING, schema_of
@@ -37,8 +38,9 @@ def live_scores(
     features = encoded.select("customer_id", *[name for name in encoded.columns if name in used])
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        receipts = with_offer(batch.distinct(), modelled, [OFFER_KEY])
-        rows = materialize(receipts.join(features, "customer_id"), [OFFER_KEY])
+        # Stored first, a small batch can be broadcast, and the features are not shuffled.
+        receipts = materialize(with_offer(batch.distinct(), modelled, [OFFER_KEY]))
+        rows = materialize(features.join(broadcast_if_small(receipts), "customer_id"), [OFFER_KEY])
         scores.write(family.score(rows, RECEIPT), batch_id)
 
     return LiveTable(offer_stage(events, RECEIVED).select(RECEIPT), scores, score)

@@ -123,3 +123,18 @@ def test_a_revision_that_stopped_midway_is_not_read(spark, tmp_path):
     assert stored.read().count() == 3
     stored.write(numbers.withColumn("id", F.col("id") + 3), 1)
     assert_rows(stored.read(), [(n,) for n in range(6)])
+
+
+@pytest.mark.parametrize("key", [[], ["key"]], ids=["appending", "replacing"])
+def test_snapshots_fold_into_larger_ones_and_a_lost_one_loses_nothing(spark, tmp_path, key):
+    rows = [(number % 5, number) for number in range(11)]
+    schema = table(spark, [], "key int, n int").schema
+    stored = RevisedTable(spark, str(tmp_path), schema, key, 2, cluster_by=["key"])
+    for number, row in enumerate(rows):
+        stored.write(table(spark, [row], "key int, n int"), number)
+    expected = rows[-5:] if key else rows
+    folders = {"/".join(path.split("/")[-3:-1]) for path in stored.read().inputFiles()}
+    assert folders == {"snapshots/number=7", "snapshots/number=9", "revisions/number=10"}
+    assert_rows(stored.read(), expected)
+    (tmp_path / "finished" / "snapshots" / "7").unlink()
+    assert_rows(stored.read(), expected)
