@@ -47,7 +47,7 @@ def log_or_zero(value: ColumnOrName) -> Column:
     return F.when(value == 0, 0.0).otherwise(F.log(value))
 
 
-def equal_width_bin(value: ColumnOrName, low: Column, high: Column, bins: int) -> Column:
+def equal_width_bin(value: ColumnOrName, low: Column, high: Column, bins: int | Column) -> Column:
     """Number the bin of ``value`` from 0. The last bin includes ``high``."""
     position = F.floor(bins * (as_column(value) - low) / (high - low))
     return F.when(high == low, 0).otherwise(F.least(position, F.lit(bins - 1))).cast("int")

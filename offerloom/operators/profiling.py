@@ -32,12 +32,13 @@ _QQ_TABLE = schema_of(
 )
 
 
-def feature_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null values of numeric columns as ``(feature, value)`` rows."""
+def feature_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of numeric columns as ``(feature, value)`` rows, after ``keep``."""
+    feature = F.get(array_literal(columns, "string"), "position")
     return (
-        frame.select(F.posexplode(double_array(columns)).alias("position", "value"))
+        frame.select(*keep, F.posexplode(double_array(columns)).alias("position", "value"))
         .where(F.col("value").isNotNull())
-        .select(F.get(array_literal(columns, "string"), "position").alias("feature"), "value")
+        .select(*keep, feature.alias("feature"), "value")
     )
 
 
