@@ -79,3 +79,11 @@ class OutputFolder:
         order = [F.desc(highest_first)] if highest_first else []
         in_order = summary.repartition(1).sortWithinPartitions(*order, *summary.columns)
         return self.publish(name, in_order, table_format)
+
+    def hand_over(self, name: str, frame: DataFrame) -> DataFrame:
+        """Store a table for later stages, as Parquet, so that they read only what they need."""
+        return self.publish(f"stages/{name}", frame, PARQUET)
+
+    def take_over(self, name: str, schema: StructType) -> DataFrame:
+        """Read what :meth:`hand_over` stored."""
+        return self.read(f"stages/{name}", schema, PARQUET)

@@ -165,3 +165,17 @@ TRAINING_SET = T.StructType(
         *MODEL_FEATURES,
     ]
 )
+
+TEST_STATISTICS = schema_of(
+    offer_type_v2=STRING,
+    **dict.fromkeys(("n_rows", "n_positive"), LONG),
+    **dict.fromkeys(("accuracy", "precision", "recall", "f1", "roc_auc"), DOUBLE),
+    **dict.fromkeys(("tn", "fp", "fn", "tp"), LONG),
+)
+
+CROSS_VALIDATION = schema_of(
+    offer_type_v2=STRING,
+    **dict.fromkeys(("n_rows", "n_positive"), LONG),
+    **dict.fromkeys(("accuracy", "accuracy_cv_score", "accuracy_cv_stddev"), DOUBLE),
+    **dict.fromkeys(("precision_score", "recall_score", "f1_score", "roc_auc_score"), DOUBLE),
+)

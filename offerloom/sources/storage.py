@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and scratch tables in the shared one."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from offerloom.session import Item, run_concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LOCAL_FOLDER_SETTING = "spark.offerloom.singleMachineFolder"
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -52,6 +54,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when files under ``path`` are added, removed or resized."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return "absent"
     summary = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()
     return f"{summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"
@@ -82,16 +86,21 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It gets a temporary folder, which is removed
+    when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offerloom-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(_LOCAL_FOLDER_SETTING, None):
+        folder = f"file://{tempfile.mkdtemp(prefix='offerloom-')}"
+        file_system, location = _locate(spark, folder)
+        file_system.deleteOnExit(location)
+        spark.conf.set(_LOCAL_FOLDER_SETTING, folder)
+    return spark.conf.get(_LOCAL_FOLDER_SETTING)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -68,7 +68,8 @@ class InputTables:
 
     def fingerprint(self, name: str) -> str:
         """A text that tells one state of the stored table from another."""
-        return storage.fingerprint(self.spark, self._find(name)[0])
+        path, _ = self._find(name)
+        return f"{storage.full_uri(self.spark, path)}: {storage.fingerprint(self.spark, path)}"
 
     def _find(self, name: str) -> tuple[str, str]:
         for ending, file_format in FORMATS.items():
