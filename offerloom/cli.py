@@ -17,6 +17,7 @@ from offerloom.plans import (
     ingestion,
     live,
     marts,
+    next_send,
     offer_modelling,
     recommendations,
 )
@@ -30,6 +31,7 @@ JOB_MODULES = (
     features,
     feature_choice,
     offer_modelling,
+    next_send,
     customer_modelling,
     evaluation,
     recommendations,
@@ -57,9 +59,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            kind = str if parameter.default is None else type(parameter.default)
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=str if parameter.default is None else type(parameter.default),
+                **({"action": "store_true"} if kind is bool else {"type": kind}),
                 default=parameter.default,
                 help="default: %(default)s",
             )

@@ -79,4 +79,7 @@ class ForestSettings:
             "minInstancesPerNode": self.min_leaf_rows,
             "maxBins": self.max_bins,
             "seed": self.seed,
+            # Rows remember their nodes, so the growing trees are not sent to every task.
+            "cacheNodeIds": True,
+            "checkpointInterval": -1,
         }

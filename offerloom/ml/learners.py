@@ -1,6 +1,5 @@
 """MLlib estimators bound to named feature columns, and the models they produce."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,21 +15,21 @@ from offerloom.operators.metrics import SCORE
 
 DECISION_THRESHOLD = 0.5
 
-# Every task of a tree-building step reports statistics for all open nodes, so tasks with few
-# rows cost more than they save.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 1_000_000
+FIT_PARTITIONS_SETTING = "spark.offerloom.fitPartitions"
+DEFAULT_FIT_PARTITIONS = 4
 
 # Declaring the two classes spares a pass over the labels, and keeps a probability for class 1
 # even when a fold happens to hold only zeros.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough tasks to use the cluster, as far as that leaves each a sensible number of rows."""
-    at_most = math.ceil(n_rows / MIN_ROWS_PER_TASK)
-    at_least = math.ceil(n_rows / MAX_ROWS_PER_TASK)
-    return max(1, at_least, min(at_most, spark.sparkContext.defaultParallelism))
+def fit_partitions(spark: SparkSession) -> int:
+    """How many tasks share the rows of one fit.
+
+    MLlib draws its bootstrap samples per partition, so this is part of a model, like its seed.
+    It is a setting, and follows neither the amount of data nor the size of the cluster.
+    """
+    return int(spark.conf.get(FIT_PARTITIONS_SETTING, str(DEFAULT_FIT_PARTITIONS)))
 
 
 @dataclass(frozen=True)
@@ -74,18 +73,18 @@ class Learner:
     label: str
     standardize: bool = False
 
-    def fit(self, rows: DataFrame, n_rows: int | None = None) -> FittedModel:
-        """Fit on a stored table. ``n_rows`` is its rough size, which is counted if not given.
+    def fit(self, rows: DataFrame) -> FittedModel:
+        """Fit on a stored table.
 
-        The rows are put in an order that depends on their values alone. Bootstrap samples follow
-        that order, so the same rows give the same model after any reshuffle or task retry.
+        The rows are dealt to :func:`fit_partitions` tasks and sorted there by their values alone.
+        Bootstrap samples follow that order, so the same rows give the same model on any cluster,
+        and after any reshuffle or task retry.
         """
-        tasks = task_count(rows.sparkSession, rows.count() if n_rows is None else n_rows)
         scaler = Standardizer(inputCols=self.features).fit(rows) if self.standardize else None
         if scaler:
             rows = scaler.transform(rows)
         identity = [name for name in ("customer_id", *self.features) if name in rows.columns]
-        spread = rows.coalesce(1) if tasks == 1 else rows.repartition(tasks, *identity)
+        spread = rows.repartition(fit_partitions(rows.sparkSession), *identity)
         metadata = _BINARY_LABEL if isinstance(self.estimator, Classifier) else {}
         training = spread.sortWithinPartitions(double_array([*self.features, self.label])).select(
             array_to_vector(double_array(self.features)).alias("features"),

@@ -63,14 +63,12 @@ def least_squares(train: DataFrame, features: Sequence[str], target: str) -> Lin
     )
 
 
-def odds_ratios(
-    train: DataFrame, n_rows: int, features: Sequence[str], label: str
-) -> dict[str, float]:
+def odds_ratios(train: DataFrame, features: Sequence[str], label: str) -> dict[str, float]:
     """By what factor one deviation of each feature moves the odds, in a ridge logistic model."""
     estimator = LogisticRegression(
         regParam=RIDGE_PENALTY, standardization=False, tol=1e-12, maxIter=1000
     )
-    fitted = Learner(estimator, features, label, standardize=True).fit(train, n_rows)
+    fitted = Learner(estimator, features, label, standardize=True).fit(train)
     weights = np.append(fitted.model.coefficients.toArray(), fitted.model.intercept)
     weights -= _newton_step(fitted.scaler.transform(train), features, label, weights)
     return dict(zip([*features, INTERCEPT], np.exp(weights).tolist()))

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -51,24 +52,25 @@ class OfferSlice:
     spec: ModelSpec
     rows: DataFrame
     n_rows: int
+    label: str = LABEL
 
     def learner(self, forest: ForestSettings) -> Learner:
-        """A forest that predicts completion from the spec's features."""
-        return Learner(forest.classifier(), self.spec.features, LABEL)
+        """A forest that predicts the label from the spec's features."""
+        return Learner(forest.classifier(), self.spec.features, self.label)
 
     def fit(self, forest: ForestSettings) -> FittedModel:
         """Fit that forest on all the rows."""
-        return self.learner(forest).fit(self.rows, self.n_rows)
+        return self.learner(forest).fit(self.rows)
 
 
 def trainable_slices(
-    train: DataFrame, specs: Iterable[ModelSpec], min_per_label: int = 1
+    train: DataFrame, specs: Iterable[ModelSpec], min_per_label: int = 1, label: str = LABEL
 ) -> tuple[list[OfferSlice], dict[str, str]]:
     """The slices that can be learned from, largest first, and why the other keys cannot.
 
     ``train`` should be stored partitioned by offer key, so that a slice reads only its own files.
     """
-    counts = train.groupBy(OFFER_KEY).agg(F.count("*"), F.sum(LABEL)).collect()
+    counts = train.groupBy(OFFER_KEY).agg(F.count("*"), F.sum(label)).collect()
     labels = {key: (n_rows - positives, positives) for key, n_rows, positives in counts}
     slices, skipped = [], {}
     for spec in specs:
@@ -76,10 +78,10 @@ def trainable_slices(
         if not spec.features:
             skipped[spec.key] = "no features"
         elif min(negatives, positives) < min_per_label:
-            skipped[spec.key] = f"{positives} completed and {negatives} other train rows"
+            skipped[spec.key] = f"{positives} positive and {negatives} negative train rows"
         else:
             rows = train.where(F.col(OFFER_KEY) == spec.key)
-            slices.append(OfferSlice(spec, rows, negatives + positives))
+            slices.append(OfferSlice(spec, rows, negatives + positives, label))
     for key, reason in skipped.items():
         log.warning("Skipping offer %s: %s", key, reason)
     return sorted(slices, key=lambda part: -part.n_rows), skipped
@@ -101,10 +103,14 @@ class OfferModels:
 
     @classmethod
     def train(
-        cls, train: DataFrame, specs: Iterable[ModelSpec], forest: ForestSettings
+        cls,
+        train: DataFrame,
+        specs: Iterable[ModelSpec],
+        forest: ForestSettings,
+        label: str = LABEL,
     ) -> "OfferModels":
         """Fit a forest for each spec whose train rows hold both labels."""
-        slices, skipped = trainable_slices(train, specs)
+        slices, skipped = trainable_slices(train, specs, label=label)
         forests = run_concurrently(train.sparkSession, lambda part: part.fit(forest), slices)
         models = {part.spec.key: fitted for part, fitted in zip(slices, forests)}
         return cls(train.sparkSession, [part.spec for part in slices], models, skipped)
@@ -127,10 +133,11 @@ class OfferModels:
             self.spark, lambda key: self.models[key].score(rows_for(key)), self.models, schema
         )
 
-    def save(self, path: str) -> None:
+    def save(self, path: str, notes: Mapping[str, object] | None = None) -> None:
         """Store each forest in a folder of its own, and an index of the folders and their specs.
 
         The index is blank while the forests are written, so a half-saved set is never loaded.
+        It also keeps ``notes`` on how the models were made, and a ``run`` id of this one saving.
         """
         index = {f"forest-{number}": spec for number, spec in enumerate(sorted(self.specs))}
 
@@ -140,20 +147,26 @@ class OfferModels:
         write_note(self.spark, f"{path}/{_INDEX}", "")
         run_concurrently(self.spark, save_forest, index)
         entries = {folder: spec._asdict() for folder, spec in index.items()}
-        write_note(self.spark, f"{path}/{_INDEX}", json.dumps(entries, indent=2))
+        whole = {**(notes or {}), "run": uuid.uuid4().hex, "forests": entries}
+        write_note(self.spark, f"{path}/{_INDEX}", json.dumps(whole, indent=2))
 
     @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether :meth:`save` has finished at ``path``."""
-        return bool(read_note(spark, f"{path}/{_INDEX}"))
+    def saved_index(spark: SparkSession, path: str) -> dict:
+        """The index that :meth:`save` wrote at ``path``; empty unless it finished."""
+        return json.loads(read_note(spark, f"{path}/{_INDEX}") or "{}")
+
+    @classmethod
+    def saved_specs(cls, spark: SparkSession, path: str) -> dict[str, ModelSpec]:
+        """The spec of each saved forest, by its folder."""
+        entries = cls.saved_index(spark, path).get("forests")
+        if entries is None:
+            raise FileNotFoundError(f"{path} holds no whole set of offer models")
+        return {folder: ModelSpec(**entry) for folder, entry in entries.items()}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OfferModels":
         """Load what :meth:`save` stored."""
-        text = read_note(spark, f"{path}/{_INDEX}")
-        if not text:
-            raise FileNotFoundError(f"{path} holds no whole set of offer models")
-        index = {folder: ModelSpec(**entry) for folder, entry in json.loads(text).items()}
+        index = cls.saved_specs(spark, path)
 
         def load_forest(folder: str) -> tuple[str, FittedModel]:
             forest = load_classifier(f"{path}/{folder}")

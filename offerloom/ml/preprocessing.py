@@ -7,7 +7,7 @@ Each step is a ``pyspark.ml`` estimator, so steps chain in a ``Pipeline`` and th
 from fractions import Fraction
 from itertools import pairwise
 
-from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -178,3 +178,17 @@ def demographics_pipeline() -> Pipeline:
     return Pipeline(
         stages=[DemographicImputer(), Tenure(), QuantileBinner(measures=BINNED_MEASURES)]
     )
+
+
+def learned_values(demographics: PipelineModel) -> list[dict]:
+    """What each stage of a fitted :func:`demographics_pipeline` has learned, as plain values."""
+    return [
+        {param.name: value for param, value in stage.extractParamMap().items()}
+        for stage in demographics.stages
+    ]
+
+
+def restore_demographics(values: list[dict]) -> PipelineModel:
+    """The fitted pipeline that :func:`learned_values` describes."""
+    kinds = (DemographicImputerModel, TenureModel, QuantileBinnerModel)
+    return PipelineModel([kind(**learned) for kind, learned in zip(kinds, values, strict=True)])

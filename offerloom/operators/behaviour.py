@@ -99,15 +99,36 @@ FEATURE_DEFINITIONS = {
 ALL_FEATURES = tuple(FEATURE_DEFINITIONS)
 
 
-def ledger_from_log(events: DataFrame, offers: DataFrame) -> DataFrame:
-    """Count the mart's rows without making them, in one pass over the valid events.
-
-    Amounts matter only against difficulties, which are whole numbers with a known maximum. So
-    a customer's purchases of one hour fold into one row for each whole amount up to that.
+def _highest_reached(difficulties: Sequence[int], below: str = "NULL") -> str:
+    """SQL for the highest of the ascending ``difficulties`` that an amount meets, by bisection."""
+    if not difficulties:
+        return below
+    at = len(difficulties) // 2
+    upper = _highest_reached(difficulties[at + 1 :], str(difficulties[at]))
+    lower = _highest_reached(difficulties[:at], below)
+    return f"if(amount_cents >= {100 * difficulties[at]}L, {upper}, {lower})"
+
+
+def tiered_activity(events: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each customer's hourly activity in one task, with purchases told apart by ``tier``.
+
+    Amounts matter only against difficulties, so a purchase's tier is the highest one in the
+    catalogue that it meets. However busy an account is and whatever it spends, it is left with at
+    most one row per hour for each offer and each distinct difficulty.
     """
-    highest_difficulty = offers.agg(F.coalesce(F.max("difficulty"), F.lit(0))).scalar()
-    tiered = events.withColumn("tier", F.least(F.expr("amount_cents div 100"), highest_difficulty))
-    activity = with_view_hours(by_customer(hourly_activity(tiered, "tier")))
+    listed = {row.difficulty for row in offers.select("difficulty").distinct().collect()}
+    tier = F.expr(_highest_reached(sorted({0, *listed} - {None})))
+    activity = hourly_activity(events.withColumn("tier", tier), "tier")
+    # Packed into one column, the counts cannot be pruned differently for different readers. All
+    # the branches of a plan then share one scan of the log and one shuffle.
+    grain, counts = activity.columns[:3], activity.columns[3:]
+    packed = by_customer(activity.select(*grain, F.array(*counts).alias("counts")))
+    return packed.selectExpr(*grain, *[f"counts[{at}] AS {name}" for at, name in enumerate(counts)])
+
+
+def ledger_from_log(activity: DataFrame, offers: DataFrame) -> DataFrame:
+    """Count the mart's rows without making them, from the log's :func:`tiered_activity`."""
+    activity = with_view_hours(activity)
     rows_per_purchase = "if(completions > 0, greatest(view_hours, 1), 0)"
     hardest = "max(if(completions > 0, coalesce(difficulty, 0), NULL))"
     described = with_offer(activity, offers, ["offer_type", *OFFER_ATTRIBUTES.names], "left")
@@ -133,11 +154,15 @@ def ledger_of_offer_events(events: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def ledger_from_mart(mart: DataFrame, events: DataFrame, offers: DataFrame) -> DataFrame:
-    """Take the mart's rows as they are. A purchase counts on the row of its hardest offer."""
+    """Take the mart's rows as they are. A purchase counts on the row of its hardest offer.
+
+    Most purchases complete nothing and have one row anyway, so only the others are sorted.
+    """
     place = "row_number() OVER (PARTITION BY transaction_id ORDER BY difficulty DESC)"
-    purchases = mart.withColumnRenamed("transaction_time", "time").withColumns(
+    completed = mart.where("offer_completed = 1").selectExpr("*", f"bigint({place} = 1) AS purchases")
+    rows = mart.where("offer_completed = 0").selectExpr("*", "1L AS purchases").union(completed)
+    purchases = rows.withColumnRenamed("transaction_time", "time").withColumns(
         {
-            "purchases": F.expr(f"bigint({place} = 1)"),
             "completing": F.expr("offer_completed = 1"),
             "direct": F.expr("transaction_amount >= difficulty"),
             "mart_cents": to_cents("transaction_amount"),

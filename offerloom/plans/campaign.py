@@ -1,5 +1,7 @@
 """The tables of one campaign and the frames that most jobs derive from them."""
 
+from collections.abc import Iterable
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.ml.forests import ForestSettings
+from offerloom.ml.learners import fit_partitions
 from offerloom.ml.offer_models import ModelSpec, collect_specs
 from offerloom.ml.preprocessing import demographics_pipeline
 from offerloom.operators import attribution, customers, events, examples
@@ -14,6 +17,7 @@ from offerloom.operators.behaviour import (
     customer_behaviour,
     ledger_from_log,
     ledger_of_offer_events,
+    tiered_activity,
 )
 from offerloom.operators.offers import expand_offers
 from offerloom.sources import schemas
@@ -41,6 +45,24 @@ class Campaign:
         self.before_hour = before_hour
         self.use_catalogue = use_catalogue
 
+    def replacing(self, **parts: DataFrame | PipelineModel) -> "Campaign":
+        """A campaign with other ``events``, ``customers`` or the like, and all that follows."""
+        other = Campaign(self.spark, self.tables.folder, self.before_hour, self.use_catalogue)
+        vars(other).update(parts)
+        return other
+
+    def with_features(self, encoded: DataFrame) -> "Campaign":
+        """This campaign, reading its encoded features from a stored copy."""
+        return self.replacing(encoded=encoded, demographics_model=self.demographics_model)
+
+    def basis(self, inputs: Iterable[str]) -> dict[str, object]:
+        """All that a model trained now depends on: the state of ``inputs``, and the settings."""
+        return {
+            **{name: self.tables.fingerprint(name) for name in inputs},
+            "forest": asdict(self.forest),
+            "fit_partitions": fit_partitions(self.spark),
+        }
+
     @cached_property
     def offers(self) -> DataFrame:
         """The expanded catalogue."""
@@ -79,6 +101,16 @@ class Campaign:
         """Distinct completions with their receipts and views."""
         return attribution.attribute_completions(self.offer_hours)
 
+    @cached_property
+    def journeys(self) -> DataFrame:
+        """Receipts with their first view, first completion and the spend while they were open."""
+        return attribution.receipt_journeys(self.offer_hours, self.purchase_hours, self.offers)
+
+    @cached_property
+    def last_hour(self) -> int | None:
+        """The hour of the latest valid event, if there is any."""
+        return self.events.agg(F.max("time")).first()[0]
+
     @cached_property
     def activity_without_views(self) -> DataFrame:
         """Receipts, completions and purchases per customer, offer and hour."""
@@ -87,7 +119,7 @@ class Campaign:
     @cached_property
     def labels(self) -> DataFrame:
         """Receipts, labelled as completed or not."""
-        return attribution.label_receipts(self.activity_without_views)
+        return attribution.label_receipts(attribution.by_customer(self.activity_without_views))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -105,10 +137,15 @@ class Campaign:
         """The members with filled and binned age, income and tenure."""
         return self.demographics_model.transform(self.customers)
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """All events per customer, offer, hour and size of purchase."""
+        return tiered_activity(self.events, self.offers)
+
     @cached_property
     def ledger(self) -> DataFrame:
         """The rows that behaviour features are summed from, drawn from the log."""
-        return ledger_from_log(self.events, self.offers)
+        return ledger_from_log(self.activity, self.offers)
 
     def behaviour(self, *features: str) -> DataFrame:
         """Each member's split and the named behaviour features."""
@@ -134,4 +171,5 @@ class Campaign:
     @cached_property
     def examples(self) -> DataFrame:
         """Labelled receipts with offer attributes and encoded customer features."""
-        return examples.training_set(self.labels, self.encoded, self.offers)
+        labels = attribution.label_receipts(self.activity)
+        return examples.training_set(labels, self.encoded, self.offers)

@@ -6,10 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.literals import array_literal
+from offerloom.functions.numeric import log_or_zero, round_half_even
 from offerloom.ml.customer_models import ORDER_SIZES
-from offerloom.operators import activity, profiling
+from offerloom.operators import activity, distributions, profiling
 from offerloom.operators.customers import FEATURES, TRAIN, in_split
+from offerloom.operators.events import TRANSACTION, is_kind
+from offerloom.operators.joins import broadcast_if_few
 from offerloom.plans.campaign import Campaign
+from offerloom.sources.outputs import PARQUET, OutputFolder
 from offerloom.sources.storage import materialize
 from offerloom.sources.tables import InputTables
 
@@ -44,6 +49,12 @@ RESPONSES = {
 # The density of order sizes describes everyday orders, which are those below this amount.
 LARGE_ORDER = 100
 
+LOG_ORDER_SIZE = "log_transaction_aos"
+VARIABLES = (*FEATURES, LOG_ORDER_SIZE)
+VARIABLE_BINS, LOG_ORDER_SIZE_BINS = 30, 10
+
+DRIFT_PLACES = 6
+
 
 def _stored_train(members: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(members.where(in_split(TRAIN)).select(*columns))
@@ -101,11 +112,65 @@ def pairwise_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.pairwise_density(_stored_train(encoded, PAIRED_FEATURES), PAIRED_FEATURES)
 
 
-def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the train customers' numbers of purchases against a normal distribution."""
-    campaign = Campaign(spark, data_dir, use_catalogue=False)
-    train = _stored_train(campaign.behaviour("transaction_cnt"), ["transaction_cnt"])
-    return profiling.normal_qq(train, "transaction_cnt")
+def _stored_variables(campaign: Campaign, names: Sequence[str]) -> DataFrame:
+    """Some of :data:`VARIABLES` for the train customers. Purchases alone are simply counted."""
+    if unknown := [name for name in names if name not in VARIABLES]:
+        raise ValueError(f"Unknown variables {unknown}; choose from {', '.join(VARIABLES)}")
+    if list(names) == ["transaction_cnt"]:
+        purchases = campaign.events.where(is_kind(TRANSACTION)).groupBy("customer_id")
+        counts = purchases.agg(F.count("*").alias("transaction_cnt"))
+        members = campaign.customers.join(counts, "customer_id", "left").fillna(0, list(names))
+    else:
+        members = campaign.encoded.withColumn(LOG_ORDER_SIZE, log_or_zero("transaction_aos"))
+    return _stored_train(members, names)
+
+
+def normal_qq(spark: SparkSession, data_dir: str, variable: str = "transaction_cnt") -> DataFrame:
+    """Set the percentiles of a variable of the train customers against a normal distribution."""
+    return profiling.normal_qq(_stored_variables(Campaign(spark, data_dir), [variable]), variable)
+
+
+def variable_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, variables: str | None = None
+) -> DataFrame:
+    """Give each customer variable's histogram and normal Q-Q fit, and store all its Q-Q points.
+
+    ``variables`` names some of the encoded features and ``log_transaction_aos``, between commas.
+    """
+    names = list(dict.fromkeys(variables.split(","))) if variables else VARIABLES
+    train = _stored_variables(Campaign(spark, data_dir), names)
+    points = distributions.qq_points(profiling.feature_values(train, names))
+    stored = OutputFolder(spark, output_dir).publish("qq_points", points, PARQUET)
+    bins = F.when(F.col("feature") == LOG_ORDER_SIZE, LOG_ORDER_SIZE_BINS).otherwise(VARIABLE_BINS)
+    return distributions.shape_summary(stored, bins).withColumnRenamed("feature", "variable")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show week by week how far each model feature's distribution is from the first week's.
+
+    A week's features know only that week's events. They come from one pass over the log, in which
+    each member in each week counts as a customer of their own.
+    """
+    campaign = Campaign(spark, data_dir)
+    lists = campaign.tables.read("model_specs")
+    uses = lists.select(F.explode(F.array_distinct("features")).alias("feature")).groupBy("feature")
+    uses = broadcast_if_few(uses.agg(F.count("*").alias("n_models")))
+
+    week = F.expr(f"time DIV {activity.HOURS_PER_WEEK}").alias("week")
+    weeks = sorted(row.week for row in campaign.events.select(week).distinct().collect())
+    members = campaign.demographics.withColumn("week", F.explode(array_literal(weeks, "bigint")))
+    weekly = campaign.replacing(
+        events=campaign.events.withColumn("customer_id", F.struct("customer_id", week)),
+        demographics=members.withColumn("customer_id", F.struct("customer_id", "week")),
+    )
+    encoded = weekly.encoded.withColumn("week", F.col("customer_id.week"))
+    values = (
+        profiling.feature_values(encoded, FEATURES, keep=["week"])
+        .join(uses, "feature", "left_semi")
+        .withColumn("value", round_half_even("value", DRIFT_PLACES))
+    )
+    moved = distributions.drift(values, "week", min(weeks, default=0), weeks[1:])
+    return moved.join(uses, "feature").select("week", "feature", "n_models", *moved.columns[2:])
 
 
 def segment_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def customer_features(
 ) -> DataFrame:
     """Build the engagement mart, and from it the lifetime features of train and test customers."""
     campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
-    stages.build_engagement_mart(campaign, out)
+    stages.hand_over_engagement_mart(campaign, out)
     return stages.build_customer_features(campaign, out)
 
 

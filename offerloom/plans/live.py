@@ -13,7 +13,7 @@ from offerloom.plans import stages
 from offerloom.plans.campaign import Campaign
 from offerloom.sources import feeds
 from offerloom.sources.outputs import PARQUET, OutputFolder
-from offerloom.sources.storage import materialize
+from offerloom.sources.storage import materialize, read_note, write_note
 from offerloom.sources.tables import InputTables
 from offerloom.streaming.deliveries import IncrementalMart, ProfileStore
 from offerloom.streaming.ingest import live_events
@@ -46,10 +46,15 @@ def stream_hourly_counts(
 def stream_offer_funnel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every catalogued offer's stage counts and rates current."""
-    rates = funnel.stage_rates(_event_stream(spark, data_dir), Campaign(spark, data_dir).offers)
-    path = OutputFolder(spark, output_dir).path("live_offer_funnel")
-    return live_aggregate(rates, path, ["offer_id"]).catch_up()
+    """Keep every catalogued offer's stage counts and rates current.
+
+    The stream counts all offer ids, and the catalogue is looked up when the funnel is published.
+    So an offer that is catalogued after its events is not missed.
+    """
+    out = OutputFolder(spark, output_dir)
+    counts = funnel.stage_counts(_event_stream(spark, data_dir))
+    counted = live_aggregate(counts, out.path("live_offer_counts"), ["offer_id"]).catch_up()
+    return out.report("current_funnel", funnel.stage_rates(counted, Campaign(spark, data_dir).offers))
 
 
 def stream_customer_totals(
@@ -79,16 +84,36 @@ def stream_receipt_labels(
     return live_labels(_event_stream(spark, data_dir), path).catch_up()
 
 
+def _scoring_run(campaign: Campaign, out: OutputFolder, refresh: bool) -> str:
+    """See to it that saved models and stored features belong together, and name that pair.
+
+    A marker, written last, ties the features to one training run. New events leave the pair as
+    it is. Any other change of inputs, settings or models calls for a new one.
+    """
+    spark, marker = out.spark, out.path("progress/encoded_features")
+    index = stages.model_index(out)
+    fixed = campaign.basis(name for name in stages.INPUTS_WITH_SPECS if name != "campaign_events")
+    is_kept = all(index.get("basis", {}).get(name) == state for name, state in fixed.items())
+    if refresh or not is_kept or read_note(spark, marker) != index["run"]:
+        write_note(spark, marker, "")
+        encoded = out.publish("encoded_features", campaign.encoded, PARQUET)
+        stages.update_models(campaign.with_features(encoded), out)
+        write_note(spark, marker, stages.model_index(out)["run"])
+    return read_note(spark, marker)
+
+
 def stream_score_receipts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
     """Score arriving receipts with the saved offer models and stored customer features.
 
-    The models are trained first unless ``output_dir`` already holds them.
+    Models and features are stored once and loaded on every restart, so that all scores agree with
+    them. ``refresh`` brings both up to date with the events so far. Whenever they change, all
+    receipts are scored anew into a new table.
     """
     campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
-    encoded, family = stages.features_and_models(campaign, out)
-    path = out.path("live_receipt_scores")
+    path = out.path(f"live_receipt_scores/{_scoring_run(campaign, out, refresh)}")
+    encoded, family = spark.read.parquet(out.path("encoded_features")), stages.load_models(out)
     events = _event_stream(spark, data_dir)
     return live_scores(events, encoded, campaign.offers, family, path).catch_up()
 
@@ -96,15 +121,21 @@ def stream_score_receipts(
 def incremental_engagement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the deliveries that the stored engagement mart lacks into it, one after another."""
+    """Merge the deliveries that the stored engagement mart lacks into it, one after another.
+
+    The log is read once, to lay those deliveries out in a folder each.
+    """
     campaign = Campaign(spark, data_dir)
     mart = IncrementalMart(spark, OutputFolder(spark, output_dir).path("live_engagement_mart"))
-    log = campaign.tables.read("campaign_events")
-    deliveries = {row.batch_no for row in log.select("batch_no").distinct().collect()}
+    is_applied = F.col("batch_no").isin(mart.applied())
+    log = campaign.tables.read("campaign_events").where(F.col("batch_no").isNull() | ~is_applied)
+    pending = materialize(log, ["batch_no"])
+    deliveries = {row.batch_no for row in pending.select("batch_no").distinct().collect()}
     if None in deliveries:
         raise ValueError("Every event needs a batch_no for the mart to be built by delivery.")
     for batch_no in sorted(deliveries):
-        mart.apply(batch_no, campaign.events.where(F.col("batch_no") == batch_no), campaign.offers)
+        delivery = valid_events(pending.where(F.col("batch_no") == batch_no))
+        mart.apply(batch_no, delivery, campaign.offers)
     return mart.read()
 
 

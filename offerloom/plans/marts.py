@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.operators import attribution, engagement, funnel
+from offerloom.operators import attribution, engagement, funnel, payoff
 from offerloom.plans import stages
 from offerloom.plans.campaign import Campaign
 from offerloom.sources.outputs import OutputFolder
@@ -12,7 +12,7 @@ def transaction_engagement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the engagement mart: each purchase with the offers, receipts and views behind it."""
-    return stages.build_engagement_mart(Campaign(spark, data_dir), OutputFolder(spark, output_dir))
+    return stages.export_engagement_mart(Campaign(spark, data_dir), OutputFolder(spark, output_dir))
 
 
 def engagement_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,14 @@ def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each receipt to its first view and completion, and the spend while it was open."""
+    return Campaign(spark, data_dir).journeys
+
+
+def offer_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate whether the extra spend while each offer was open paid for its rewards."""
     campaign = Campaign(spark, data_dir)
-    return attribution.receipt_journeys(
-        campaign.offer_hours, campaign.purchase_hours, campaign.offers
+    return payoff.offer_roi(
+        campaign.journeys, campaign.purchase_hours, campaign.offers, campaign.last_hour or 0
     )
 
 

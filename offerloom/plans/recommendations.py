@@ -1,10 +1,10 @@
-"""Jobs that choose offers and customers from logged predictions."""
+"""Jobs that choose offers and customers from predictions, and judge those choices."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.operators import curves, metrics, recommend
+from offerloom.operators import curves, metrics, payoff, recommend
 from offerloom.operators.offers import OFFER_KEY
-from offerloom.plans import stages
+from offerloom.plans import offer_modelling, stages
 from offerloom.plans.campaign import Campaign
 from offerloom.sources.outputs import OutputFolder
 from offerloom.sources.tables import InputTables
@@ -16,15 +16,40 @@ def recommend_offers(
     """Store one offer per scored customer: their likeliest positive one, or a random top offer."""
     campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
     stages.build_funnel_mart(campaign, out)
-    predictions = campaign.tables.read("prediction_log")
-    chosen = recommend.recommend(
-        predictions.select("customer_id").distinct(),
-        recommend.best_offers(predictions, campaign.tables.read("model_specs")),
-        stages.fallback_keys(out),
-    )
+    predictions, specs = map(campaign.tables.read, ("prediction_log", "model_specs"))
+    chosen = recommend.recommend(predictions, specs, stages.fallback_keys(out))
     return stages.store_recommendations(chosen, out)
 
 
+def recommend_trained_offers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trained_dir: str | None = None,
+) -> DataFrame:
+    """Store one offer per test customer, from the prediction sets that training has stored.
+
+    ``trained_dir`` is the output folder of an earlier ``train_predict_offers`` or full run, and
+    is only read. Without it the models are trained first.
+    """
+    campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
+    if not trained_dir:
+        offer_modelling.train_predict_offers(spark, data_dir, out.folder)
+    stages.build_funnel_mart(campaign, out)
+    trained = OutputFolder(spark, trained_dir or out.folder)
+    chosen = stages.choose_for_test_customers(trained, stages.fallback_keys(out))
+    columns = ["customer_id", "n_scored", "source", OFFER_KEY, metrics.SCORE]
+    return stages.store_recommendations(chosen.select(columns), out)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how customers responded to the offer once recommended for them, and to others."""
+    campaign = Campaign(spark, data_dir)
+    predictions, specs = map(campaign.tables.read, ("prediction_log", "model_specs"))
+    best = recommend.best_per_customer(predictions, specs)
+    return payoff.backtest(campaign.journeys, best, campaign.offers)
+
+
 def best_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the likeliest positive prediction of each customer who has one."""
     tables = InputTables(spark, data_dir)

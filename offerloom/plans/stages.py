@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from offerloom.ml import selection
+from offerloom.ml import selection, validation
 from offerloom.ml.offer_models import OfferModels, collect_specs, skipped_table
+from offerloom.ml.preprocessing import learned_values
 from offerloom.operators import curves, engagement, events, examples, funnel, recommend
 from offerloom.operators.behaviour import ledger_from_mart
 from offerloom.operators.customers import TEST, TRAIN, encode_features, in_split
 from offerloom.operators.examples import EXAMPLE_ID, LABEL
-from offerloom.operators.metrics import SCORE, classification_metrics
-from offerloom.operators.offers import OFFER_KEY
+from offerloom.operators.metrics import SCORE, classification_metrics, majority_baseline
+from offerloom.operators.offers import OFFER_KEY, is_redeemable
 from offerloom.plans.campaign import Campaign
 from offerloom.session import run_concurrently
 from offerloom.sources import schemas
@@ -23,6 +24,9 @@ from offerloom.sources.outputs import JSON, PARQUET, OutputFolder
 from offerloom.sources.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from offerloom.sources.storage import in_even_files, local_table, materialize
 
+RAW_INPUTS = ("campaign_events", "offers", "profiles")
+INPUTS_WITH_SPECS = (*RAW_INPUTS, "model_specs")
+
 # Names in the output folder that one stage writes and another reads.
 FUNNEL_MART = "funnel_mart"
 ENGAGEMENT_MART = "engagement_mart"
@@ -32,6 +36,9 @@ FEATURE_LISTS = "feature_lists"
 MODELS = "models"
 PREDICTIONS = "predictions"
 RECOMMENDATIONS = "recommendations"
+TEST_STATISTICS = "test_statistics"
+CROSS_VALIDATION = "cross_validation"
+MODEL_REPORT = "model_report"
 
 TEST_PREDICTIONS = schema_of(
     customer_id=STRING,
@@ -54,23 +61,40 @@ def build_funnel_mart(campaign: Campaign, out: OutputFolder) -> DataFrame:
     return out.report(FUNNEL_MART, funnel.funnel_mart(campaign.events, campaign.offers))
 
 
-def build_engagement_mart(campaign: Campaign, out: OutputFolder) -> DataFrame:
-    """Store the engagement mart."""
+def _engagement_rows(campaign: Campaign) -> DataFrame:
     purchases = events.transactions(campaign.events)
-    mart = engagement.engagement_mart(purchases, campaign.completions, campaign.offers)
-    return out.publish(ENGAGEMENT_MART, mart)
+    return engagement.engagement_mart(purchases, campaign.completions, campaign.offers)
+
+
+def export_engagement_mart(campaign: Campaign, out: OutputFolder) -> DataFrame:
+    """Store the engagement mart for readers outside the run."""
+    return out.publish(ENGAGEMENT_MART, _engagement_rows(campaign))
+
+
+def hand_over_engagement_mart(campaign: Campaign, out: OutputFolder) -> DataFrame:
+    """Store the engagement mart for the feature stage."""
+    return out.hand_over(ENGAGEMENT_MART, _engagement_rows(campaign))
+
+
+def build_engagement_mart(campaign: Campaign, out: OutputFolder) -> DataFrame:
+    """Store the engagement mart for the feature stage, and export it."""
+    mart = hand_over_engagement_mart(campaign, out)
+    out.write(ENGAGEMENT_MART, mart)
+    return mart
 
 
 def build_customer_features(campaign: Campaign, out: OutputFolder) -> DataFrame:
-    """Store the train and test customers' features, from the stored engagement mart."""
-    mart = out.read(ENGAGEMENT_MART, schemas.ENGAGEMENT_MART)
+    """Store and export the train and test customers' features, from the stored engagement mart."""
+    mart = out.take_over(ENGAGEMENT_MART, schemas.ENGAGEMENT_MART)
     ledger = ledger_from_mart(mart, campaign.events, campaign.offers)
-    return out.publish(CUSTOMER_FEATURES, campaign.features(ledger), partition_by=["split"])
+    features = out.hand_over(CUSTOMER_FEATURES, campaign.features(ledger))
+    out.write(CUSTOMER_FEATURES, features, partition_by=["split"])
+    return features
 
 
 def build_training_set(campaign: Campaign, out: OutputFolder) -> DataFrame:
     """Store the labelled receipts, with the stored customer features."""
-    encoded = encode_features(out.read(CUSTOMER_FEATURES, schemas.CUSTOMER_FEATURES))
+    encoded = encode_features(out.take_over(CUSTOMER_FEATURES, schemas.CUSTOMER_FEATURES))
     return store_examples(examples.training_set(campaign.labels, encoded, campaign.offers), out)
 
 
@@ -94,24 +118,47 @@ def choose_features(campaign: Campaign, out: OutputFolder) -> DataFrame:
     return out.report("feature_importances", chosen)
 
 
+def _stored_lists(out: OutputFolder) -> DataFrame:
+    return out.read(FEATURE_LISTS, schemas.MODEL_SPECS, JSON)
+
+
+def _fit_and_save(campaign: Campaign, out: OutputFolder, basis: dict) -> OfferModels:
+    specs = collect_specs(_stored_lists(out))
+    family = OfferModels.train(_stored_examples(out, TRAIN), specs, campaign.forest)
+    preprocessing = learned_values(campaign.demographics_model)
+    family.save(out.path(MODELS), {"basis": basis, "preprocessing": preprocessing})
+    out.report("skipped_in_training", skipped_table(campaign.spark, family.skipped), JSON)
+    return family
+
+
 def train_models(campaign: Campaign, out: OutputFolder) -> DataFrame:
     """Fit and save a forest for each stored feature list. Returns the skipped keys."""
-    specs = collect_specs(out.read(FEATURE_LISTS, schemas.MODEL_SPECS, JSON))
-    family = OfferModels.train(_stored_examples(out, TRAIN), specs, campaign.forest)
-    family.save(out.path(MODELS))
-    return out.report("skipped_in_training", skipped_table(campaign.spark, family.skipped), JSON)
+    family = _fit_and_save(campaign, out, campaign.basis(RAW_INPUTS))
+    return skipped_table(campaign.spark, family.skipped)
 
 
-def train_on_model_specs(campaign: Campaign, rows: DataFrame, out: OutputFolder) -> None:
+def train_on_model_specs(campaign: Campaign, out: OutputFolder) -> OfferModels:
     """Store labelled receipts, and fit and save forests on the hand-kept feature lists."""
-    store_examples(rows, out)
+    basis = campaign.basis(INPUTS_WITH_SPECS)
+    store_examples(campaign.examples, out)
     out.report(FEATURE_LISTS, campaign.tables.read("model_specs"), JSON)
-    train_models(campaign, out)
+    return _fit_and_save(campaign, out, basis)
 
 
-def has_models(out: OutputFolder) -> bool:
-    """Whether a whole set of forests is saved."""
-    return OfferModels.is_saved(out.spark, out.path(MODELS))
+def model_index(out: OutputFolder) -> dict:
+    """What is known of the saved forests: their ``basis``, ``preprocessing`` and ``run``."""
+    return OfferModels.saved_index(out.spark, out.path(MODELS))
+
+
+def update_models(campaign: Campaign, out: OutputFolder) -> bool:
+    """Train on the hand-kept lists, unless the saved models come from these inputs and settings.
+
+    Returns whether it trained.
+    """
+    is_stale = model_index(out).get("basis") != campaign.basis(INPUTS_WITH_SPECS)
+    if is_stale:
+        train_on_model_specs(campaign, out)
+    return is_stale
 
 
 def load_models(out: OutputFolder) -> OfferModels:
@@ -119,26 +166,17 @@ def load_models(out: OutputFolder) -> OfferModels:
     return OfferModels.load(out.spark, out.path(MODELS))
 
 
-def features_and_models(campaign: Campaign, out: OutputFolder) -> tuple[DataFrame, OfferModels]:
-    """What scoring needs: freshly stored encoded features, and models trained unless saved."""
-    encoded = out.publish("encoded_features", campaign.encoded, PARQUET)
-    if not has_models(out):
-        rows = examples.training_set(campaign.labels, encoded, campaign.offers)
-        train_on_model_specs(campaign, rows, out)
-    return encoded, load_models(out)
-
-
-def score_test_rows(out: OutputFolder) -> DataFrame:
-    """The stored test rows with their outcome and the saved models' scores."""
-    scored = load_models(out).score(_stored_examples(out, TEST), [*EXAMPLE_ID, LABEL])
+def score_test_rows(family: OfferModels, out: OutputFolder) -> DataFrame:
+    """The stored test rows with their outcome and their scores."""
+    scored = family.score(_stored_examples(out, TEST), [*EXAMPLE_ID, LABEL])
     return scored.withColumnRenamed(LABEL, "y_test")
 
 
-def predict_test_rows(campaign: Campaign, out: OutputFolder) -> DataFrame:
-    """Store the saved models' predictions for the test rows, per offer key, and their accuracy."""
+def store_predictions(family: OfferModels, out: OutputFolder) -> DataFrame:
+    """Store the predictions for the test rows, per offer key, and their accuracy."""
     both_classes = F.array(1 - F.col(SCORE), F.col(SCORE))
     predictions = (
-        score_test_rows(out)
+        score_test_rows(family, out)
         .withColumns({"y_pred_proba": both_classes, "y_max_pred_proba": F.array_max(both_classes)})
         .select(TEST_PREDICTIONS.names)
     )
@@ -147,6 +185,11 @@ def predict_test_rows(campaign: Campaign, out: OutputFolder) -> DataFrame:
     return out.publish(PREDICTIONS, predictions, partition_by=[OFFER_KEY])
 
 
+def predict_test_rows(campaign: Campaign, out: OutputFolder) -> DataFrame:
+    """Store the saved models' predictions for the test rows."""
+    return store_predictions(load_models(out), out)
+
+
 def diagnose_predictions(campaign: Campaign, out: OutputFolder) -> DataFrame:
     """Store the diagnostics of the stored test predictions."""
     predictions = out.read(PREDICTIONS, TEST_PREDICTIONS)
@@ -174,7 +217,7 @@ def store_diagnostics(scored: DataFrame, out: OutputFolder) -> DataFrame:
             *("tn", "fp", "fn", "tp"),
         )
     )
-    return out.report("test_statistics", statistics, highest_first="accuracy")
+    return out.report(TEST_STATISTICS, statistics, highest_first="accuracy")
 
 
 def fallback_keys(out: OutputFolder) -> list[str]:
@@ -187,15 +230,62 @@ def store_recommendations(recommendations: DataFrame, out: OutputFolder) -> Data
     return out.publish(RECOMMENDATIONS, recommendations, partition_by=["source"])
 
 
-def recommend_to_test_customers(campaign: Campaign, out: OutputFolder) -> DataFrame:
-    """Store one offer for every test customer who has received any."""
+def choose_for_test_customers(trained: OutputFolder, top_keys: list[str]) -> DataFrame:
+    """One offer for every test customer who has received any, from stored prediction sets.
+
+    Only the sets of the keys that have a saved model count.
+    """
+    spark = trained.spark
+    specs = OfferModels.saved_specs(spark, trained.path(MODELS)).values()
+    is_fitted = F.col(OFFER_KEY).isin([spec.key for spec in specs])
+    predictions = trained.read(PREDICTIONS, TEST_PREDICTIONS).where(is_fitted)
+    best = recommend.best_per_customer(predictions, local_table(spark, specs, schemas.MODEL_SPECS))
     recipients = (
-        _stored_examples(out, TEST)
+        _stored_examples(trained, TEST)
         .groupBy("customer_id")
         .agg(F.count_distinct("offer_id").alias("n_offers"))
     )
-    best = recommend.best_offers(
-        out.read(PREDICTIONS, TEST_PREDICTIONS), out.read(FEATURE_LISTS, schemas.MODEL_SPECS, JSON)
-    )
-    chosen = recommend.recommend(recipients, best, fallback_keys(out))
+    scored = recipients.join(best, "customer_id", "left").fillna(0, ["n_scored"])
+    return recommend.with_fallback(scored, top_keys)
+
+
+def recommend_to_test_customers(campaign: Campaign, out: OutputFolder) -> DataFrame:
+    """Store one offer for every test customer who has received any."""
+    chosen = choose_for_test_customers(out, fallback_keys(out))
     return store_recommendations(chosen.select(TEST_RECOMMENDATIONS.names), out)
+
+
+def validate_models(campaign: Campaign, out: OutputFolder) -> DataFrame:
+    """Store the cross-validated metrics of the forests on the stored feature lists."""
+    train, specs = _stored_examples(out, TRAIN), collect_specs(_stored_lists(out))
+    report = validation.cross_validate_offers(train, specs, campaign.forest)
+    return out.report(CROSS_VALIDATION, report, highest_first="accuracy")
+
+
+def report_models(campaign: Campaign, out: OutputFolder) -> DataFrame:
+    """Store each redeemable key's features, validation and test scores, and no-skill baseline.
+
+    Keys with too few train rows of a label for the folds are listed as skipped instead.
+    """
+    rows = out.read(TRAINING_SET, schemas.TRAINING_SET, PARQUET).where(is_redeemable())
+    sizes = rows.groupBy(OFFER_KEY).agg(
+        F.count_if(in_split(TRAIN)).alias("n_train"),
+        F.count_if(in_split(TRAIN) & (F.col(LABEL) == 1)).alias("n_positive"),
+        F.count_if(in_split(TEST)).alias("n_test"),
+    )
+    has_enough = F.expr("least(n_positive, n_train - n_positive)") >= validation.FOLDS
+    out.report("skipped_in_report", sizes.where(~has_enough), JSON)
+
+    tested = out.read(TEST_STATISTICS, schemas.TEST_STATISTICS).selectExpr(
+        OFFER_KEY, *[f"{name} AS test_{name}" for name in ("accuracy", "f1", "roc_auc")]
+    )
+    report = sizes.where(has_enough)
+    for part in (
+        _stored_lists(out).drop("priority"),
+        out.read(CROSS_VALIDATION, schemas.CROSS_VALIDATION).drop("n_rows", "n_positive"),
+        tested,
+        majority_baseline(rows, OFFER_KEY, LABEL).select(OFFER_KEY, "baseline_accuracy"),
+    ):
+        report = report.join(part, OFFER_KEY, "left")
+    report = report.withColumn("features", F.coalesce("features", F.array()))
+    return out.report(MODEL_REPORT, report, highest_first="accuracy")
