@@ -8,10 +8,10 @@ from tests.support import write_table
 Tables = dict[str, list[tuple]]
 
 OFFERS = [
-    ("bogo5", "bogo", 5, 5, 7.0, ["web", "email", "mobile"]),
-    ("disc10", "discount", 10, 2, 10.0, ["web", "email", "mobile", "social"]),
-    ("news", "informational", 0, 0, 3.0, ["email", "mobile", "social"]),
-    ("unsent", "bogo", 10, 10, 5.0, []),
+    ("bogo5", "bogo", 5, 5, 6.5, ["email", "mobile"]),
+    ("disc10", "discount", 10, 3, 9.0, ["mobile", "social"]),
+    ("news", "informational", 0, 0, 2.0, ["social"]),
+    ("unsent", "bogo", 12, 12, 4.0, []),
 ]
 
 

@@ -9,7 +9,7 @@ from offerloom import cli
 from offerloom.plans import full_run
 from offerloom.plans.full_run import STAGES, CampaignRun
 from tests import campaigns
-from tests.support import run_sql, write_table
+from tests.support import run_sql, settings, write_table
 
 pytestmark = pytest.mark.usefixtures("small_forests")
 
@@ -24,7 +24,7 @@ def test_a_stopped_run_resumes_and_recommends(spark, small_data, tmp_path, monke
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setitem(STAGES, "examples", (stop_midway, STAGES["examples"][1]))
+        patch.setitem(STAGES, "examples", STAGES["examples"]._replace(build=stop_midway))
         full_run.full_campaign_run(spark, small_data, str(tmp_path))
     finished_before = _files(tmp_path) - _files(tmp_path / "training_set")
 
@@ -53,8 +53,8 @@ def test_a_stopped_run_resumes_and_recommends(spark, small_data, tmp_path, monke
 
 
 def test_a_stage_goes_stale_when_what_it_read_changes(spark, tmp_path, monkeypatch):
-    for name, (_, needs) in STAGES.items():
-        monkeypatch.setitem(STAGES, name, (lambda campaign, out: None, needs))
+    for name, stage in STAGES.items():
+        monkeypatch.setitem(STAGES, name, stage._replace(build=lambda campaign, out: None))
     data_dir = campaigns.write(tmp_path / "in", campaigns.worked_example())
 
     def finished() -> list[str]:
@@ -66,6 +66,10 @@ def test_a_stage_goes_stale_when_what_it_read_changes(spark, tmp_path, monkeypat
     for name in STAGES:
         run.run_stage(name)
     assert finished() == list(STAGES)
+    with settings(spark, {"spark.offerloom.forest.seed": "1"}):
+        assert finished() == ["funnel", "engagement", "features", "examples"]
+    run.out.write("predictions", spark.range(1))
+    assert finished() == [*list(STAGES)[:6], "validation"]
     run.run_stage("features")
     assert finished() == ["funnel", "engagement", "features"]
     write_table(tmp_path / "in", "campaign_events", [campaigns.bought("c1", "1", 900)], part="late")

@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 
 from offerloom.operators import recommend
+from offerloom.plans import recommendations
 from offerloom.sources.schemas import MODEL_SPECS, PREDICTION_LOG
 from offerloom.sources.storage import local_table
-from tests.support import assert_rows
+from tests.support import assert_rows, write_table
 
 
 @pytest.mark.parametrize("top_keys, fallback", [(["top"], "top"), ([], None)])
@@ -25,9 +26,8 @@ def test_best_offer_then_priority_then_key_then_fallback(spark, top_keys, fallba
         ("nothing", "withdrawn", 1, 1, 1.0),
     ]
     predictions = local_table(spark, logged, PREDICTION_LOG)
-    customers = predictions.select("customer_id").distinct()
     assert_rows(
-        recommend.recommend(customers, recommend.best_offers(predictions, specs), top_keys),
+        recommend.recommend(predictions, specs, top_keys),
         [
             ("likeliest", "model", "a", "a", 0.9),
             ("priority", "model", "c", "c", 0.8),
@@ -42,3 +42,15 @@ def test_each_top_offer_is_drawn_equally_often(spark):
     draws = customers.select(recommend.fallback_offer(["shared", "x", "shared", "y"])).collect()
     shares = {key: n / len(draws) for (key,), n in Counter(draws).items()}
     assert shares == pytest.approx({"shared": 0.5, "x": 0.25, "y": 0.25}, abs=0.02)
+
+
+def test_the_list_of_prospects_is_cut_at_100_in_the_middle_of_a_tie(spark, tmp_path):
+    ahead, tied = [f"z{n:02d}" for n in range(98)], ["é", "a", "B", "b"]
+    logged = [(name, "k", None, 1, 0.75) for name in tied] + [("y", "k", 1, 0, 0.99)]
+    logged += [(name, "k", 0, 1, score) for name in ahead for score in (0.625, 0.875)]
+    write_table(tmp_path, "prediction_log", logged)
+    expected = [(name, 0.875) for name in ahead] + [("B", 0.75), ("a", 0.75)]
+    assert_rows(
+        recommendations.top_prospects(spark, str(tmp_path)),
+        [("k", place, *row) for place, row in enumerate(expected, 1)],
+    )

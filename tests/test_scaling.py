@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from offerloom.cli import jobs
 from offerloom.operators import engagement, events
-from offerloom.operators.behaviour import ledger_from_log
+from offerloom.operators.behaviour import ledger_from_log, ledger_from_mart, tiered_activity
+from offerloom.operators.correlation import with_ranks
 from offerloom.operators.joins import broadcast_if_few, broadcast_if_small
-from offerloom.operators.running_totals import slice_count, value_slices
+from offerloom.operators.offers import expand_offers
+from offerloom.operators.running_totals import MAX_VALUE_SLICES, slice_count, value_slices
 from offerloom.plans.campaign import Campaign
+from offerloom.sources.schemas import OFFERS
+from offerloom.sources.storage import local_table, materialize
+from tests import campaigns
 from tests.support import settings
 
 
@@ -73,9 +78,53 @@ def test_filters_and_columns_reach_the_scan(spark, small_data):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_a_busy_account_folds_to_a_few_rows_per_hour(spark, worked_example):
-    busy = _one_account(spark, 50_000, hour="id % 7", amount="id")
-    assert ledger_from_log(busy, Campaign(spark, worked_example).offers).count() <= 7 * 11
+def test_labels_and_features_share_one_scan_of_the_log(spark, small_data):
+    assert _final_plan(Campaign(spark, small_data).examples).count("FileScan parquet [person") == 1
+
+
+def test_a_busy_account_folds_to_a_few_rows_per_hour_however_hard_the_offers(spark):
+    catalogue = [*campaigns.OFFERS, ("hard", "bogo", 1000, 1, 1.0, [])]
+    offers = expand_offers(local_table(spark, catalogue, OFFERS))
+    busy = _one_account(spark, 70_000, hour="id % 7", amount="id DIV 50")
+    ledger = ledger_from_log(tiered_activity(busy, offers), offers)
+    assert _largest_task(ledger) == 7 * 5
+    per_tier = dict(ledger.groupBy("tier").sum("purchases").collect())
+    assert per_tier == {0: 250, 5: 250, 10: 100, 12: 49_400, 1000: 20_000}
+
+
+def test_only_completed_mart_rows_are_sorted_by_transaction(spark, small_data):
+    campaign = Campaign(spark, small_data)
+    mart = materialize(jobs()["transaction_engagement"](spark, small_data))
+    plan = _final_plan(ledger_from_mart(mart, campaign.events, campaign.offers))
+    (below_the_shuffle,) = plan.split("Exchange hashpartitioning(transaction_id")[1:]
+    assert re.search(r"Filter .*offer_completed#\d+ = 1", below_the_shuffle.split("FileScan")[0])
+
+
+def test_a_constant_column_is_ranked_without_a_crowded_task(spark):
+    values = spark.range(40_000, numPartitions=8).selectExpr(
+        "id % 2 AS feature", "double(id % 2 * id) AS value"
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ranked = with_ranks(values, ["feature"], frequent_values=10)
+        rows = ranked.withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows.task.value_counts().max() < 4_000
+    assert (rows["rank"] == ((rows.value + 1) / 2).where(rows.feature == 1, 10_000.5)).all()
+
+
+def test_the_sketch_of_slices_does_not_grow_with_the_cluster(spark):
+    values = spark.range(50_000).selectExpr("double(id) AS x")
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        slices = value_slices(values, "x")
+    assert values.select(slices).distinct().count() <= MAX_VALUE_SLICES
+
+
+def test_identical_purchases_pass_the_join_as_one_row(spark, worked_example):
+    campaign = Campaign(spark, worked_example)
+    copies = _one_account(spark, 40_000, hour="12", amount="2")
+    rows = engagement.engagement_per_purchase(copies, campaign.completions, campaign.offers, 100)
+    rows = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows.n_completed.sum() == len(rows) == 40_000
+    assert rows.task.value_counts().max() < 10_000
 
 
 def test_a_heavily_repeated_purchase_is_expanded_by_many_tasks(spark):

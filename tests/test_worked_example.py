@@ -1,11 +1,16 @@
-"""Marts, labels and features of seven customers, against values worked out by hand."""
+"""Marts, labels, features and reports of a few customers, against values worked out by hand."""
+
+import math
 
 import pytest
 
+from offerloom.operators import metrics, profiling
 from offerloom.operators.behaviour import customer_behaviour, ledger_from_mart
-from offerloom.plans import marts
+from offerloom.plans import exploration, ingestion, marts, recommendations
 from offerloom.plans.campaign import Campaign
-from tests.support import assert_rows
+from tests import campaigns
+from tests.campaigns import bought, completed, received, viewed
+from tests.support import assert_rows, table
 
 
 def test_engagement_mart(spark, worked_example):
@@ -33,10 +38,10 @@ def test_funnel_mart(spark, worked_example):
     assert_rows(
         marts.offer_funnel(spark, worked_example).drop("reward", "difficulty", "offer_type"),
         [
-            (["web", "email", "mobile"], 168, "bogo5", 5 / 3, 4 / 3, 1.0, 12.25),
-            (["web", "email", "mobile", "social"], 240, "disc10", 2 / 3, 1.0, 1.0, 15.0),
-            (["email", "mobile", "social"], 72, "news", 1.0, 0.0, 0.0, 0.0),
-            ([], 120, "unsent", None, None, None, None),
+            (["email", "mobile"], 156, "bogo5", 5 / 3, 4 / 3, 1.0, 12.25),
+            (["mobile", "social"], 216, "disc10", 2 / 3, 1.0, 1.0, 15.0),
+            (["social"], 48, "news", 1.0, 0.0, 0.0, 0.0),
+            ([], 96, "unsent", None, None, None, None),
         ],
     )
 
@@ -79,11 +84,11 @@ def test_behaviour_features(spark, worked_example, from_mart):
     assert_rows(
         features,
         [
-            ("c1", 15.0, 2, 1, 1, 1.0, 5.0, 168.0, 12.0, 48.0, 0.0),
-            ("c2", 40.0, 1, 2, 1, 1.0, 7.0, 204.0, 24.0, 0.0, 0.0),
-            ("c3", 11.0, 2, 1, 0, 0.5, 2.0, 240.0, 12.0, 80.0, 168.0),
-            ("c4", 16.0, 1, 2, 1, 2.0, 10.0, 168.0, 6.0, 0.0, 168.0),
-            ("c5", 9.0, 1, 1, 1, 0.0, 5.0, 168.0, 31.0, 0.0, 0.0),
+            ("c1", 15.0, 2, 1, 1, 1.0, 5.0, 156.0, 12.0, 48.0, 0.0),
+            ("c2", 40.0, 1, 2, 1, 1.0, 8.0, 186.0, 24.0, 0.0, 0.0),
+            ("c3", 11.0, 2, 1, 0, 0.5, 3.0, 216.0, 12.0, 80.0, 168.0),
+            ("c4", 16.0, 1, 2, 1, 2.0, 10.0, 156.0, 6.0, 0.0, 168.0),
+            ("c5", 9.0, 1, 1, 1, 0.0, 5.0, 156.0, 31.0, 0.0, 0.0),
             ("c6", 0.0, 0, 0, 0, 0.0, 0.0, 0.0, 0.0, 0.0, 336.0),
             ("c7", 0.0, 0, 0, 0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0),
         ],
@@ -96,3 +101,162 @@ def test_a_cutoff_hides_later_events(spark, worked_example):
     assert_rows(
         spend.select("customer_id", "transaction_amount"), [("c1", 12.0), ("c2", 40.0), ("c5", 9.0)]
     )
+
+
+def test_attribution_audit(spark, worked_example):
+    assert_rows(
+        marts.attribution_audit(spark, worked_example),
+        [
+            ("bogo5", 4, 0, 1, 0, 0, 3, 0.75),
+            ("disc10", 2, 0, 0, 0, 1, 1, 0.5),
+            ("news", 0, 0, 0, 0, 0, 0, None),
+            ("unsent", 0, 0, 0, 0, 0, 0, None),
+        ],
+    )
+
+
+def test_receipt_journeys(spark, worked_example):
+    assert_rows(
+        marts.receipt_journeys(spark, worked_example),
+        [
+            ("c1", "bogo5", 0, 156, 6, 12, 2, 15.0),
+            ("c2", "bogo5", 0, 156, 30, 24, 1, 20.0),
+            ("c2", "disc10", 0, 216, 6, 24, 1, 20.0),
+            ("c3", "disc10", 0, 167, 6, -1, 1, 6.0),
+            ("c3", "disc10", 168, 384, -1, 180, 1, 5.0),
+            ("c4", "bogo5", 168, 324, 170, 174, 1, 8.0),
+            ("c6", "news", 336, 384, 340, -1, 0, 0.0),
+        ],
+    )
+
+
+def test_engagement_counted_once(spark, worked_example):
+    assert_rows(
+        marts.engagement_count_once(spark, worked_example),
+        [
+            ("c1", 12, 12.0, 1, 1, 6, 5, 5),
+            ("c1", 60, 3.0, 0, 0, -1, 0, 0),
+            ("c2", 24, 20.0, 2, 1, 6, 8, 10),
+            ("c3", 100, 6.0, 0, 0, -1, 0, 0),
+            ("c3", 180, 5.0, 1, 0, -1, 3, 10),
+            ("c4", 174, 8.0, 1, 1, 170, 5, 5),
+            ("c5", 30, 9.0, 1, 1, 18, 5, 5),
+        ],
+    )
+
+
+def test_offer_ranks(spark, worked_example):
+    assert_rows(
+        marts.rank_offers(spark, worked_example),
+        [
+            ("bogo5", "bogo-5-5-156", 20 / 9, 5 / 156, 20 / 9 * 151 / 156, 1, True),
+            ("disc10", "discount-3-10-216", 2 / 3, 10 / 216, 2 / 3 * 206 / 216, 2, True),
+            ("unsent", "bogo-12-12-96", None, 0.125, None, None, False),
+        ],
+    )
+
+
+def test_channel_funnel(spark, worked_example):
+    assert_rows(
+        marts.channel_funnel(spark, worked_example),
+        [
+            ("email", 3, 5, 4, 5 / 3, 4 / 3),
+            ("mobile", 6, 7, 7, 7 / 6, 7 / 6),
+            ("social", 4, 3, 3, 0.75, 1.0),
+        ],
+    )
+
+
+def test_headline_shares_and_segments(spark, worked_example):
+    kpis = exploration.campaign_kpis(spark, worked_example)
+    assert_rows(kpis, [(7, 5, 5, 5, 7, 5, 5 / 7, 1.0, 5 / 7)])
+    by_gender = exploration.segment_response(spark, worked_example).where("dimension = 'gender'")
+    assert_rows(by_gender, [("gender", "F", 7, 8 / 7, 7 / 6, 13.0)])
+
+
+def test_spend_t_test(spark, worked_example):
+    # 12, 20, 5, 8 and 9 against 3 and 6, whose means have the squared errors 6.54 and 2.25.
+    t, dof = 6.3 / math.sqrt(8.79), 8.79**2 / (6.54**2 / 4 + 2.25**2)
+    result = exploration.spend_t_test(spark, worked_example)
+    assert_rows(result, [(5, 2, 10.8, 4.5, 32.7, 4.5, t, dof)])
+
+
+def test_offer_roi(spark, tmp_path):
+    events = [
+        # Open from 100 to 256 with a window inside it, and from 390 to the end at 399.
+        received("a", "bogo5", 100),
+        received("a", "news", 200),
+        received("a", "bogo5", 390),
+        bought("a", "30", 256),
+        completed("a", "bogo5", 256),
+        viewed("a", "bogo5", 395),
+        completed("a", "bogo5", 399),
+        # That leaves 233 quiet hours, at 0.10 each.
+        bought("a", "20", 99),
+        bought("a", "3.30", 257),
+        # Never without an open offer.
+        received("b", "disc10", 0),
+        received("b", "disc10", 200),
+        bought("b", "50", 10),
+    ]
+    data_dir = campaigns.write(tmp_path, {"offers": campaigns.OFFERS, "campaign_events": events})
+    assert_rows(
+        marts.offer_roi(spark, data_dir),
+        [
+            ("bogo5", 2, 0, 30.0, 16.7, 10, 5, 0.33),
+            ("news", 1, 0, 0.0, 4.9, 0, 0, None),
+            ("disc10", 0, 2, 0.0, 0.0, 0, 0, None),
+            ("unsent", 0, 0, 0.0, 0.0, 0, 0, None),
+        ],
+    )
+
+
+def test_majority_baseline(spark):
+    labels = {"mostly": ("110", "1110"), "tied": ("10", "100"), "untested": ("1", "")}
+    rows = [
+        (key, split, int(label))
+        for key, both in labels.items()
+        for split, digits in zip(("train", "test"), both)
+        for label in digits
+    ]
+    assert_rows(
+        metrics.majority_baseline(table(spark, rows, "key string, split string, y int"), "key", "y"),
+        [("mostly", 1, 0.75, 1.0, 0.8571, 0.5, 0.75), ("tied", 0, 0.0, 0.0, 0.0, 0.5, 0.6667)],
+    )
+
+
+def test_densities(spark):
+    values = table(spark, [("f", 0.0), ("f", 2.0), ("flat", 1.0)], "feature string, value double")
+    bandwidth = math.sqrt(2) * 2**-0.2
+    midway = math.exp(-0.5 / bandwidth**2) / (bandwidth * math.sqrt(2 * math.pi))
+    assert_rows(profiling.kernel_density(values).where("x = 1"), [("f", 1.0, bandwidth, midway)])
+
+    pairs = table(spark, [(0, 10), (4, 10), (5, 0), (10, 4)], "a int, b int")
+    cells = profiling.pairwise_density(pairs, ["a", "b"], bins=2)
+    assert_rows(cells, [("a", "b", 0, 1, 2), ("a", "b", 1, 0, 2)])
+
+
+def test_tuned_thresholds_change_who_gets_which_offer(spark, tmp_path):
+    # The best F1 is at 0.25 for "low" and at 0.875 for "high".
+    logged = [
+        ("a", "low", 1, 0, 0.75),
+        ("b", "low", 0, 0, 0.875),
+        ("a", "high", 0, 1, 0.625),
+        ("b", "high", 0, 1, 0.75),
+        ("c", "high", 1, 1, 0.875),
+    ]
+    tables = {"prediction_log": logged, "model_specs": [("low", 1, []), ("high", 2, [])]}
+    assert_rows(
+        recommendations.tuned_threshold_offers(spark, campaigns.write(tmp_path, tables)),
+        [
+            ("a", "high", "low", 0.25, True),
+            ("b", "high", None, None, True),
+            ("c", "high", "high", 0.875, False),
+        ],
+    )
+
+
+def test_every_offer_type_can_have_a_flag(spark, messy_data):
+    offers = ingestion.expand_offers(spark, messy_data, every_type=True)
+    assert offers.columns[-1] == "type_Loyalty/x=1"
+    assert [row.offer_type for row in offers.collect() if row[-1]] == ["Loyalty/x=1"]
