@@ -13,9 +13,11 @@ from offerloom.llm import (
     licences,
     quality,
     repeated_spans,
+    revisits,
     sharding,
     simhash,
     token_records,
+    warc,
 )
 from offerloom.llm.frames import text_bytes
 from offerloom.llm.language_model import LanguageModel
@@ -110,6 +112,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the not-modified revisits in a folder of WARC files."""
+    resolved = revisits.resolve_revisits(warc.read_warc(spark, data_dir))
+    return resolved.withColumn("payload_sha256", F.sha2("payload", 256)).drop("payload")
+
+
 def licence_scan(spark: SparkSession, data_dir: str, catalogue_dir: str | None = None) -> DataFrame:
     """Find the known licences and licence notices that each document is or holds."""
     catalogue = licences.standard_catalogue(spark)

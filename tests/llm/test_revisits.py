@@ -6,9 +6,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from offerloom import cli
+from offerloom.llm import jobs
 from offerloom.llm.revisits import resolve_revisits
 from offerloom.llm.urls import canonical_url
 from offerloom.llm.warc import parse_records, read_warc
+from tests.llm.corpora import sha256_hex
 from tests.support import assert_rows, table
 
 MONDAY, TUESDAY = "Mon, 01 Jan 2024 00:00:00 GMT", "Tue, 02 Jan 2024 00:00:00 GMT"
@@ -137,3 +140,10 @@ def test_the_join_matches_brute_force_with_a_hot_url(spark):
         expected.append((name, max(earlier)[1] if earlier else None))
     records = [record(*visit) for visit in responses] + [record(*visit, 304) for visit in revisits]
     assert_rows(resolved(spark, records).select("record_id", "original_id"), expected)
+
+
+def test_the_command_line_resolves_across_files(spark, tmp_path, capsys):
+    (tmp_path / "may.warc").write_bytes(record("full", "http://example.com/", 0, body=b"page"))
+    (tmp_path / "june.warc").write_bytes(record("again", "http://example.com/", 10**7, 304))
+    cli.main(["archive_revisits", "--data-dir", str(tmp_path)], modules=[jobs])
+    assert sha256_hex("page") in capsys.readouterr().out
