@@ -7,6 +7,7 @@ it is read by stepping back from the end, and grows with the text without being
 """
 
 import base64
+import re
 from array import array
 from bisect import bisect_right
 from collections.abc import Sequence
@@ -20,6 +21,22 @@ from offerloom.llm.tasks import Memo
 # The pieces that byte-level vocabularies of the GPT-2 family encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers that were assigned after Unicode 16. tiktoken splits them off as symbols.
+_AFTER_UNICODE_16 = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4"
+    r"\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959"
+    r"\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    r"\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    r"\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+
+_NEWER = re.compile(rf"[\u0558-\U0010FFFF](?<=[{_AFTER_UNICODE_16}])")
 _PIECES = regex.compile(SPLIT_PATTERN)
 # Where white space begins, a piece ends whatever stands further left or right.
 _NEXT_FIRM_BORDER = regex.compile(r"(?<=\S)\s")
@@ -28,6 +45,13 @@ _LAST_FIRM_BORDER = regex.compile(r"(?<=\S)\s", regex.REVERSE)
 _REMEMBERED = 400_000
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of :data:`SPLIT_PATTERN`, by the character classes of Unicode 16."""
+    if not _NEWER.search(text):
+        return _PIECES.findall(text)
+    return [text[slice(*piece.span())] for piece in _PIECES.finditer(_NEWER.sub("?", text))]
+
+
 class PrefixEncoder:
     """The encoder and decoder of a rank file: lines of a token in base64 and its rank."""
 
@@ -50,7 +74,7 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        pieces = _PIECES.findall(text)
+        pieces = split_pieces(text)
         return np.frombuffer(b"".join(map(self._encoded.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: Sequence[int]) -> bytes:
@@ -91,12 +115,12 @@ class PrefixEncoder:
         after = _NEXT_FIRM_BORDER.search(text, end + 1)
         left, right = before.start() if before else 0, after.start() if after else len(text)
         offset, intact = len(text[:left].encode()), len(text[:start].encode())
-        old_sizes = (len(piece.encode()) for piece in _PIECES.findall(text[left:right]))
+        old_sizes = (len(piece.encode()) for piece in split_pieces(text[left:right]))
         old_borders = list(accumulate(old_sizes, initial=offset))
         old_ends = dict(zip(old_borders, old_borders[1:]))
 
         revised, computed = list(table[:offset]), 0
-        for piece in _PIECES.findall(text[left:start] + replacement + text[end:right]):
+        for piece in split_pieces(text[left:start] + replacement + text[end:right]):
             at, spelled = len(revised), piece.encode()
             known = table[at : min(old_ends.get(at, at), intact, at + len(spelled))]
             revised += self.last_tokens(spelled, known)

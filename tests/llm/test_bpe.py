@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from offerloom.llm import bpe, jobs
-from offerloom.llm.prefix_encoder import SPLIT_PATTERN, PrefixEncoder
+from offerloom.llm.prefix_encoder import SPLIT_PATTERN, PrefixEncoder, split_pieces
 from tests.llm.corpora import documents, prose, sha256_hex
 from tests.support import assert_rows, table
 
@@ -55,6 +55,15 @@ def test_any_text_encodes_as_in_the_library(encoder, library, text):
     assert ids == library.encode_ordinary(text) and encoder.decode(ids) == text.encode()
 
 
+def test_every_code_point_is_classed_as_in_the_library():
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for pattern, sample in ((r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")):
+        finder = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        joining = [char for char in everything if len(split_pieces(sample + char)) == 1]
+        assert "".join(joining).encode() == bytes(finder.encode_ordinary(everything))
+
+
 def test_one_table_holds_the_encoding_of_every_prefix(encoder, library):
     word = "antidisestablishmentarianismaaaaaaaaathethethe"
     last_tokens = encoder.last_tokens(word.encode())
