@@ -58,7 +58,8 @@ class BatchTokenizer:
         self._tokenizer.no_padding()
         self._by_words = _works_by_words(json.loads(definition))
         self._known: dict[str, bytes] = {}
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        highest_id = max(self._tokenizer.get_vocab().values())
+        self.id_type = np.dtype("<u2" if highest_id < 2**16 else "<u4")
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text, packed as ``id_type``. Invalid UTF-8 is read as U+FFFD."""

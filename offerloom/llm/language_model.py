@@ -117,7 +117,7 @@ class LanguageModel:
         """Learn from every whole text of ``docs``, in every round.
 
         A null or blank text is one end token, and repeated rows count each time. Without any rows
-        the model is just its priors. ``max_lexicon_words`` bounds a broadcast, and changes no score.
+        the model is just its priors. ``max_lexicon_words`` bounds a broadcast and changes no score.
         """
         if not 0 <= word_symbols < 2**16 - CLASSES:
             raise ValueError(f"word_symbols must be below {2**16 - CLASSES}")
@@ -176,7 +176,8 @@ class LanguageModel:
         self.token_counts.write.parquet(f"{folder}/token_counts")
         tables = {name: table.tolist() for name, table in vars(self.hmm).items()}
         saved = {"hmm": tables, "word_symbols": self.lexicon.own_symbols, "history": self.history}
-        storage.write_note(self.token_counts.sparkSession, f"{folder}/model.json", json.dumps(saved))
+        spark = self.token_counts.sparkSession
+        storage.write_note(spark, f"{folder}/model.json", json.dumps(saved))
 
     @classmethod
     def load(

@@ -93,7 +93,8 @@ class Lexicon:
         """
         is_end = F.col("word") == F.lit(END)
         ending = F.conv(F.hex(F.substring("word", -2, 2)), 16, 10).try_cast("long") % CLASSES
-        cells = token_counts.groupBy(_level().alias("level"), F.when(~is_end, ending).alias("class"))
+        word_class = F.when(~is_end, ending).alias("class")
+        cells = token_counts.groupBy(_level().alias("level"), word_class)
         cells = cells.agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toPandas()
         n_tokens, n_distinct = int(cells["tokens"].sum()), int(cells["words"].sum())
         cells = cells.dropna()

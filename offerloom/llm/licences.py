@@ -146,7 +146,8 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     }
     rows = [RIGHTS_RESERVED]
     for licence in titles:
-        rows += [(licence, " ".join(notice)) for notice in product(NOTICE_OPENINGS, titles[licence])]
+        notices = product(NOTICE_OPENINGS, titles[licence])
+        rows += [(licence, " ".join(notice)) for notice in notices]
     for file in (resources.files(__package__) / "licence_texts").iterdir():
         licence, text = file.name.removesuffix(".txt").removesuffix(".header"), file.read_text()
         rows += [(licence, f"{title}\n{text}") for title in ("", *titles.get(licence, ()))]

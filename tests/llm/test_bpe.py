@@ -59,7 +59,9 @@ def test_every_code_point_is_classed_as_in_the_library():
     everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     for pattern, sample in ((r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")):
-        finder = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        finder = tiktoken.Encoding(
+            "test", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
         joining = [char for char in everything if len(split_pieces(sample + char)) == 1]
         assert "".join(joining).encode() == bytes(finder.encode_ordinary(everything))
 

@@ -70,12 +70,14 @@ def test_the_report_has_exact_counts_and_beats_word_frequencies(spark, corpus_di
     def held_out(doc_id):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 10 == 0
 
-    counts = Counter(t for doc_id, text in corpus_rows if not held_out(doc_id) for t in tokens_of(text))
+    train = [text for doc_id, text in corpus_rows if not held_out(doc_id)]
+    counts = Counter(token for text in train for token in tokens_of(text))
     total, expected = counts.total() + 0.1 * (len(counts) + 1), []
     for doc_id, text in corpus_rows:
         own = [counts[token] for token in tokens_of(text)]
         base = sum(math.log10((count + 0.1) / total) for count in own)
-        expected.append((doc_id, held_out(doc_id), len(own), sum(map(bool, own)), counts.total(), base))
+        sizes = len(own), sum(map(bool, own)), counts.total()
+        expected.append((doc_id, held_out(doc_id), *sizes, base))
     report = jobs.hidden_markov_scores(spark, corpus_dir)
     assert_rows(report.drop("score"), expected)
     scored = report.collect()

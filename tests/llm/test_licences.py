@@ -22,7 +22,7 @@ def licence_text(name: str) -> str:
         ("The “Programme” — AS-IS & sub-licence;", "the program as is and sublicense"),
         ("# Copyright (c) 2020 A. Nobody\n# All rights reserved.\n# Terms", "terms"),
         ("© Made-up Ltd\n(C) 1999 Someone\nCopyright The Made-up Authors\nTerms", "terms"),
-        ("keep the above\ncopyright notice\n(c) You must", "keep the above copyright notice c you must"),
+        ("the above\ncopyright notice\n(c) You must", "the above copyright notice c you must"),
         ("THE\nCOPYRIGHT OWNERS at https://ﬁle", "the copyright holders at http file"),
         ("All Rights Reserved.", "all rights reserved"),
         (" ...\n", ""),
@@ -53,7 +53,8 @@ def test_variants_match_and_altered_terms_do_not(spark):
 def test_a_catalogue_of_ones_own_with_ties_and_gaps(spark, tmp_path):
     for name in ("Zeta-1.0", "Alpha-1.0"):
         (tmp_path / f"{name}.txt").write_text("Do as\nyou like.")
-    gaps = table(spark, [(None, "do as you like"), ("Null", None), ("Blank", "")], "l string, t string")
+    unusable = [(None, "do as you like"), ("Null", None), ("Blank", "")]
+    gaps = table(spark, unusable, "licence string, text string")
     docs = documents(spark, [(1, "DO AS YOU LIKE"), (2, ""), (None, None)])
     found = scan_licences(docs, read_catalogue(spark, str(tmp_path)).union(gaps))
     assert_rows(

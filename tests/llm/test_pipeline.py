@@ -23,7 +23,11 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("planted")
-    extra = {"n_chars": F.length("text").cast("long"), "kept": F.lit(None).cast("int"), "row": F.lit("x")}
+    extra = {
+        "n_chars": F.length("text").cast("long"),
+        "kept": F.lit(None).cast("int"),
+        "row": F.lit("x"),
+    }
     docs = documents(spark, [*odd_rows(), *PLANTED.items()]).withColumns(extra)
     docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = table(spark, [(1, QUESTION), (None, None)], "item_id long, text string")

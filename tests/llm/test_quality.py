@@ -76,7 +76,7 @@ def test_values_right_on_a_limit_pass(spark):
     ratio = CompressionBands().judge(text)[0]
     assert CompressionBands(((1, ratio, ratio),)).judge(text)[3] is None
     twice, once = [f"a{n}" for n in range(13)], [f"b{n}" for n in range(26)]
-    texts = [prose(50), prose(49), " ".join(twice + once + twice), " ".join(twice + once[1:] + twice)]
+    texts = [prose(50), prose(49), *(" ".join(twice + once[skip:] + twice) for skip in (0, 1))]
     judged = assess_quality(documents(spark, enumerate(texts)))
     assert_rows(judged.select("doc_id", "base_failed"), enumerate([False, True, False, True]))
 

@@ -17,7 +17,8 @@ from tests import support
 from tests.llm.corpora import documents, prose, sha256_hex
 from tests.support import assert_rows
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\0", b"abab", b"aaaaaa"]), min_size=15).map(b"".join)
+FRAGMENTS = st.sampled_from([b"a", b"b", b"\0", b"abab", b"aaaaaa"])
+REPETITIVE = st.lists(FRAGMENTS, min_size=15).map(b"".join)
 THOROUGH = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
 
@@ -67,7 +68,8 @@ def test_dictionary_and_parse_combine_into_the_true_suffix_order(texts, window):
 
 def test_the_report_matches_brute_force(spark, corpus_dir, corpus_rows):
     expected = []
-    for (doc_id, text), (spans, kept) in zip(corpus_rows, brute_force([t for _, t in corpus_rows], 400)):
+    results = brute_force([text for _, text in corpus_rows], 400)
+    for (doc_id, text), (spans, kept) in zip(corpus_rows, results):
         size = len((text or "").encode())
         expected.append((doc_id, size, size - len(kept), len(spans), sha256_hex(kept)))
     assert_rows(jobs.repeated_span_removal(spark, corpus_dir), expected)
@@ -87,8 +89,10 @@ def test_sorted_and_crowded_triggers_both_match_brute_force(spark, size, max_ent
 
 
 def test_removal_keeps_whole_characters_clean_rows_and_other_columns(spark):
-    shared, nearly = random.Random(1).randbytes(200).hex(), random.Random(2).randbytes(200).hex()[1:]
-    texts = [f"one{shared}é1", f"two{shared}è2", f" {shared}\n", f"a{nearly}b", f"c{nearly}d", None, ""]
+    draw = random.Random(1)
+    shared, nearly = draw.randbytes(200).hex(), draw.randbytes(200).hex()[1:]
+    texts = [f"one{shared}é1", f"two{shared}è2", f" {shared}\n"]
+    texts += [f"a{nearly}b", f"c{nearly}d", None, ""]
     extra = {name: F.lit("mine") for name in ("row", "kept_bytes", "digest_high")}
     cleaned = remove_repeated_spans(documents(spark, enumerate(texts)).withColumns(extra))
     expected = [(0, "one1"), (1, "two2"), *list(enumerate(texts))[3:]]

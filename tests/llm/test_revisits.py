@@ -34,7 +34,8 @@ def record(name, url, second, status=200, headers=(), body=b"", extra=()) -> byt
 
 def resolved(spark, records):
     parsed = parse_records(table(spark, zip(records), "record binary"))
-    return resolve_revisits(parsed.withColumns({"url": F.lit(1), "status": F.lit(2), "row": F.lit(3)}))
+    clashing = {name: F.lit(1) for name in ("url", "status", "row")}
+    return resolve_revisits(parsed.withColumns(clashing))
 
 
 def test_urls_get_one_spelling(spark):
@@ -58,9 +59,11 @@ def test_plain_and_compressed_files_are_read_with_damage_marked(spark, tmp_path)
     first = record("a", "http://example.com/", 0, headers=["X-Long: one", "\ttwo"], body=tricky)
     second = record("b", "http://example.com/", 1, body=b"whole")
     (tmp_path / "1.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second))
-    (tmp_path / "2 cut.warc").write_bytes(b"stray line\n" + record("c", None, 2, body=b"cut off")[:-8])
+    damaged = record("c", None, 2, body=b"cut off")[:-8]
+    (tmp_path / "2 cut.warc").write_bytes(b"stray line\n" + damaged)
+    found = read_warc(spark, str(tmp_path))
     assert_rows(
-        read_warc(spark, str(tmp_path)).select("record_id", "is_whole", "http_headers.value", "payload"),
+        found.select("record_id", "is_whole", "http_headers.value", "payload"),
         [("a", True, ["one two"], tricky), ("b", True, [], b"whole"), ("c", False, [], b"cut")],
     )
 
@@ -90,7 +93,7 @@ def test_validators_decide(spark):
 
 def test_only_permitted_headers_are_merged(spark):
     stored = ["Content-Length: 4", "Set-Cookie: a", "Set-Cookie: b", "Server: s", "X-Hop: kept"]
-    fresh = ["content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: no", "Age: 5"]
+    fresh = ["content-length: 0", "set-cookie: c", "Connection: te, X-Hop", "X-Hop: no", "Age: 5"]
     url = "http://example.com/"
     records = [record("full", url, 0, 200, stored, b"page"), record("r", url, 1, 304, fresh)]
     (row,) = resolved(spark, records).collect()
@@ -130,7 +133,11 @@ def test_odd_records(spark):
 def test_the_join_matches_brute_force_with_a_hot_url(spark):
     draw = random.Random(0)
     visits = [
-        (f"{n:04d}", f"http://example.com/{max(draw.randrange(-20, 30), 0)}", 600 * draw.randrange(200))
+        (
+            f"{n:04d}",
+            f"http://example.com/{max(draw.randrange(-20, 30), 0)}",
+            600 * draw.randrange(200),
+        )
         for n in range(1500)
     ]
     responses, revisits = visits[:200], visits[200:]

@@ -45,7 +45,8 @@ def test_a_change_moves_only_what_it_must(keys, new, end, shard, share):
 
 
 def test_slots_survive_a_hot_key_and_any_partitioning(spark, tmp_path):
-    records = spark.range(3000).selectExpr("if(id < 1000, NULL, id) AS doc_id", "'x' AS slot", "7 AS row")
+    columns = ["if(id < 1000, NULL, id) AS doc_id", "'x' AS slot", "7 AS row"]
+    records = spark.range(3000).selectExpr(columns)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assigned = assign_shards(records, [1, 2, 1])
     assert assigned.columns == ["doc_id", "row", "shard", "slot"]

@@ -43,7 +43,8 @@ def test_the_report_matches_brute_force(spark, corpus_dir, corpus_rows):
     root = smallest_reachable(distinct, near_pairs(distinct, 2))
 
     def name(bits: int) -> int | None:
-        return min((n for n, own in signed if n is not None and root[own] == root[bits]), default=None)
+        members = [doc_id for doc_id, own in signed if root[own] == root[bits]]
+        return min(set(members) - {None}, default=None)
 
     expected = [(doc_id, f"{bits:016x}", name(bits)) for doc_id, bits in signed]
     assert_rows(jobs.simhash_groups(spark, corpus_dir), expected)

@@ -3,13 +3,16 @@
 import random
 import struct
 import zlib
+from contextlib import suppress
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -122,6 +125,23 @@ def test_a_wrong_offset_fails_the_read(spark, written):
         token_records.read_records(shifted, written[0]).collect()
 
 
+def test_a_lost_task_leaves_no_record_file_and_a_repeated_one_no_second(tmp_path, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    batch = [1], framing.frame([b"payload"]), [1]
+
+    def lost_midway():
+        yield batch
+        raise InterruptedError
+
+    def attempt(batches) -> list[bytes]:
+        with suppress(InterruptedError):
+            list(token_records._write_files(batches, tmp_path.as_uri(), 10**6))
+        return [path.read_bytes() for path in tmp_path.glob("*.tfrecord")]
+
+    assert attempt(lost_midway()) == []
+    assert attempt(iter([batch] * 2)) == attempt(iter([batch] * 2)) == [batch[1][0] * 2]
+
+
 def test_an_existing_set_is_not_overwritten(spark, written):
     with pytest.raises(FileExistsError):
         token_records.write_token_records(documents(spark, []), written[0], "unused.json", 1)
