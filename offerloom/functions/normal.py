@@ -46,7 +46,7 @@ def normal_quantile(probability: str) -> Column:
     off_centre, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1 - {p})))"
     return F.expr(
         f"""CASE WHEN abs({off_centre}) <= 0.425D
-                 THEN {off_centre} * {_rational(_CENTRE, f"0.180625D - {off_centre} * {off_centre}")}
+                 THEN {off_centre} * {_rational(_CENTRE, f"0.180625D - pow({off_centre}, 2)")}
                  WHEN {depth} <= 5 THEN sign({off_centre}) * {_rational(_TAILS, f"{depth} - 1.6D")}
                  ELSE sign({off_centre}) * {_rational(_FAR_TAILS, f"{depth} - 5")} END"""
     )

@@ -159,7 +159,8 @@ def ledger_from_mart(mart: DataFrame, events: DataFrame, offers: DataFrame) -> D
     Most purchases complete nothing and have one row anyway, so only the others are sorted.
     """
     place = "row_number() OVER (PARTITION BY transaction_id ORDER BY difficulty DESC)"
-    completed = mart.where("offer_completed = 1").selectExpr("*", f"bigint({place} = 1) AS purchases")
+    is_first = f"bigint({place} = 1) AS purchases"
+    completed = mart.where("offer_completed = 1").selectExpr("*", is_first)
     rows = mart.where("offer_completed = 0").selectExpr("*", "1L AS purchases").union(completed)
     purchases = rows.withColumnRenamed("transaction_time", "time").withColumns(
         {

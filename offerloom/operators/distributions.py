@@ -92,9 +92,10 @@ def drift(values: DataFrame, period: str, baseline: int, later: Sequence[int]) -
         )
     )
     slices = value_slices(counts, "value")
-    ranked = with_running_totals(side_by_side, [period, "feature"], slices, ["value"], ["new", "old"])
+    groups = [period, "feature"]
+    ranked = with_running_totals(side_by_side, groups, slices, ["value"], ["new", "old"])
     as_extreme = "least(running_old, total_old - running_old + old)"
-    return ranked.groupBy(period, "feature").agg(
+    return ranked.groupBy(groups).agg(
         F.expr(f"sum(value * new) / sum(new) AS {period}_mean"),
         F.expr("sum(value * old) / sum(old) AS baseline_mean"),
         F.expr("max(abs(running_new / total_new - running_old / total_old)) AS ks_distance"),

@@ -105,7 +105,8 @@ def backtest(journeys: DataFrame, best: DataFrame, offers: DataFrame) -> DataFra
             "viewed / n_receipts AS view_rate",
             "completed / n_receipts AS completion_rate",
             "spend / n_customers AS avg_spend_per_customer",
-            f"try_divide(completed / n_receipts, sum(completed) {of_key} / sum(n_receipts) {of_key})"
+            "try_divide(completed / n_receipts,"
+            f" sum(completed) {of_key} / sum(n_receipts) {of_key})"
             " AS completion_lift",
         )
     )

@@ -54,7 +54,8 @@ def stream_offer_funnel(
     out = OutputFolder(spark, output_dir)
     counts = funnel.stage_counts(_event_stream(spark, data_dir))
     counted = live_aggregate(counts, out.path("live_offer_counts"), ["offer_id"]).catch_up()
-    return out.report("current_funnel", funnel.stage_rates(counted, Campaign(spark, data_dir).offers))
+    rates = funnel.stage_rates(counted, Campaign(spark, data_dir).offers)
+    return out.report("current_funnel", rates)
 
 
 def stream_customer_totals(

@@ -126,13 +126,15 @@ def parse_feed(lines: DataFrame, feed: Feed, nested_as_text: bool = False) -> Da
     makes a line invalid. This works on streams too.
     """
     texts = _text_fields(feed)
-    misfits = [F.col("_misfit").isNotNull(), *map(_has_nested_text, [] if nested_as_text else texts)]
+    nested = [] if nested_as_text else [_has_nested_text(field) for field in texts]
+    misfits = [F.col("_misfit").isNotNull(), *nested]
     problem = F.coalesce(
         F.when(~_is_one_object(F.col("line")), "not one JSON object"),
         *[F.when(misfit, "does not fit the schema") for misfit in misfits],
         *[F.when(F.col(name).isNull(), f"missing {name}") for name in feed.required],
     )
-    typed = F.from_json("line", StructType([*feed.schema, *schema_of(_misfit=STRING)]), _STRICT_JSON)
+    schema = StructType([*feed.schema, *schema_of(_misfit=STRING)])
+    typed = F.from_json("line", schema, _STRICT_JSON)
     quoted = F.from_json(F.regexp_replace("line", _BARE_NUMBER, '$1"$2"'), StructType(texts))
     # A generator keeps the optimizer from parsing the line anew for each field and filter.
     both = F.inline_outer(F.array(F.struct(typed.alias("_typed"), quoted.alias("_quoted"))))

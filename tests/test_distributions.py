@@ -51,7 +51,8 @@ def test_variables_can_be_chosen(spark, small_data):
     assert_rows(chosen, [_shape(name, train[name].to_numpy(), 30) for name in ("age", "income")])
     for name in ("income", "transaction_cnt"):
         points = exploration.normal_qq(spark, small_data, name).toPandas()
-        np.testing.assert_allclose(points.sample_quantile, np.percentile(train[name], points.percent))
+        expected = np.percentile(train[name], points.percent)
+        np.testing.assert_allclose(points.sample_quantile, expected)
     with pytest.raises(ValueError, match="height"):
         exploration.variable_diagnostics(spark, small_data, variables="height")
 
@@ -64,7 +65,8 @@ def test_drift_equals_running_each_week_on_its_own(spark, small_data, tmp_path):
     for start in range(0, 840, 168):
         within = (pc.field("time") >= start) & (pc.field("time") < start + 168)
         pq.write_table(log.filter(within), tmp_path / "campaign_events.parquet")
-        weeks.append(run_sql(tmp_path, "encode_features").to_pandas()[FEATURES].astype(float).round(6))
+        encoded = run_sql(tmp_path, "encode_features").to_pandas()
+        weeks.append(encoded[FEATURES].astype(float).round(6))
 
     lists = pd.read_parquet(f"{small_data}/model_specs.parquet").features
     uses = Counter(name for listed in lists for name in set(listed) & set(FEATURES))

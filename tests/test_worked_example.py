@@ -220,7 +220,7 @@ def test_majority_baseline(spark):
         for label in digits
     ]
     assert_rows(
-        metrics.majority_baseline(table(spark, rows, "key string, split string, y int"), "key", "y"),
+        metrics.majority_baseline(table(spark, rows, "k string, split string, y int"), "k", "y"),
         [("mostly", 1, 0.75, 1.0, 0.8571, 0.5, 0.75), ("tied", 0, 0.0, 0.0, 0.0, 0.5, 0.6667)],
     )
 
