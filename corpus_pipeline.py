@@ -5,13 +5,17 @@ and works on all that the stage before it kept. All but the last return the colu
 The operators say what becomes of null, empty and repeated rows; an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.llm import bpe, decontamination, quality, repeated_spans, simhash
-from offerloom.llm.frames import store
+from offerloom.llm.frames import freeing_shuffles, text_bytes
 from offerloom.llm.jobs import BYTE_RANKS
 from offerloom.llm.vocabularies import vocabulary_path
+from offerloom.session import build_session
+from offerloom.sources.storage import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +45,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether they decode to the text again."""
     encoded = bpe.encode(docs, vocabulary_path(BYTE_RANKS), decode_again=True)
-    text = F.coalesce("text", F.lit("")).cast("binary")
+    round_trip = F.col("decoded") == text_bytes()
     return encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.col("decoded") == text}
+        {"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}
     ).drop("text", "decoded")
 
 
@@ -56,9 +60,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, with a Parquet table in the shared folder after each."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the last one's table.
+
+    Each stage writes a new Parquet table of its name, in ``output_dir`` or else in the shared
+    folder. Its working tables are freed as soon as it has.
+    """
+    folder = output_dir or scratch_folder(spark, "pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(), freeing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
