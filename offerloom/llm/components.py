@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.frames import store
-from offerloom.operators.joins import broadcast_if_small
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
@@ -25,9 +24,9 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
-    """Stored, so that joins can broadcast it if it is small and split hubs if it is not."""
-    smallest = links.groupBy(F.col("node").alias("child")).agg(F.min("parent").alias("smallest"))
-    return broadcast_if_small(store(smallest))
+    """Stored, so that adaptive execution can split the links of a hub when they join it."""
+    children = links.groupBy(F.col("node").alias("child"))
+    return store(children.agg(F.min("parent").alias("smallest")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from offerloom.llm.components import connected_components
 from offerloom.llm.frames import DIGEST, digest, store, text_bytes
 from offerloom.llm.pigeonring import MAX_BUCKET, link_fingerprints
 from offerloom.llm.tasks import with_computed
-from offerloom.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -54,9 +53,8 @@ def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int, max_buck
     signed = store(with_fingerprints(named, shingle_words).drop("text"))
     distinct = store(signed.select("fingerprint").distinct())
     roots = connected_components(link_fingerprints(distinct, max_distance, max_bucket))
-    return signed.join(broadcast_if_small(roots), F.expr("fingerprint = node"), "left").select(
-        *signed.columns, F.coalesce("parent", "fingerprint").alias("root")
-    )
+    members = signed.join(roots, F.expr("fingerprint = node"), "left")
+    return store(members.select(*signed.columns, F.coalesce("parent", "fingerprint").alias("root")))
 
 
 def near_duplicate_groups(
@@ -75,8 +73,7 @@ def near_duplicate_groups(
     """
     members = _with_roots(docs, shingle_words, max_distance, max_bucket)
     names = store(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    named = members.join(broadcast_if_small(names), "root")
-    return named.select("doc_id", "fingerprint", "component_id")
+    return members.join(names, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
