@@ -8,6 +8,7 @@ BWTs", 2019).
 """
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -45,26 +46,35 @@ def _padded(strings: Sequence[bytes], width: int) -> np.ndarray:
     return np.array(strings, f"S{width}").view(np.uint8).reshape(-1, width)
 
 
-def _sort_rows(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The order of zero-padded strings. Of two that look alike the shorter comes first."""
-    by_length = np.argsort(lengths, kind="stable")
-    return by_length[np.argsort(rows.view(f"S{rows.shape[1]}")[by_length, 0], kind="stable")]
+def split_phrases(texts: Sequence[bytes], window: int) -> list[list[bytes]]:
+    """The phrases of texts that start at a trigger. The last phrase runs to the end of its text."""
+    joined, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    triggers = find_triggers(joined, window)
+    firsts = np.searchsorted(triggers, edges[:-1]).tolist()
+    lasts = np.searchsorted(triggers, edges[1:] - window, side="right").tolist()
+    parses = []
+    for first, last, end in zip(firsts, lasts, edges[1:].tolist()):
+        starts = [*triggers[first:last].tolist(), end - window]
+        parses.append([joined[start : closing + window] for start, closing in pairwise(starts)])
+    return parses
 
 
 class ParseSuffixArray:
     """Suffixes of the parse in sorted order, with the bytes that any two have in common.
 
-    Phrases are prefix-free, so sequences of phrases sort exactly as the bytes that they spell.
-    The suffixes are given as those bytes, which also yields common prefixes that end mid-phrase.
+    Each suffix is given as the text from its trigger on, and is sorted as the sequence of its
+    phrases' ranks in the dictionary. Common prefixes are in bytes, as they can end mid-phrase.
     """
 
-    def __init__(self, suffixes: Sequence[bytes]):
-        lengths = np.fromiter(map(len, suffixes), np.int64, len(suffixes))
-        rows = _padded(suffixes, lengths.max() + 1)
-        order = _sort_rows(rows, lengths)
+    def __init__(self, suffixes: Sequence[bytes], window: int):
+        parses = split_phrases(suffixes, window)
+        dictionary = {phrase: rank for rank, phrase in enumerate(sorted(set(chain(*parses))))}
+        sequences = [[dictionary[phrase] for phrase in parse] for parse in parses]
+        order = sorted(range(len(sequences)), key=sequences.__getitem__)
         self.rank = np.argsort(order)
 
-        rows, lengths = rows[order], lengths[order]
+        lengths = np.fromiter(map(len, suffixes), np.int64, len(suffixes))[order]
+        rows = _padded(suffixes, lengths.max() + 1)[order]
         differs = rows[1:] != rows[:-1]
         differs[:, -1] = True
         common = np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))

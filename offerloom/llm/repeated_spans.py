@@ -106,7 +106,7 @@ def _repeated_starts(leads: list[bytes], aheads: list[bytes], min_bytes: int) ->
     """For each entry and offset in its phrase, whether another entry has the same string."""
     window = min_bytes // 2
     repeated = np.zeros((len(leads), window), bool)
-    parse = ParseSuffixArray(aheads)
+    parse = ParseSuffixArray(aheads, window)
     lead_bytes = np.fromiter(map(len, leads), np.int64, len(leads))
 
     # A later start would need more of the parse than this entry shares with any other.

@@ -62,7 +62,8 @@ def test_dictionary_and_parse_combine_into_the_true_suffix_order(texts, window):
             phrases.append(text[first : last + window])
             parses.append(text[last:])
     phrase, offset, spelled = zip(*suffixes)
-    order, _ = corpus_order(phrases, ParseSuffixArray(parses), np.array(phrase), np.array(offset))
+    parse = ParseSuffixArray(parses, window)
+    order, _ = corpus_order(phrases, parse, np.array(phrase), np.array(offset))
     assert [spelled[at] for at in order] == sorted(spelled)
 
 
