@@ -44,7 +44,7 @@ def encode(docs: DataFrame, ranks_path: str, decode_again: bool = False) -> Data
 
     def encoded(text: bytes) -> tuple:
         ids = encoder().encode(text.decode(errors="replace"))
-        return (ids, encoder().decode(ids.tolist())) if decode_again else (ids,)
+        return (ids, encoder().decode(ids)) if decode_again else (ids,)
 
     columns = "token_ids array<int>, decoded binary" if decode_again else "token_ids array<int>"
     return with_computed(docs, [text_bytes()], encoded, columns)
@@ -60,7 +60,7 @@ def decode(sequences: DataFrame, ranks_path: str) -> DataFrame:
     def decoded(ids: list[int] | None) -> tuple:
         try:
             return (encoder().decode(ids or ()),)
-        except KeyError:
+        except IndexError:
             return (None,)
 
     return with_computed(sequences, [F.col("token_ids")], decoded, "decoded binary")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 from offerloom.llm.tasks import Memo
@@ -42,7 +43,8 @@ _PIECES = regex.compile(SPLIT_PATTERN)
 _NEXT_FIRM_BORDER = regex.compile(r"(?<=\S)\s")
 _LAST_FIRM_BORDER = regex.compile(r"(?<=\S)\s", regex.REVERSE)
 
-_REMEMBERED = 400_000
+_REMEMBERED = 680_000
+_OPENING_BYTES = 7
 
 
 def split_pieces(text: str) -> list[str]:
@@ -63,13 +65,15 @@ class PrefixEncoder:
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         self._stride = max(self.tokens) + 1
         self._lengths = [len(self.tokens.get(rank, b"")) for rank in range(self._stride)]
+        self._spellings = pa.array(map(self.tokens.get, range(self._stride)), pa.large_binary())
 
         # A state of the matcher is the longest ending of the text that begins some token.
         beginnings = {token[:n] for token in self.ranks for n in range(len(token) + 1)}
         self._beginnings = sorted(beginnings)
         self._steps = Memo(self._step, _REMEMBERED)
         self._endings = Memo(self._tokens_ending, _REMEMBERED)
-        self._pairs = Memo(self._compatible, 2 * _REMEMBERED)
+        self._pairs = Memo(self._compatible, _REMEMBERED)
+        self._openings = Memo(self._open_piece, _REMEMBERED // 4)
         self._encoded = Memo(self._encode_piece, _REMEMBERED)
 
     def encode(self, text: str) -> np.ndarray:
@@ -78,21 +82,18 @@ class PrefixEncoder:
         return np.frombuffer(b"".join(map(self._encoded.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: Sequence[int]) -> bytes:
-        """The bytes of some token ids. An id outside the vocabulary raises KeyError."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        """The bytes of some token ids. An id outside the vocabulary raises IndexError."""
+        spelled = self._spellings.take(pa.array(ids, pa.int32()))
+        if spelled.null_count:
+            raise IndexError("A token id is not in the vocabulary.")
+        return spelled.buffers()[2].to_pybytes()
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of every prefix of a piece, continuing from those already ``known``."""
         table, state = list(known), 0
-        steps, endings, pairs, stride = self._steps, self._endings, self._pairs, self._stride
         for byte in piece[: len(table)]:
-            state = steps[state << 8 | byte]
-        for size, byte in enumerate(piece[len(table) :], len(table) + 1):
-            state = steps[state << 8 | byte]
-            for token, length in endings[state]:
-                if length == size or pairs[table[-length] * stride + token]:
-                    table.append(token)
-                    break
+            state = self._steps[state << 8 | byte]
+        self._extend(table, state, piece[len(table) :])
         return table
 
     def read_table(self, table: Sequence[int]) -> list[int]:
@@ -128,11 +129,29 @@ class PrefixEncoder:
         revised += table[old_borders[-1] :]
         return text[:start] + replacement + text[end:], revised, computed
 
+    def _extend(self, table: list[int], state: int, more: bytes) -> int:
+        """Append the entries of ``more`` bytes to a piece's table, and return the new state."""
+        steps, endings, pairs, stride = self._steps, self._endings, self._pairs, self._stride
+        for size, byte in enumerate(more, len(table) + 1):
+            state = steps[state << 8 | byte]
+            for token, length in endings[state]:
+                if length == size or pairs[table[-length] * stride + token]:
+                    table.append(token)
+                    break
+        return state
+
+    def _open_piece(self, opening: bytes) -> tuple[int, ...]:
+        """The matcher's state and the table after some first bytes, which many pieces share."""
+        table = []
+        return self._extend(table, 0, opening), *table
+
     def _encode_piece(self, piece: str) -> bytes:
         spelled = piece.encode()
-        whole = self.ranks.get(spelled)
-        ids = self.read_table(self.last_tokens(spelled)) if whole is None else [whole]
-        return array("i", ids).tobytes()
+        if spelled in self.ranks:
+            return array("i", [self.ranks[spelled]]).tobytes()
+        state, *table = self._openings[spelled[:_OPENING_BYTES]]
+        self._extend(table, state, spelled[_OPENING_BYTES:])
+        return array("i", self.read_table(table)).tobytes()
 
     def _step(self, state_and_byte: int) -> int:
         read = self._beginnings[state_and_byte >> 8] + bytes([state_and_byte & 255])
