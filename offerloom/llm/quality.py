@@ -7,7 +7,7 @@ either in an ordinary average, so its fixed-size chunks are held against the ban
 
 import math
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -86,6 +86,31 @@ class CompressionBands:
             failure = "repetitive chunks" if below >= above else "incompressible chunks"
         return ratio, below, above, failure
 
+    def calibrated(
+        self, trusted: DataFrame, tail: float = 0.002, slack: float = 0.05, min_texts: int = 20
+    ) -> "CompressionBands":
+        """Narrower bands for one kind of text, from all documents of a ``trusted`` table.
+
+        Texts are grouped by the nearest power of two of their length. A group of ``min_texts``
+        gives a band from its ``tail`` quantiles, widened by the share ``slack``. Texts too short
+        to judge are left out, and without any such group the bands stay as they are.
+        """
+        ratios = with_computed(
+            trusted.select("text").where(F.length(text_bytes()) >= max(self.bands[0][0], 1)),
+            [text_bytes()],
+            lambda text: (2 ** round(math.log2(len(text))), self._measure(text)[0]),
+            "size long, ratio double",
+        )
+        groups = ratios.groupBy("size").agg(
+            F.percentile_approx("ratio", [tail, 1 - tail]), F.count("*").alias("n_texts")
+        )
+        learned = sorted(groups.where(F.col("n_texts") >= min_texts).collect())
+        bands = [(size, low * (1 - slack), high * (1 + slack)) for size, (low, high), _ in learned]
+        if not bands:
+            return self
+        # Longer texts compress better than any that were seen, and keep the present limits.
+        return replace(self, bands=(*bands, *(b for b in self.bands if b[0] > bands[-1][0])))
+
     def _measure(self, text: bytes) -> tuple[float, str | None]:
         ratio = len(_compressor(self.level).compress(text)) / len(text)
         low, high = self.limits(len(text))

@@ -71,6 +71,23 @@ def test_limits_follow_the_length():
     assert bands.limits(10**9) == (0.1, 0.6)
 
 
+def test_calibrated_bands_catch_more_held_out_junk_and_keep_good_text(spark, large_data):
+    docs = spark.read.parquet(f"{large_data}/documents.parquet")
+    labels = spark.read.parquet(f"{large_data}/labels.parquet")
+    labelled, general = docs.join(labels, "doc_id"), CompressionBands()
+    narrow = general.calibrated(labelled.where("quality = 1 AND doc_id % 2 = 0"))
+
+    def rejected_shares(bands: CompressionBands) -> dict[int, float]:
+        judged = assess_quality(labelled.where("doc_id % 2 = 1"), bands).where("n_words >= 50")
+        failed = F.col("band_failure").isNotNull().cast("int")
+        return dict(judged.groupBy("quality").agg(F.avg(failed)).collect())
+
+    before, after = rejected_shares(general), rejected_shares(narrow)
+    assert before[1] == 0 and after[1] < 0.01
+    assert before[0] > 0.3 and after[0] > before[0] + 0.1
+    assert general.calibrated(documents(spark, [(1, None)])) == general
+
+
 def test_values_right_on_a_limit_pass(spark):
     text = prose(60).encode()
     ratio = CompressionBands().judge(text)[0]
