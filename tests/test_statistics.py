@@ -50,7 +50,8 @@ def test_mean_ranks_across_slices(spark):
     draw = np.random.default_rng(2)
     frame = pd.DataFrame({"g": draw.choice(["a", "a", "b"], 900), "x": draw.normal(size=900)})
     frame.loc[:300, "x"] = frame.x.round(1) + 0.0
-    expected = frame.assign(rank=frame.groupby("g").x.rank()).drop_duplicates()
+    counts = frame.groupby(["g", "x"]).x.transform("size")
+    expected = frame.assign(n=counts, rank=frame.groupby("g").x.rank()).drop_duplicates()
     assert_rows(mean_ranks(spark.createDataFrame(frame), ["g"], "x"), expected.values.tolist())
 
 
