@@ -8,6 +8,7 @@ from offerloom.operators.customers import FEATURES, TRAIN, in_split
 from offerloom.operators.profiling import column_constancy
 from offerloom.plans import stages
 from offerloom.plans.campaign import Campaign
+from offerloom.session import run_concurrently
 from offerloom.sources.outputs import OutputFolder
 from offerloom.sources.schemas import IMPUTATION_FLAGS
 from offerloom.sources.storage import materialize
@@ -18,7 +19,11 @@ def customer_features(
 ) -> DataFrame:
     """Build the engagement mart, and from it the lifetime features of train and test customers."""
     campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
-    stages.hand_over_engagement_mart(campaign, out)
+    independent_steps = [
+        lambda: stages.hand_over_engagement_mart(campaign, out),
+        lambda: campaign.demographics,
+    ]
+    run_concurrently(spark, lambda step: step(), independent_steps)
     return stages.build_customer_features(campaign, out)
 
 

@@ -33,7 +33,7 @@ def ingest_json_feeds(
     """
     out = OutputFolder(spark, output_dir)
     lines = _landed(InputTables(spark, data_dir).read("feed_lines"), out)
-    per_feed = [feeds.parse_feed(lines, feed) for feed in feeds.FEEDS]
+    per_feed = run_concurrently(spark, lambda feed: feeds.parse_feed(lines, feed), feeds.FEEDS)
     bad_text = F.when(F.col("status") == feeds.QUARANTINED, F.col("line"))
     parsed = materialize(
         _stack([*per_feed, feeds.unknown_feeds(lines)]).withColumn("line", bad_text)
