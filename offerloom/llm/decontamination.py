@@ -13,7 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.llm.frames import DIGEST, digest, look_up, store, text_bytes, unused_name
+from offerloom.llm.frames import DIGEST, digest, store, text_bytes, unused_name
+from offerloom.llm.salting import look_up_texts
 from offerloom.llm.tasks import with_computed
 
 WINDOW_WORDS = 10
@@ -139,16 +140,17 @@ def find_contamination(
     """
     context = docs.sparkSession.sparkContext
     windows = store(benchmark_windows(benchmark, text_columns, window_words))
+    *leading_parts, last_part = _in_parts(windows, max_automaton_bytes)
+    copies = store(docs.groupBy(digest(text_bytes())).count()) if leading_parts else None
     earlier = unused_name()
 
     def scanned(part: DataFrame, hits: DataFrame | None) -> DataFrame:
         scan = partial(_scan, context.broadcast(_automaton(part)))
         if hits is None:
             return with_computed(docs, [text_bytes()], scan, _COLUMNS)
-        resumed = look_up(docs, digest(text_bytes()), hits, earlier)
+        resumed = look_up_texts(docs, hits, copies, earlier)
         return with_computed(resumed, [text_bytes(), F.col(earlier)], scan, _COLUMNS).drop(earlier)
 
-    *leading_parts, last_part = _in_parts(windows, max_automaton_bytes)
     hits = None
     for part in leading_parts:
         found = scanned(part, hits).select(*digest(text_bytes()), "hit_words", "item_ids")

@@ -40,16 +40,6 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return widened.drop(*widened.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
-def look_up(frame: DataFrame, key: list[Column], table: DataFrame, name: str) -> DataFrame:
-    """Add the row of ``table`` whose :data:`DIGEST` equals ``key`` as the struct column ``name``.
-
-    Pass a stored table, so that adaptive execution can split the rows of a frequent key.
-    """
-    packed = table.select(F.struct("*").alias(name))
-    matches = [part == F.col(name)[field] for part, field in zip(key, DIGEST, strict=True)]
-    return frame.join(packed, matches, "left")
-
-
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the shuffle files of each query of a block as soon as the query ends."""

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from offerloom.llm.frames import DIGEST, digest, look_up, store, text_bytes, unused_name
+from offerloom.llm.frames import DIGEST, digest, store, text_bytes, unused_name
 from offerloom.llm.prefix_free import ParseSuffixArray, corpus_order, find_triggers
+from offerloom.llm.salting import look_up_texts
 from offerloom.llm.tasks import map_buckets, map_partitions, map_slices, slices, with_computed
 from offerloom.operators.joins import broadcast_if_small
 
@@ -163,7 +164,7 @@ def _unique_by_counting(entries: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _unique_starts(docs: DataFrame, min_bytes: int, max_trigger_entries: int) -> DataFrame:
-    """Per distinct text: its ``copies``, and the ``runs`` of starts that no other place has."""
+    """Per distinct text: its ``count``, and the ``runs`` of starts that no other place has."""
     texts = docs.select(text_bytes().alias("text"), *digest(text_bytes()))
     texts = texts.where(F.length("text") >= min_bytes)
     private = store(_private_phrases(texts, min_bytes))
@@ -179,11 +180,11 @@ def _unique_starts(docs: DataFrame, min_bytes: int, max_trigger_entries: int) ->
     ).unionByName(_unique_by_counting(entries.join(crowded, "trigger", "left_semi"), min_bytes))
 
     findings = private.unionByName(sorted_out.select(*DIGEST, F.array("run").alias("runs")))
-    copies = texts.select(*DIGEST, F.lit(1).alias("copies"))
+    copies = docs.select(*digest(text_bytes()), F.lit(1).alias("count"))
     return (
         findings.unionByName(copies, allowMissingColumns=True)
         .groupBy(DIGEST)
-        .agg(F.flatten(F.collect_list("runs")).alias("runs"), F.sum("copies").alias("copies"))
+        .agg(F.flatten(F.collect_list("runs")).alias("runs"), F.sum("count").alias("count"))
     )
 
 
@@ -220,9 +221,10 @@ def find_repeated_spans(
         raise ValueError("min_bytes must be at least 4")
     found = unused_name()
     unique = store(_unique_starts(docs, min_bytes, max_trigger_entries))
+    single = unique.where(F.col("count") == 1)
     return with_computed(
-        look_up(docs, digest(text_bytes()), unique, found),
-        [text_bytes(), F.when(F.col(found)["copies"] == 1, F.col(found)["runs"])],
+        look_up_texts(docs, single, unique, found),
+        [text_bytes(), F.col(found)["runs"]],
         partial(_cut, min_bytes=min_bytes),
         "repeated_spans array<struct<start: long, end: long>>, kept_bytes binary, "
         "shortened_text string",

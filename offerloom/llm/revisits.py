@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.llm.frames import store
+from offerloom.llm.salting import salted_join
 from offerloom.llm.urls import canonical_url
 
 RESOLVED = "resolved"
@@ -34,6 +35,7 @@ FIXED_HEADERS = (
 )
 
 _PERIOD_SECONDS = 3600
+_IS_PLACED = "url IS NOT NULL AND captured_at IS NOT NULL"
 
 
 def _is_full_response() -> Column:
@@ -46,18 +48,18 @@ def _is_not_modified() -> Column:
 
 
 def _latest_earlier(captures: DataFrame) -> DataFrame:
-    """For each URL and moment of a revisit, the ``original`` row of the last response before it.
+    """Per URL and moment: a ``count`` of revisits, and the ``original`` row of the last response.
 
     This as-of join is a running maximum, taken within each hour and then across a URL's hours. So
     a URL with very many captures is spread over many tasks, and no pairs are listed.
     """
     candidate = F.struct("captured_at", "record_id", "content_hash", "row")
     moments = store(
-        captures.where("url IS NOT NULL AND captured_at IS NOT NULL")
+        captures.where(_IS_PLACED)
         .groupBy("url", "captured_at")
         .agg(
             F.max(F.when(~F.col("is_revisit"), candidate)).alias("latest"),
-            F.max("is_revisit").alias("asked"),
+            F.count_if("is_revisit").alias("count"),
         )
         .withColumn("period", F.floor(F.unix_seconds("captured_at") / _PERIOD_SECONDS))
     )
@@ -72,9 +74,9 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
     within = before(Window.partitionBy("url", "period").orderBy("captured_at"))
     return (
         moments.withColumn("within", within)
-        .where("asked")
+        .where(F.col("count") > 0)
         .join(carried, ["url", "period"])
-        .select("url", "captured_at", F.coalesce("within", "carried").alias("original"))
+        .select("url", "captured_at", "count", F.coalesce("within", "carried").alias("original"))
     )
 
 
@@ -153,20 +155,22 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("row").alias("original"),
         F.struct("record_id", "captured_at", "http_headers", "payload").alias("response"),
     )
-    fresh, stored = F.col("http_headers"), F.col("response.http_headers")
-    resolved = F.col("status") == RESOLVED
-    return (
-        captures.where("is_revisit")
-        .join(_latest_earlier(captures), ["url", "captured_at"], "left")
+    moments = store(_latest_earlier(captures))
+    revisits, moment = captures.where("is_revisit"), ["url", "captured_at"]
+    traced = (
+        salted_join(revisits.where(_IS_PLACED), moments, moment, moments, spread_by=["row"])
+        .unionByName(revisits.where(f"NOT ({_IS_PLACED})"), allowMissingColumns=True)
         # Its own row matches no response, and keeps unmatched revisits off a single null key.
         .withColumn("original", F.coalesce("original", "row"))
-        .join(responses, "original", "left")
-        .withColumn("status", _verdict(fresh, stored))
-        .select(
-            *("record_id", "target_uri", "url", "captured_at", "status"),
-            F.col("response.record_id").alias("original_id"),
-            F.col("response.captured_at").alias("original_captured_at"),
-            F.when(resolved, merge_headers(stored, fresh)).alias("http_headers"),
-            F.when(resolved, F.col("response.payload")).alias("payload"),
-        )
+    )
+    paired = salted_join(traced, responses, ["original"], moments, spread_by=["row"])
+
+    fresh, stored = F.col("http_headers"), F.col("response.http_headers")
+    resolved = F.col("status") == RESOLVED
+    return paired.withColumn("status", _verdict(fresh, stored)).select(
+        *("record_id", "target_uri", "url", "captured_at", "status"),
+        F.col("response.record_id").alias("original_id"),
+        F.col("response.captured_at").alias("original_captured_at"),
+        F.when(resolved, merge_headers(stored, fresh)).alias("http_headers"),
+        F.when(resolved, F.col("response.payload")).alias("payload"),
     )

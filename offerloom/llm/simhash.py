@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 from offerloom.llm.components import connected_components
 from offerloom.llm.frames import DIGEST, digest, store, text_bytes
 from offerloom.llm.pigeonring import MAX_BUCKET, link_fingerprints
+from offerloom.llm.salting import salted_join
 from offerloom.llm.tasks import with_computed
 
 SHINGLE_WORDS = 3
@@ -47,14 +48,12 @@ def _identity() -> list[Column]:
     return digest(F.col("doc_id"), F.col("text"))
 
 
-def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int):
-    """Each row's id, identity and fingerprint, and the smallest fingerprint that it reaches."""
-    named = docs.select("doc_id", "text", *_identity())
-    signed = store(with_fingerprints(named, shingle_words).drop("text"))
-    distinct = store(signed.select("fingerprint").distinct())
+def _with_roots(distinct: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    """Add to a row per ``fingerprint`` its ``root``: the smallest fingerprint that it reaches."""
+    distinct = store(distinct)
     roots = connected_components(link_fingerprints(distinct, max_distance, max_bucket))
-    members = signed.join(roots, F.expr("fingerprint = node"), "left")
-    return store(members.select(*signed.columns, F.coalesce("parent", "fingerprint").alias("root")))
+    rooted = distinct.join(roots, F.expr("fingerprint = node"), "left")
+    return rooted.select(*distinct.columns, F.coalesce("parent", "fingerprint").alias("root"))
 
 
 def near_duplicate_groups(
@@ -71,9 +70,16 @@ def near_duplicate_groups(
     fingerprint 0 and link like any other. A shared ``doc_id`` links nothing, repeated rows stay
     repeated, and other columns are ignored.
     """
-    members = _with_roots(docs, shingle_words, max_distance, max_bucket)
-    names = store(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    return members.join(names, "root").select("doc_id", "fingerprint", "component_id")
+    signed = store(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
+    distinct = signed.groupBy("fingerprint").agg(
+        F.count("*").alias("count"), F.min("doc_id").alias("first_id")
+    )
+    rooted = store(_with_roots(distinct, max_distance, max_bucket))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    sizes = rooted.withColumn("count", F.lit(1))
+    named = salted_join(rooted, names, ["root"], sizes, spread_by=["fingerprint"])
+    members = salted_join(signed, named, ["fingerprint"], rooted, spread_by=["doc_id"])
+    return members.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -87,9 +93,11 @@ def drop_near_duplicates(
     Null ids come last, and a hash of the text decides between equal ids. Of rows that agree in
     both id and text, any one stays.
     """
-    members = _with_roots(docs, shingle_words, max_distance, max_bucket)
-    precedence = F.struct(F.col("doc_id").isNull(), "doc_id", *DIGEST)
-    firsts = members.groupBy("root").agg(F.min(precedence).alias("first"))
+    signed = with_fingerprints(docs.select("doc_id", "text", *_identity()), shingle_words)
+    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *DIGEST)
+    distinct = signed.groupBy("fingerprint").agg(F.min(precedence).alias("first"))
+    rooted = _with_roots(distinct, max_distance, max_bucket)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     rows = docs.select(*_identity(), F.struct("*").alias("row")).dropDuplicates(DIGEST)
     keepers = firsts.select(*(f"first.{name}" for name in DIGEST))
     return rows.join(keepers, DIGEST, "left_semi").select("row.*")
