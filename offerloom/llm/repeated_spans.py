@@ -15,6 +15,7 @@ Each step reports the starts that it has proved unique, because those have one p
 All other starts are repeats, and no list of the places of a frequent passage is ever made.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -31,6 +32,8 @@ from offerloom.llm.tasks import map_buckets, map_partitions, map_slices, slices,
 from offerloom.operators.joins import broadcast_if_small
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
+PASSAGE_SEED_BYTES = 200
 MAX_TRIGGER_ENTRIES = 500
 
 _ENTRIES_PER_BATCH = 10_000
@@ -188,10 +191,11 @@ def _unique_starts(docs: DataFrame, min_bytes: int, max_trigger_entries: int) ->
     )
 
 
-def _cut(text: bytes, unique_runs: list[int] | None, min_bytes: int) -> tuple:
+def _cut(text: bytes, unique_runs: list[int] | None, min_bytes: int, qualifies: Callable) -> tuple:
     n_starts, spans, start = len(text) - min_bytes + 1, [], 0
     for first, last in [*(divmod(run, _RUN) for run in sorted(unique_runs or ())), (n_starts, 0)]:
-        if start < (stop := min(first, n_starts)):
+        stop = min(first, n_starts)
+        if start < stop and qualifies(text[start : stop - 1 + min_bytes]):
             if spans and start <= spans[-1][1]:
                 start = spans.pop()[0]
             spans.append((start, stop - 1 + min_bytes))
@@ -206,6 +210,7 @@ def find_repeated_spans(
     docs: DataFrame,
     min_bytes: int = MIN_REPEAT_BYTES,
     max_trigger_entries: int = MAX_TRIGGER_ENTRIES,
+    qualifies: Callable[[bytes], bool] = bool,
 ) -> DataFrame:
     """Add ``repeated_spans``, as half-open ranges of UTF-8 bytes, and the other ``kept_bytes``.
 
@@ -216,6 +221,7 @@ def find_repeated_spans(
 
     ``shortened_text`` is what is left in whole characters, or null if nothing was removed.
     ``max_trigger_entries`` bounds what one task sorts for one trigger. It changes no result.
+    ``qualifies`` can spare a repeat: it gets each longest passage whose strings are all repeated.
     """
     if min_bytes < 4:
         raise ValueError("min_bytes must be at least 4")
@@ -225,13 +231,15 @@ def find_repeated_spans(
     return with_computed(
         look_up_texts(docs, single, unique, found),
         [text_bytes(), F.col(found)["runs"]],
-        partial(_cut, min_bytes=min_bytes),
+        partial(_cut, min_bytes=min_bytes, qualifies=qualifies),
         "repeated_spans array<struct<start: long, end: long>>, kept_bytes binary, "
         "shortened_text string",
     ).drop(found)
 
 
-def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, **options
+) -> DataFrame:
     """The documents with the spans of :func:`find_repeated_spans` cut out of ``text``.
 
     A character that a span cuts in two goes with it, and so does a document of which only white
@@ -240,8 +248,28 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) ->
     packed = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
     shortened = F.col("shortened_text")
     return (
-        find_repeated_spans(packed, min_bytes)
+        find_repeated_spans(packed, min_bytes, **options)
         .where(shortened.isNull() | shortened.rlike(r"\S"))
         .select(F.col("row").withField("text", F.coalesce(shortened, "text")).alias("row"))
         .select("row.*")
     )
+
+
+def remove_repeated_passages(
+    docs: DataFrame,
+    min_words: int = MIN_PASSAGE_WORDS,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    seed_bytes: int = PASSAGE_SEED_BYTES,
+) -> DataFrame:
+    """:func:`remove_repeated_spans` for passages that are long in either words or bytes.
+
+    Fifty short words take far less than 400 bytes, while text without spaces has hardly any
+    words. So repeats of ``seed_bytes`` are searched for, and an unbroken run of them goes if it
+    has ``min_words`` or ``min_bytes``. Words are split at ASCII white space, and one that is cut
+    by the edge counts. A passage below ``seed_bytes`` stays, whatever its number of words.
+    """
+
+    def is_long(passage: bytes) -> bool:
+        return len(passage) >= min_bytes or len(passage.split()) >= min_words
+
+    return remove_repeated_spans(docs, min(seed_bytes, min_bytes), qualifies=is_long)

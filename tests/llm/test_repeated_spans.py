@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from offerloom.llm import jobs
 from offerloom.llm.prefix_free import ParseSuffixArray, corpus_order, find_triggers
-from offerloom.llm.repeated_spans import find_repeated_spans, remove_repeated_spans
+from offerloom.llm.repeated_spans import (
+    find_repeated_spans,
+    remove_repeated_passages,
+    remove_repeated_spans,
+)
 from tests import support
 from tests.llm.corpora import documents, prose, sha256_hex
 from tests.support import assert_rows
@@ -98,3 +102,19 @@ def test_removal_keeps_whole_characters_clean_rows_and_other_columns(spark):
     cleaned = remove_repeated_spans(documents(spark, enumerate(texts)).withColumns(extra))
     expected = [(0, "one1"), (1, "two2"), *list(enumerate(texts))[3:]]
     assert_rows(cleaned, [(*row, "mine", "mine", "mine") for row in expected])
+
+
+def test_passages_go_if_they_are_long_in_words_or_in_bytes(spark):
+    draw = random.Random(2)
+
+    def words(number: int, letters: int) -> str:
+        return " ".join("".join(draw.choices("abcdefghij", k=letters)) for _ in range(number))
+
+    long, short = [words(51, 3), words(64, 5), words(1, 400)], [words(50, 6), words(1, 399)]
+    texts, expected = [], []
+    for passage in long + short:
+        for opening, closing in ("<>", "[]"):
+            texts.append(f"{opening}{passage}{closing}")
+            expected.append(opening + closing if passage in long else texts[-1])
+    cleaned = remove_repeated_passages(documents(spark, enumerate([*texts, None, ""])))
+    assert_rows(cleaned, enumerate([*expected, None, ""]))
