@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long repeated passages, and drop documents that consist of nothing else."""
-    shortened = repeated_spans.remove_repeated_spans(docs)
+    """Cut out repeats of 400 bytes or over 50 words, and drop documents that hold nothing else."""
+    shortened = repeated_spans.remove_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
