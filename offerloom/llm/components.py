@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.frames import store
+from offerloom.llm.salting import salted_join
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
@@ -23,10 +24,14 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
     return [nodes[linked], nodes[root[linked]]]
 
 
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    """Stored, so that adaptive execution can split the links of a hub when they join it."""
-    children = links.groupBy(F.col("node").alias("child"))
-    return store(children.agg(F.min("parent").alias("smallest")))
+def with_smallest_parent(links: DataFrame, end: str) -> DataFrame:
+    """Add to stored ``links`` the ``smallest`` parent of their column ``end``, or null if none.
+
+    The links of a hub are spread over many tasks by their other end.
+    """
+    smallest = links.groupBy("node").agg(F.min("parent")).toDF(end, "smallest")
+    degrees = links.select(end, F.lit(1).alias("count"))
+    return salted_join(links, smallest, [end], degrees, spread_by=["node", "parent"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,13 +42,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = store(links.distinct())
     while True:
-        above = F.col("parent") == F.col("child")
-        raised = links.join(_smallest_parents(links), above, "left").select(
+        raised = with_smallest_parent(links, "parent").select(
             "node",
             F.coalesce("smallest", "parent").alias("parent"),
             F.col("smallest").isNotNull().alias("moved"),
         )
-        beside = raised.join(_smallest_parents(raised), F.col("node") == F.col("child"))
+        beside = with_smallest_parent(store(raised), "node")
         spare = F.col("parent") != F.col("smallest")
         relinked = beside.groupBy(
             F.when(spare, F.col("parent")).otherwise(F.col("node")).alias("node"),

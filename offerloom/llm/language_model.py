@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from offerloom.llm.frames import store, text_bytes
 from offerloom.llm.hmm import Counts, HiddenMarkovModel
 from offerloom.llm.lexicon import CLASSES, SMOOTHING, Lexicon, count_tokens
+from offerloom.llm.salting import salted_join
 from offerloom.llm.tasks import map_partitions, map_slices, slices
 from offerloom.sources import storage
 
@@ -153,8 +154,8 @@ class LanguageModel:
         # Rare words were scored as unseen. Those that training did see earn the difference.
         gain = F.log10(1 + F.col("count") / SMOOTHING)
         corrections = (
-            scored.select("row", F.explode("rare_words").alias("word"))
-            .join(self.token_counts.where(lexicon.lacks()), "word")
+            self.with_rare_counts(scored.select("row", F.explode("rare_words").alias("word")))
+            .where(F.col("count").isNotNull())
             .groupBy("row")
             .agg(F.count("*").alias("n_seen"), F.sum(gain).alias("gain"))
         )
@@ -171,6 +172,16 @@ class LanguageModel:
             )
         )
 
+    def with_rare_counts(self, mentions: DataFrame) -> DataFrame:
+        """Add the training ``count`` of each ``word`` that the lexicon lacks, or null if unseen.
+
+        Such a word can still fill the scored texts, as a long address or a new word does, so the
+        join is salted by the mentions. They are read more than once.
+        """
+        rare = self.token_counts.where(self.lexicon.lacks())
+        ones = mentions.select("word", F.lit(1).alias("count"))
+        return salted_join(mentions, rare, ["word"], ones, spread_by=mentions.columns)
+
     def save(self, folder: str) -> None:
         """Write the model into a new folder."""
         self.token_counts.write.parquet(f"{folder}/token_counts")

@@ -1,11 +1,17 @@
 """Salted lookups give the rows of a plain join, and leave no task with a frequent key's rows."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm import repeated_spans, simhash
+from offerloom.llm.components import with_smallest_parent
+from offerloom.llm.frames import store
+from offerloom.llm.language_model import LanguageModel
 from offerloom.llm.salting import salted_join
-from tests.llm.corpora import prose
+from tests.llm.corpora import documents, prose
 from tests.support import assert_rows, settings, table
 
 ROWS = 3000
@@ -19,6 +25,13 @@ def plain_shuffles(spark):
         yield
 
 
+def spread_rows(frame: DataFrame) -> list:
+    """All rows of a result, after checking that no task had a third of them."""
+    rows = frame.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == ROWS and max(Counter(row.task for row in rows).values()) < ROWS / 3
+    return rows
+
+
 @pytest.mark.parametrize("counted", [[(1, 30), (1, 20), (None, 40), (2, 1)], [(2, 99)], []])
 def test_the_counts_never_change_the_result(spark, counted):
     keys = [1] * 50 + [None] * 40 + [2, 3]
@@ -38,6 +51,28 @@ def test_a_text_in_half_of_all_rows_is_shared_between_tasks(
 ):
     text = F.when(F.col("id") % 2 == 0, F.lit(common)).otherwise(F.col("id").cast("string"))
     docs = spark.range(ROWS, numPartitions=16).withColumn("text", text).toDF("doc_id", "text")
-    placed = operator(docs).withColumn("task", F.spark_partition_id())
-    tasks = [row.task for row in placed.collect()]
-    assert len(tasks) == ROWS and max(map(tasks.count, set(tasks))) < ROWS / 3
+    spread_rows(operator(docs))
+
+
+@pytest.mark.parametrize(
+    "end, node, parent, smallest",
+    [
+        ("parent", "id + 1", "if(id % 2 = 0, id, 1)", 0),
+        ("node", "if(id % 2 = 0, id, 1)", "-1 - id", -ROWS),
+    ],
+)
+def test_a_hub_with_half_of_all_links_is_shared_between_tasks(
+    spark, plain_shuffles, end, node, parent, smallest
+):
+    links = store(spark.range(ROWS).selectExpr(f"{node} AS node", f"{parent} AS parent"))
+    rows = spread_rows(with_smallest_parent(links, end))
+    assert [row.smallest for row in rows if row[end] == 1] == [smallest] * (ROWS // 2)
+
+
+def test_a_frequent_word_outside_the_lexicon_is_shared_between_tasks(spark, plain_shuffles):
+    long_word = "w" * 40
+    model = LanguageModel.train(documents(spark, [(1, f"{long_word} a {long_word}")]), iterations=0)
+    word = F.when(F.col("id") % 2 == 0, long_word).otherwise(F.col("id").cast("string"))
+    mentions = spark.range(ROWS).withColumn("word", word.cast("binary"))
+    rows = spread_rows(model.with_rare_counts(mentions))
+    assert Counter(row["count"] for row in rows) == {2: ROWS // 2, None: ROWS // 2}
