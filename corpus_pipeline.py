@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables,
 and works on all that the stage before it kept. All but the last return the columns of ``docs``.
-The operators say what becomes of null, empty and repeated rows; an empty table stays empty.
+Texts of any length are processed whole, further columns pass through whatever they are called and
+whatever nulls they hold, and an empty table stays empty.
 """
 
 import argparse
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.llm import bpe, decontamination, quality, repeated_spans, simhash
-from offerloom.llm.frames import freeing_shuffles, text_bytes
+from offerloom.llm.frames import freeing_shuffles, text_bytes, unused_name
 from offerloom.llm.jobs import BYTE_RANKS
 from offerloom.llm.vocabularies import vocabulary_path
 from offerloom.session import build_session
@@ -19,36 +20,59 @@ from offerloom.sources.storage import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible, null texts among them."""
+    """Drop documents that are too short, repetitive or incompressible.
+
+    Null and empty texts are too short. Each row is judged alone, whatever its id and its repeats.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of near or exact copies."""
+    """Keep one row, that of the smallest id, of each group of near or exact copies.
+
+    Null and blank texts form one group, and so do the repeats of a row. Null ids come last, and a
+    hash of the text decides between equal ids.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeats of 400 bytes or over 50 words, and drop documents that hold nothing else."""
-    shortened = repeated_spans.remove_repeated_passages(docs)
+    """Cut out repeats of 400 bytes or over 50 words, and drop documents that hold nothing else.
+
+    Every occurrence goes, so rows that repeat such a text all go. A document that is cut gets its
+    new length as ``n_chars``. All others stay exactly as they are, null and empty texts included.
+    """
     if "n_chars" not in docs.columns:
-        return shortened
-    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return repeated_spans.remove_repeated_passages(docs)
+    before, length = unused_name(), F.length("text")
+    shortened = repeated_spans.remove_repeated_passages(docs.withColumn(before, length))
+    recounted = F.when(length < F.col(before), length.cast(docs.schema["n_chars"].dataType))
+    return shortened.withColumn("n_chars", F.coalesce(recounted, "n_chars")).drop(before)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote the ``benchmark`` table."""
+    """Drop documents that quote the ``benchmark`` table.
+
+    Null and empty texts quote nothing. Each row is judged alone, whatever its id and its repeats.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and say whether they decode to the text again."""
-    encoded = bpe.encode(docs, vocabulary_path(BYTE_RANKS), decode_again=True)
-    round_trip = F.col("decoded") == text_bytes()
-    return encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}
-    ).drop("text", "decoded")
+    """Replace each text by its token ids, and say whether they decode to the text again.
+
+    Every row stays, and a null or empty text has no tokens. ``token_ids``, ``n_tokens`` and
+    ``round_trip`` take the place of any columns of those names.
+    """
+    results = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trip": F.col("decoded") == text_bytes(),
+    }
+    packed = docs.select("text", F.struct("*").dropFields("text", *results).alias("row"))
+    encoded = bpe.encode(packed, vocabulary_path(BYTE_RANKS), decode_again=True)
+    return encoded.select("row.*", *(value.alias(name) for name, value in results.items()))
 
 
 STAGES = [
