@@ -5,11 +5,20 @@ import random
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import table
 
 _SYLLABLES = "ka lo mi ren tu sha vo ne dir ast que ña ül é bro fi gan zu pel owi".split()
 
+# Names that the operators use for their own work and results, and two that need quoting.
+WORKING_COLUMNS = (
+    *("row", "count", "salt", "task", "number", "shift", "digest_high", "DIGEST_LOW", "first"),
+    *("Kept", "n_words", "fingerprint", "root", "runs", "trigger", "shortened_text", "word"),
+    *("contaminated", "item_ids", "token_ids", "n_tokens", "decoded", "score", "shard", "slot"),
+    *("licence", "scope", "file", "start", "row.text", "two words"),
+)
+
 
 def prose(n_words: int, seed: int = 0) -> str:
     """Sentences and lines of invented words, as compressible as real prose."""
@@ -47,6 +56,11 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return table(spark, rows, "doc_id long, text string")
 
 
+def with_extra_columns(frame: DataFrame) -> DataFrame:
+    """Add the :data:`WORKING_COLUMNS`, each filled with its own name."""
+    return frame.select("*", *(F.lit(name).alias(name) for name in WORKING_COLUMNS))
+
+
 def sha256_hex(content: str | bytes) -> str:
     """The digest that the reports give of a text."""
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
