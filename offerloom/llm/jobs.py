@@ -122,7 +122,8 @@ def licence_scan(spark: SparkSession, data_dir: str, catalogue_dir: str | None =
     """Find the known licences and licence notices that each document is or holds."""
     catalogue = licences.standard_catalogue(spark)
     if catalogue_dir:
-        catalogue = catalogue.unionByName(licences.read_catalogue(spark, catalogue_dir))
+        further = licences.read_catalogue(spark, catalogue_dir)
+        catalogue = catalogue.unionByName(further, allowMissingColumns=True)
     return licences.scan_licences(_documents(spark, data_dir), catalogue).select(
         "doc_id",
         "canonical_sha256",

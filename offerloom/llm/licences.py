@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.llm.frames import DIGEST, digest, store, text_bytes
+from offerloom.llm.licence_digests import TERMS_ALONE, WHOLE_TEXTS
 from offerloom.llm.tasks import with_computed
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.storage import local_table
@@ -41,7 +42,11 @@ EQUIVALENT_WORDS = {
     "labour": "labor",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
+    "licencing": "licensing",
+    "licencor": "licensor",
     "offence": "offense",
     "organisation": "organization",
     "practise": "practice",
@@ -85,7 +90,7 @@ NOTICE_OPENINGS = (
 )
 RIGHTS_RESERVED = ("LicenseRef-All-Rights-Reserved", "all rights reserved")
 
-_CATALOGUE = "licence string, text string"
+_CATALOGUE = "licence string, text string, canonical_sha256 string"
 _WORD = re.compile(r"[^\W_]+|&")
 # A notice has a sign, a year or a name. A sentence that is wrapped before "copyright" has not.
 _COPYRIGHT_LINE = re.compile(
@@ -139,7 +144,10 @@ def _with_passages(texts: DataFrame) -> DataFrame:
 
 
 def standard_catalogue(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` of common licences, their file headers and one-line notices."""
+    """``licence`` and ``text`` of common licences, their file headers and one-line notices.
+
+    Long licences have a ``canonical_sha256`` in place of their text.
+    """
     titles = {
         licence: [f"{article} {name}" for article in ("", "the", "a") for name in (licence, *names)]
         for licence, names in LICENCE_NAMES.items()
@@ -151,7 +159,10 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     for file in (resources.files(__package__) / "licence_texts").iterdir():
         licence, text = file.name.removesuffix(".txt").removesuffix(".header"), file.read_text()
         rows += [(licence, f"{title}\n{text}") for title in ("", *titles.get(licence, ()))]
-    return local_table(spark, rows, StructType.fromDDL(_CATALOGUE))
+    entries = [(licence, text, None) for licence, text in rows]
+    for digests in (WHOLE_TEXTS, TERMS_ALONE):
+        entries += [(licence, None, known) for licence, known in digests.items()]
+    return local_table(spark, entries, StructType.fromDDL(_CATALOGUE))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,9 +172,19 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(licence.alias("licence"), F.col("value").alias("text"))
 
 
+def _known_digests(catalogue: DataFrame) -> DataFrame:
+    """The distinct pairs of a digest that is given, or is that of a given text, and its licence."""
+    catalogue, pair = catalogue.to(StructType.fromDDL(_CATALOGUE)), ["canonical_sha256", "licence"]
+    passages = _with_passages(catalogue.select("licence", "text").dropna())
+    known = passages.where(F.col("scope") == DOCUMENT).select(pair).union(catalogue.select(pair))
+    return known.dropna().where(F.col("canonical_sha256") != sha256(b"").hexdigest()).distinct()
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, among the known licences.
 
+    A row of ``catalogue`` has a ``licence`` with its ``text``, its ``canonical_sha256`` or both.
+
     Per document: ``doc_id``; the ``canonical_sha256`` of the entire text; the ``licence`` that the
     entire text is, or null; and all ``matches``, with their licence, scope and lines counted from
     1. A changed, added or missing word makes another text, which does not match.
@@ -173,10 +194,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     repeat both id and text give one row. Other columns are ignored.
     """
     entire = F.col("scope") == DOCUMENT
-    has_words = F.col("canonical_sha256") != sha256(b"").hexdigest()
-    known = _with_passages(catalogue.select("licence", "text").dropna()).where(entire & has_words)
-    known = broadcast_if_small(store(known.select("canonical_sha256", "licence").distinct()))
-
+    known = broadcast_if_small(store(_known_digests(catalogue)))
     found = F.col("licence").isNotNull()
     match = F.struct("first_line", "last_line", "scope", "licence")
     return (
