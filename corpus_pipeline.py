@@ -22,9 +22,10 @@ from offerloom.sources.storage import scratch_folder, scratch_scope
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or incompressible.
 
-    Null and empty texts are too short. Each row is judged alone, whatever its id and its repeats.
+    The limits on compression are learned from the documents that ``labels`` marks as good, if any.
+    They hold for every row, whatever its id and its repeats. Null and empty texts are too short.
     """
-    return quality.drop_low_quality(docs)
+    return quality.drop_low_quality(docs, bands=quality.bands_from_labels(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,8 +38,12 @@ def _sha256_of_list(column: str, separator: str) -> Column:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by its word statistics and by how well it compresses."""
-    assessed = quality.assess_quality(_documents(spark, data_dir))
+    """Judge every document by its word statistics and by how well it compresses.
+
+    The limits on compression are learned from the documents that ``labels`` marks as good, if any.
+    """
+    docs = _documents(spark, data_dir)
+    assessed = quality.assess_quality(docs, quality.bands_from_labels(docs, data_dir))
     return assessed.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "band_failure"),

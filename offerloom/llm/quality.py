@@ -15,8 +15,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.llm.frames import text_bytes
+from offerloom.llm.frames import store, text_bytes
 from offerloom.llm.tasks import with_computed
+from offerloom.operators.joins import broadcast_if_small
+from offerloom.sources.storage import exists
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -91,25 +93,41 @@ class CompressionBands:
     ) -> "CompressionBands":
         """Narrower bands for one kind of text, from all documents of a ``trusted`` table.
 
-        Texts are grouped by the nearest power of two of their length. A group of ``min_texts``
-        gives a band from its ``tail`` quantiles, widened by the share ``slack``. Texts too short
-        to judge are left out, and without any such group the bands stay as they are.
+        Texts are grouped by the nearest power of two of their length. The ratio falls with length
+        even within a group, so each is moved along the group's trend to its mean length. A group
+        of ``min_texts`` gives the band for that length from its ``tail`` quantiles, widened by the
+        share ``slack``. Texts too short to judge are left out. Lengths below and above all such
+        groups keep their present bands, and without any such group all do.
         """
-        ratios = with_computed(
+        measured = with_computed(
             trusted.select("text").where(F.length(text_bytes()) >= max(self.bands[0][0], 1)),
             [text_bytes()],
-            lambda text: (2 ** round(math.log2(len(text))), self._measure(text)[0]),
-            "size long, ratio double",
+            lambda text: (math.log2(len(text)), self._measure(text)[0]),
+            "log_bytes double, ratio double",
         )
-        groups = ratios.groupBy("size").agg(
-            F.percentile_approx("ratio", [tail, 1 - tail]), F.count("*").alias("n_texts")
+        ratios = store(measured.select(F.round("log_bytes").alias("power"), "log_bytes", "ratio"))
+        trends = ratios.groupBy("power").agg(
+            F.count("*").alias("n_texts"),
+            F.avg("log_bytes").alias("middle"),
+            F.coalesce(F.regr_slope("ratio", "log_bytes"), F.lit(0.0)).alias("slope"),
         )
-        learned = sorted(groups.where(F.col("n_texts") >= min_texts).collect())
-        bands = [(size, low * (1 - slack), high * (1 + slack)) for size, (low, high), _ in learned]
-        if not bands:
+        # Rounding bounds the memory of exact quantiles, which no partitioning can change.
+        levelled = F.expr("round(ratio - slope * (log_bytes - middle), 4)")
+        learned = sorted(
+            ratios.join(F.broadcast(trends.where(F.col("n_texts") >= min_texts)), "power")
+            .groupBy("power", "middle")
+            .agg(F.percentile(levelled, [tail, 1 - tail]))
+            .collect()
+        )
+        if not learned:
             return self
-        # Longer texts compress better than any that were seen, and keep the present limits.
-        return replace(self, bands=(*bands, *(b for b in self.bands if b[0] > bands[-1][0])))
+        bands = [
+            (round(2**middle), low * (1 - slack), high * (1 + slack))
+            for _, middle, (low, high) in learned
+        ]
+        shorter = [band for band in self.bands if band[0] < 2 ** (learned[0].power - 0.5)]
+        longer = [band for band in self.bands if band[0] > 2 ** (learned[-1].power + 0.5)]
+        return replace(self, bands=(*shorter, *bands, *longer))
 
     def _measure(self, text: bytes) -> tuple[float, str | None]:
         ratio = len(_compressor(self.level).compress(text)) / len(text)
@@ -117,6 +135,19 @@ class CompressionBands:
         return ratio, "repetitive" if ratio < low else "incompressible" if ratio > high else None
 
 
+def bands_from_labels(docs: DataFrame, data_dir: str) -> CompressionBands:
+    """Bands calibrated on all ``docs`` that have ``quality`` 1 in the folder's ``labels`` table.
+
+    Labels are matched by ``doc_id``; null ids match nothing, and a repeated label counts once.
+    Without that table or without ids nothing is known to be good, and the general bands apply.
+    """
+    spark, path = docs.sparkSession, f"{data_dir}/labels.parquet"
+    if "doc_id" not in docs.columns or not exists(spark, path):
+        return CompressionBands()
+    good = spark.read.parquet(path).where(F.col("quality") == 1).select("doc_id")
+    return CompressionBands().calibrated(docs.join(broadcast_if_small(good), "doc_id", "left_semi"))
+
+
 def _repeat_words(words: list[bytes]) -> int:
     """How many words lie in a window that the text has more than once."""
     windows = list(zip(*(words[shift:] for shift in range(REPEAT_WINDOW))))

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from offerloom.llm import jobs
 from offerloom.llm.quality import CompressionBands, assess_quality, drop_low_quality
 from tests.llm.corpora import documents, prose
@@ -88,6 +89,31 @@ def test_calibrated_bands_catch_more_held_out_junk_and_keep_good_text(spark, lar
     assert general.calibrated(documents(spark, [(1, None)])) == general
 
 
+def test_the_report_and_the_stage_reject_held_out_junk_that_passes_the_word_rules(
+    spark, large_data, tmp_path
+):
+    docs = spark.read.parquet(f"{large_data}/documents.parquet")
+    labels = spark.read.parquet(f"{large_data}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")
+
+    report = jobs.compression_quality(spark, str(tmp_path))
+    held_out = report.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
+    rejected = dict(held_out.groupBy("quality").agg(F.expr("avg(int(NOT kept))")).collect())
+    assert rejected[0] > 0.5 and rejected[1] < 0.01
+
+    survivors = corpus_pipeline.filter_quality(spark, docs.repartition(5), str(tmp_path))
+    assert_rows(survivors.select("doc_id"), report.where("kept").select("doc_id").collect())
+
+
+def test_lengths_without_trusted_texts_keep_the_general_limits(spark):
+    general = CompressionBands()
+    narrow = general.calibrated(documents(spark, enumerate([prose(300)] * 20)))
+    assert narrow.limits(2048)[0] > general.limits(2048)[0]
+    for n_bytes in (63, 64, 200, 100_000):
+        assert narrow.limits(n_bytes) == general.limits(n_bytes)
+
+
 def test_values_right_on_a_limit_pass(spark):
     text = prose(60).encode()
     ratio = CompressionBands().judge(text)[0]
