@@ -33,7 +33,6 @@ from offerloom.operators.joins import broadcast_if_small
 
 MIN_REPEAT_BYTES = 400
 MIN_PASSAGE_WORDS = 51
-PASSAGE_SEED_BYTES = 200
 MAX_TRIGGER_ENTRIES = 500
 
 _ENTRIES_PER_BATCH = 10_000
@@ -256,20 +255,17 @@ def remove_repeated_spans(
 
 
 def remove_repeated_passages(
-    docs: DataFrame,
-    min_words: int = MIN_PASSAGE_WORDS,
-    min_bytes: int = MIN_REPEAT_BYTES,
-    seed_bytes: int = PASSAGE_SEED_BYTES,
+    docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS, min_bytes: int = MIN_REPEAT_BYTES
 ) -> DataFrame:
     """:func:`remove_repeated_spans` for passages that are long in either words or bytes.
 
     Fifty short words take far less than 400 bytes, while text without spaces has hardly any
-    words. So repeats of ``seed_bytes`` are searched for, and an unbroken run of them goes if it
-    has ``min_words`` or ``min_bytes``. Words are split at ASCII white space, and one that is cut
-    by the edge counts. A passage below ``seed_bytes`` stays, whatever its number of words.
+    words. So the search is for repeats of the fewest bytes that ``min_words`` can take, one for
+    each word and each gap, and an unbroken run of them goes if it has ``min_words`` or
+    ``min_bytes``. Words are split at ASCII white space, and one that is cut by the edge counts.
     """
 
     def is_long(passage: bytes) -> bool:
         return len(passage) >= min_bytes or len(passage.split()) >= min_words
 
-    return remove_repeated_spans(docs, min(seed_bytes, min_bytes), qualifies=is_long)
+    return remove_repeated_spans(docs, min(2 * min_words - 1, min_bytes), qualifies=is_long)

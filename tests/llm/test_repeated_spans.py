@@ -118,3 +118,20 @@ def test_passages_go_if_they_are_long_in_words_or_in_bytes(spark):
             expected.append(opening + closing if passage in long else texts[-1])
     cleaned = remove_repeated_passages(documents(spark, enumerate([*texts, None, ""])))
     assert_rows(cleaned, enumerate([*expected, None, ""]))
+
+
+def test_passages_of_the_shortest_words_go_from_the_word_limit_on(spark):
+    draw = random.Random(3)
+
+    def numbers(count: int, digits: int) -> str:
+        return " ".join("".join(draw.choices("0123456789", k=digits)) for _ in range(count))
+
+    long = [numbers(51, 1), numbers(51, 2), numbers(100, 1)]
+    short = [numbers(50, 1), numbers(50, 2)]
+    assert [len(passage) for passage in long] == [101, 152, 199]
+    texts, expected = [], []
+    for passage in long + short:
+        for opening, closing in ("<>", "[]"):
+            texts.append(f"{opening}{passage}{closing}")
+            expected.append(opening + closing if passage in long else texts[-1])
+    assert_rows(remove_repeated_passages(documents(spark, enumerate(texts))), enumerate(expected))
