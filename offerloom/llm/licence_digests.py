@@ -29,3 +29,20 @@ TERMS_ALONE = {
     "LGPL-2.0-only": "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260",
     "LGPL-2.1-only": "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4",
 }
+
+# How each canonical text opens, and the lengths of its forms above, to find it inside other text.
+OUTLINES = {
+    "Apache-2.0": ("apache license version 2 0 january 2004 ", [9886, 8870]),
+    "Artistic-1.0-Perl": ("the artistic license preamble the intent", [5833]),
+    "CC0-1.0": ("creative commons legal code cc0 1 0 univ", [6691]),
+    "GFDL-1.2-only": ("gnu free documentation license version 1", [19583]),
+    "GFDL-1.3-only": ("gnu free documentation license version 1", [22018]),
+    "GPL-1.0-only": ("gnu general public license version 1 feb", [11765, 9415]),
+    "GPL-2.0-only": ("gnu general public license version 2 jun", [17117, 14483]),
+    "GPL-3.0-only": ("gnu general public license version 3 29 ", [33406, 30968]),
+    "LGPL-2.0-only": ("gnu library general public license versi", [24130, 22277]),
+    "LGPL-2.1-only": ("gnu lesser general public license versio", [25217, 23365]),
+    "LGPL-3.0-only": ("gnu lesser general public license versio", [7104]),
+    "MPL-1.1": ("mozilla public license version 1 1 1 def", [22447]),
+    "MPL-2.0": ("mozilla public license version 2 0 1 def", [14342]),
+}

@@ -6,21 +6,25 @@ With those taken out they are the same text, so recognising one is a hash join o
 
 import re
 import unicodedata
+from collections.abc import Iterator, Sequence
+from functools import partial
 from hashlib import sha256
 from importlib import resources
 from itertools import groupby, product
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.llm.frames import DIGEST, digest, store, text_bytes
-from offerloom.llm.licence_digests import TERMS_ALONE, WHOLE_TEXTS
+from offerloom.llm.licence_digests import OUTLINES, TERMS_ALONE, WHOLE_TEXTS
 from offerloom.llm.tasks import with_computed
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.storage import local_table
 
-DOCUMENT, PARAGRAPH, LINE = "document", "paragraph", "line"
+DOCUMENT, PARAGRAPH, LINE, EXCERPT = "document", "paragraph", "line", "excerpt"
+OPENING_CHARS = 40
 
 # Spellings that mean the same in a licence, after the SPDX matching guidelines.
 EQUIVALENT_WORDS = {
@@ -90,7 +94,9 @@ NOTICE_OPENINGS = (
 )
 RIGHTS_RESERVED = ("LicenseRef-All-Rights-Reserved", "all rights reserved")
 
-_CATALOGUE = "licence string, text string, canonical_sha256 string"
+_DESCRIPTION = "canonical_sha256 string, opening string, lengths array<long>"
+_CATALOGUE = f"licence string, text string, {_DESCRIPTION}"
+_RESERVATION = f" {RIGHTS_RESERVED[1]} "
 _WORD = re.compile(r"[^\W_]+|&")
 # A notice has a sign, a year or a name. A sentence that is wrapped before "copyright" has not.
 _COPYRIGHT_LINE = re.compile(
@@ -111,7 +117,7 @@ def _joined(lines: list[str]) -> str:
     for phrase, same in EQUIVALENT_PHRASES.items():
         text = text.replace(phrase, same)
     # Beside other words, a reservation of rights is the tail of a copyright notice.
-    return text.replace(f" {RIGHTS_RESERVED[1]} ", " ").strip() or text.strip()
+    return text.replace(_RESERVATION, " ").strip() or text.strip()
 
 
 def canonical_text(text: str) -> str:
@@ -119,13 +125,54 @@ def canonical_text(text: str) -> str:
     return _joined([_line_words(line) for line in text.splitlines()])
 
 
-def _passages(spelled: bytes) -> tuple[list[tuple]]:
-    """The scope, line numbers and digest of a text, of its paragraphs and of its lines."""
+def _line_borders(lines: list[str]) -> tuple[str, list[tuple[int, int]]]:
+    """The canonical text of worded lines between two spaces, and the borders of the lines in it.
+
+    A border is the offset of a space and the number of lines before it. One that falls inside a
+    rewritten phrase is left out.
+    """
+    text = f" {' '.join(lines)} "
+    offsets = np.cumsum([0, *(len(line) + 1 for line in lines)])
+    numbers = np.arange(len(offsets))
+    for phrase, same in (*EQUIVALENT_PHRASES.items(), (_RESERVATION, " ")):
+        if phrase in text:
+            places = np.array([found.start() for found in re.finditer(re.escape(phrase), text)])
+            begun = np.searchsorted(places, offsets)
+            outside = begun == np.searchsorted(places + len(phrase) - 1, offsets, "right")
+            offsets = (offsets + begun * (len(same) - len(phrase)))[outside]
+            text, numbers = text.replace(phrase, same), numbers[outside]
+    return text, list(zip(offsets.tolist(), numbers.tolist()))
+
+
+class _Outlines:
+    """The openings and lengths of the known canonical texts, which tell where one may lie."""
+
+    def __init__(self, outlines: Sequence[tuple[str, int]]):
+        self.width = min((len(opening) for opening, _ in outlines), default=0)
+        self.by_prefix = {}
+        for opening, length in outlines:
+            self.by_prefix.setdefault(opening[: self.width], []).append((opening, length))
+
+    def runs(self, lines: list[str]) -> Iterator[tuple[int, int]]:
+        """The first and last index of each run of worded lines that fits an outline."""
+        text, borders = _line_borders(lines)
+        ends = dict(reversed(borders))
+        for space, first in dict(borders).items():
+            start = space + 1
+            for opening, length in self.by_prefix.get(text[start : start + self.width], ()):
+                if start + length in ends and text.startswith(opening, start):
+                    yield first, ends[start + length] - 1
+
+
+def _passages(spelled: bytes, outlines: _Outlines) -> tuple[list[tuple]]:
+    """The line numbers, scope and digest of a text, and of its paragraphs, lines and excerpts."""
     raw = spelled.decode(errors="replace").splitlines()
     lines = [_line_words(line) for line in raw]
     worded = [number for number, line in enumerate(lines) if line]
-    # Of passages with the same lines, the one of the widest scope is written last and stays.
-    scopes = {(number, number): LINE for number in worded}
+    runs = outlines.runs([lines[number] for number in worded])
+    # Of passages with the same lines, the one that is written last stays.
+    scopes = {(worded[first], worded[last]): EXCERPT for first, last in runs}
+    scopes |= {(number, number): LINE for number in worded}
     for _, block in groupby(range(len(raw)), key=lambda number: not raw[number].strip()):
         if numbers := [number for number in block if lines[number]]:
             scopes[numbers[0], numbers[-1]] = PARAGRAPH
@@ -137,16 +184,17 @@ def _passages(spelled: bytes) -> tuple[list[tuple]]:
     return (passages,)
 
 
-def _with_passages(texts: DataFrame) -> DataFrame:
+def _with_passages(texts: DataFrame, outlines: _Outlines) -> DataFrame:
     fields = "first_line: int, last_line: int, scope: string, canonical_sha256: string"
-    listed = with_computed(texts, [text_bytes()], _passages, f"passages array<struct<{fields}>>")
+    passages = partial(_passages, outlines=outlines)
+    listed = with_computed(texts, [text_bytes()], passages, f"passages array<struct<{fields}>>")
     return listed.select("*", F.inline("passages")).drop("text", "passages")
 
 
 def standard_catalogue(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of common licences, their file headers and one-line notices.
 
-    Long licences have a ``canonical_sha256`` in place of their text.
+    Long licences have a ``canonical_sha256``, an ``opening`` and ``lengths`` instead of a text.
     """
     titles = {
         licence: [f"{article} {name}" for article in ("", "the", "a") for name in (licence, *names)]
@@ -159,9 +207,9 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     for file in (resources.files(__package__) / "licence_texts").iterdir():
         licence, text = file.name.removesuffix(".txt").removesuffix(".header"), file.read_text()
         rows += [(licence, f"{title}\n{text}") for title in ("", *titles.get(licence, ()))]
-    entries = [(licence, text, None) for licence, text in rows]
+    entries = [(licence, text, None, None, None) for licence, text in rows]
     for digests in (WHOLE_TEXTS, TERMS_ALONE):
-        entries += [(licence, None, known) for licence, known in digests.items()]
+        entries += [(name, None, known, *OUTLINES[name]) for name, known in digests.items()]
     return local_table(spark, entries, StructType.fromDDL(_CATALOGUE))
 
 
@@ -172,18 +220,31 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(licence.alias("licence"), F.col("value").alias("text"))
 
 
-def _known_digests(catalogue: DataFrame) -> DataFrame:
-    """The distinct pairs of a digest that is given, or is that of a given text, and its licence."""
-    catalogue, pair = catalogue.to(StructType.fromDDL(_CATALOGUE)), ["canonical_sha256", "licence"]
-    passages = _with_passages(catalogue.select("licence", "text").dropna())
-    known = passages.where(F.col("scope") == DOCUMENT).select(pair).union(catalogue.select(pair))
-    return known.dropna().where(F.col("canonical_sha256") != sha256(b"").hexdigest()).distinct()
+def _describe(spelled: bytes) -> tuple[str, str, list[int]]:
+    text = canonical_text(spelled.decode(errors="replace"))
+    return sha256(text.encode()).hexdigest(), text[:OPENING_CHARS], [len(text)]
+
+
+def _known_texts(catalogue: DataFrame) -> DataFrame:
+    """Each licence with the digests and outlines that are given, or are those of a given text."""
+    catalogue = catalogue.to(StructType.fromDDL(_CATALOGUE))
+    texts = catalogue.select("licence", "text").dropna()
+    known = with_computed(texts, [text_bytes()], _describe, _DESCRIPTION).unionByName(catalogue)
+    worded = F.col("canonical_sha256") != sha256(b"").hexdigest()
+    return known.drop("text").where(F.col("licence").isNotNull() & worded).distinct()
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Look up each entire text, and each of its paragraphs and lines, among the known licences.
+    """Look up each entire text, and its paragraphs, lines and excerpts, among the known licences.
+
+    An excerpt is any other run of whole lines, across any number of paragraphs, that has the
+    opening and the length of a known text. One that is part of a longer match is not reported,
+    like the sample header in a licence. A text that shares its first or last line with other words
+    is not found.
 
     A row of ``catalogue`` has a ``licence`` with its ``text``, its ``canonical_sha256`` or both.
+    To be found as an excerpt, a digest without a text needs the ``opening`` of the canonical text
+    and its possible ``lengths`` in characters. Every task holds all openings and lengths.
 
     Per document: ``doc_id``; the ``canonical_sha256`` of the entire text; the ``licence`` that the
     entire text is, or null; and all ``matches``, with their licence, scope and lines counted from
@@ -194,12 +255,17 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     repeat both id and text give one row. Other columns are ignored.
     """
     entire = F.col("scope") == DOCUMENT
-    known = broadcast_if_small(store(_known_digests(catalogue)))
+    known = store(_known_texts(catalogue))
+    outlines = known.where(F.col("opening") != "").select("opening", F.explode("lengths"))
+    outlines = _Outlines(outlines.dropna().distinct().collect())
     found = F.col("licence").isNotNull()
     match = F.struct("first_line", "last_line", "scope", "licence")
+    outermost = f"""filter(matches, part -> part.scope != '{EXCERPT}' OR NOT exists(matches,
+        whole -> whole.first_line <= part.first_line AND part.last_line <= whole.last_line
+            AND (whole.first_line < part.first_line OR part.last_line < whole.last_line)))"""
     return (
-        _with_passages(docs.select("doc_id", "text", *digest(F.col("text"))))
-        .join(known, "canonical_sha256", "left")
+        _with_passages(docs.select("doc_id", "text", *digest(F.col("text"))), outlines)
+        .join(broadcast_if_small(known.drop("opening", "lengths")), "canonical_sha256", "left")
         .where(entire | found)
         .groupBy("doc_id", *DIGEST)
         .agg(
@@ -207,5 +273,6 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.min(F.when(entire, F.col("licence"))).alias("licence"),
             F.sort_array(F.collect_set(F.when(found, match))).alias("matches"),
         )
+        .withColumn("matches", F.expr(outermost))
         .drop(*DIGEST)
     )

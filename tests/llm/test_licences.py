@@ -50,6 +50,28 @@ def test_variants_match_and_altered_terms_do_not(spark):
     assert rows[2].matches == rows[4].matches == []
 
 
+def test_licences_of_several_paragraphs_are_found_beside_other_text(spark):
+    # The files around the licences, their holder and the altered wording are made up for the test.
+    names = ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0.header", "GPL-3.0-or-later.header")
+    cases = []
+    for name in names:
+        text = licence_text(name).strip()
+        held = [(4, 4 + text.count("\n"), "excerpt", name.removesuffix(".header"))]
+        comment = textwrap.indent(text.replace("sublicense", "sub-licence"), "   ")
+        source = f"int a;\n/* Copyright 2030 Nobody\nAll rights reserved.\n{comment} */\nint b;"
+        cases += [
+            (f"A non-commercial tool, 100 per\ncent free\n\n{text}\n\n{prose(80)}", held),
+            (source, [(3, 3, "line", "LicenseRef-All-Rights-Reserved"), *held]),
+            (f"Read me\n\n{text.replace(' the ', ' our ', 2)}\n\n{prose(80)}", []),
+        ]
+    mit = licence_text("MIT").strip()
+    twice = [(2, 20, "excerpt", "MIT"), (22, 38, "excerpt", "MIT")]
+    cases.append((f"Read me\nMIT License\n\n{mit}\n\n{mit}", twice))
+    texts, expected = zip(*cases)
+    found = scan_licences(documents(spark, enumerate(texts)), standard_catalogue(spark))
+    assert [row.matches for row in sorted(found.collect())] == list(expected)
+
+
 def test_a_catalogue_of_ones_own_with_ties_and_gaps(spark, tmp_path):
     for name in ("Zeta-1.0", "Alpha-1.0"):
         (tmp_path / f"{name}.txt").write_text("Do as\nyou like.")
