@@ -1,7 +1,7 @@
 """Column and table helpers that the corpus operators share."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,11 @@ def digest(*values: Column) -> list[Column]:
     return [F.xxhash64(F.lit(name), *parts).alias(name) for name in DIGEST]
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing or copying ``value`` again wherever ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any of the same names.
 
@@ -62,3 +67,12 @@ def store(frame: DataFrame) -> DataFrame:
     with freeing_shuffles(spark):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`store` the result of ``build``, and free the tables that it stored on the way."""
+    path = f"{storage.scratch_folder(spark, 'corpus')}/rows"
+    with storage.scratch_scope(), freeing_shuffles(spark):
+        frame = build()
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from offerloom.llm import (
     bpe,
     decontamination,
+    exact_duplicates,
     licences,
+    periodic_runs,
     quality,
     repeated_spans,
     revisits,
     sharding,
     simhash,
+    spelling,
     token_records,
     warc,
 )
@@ -163,3 +166,19 @@ def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> D
     assigned = sharding.assign_shards(described, [1] * shards, tie_breakers=["size", "text_crc32"])
     grown = sharding.rendezvous_shard(F.col("doc_id"), [1] * (shards + 1))
     return assigned.withColumn("grown_shard", grown)
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that differ in nothing but white space, and keep the first of each."""
+    return exact_duplicates.exact_duplicate_groups(_documents(spark, data_dir))
+
+
+def periodic_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where documents loop over the same words, and collapse each loop to one turn."""
+    found = periodic_runs.find_periodic_runs(_documents(spark, data_dir))
+    return periodic_runs.summarise_runs(found)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the long words of the corpus under the frequent spellings that they are variants of."""
+    return spelling.group_variants(spelling.word_occurrences(_documents(spark, data_dir)))

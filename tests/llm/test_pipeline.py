@@ -67,6 +67,8 @@ def test_the_run_ends_in_the_tokens_of_the_cleaned_texts(spark, planted_dir, tok
         jobs.licence_scan,
         jobs.benchmark_contamination,
         jobs.rendezvous_shards,
+        jobs.exact_duplicate_groups,
+        jobs.periodic_run_report,
         corpus_pipeline.run,
     ],
 )
