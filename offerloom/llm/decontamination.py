@@ -1,119 +1,167 @@
 """Benchmark decontamination: find the passages of a test set in the training corpus.
 
-All word windows of the benchmark go into one Aho-Corasick automaton, which reads each normalised
-document once. The matches are then mapped back to offsets in the original text.
+All word windows of the benchmark go into one Aho-Corasick automaton, whose symbols are the numbers
+of the benchmark's words. It reads each document once, and the matches are then mapped back to
+offsets in the original text. Nothing of the corpus is shuffled or joined.
 """
 
-import re
 from collections.abc import Sequence
-from functools import partial
+from string import ascii_letters, digits
+from typing import NamedTuple
 
-import ahocorasick
-from pyspark import Broadcast
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.llm.frames import DIGEST, digest, store, text_bytes, unused_name
-from offerloom.llm.salting import look_up_texts
-from offerloom.llm.tasks import with_computed
+from offerloom.llm.automaton import UNKNOWN, Automaton
+from offerloom.llm.frames import store, text_bytes
+from offerloom.llm.tasks import with_batches
 
 WINDOW_WORDS = 10
-MAX_AUTOMATON_BYTES = 8 * 1024 * 1024
+MAX_BENCHMARK_WORDS = 5_000_000
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_WORD_BYTES = re.compile(_WORD.encode())
-_FOLD = bytes(
-    byte if _WORD_BYTES.match(bytes([byte])) else ord(" ") for byte in bytes(range(256)).lower()
-)
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SEPARATORS = bytes(range(0x80)).translate(None, (ascii_letters + digits).encode())
+_IS_WORD_BYTE = bytes(byte not in _SEPARATORS for byte in range(256))
+
+# A word adds up to ten states, and as much again may be spent on its spelling and its item's id.
+_BYTES_PER_WORD = 160
 
 _SPANS = "array<struct<start: long, end: long>>"
-_COLUMNS = f"n_words long, hit_words {_SPANS}, hit_spans {_SPANS}, item_ids array<string>"
+_COLUMNS = (
+    f"n_words long, hit_words {_SPANS}, hit_spans {_SPANS}, item_ids array<string>, "
+    "n_hit long, contaminated boolean"
+)
 
 
-def benchmark_windows(
-    benchmark: DataFrame, text_columns: Sequence[str], window_words: int
-) -> DataFrame:
-    """The distinct pairs of a normalised ``window`` and the ``item_id`` that has it."""
-    texts = benchmark.select(
-        F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("text")
-    )
-    words = F.regexp_extract_all(F.translate("text", _UPPER, _UPPER.lower()), F.lit(_WORD), 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda at: F.array_join(F.slice("words", at, window_words), " "))
-    return (
-        texts.select("item_id", words.alias("words"))
-        .where(F.size("words") > 0)
-        .select(F.explode(windows.cast("array<binary>")).alias("window"), "item_id")
-        .distinct()
-    )
-
-
-def _in_parts(windows: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Split the windows by hash until each part is measured to fit, or is a single window."""
-    size = F.length("window") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    parts, open_parts = [], [(1, 0)]
-    while open_parts:
-        modulus, remainder = open_parts.pop()
-        part = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(modulus)) == remainder)
-        n_windows, n_bytes = part.agg(F.count("*"), F.sum(size)).first()
-        if n_windows > 1 and n_bytes > max_bytes:
-            open_parts += [(2 * modulus, remainder), (2 * modulus, remainder + modulus)]
-        else:
-            parts.append(part)
-    return parts
-
-
-def _automaton(windows: DataFrame) -> ahocorasick.Automaton:
-    """Windows between spaces, one character per byte, with their word count and items."""
-    automaton = ahocorasick.Automaton()
-    for window, item_id in windows.collect():
-        key = f" {window.decode('latin-1')} "
-        if key not in automaton:
-            automaton.add_word(key, (key.count(" ") - 1, []))
-        if item_id is not None:
-            automaton.get(key)[1].append(item_id)
-    automaton.make_automaton()
-    return automaton
-
-
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def _in_original(text: bytes, word_spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Turn ordered ranges of words into ranges of characters of the text they came from."""
-    words = [word.span() for word in _WORD_BYTES.finditer(text)] if word_spans else []
-    edges, n_chars, done = [], 0, 0
-    for first, end in word_spans:
-        for edge in (words[first][0], words[end - 1][1]):
-            n_chars += len(text[done:edge].decode(errors="replace"))
-            edges.append(n_chars)
-            done = edge
-    return list(zip(edges[::2], edges[1::2]))
-
-
-def _scan(automaton: Broadcast, text: bytes, earlier: dict | None = None) -> tuple:
-    words = text.translate(_FOLD).split()
-    spans = [(span["start"], span["end"]) for span in earlier["hit_words"]] if earlier else []
-    items = set(earlier["item_ids"] if earlier else ())
-    if len(automaton.value):
-        normalised = f" {b' '.join(words).decode('latin-1')} "
-        words_read = position = 0
-        for closing_space, (n_words, item_ids) in automaton.value.iter(normalised):
-            words_read += normalised.count(" ", position, closing_space)
-            position = closing_space
-            spans.append((words_read - n_words, words_read))
-            items.update(item_ids)
-    spans = _merged(spans)
-    return len(words), spans, _in_original(text, spans), sorted(items)
+class _Words(NamedTuple):
+    """The words of several texts that lie in one buffer, with a blank around each text."""
+
+    buffer: bytes
+    spellings: pa.Array
+    byte_spans: np.ndarray
+    # Where each text starts, and where one more would.
+    first_bytes: np.ndarray
+    first_words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Words":
+        buffer = b" ".join([b"", *texts.to_pylist(), b""])
+        in_word = np.frombuffer(buffer.translate(_IS_WORD_BYTE), bool)
+        spans = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2)
+        offsets = np.r_[0, np.cumsum(spans[:, 1] - spans[:, 0])]
+        parts = [None, pa.py_buffer(offsets), pa.py_buffer(buffer.translate(None, _SEPARATORS).lower())]
+        first_bytes = np.cumsum(np.r_[0, pc.binary_length(texts).to_numpy()] + 1)
+        spellings = pa.Array.from_buffers(pa.large_binary(), len(spans), parts)
+        return cls(buffer, spellings, spans, first_bytes, np.searchsorted(spans[:, 0], first_bytes))
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The number of the text that has each of ``words``."""
+        return np.searchsorted(self.first_words, words, "right") - 1
+
+    def in_characters(self, *offsets: np.ndarray) -> list[np.ndarray]:
+        """Byte offsets in the buffer as counts of characters."""
+        continuations = np.flatnonzero(np.frombuffer(self.buffer, np.uint8) & 0xC0 == 0x80)
+        return [at - np.searchsorted(continuations, at) for at in offsets]
+
+
+def _span_lists(n_texts: int, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(n_texts + 1)), spans)
+
+
+class BenchmarkIndex:
+    """A benchmark's vocabulary, the automaton of its windows, and the items of each window."""
+
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, window_words: int):
+        words = _Words.of(texts)
+        self._vocabulary = words.spellings.unique()
+        positions = np.arange(len(words.spellings))
+        text = words.text_of(positions)
+        remaining = words.first_words[text + 1] - positions
+        starts = positions[(remaining >= window_words) | (positions == words.first_words[text])]
+        lengths = np.minimum(remaining[starts], window_words)
+        self._automaton = Automaton(self._symbols(words), starts, lengths)
+
+        self._item_ids = item_ids.drop_null().unique().sort()
+        item = pc.index_in(item_ids, self._item_ids).fill_null(-1).to_numpy()[text[starts]]
+        windows = self._automaton.pattern_of[item >= 0]
+        self._items = item[item >= 0][np.argsort(windows)]
+        n_items = np.bincount(windows, minlength=len(self._automaton.lengths))
+        self._first_item = np.r_[0, np.cumsum(n_items)].astype(np.int32)
+
+    @classmethod
+    def of(
+        cls,
+        benchmark: DataFrame,
+        text_columns: Sequence[str] = ("text",),
+        window_words: int = WINDOW_WORDS,
+        max_words: int = MAX_BENCHMARK_WORDS,
+    ) -> "BenchmarkIndex":
+        """Fetch a benchmark and index it, once Spark has measured that it is within bounds."""
+        spelled = F.explode(F.array(*map(text_bytes, text_columns))).alias("text")
+        texts = store(benchmark.select(F.col("item_id").cast("string"), spelled).distinct())
+        n_words = F.regexp_count(F.col("text").cast("string"), F.lit(_WORD))
+        n_bytes = F.length("text") + F.length(text_bytes("item_id"))
+        size = texts.agg(F.greatest(F.sum(n_words), F.sum(n_bytes) / _BYTES_PER_WORD)).first()[0]
+        if (size or 0) > max_words:
+            raise ValueError(
+                f"The benchmark amounts to {size:.0f} words, over the limit of {max_words}. Raise "
+                "it along with the memory of driver and workers, or screen one suite at a time."
+            )
+        item_ids, texts = (column.combine_chunks() for column in texts.toArrow().columns)
+        return cls(item_ids.cast(pa.string()), texts, window_words)
+
+    def _symbols(self, words: _Words) -> np.ndarray:
+        numbers = pc.index_in(words.spellings, self._vocabulary)
+        return numbers.fill_null(UNKNOWN - 1).to_numpy() + 1
+
+    def _items_of(self, windows: np.ndarray) -> np.ndarray:
+        """The distinct items that have any of ``windows``, in the order of their ids."""
+        windows = np.unique(windows)
+        counts = self._first_item[windows + 1] - self._first_item[windows]
+        shifts = np.repeat(self._first_item[windows + 1] - np.cumsum(counts), counts)
+        return np.unique(self._items[shifts + np.arange(len(shifts))])
+
+    def _item_lists(self, n_texts: int, texts: np.ndarray, windows: np.ndarray) -> pa.Array:
+        order = np.argsort(texts, kind="stable")
+        quoting, borders = np.unique(texts[order], return_index=True)
+        items = [self._items_of(found) for found in np.split(windows[order], borders)]
+        counts = np.zeros(n_texts + 1, np.int64)
+        counts[quoting + 1] = list(map(len, items[1:]))
+        return pa.ListArray.from_arrays(np.cumsum(counts), self._item_ids.take(np.hstack(items)))
+
+    def scan(self, texts: pa.Array) -> list:
+        """The columns that :func:`find_contamination` adds, for some binary texts."""
+        words, found = _Words.of(texts), [np.empty((4, 0), np.int64)]
+        for ends, windows in self._automaton.matches(self._symbols(words)):
+            starts, text = ends - self._automaton.lengths[windows], words.text_of(ends - 1)
+            found.append(np.stack([starts, ends, text, windows])[:, starts >= words.first_words[text]])
+        starts, ends, text, windows = np.hstack(found)
+        item_ids = self._item_lists(len(texts), text, windows)
+
+        # Windows that overlap or touch within a text make one span.
+        order = np.argsort(starts, kind="stable")
+        starts, ends, text = starts[order], np.maximum.accumulate(ends[order]), text[order]
+        opens = (starts > np.r_[-1, ends][:-1]) | (np.diff(text, prepend=-1) > 0)
+        starts, ends, text = starts[opens], ends[np.roll(opens, -1)], text[opens]
+
+        first = words.first_words[text]
+        origin, *edges = words.in_characters(
+            words.first_bytes[text], words.byte_spans[starts, 0], words.byte_spans[ends - 1, 1]
+        )
+        n_hit = np.bincount(text, ends - starts, len(texts)).astype(np.int64)
+        return [
+            np.diff(words.first_words),
+            _span_lists(len(texts), text, starts - first, ends - first),
+            _span_lists(len(texts), text, *(edge - origin for edge in edges)),
+            item_ids,
+            n_hit,
+            n_hit > 0,
+        ]
 
 
 def find_contamination(
@@ -121,7 +169,7 @@ def find_contamination(
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+    max_benchmark_words: int = MAX_BENCHMARK_WORDS,
 ) -> DataFrame:
     """Add where each document quotes the benchmark, and which items it quotes.
 
@@ -132,33 +180,15 @@ def find_contamination(
     ``item_ids``, sorted as strings; ``n_hit``, the number of those words; and ``contaminated``.
 
     Null texts have no words on either side. Repeated items count once, items that share a window
-    all count, and an item without an id marks words but is not listed. Each document row is
-    scanned alone and whole.
+    all count, and an item without an id marks words but is not listed. An empty benchmark marks
+    nothing. Each document row is scanned alone and whole.
 
-    Nothing of the corpus is shuffled while the windows fit in ``max_automaton_bytes``. A larger
-    benchmark gives the same result from several automata, with one scan for each.
+    Every Python worker holds the automaton, at up to 160 MB for a million words. A benchmark of
+    over ``max_benchmark_words`` is refused before any of it is fetched.
     """
-    context = docs.sparkSession.sparkContext
-    windows = store(benchmark_windows(benchmark, text_columns, window_words))
-    *leading_parts, last_part = _in_parts(windows, max_automaton_bytes)
-    copies = store(docs.groupBy(digest(text_bytes())).count()) if leading_parts else None
-    earlier = unused_name()
-
-    def scanned(part: DataFrame, hits: DataFrame | None) -> DataFrame:
-        scan = partial(_scan, context.broadcast(_automaton(part)))
-        if hits is None:
-            return with_computed(docs, [text_bytes()], scan, _COLUMNS)
-        resumed = look_up_texts(docs, hits, copies, earlier)
-        return with_computed(resumed, [text_bytes(), F.col(earlier)], scan, _COLUMNS).drop(earlier)
-
-    hits = None
-    for part in leading_parts:
-        found = scanned(part, hits).select(*digest(text_bytes()), "hit_words", "item_ids")
-        hits = store(found.where(F.size("hit_words") > 0).dropDuplicates(DIGEST))
-    n_hit = F.expr("aggregate(hit_words, 0L, (total, span) -> total + span.end - span.start)")
-    return scanned(last_part, hits).withColumns(
-        {"n_hit": n_hit, "contaminated": F.size("hit_words") > 0}
-    )
+    index = BenchmarkIndex.of(benchmark, text_columns, window_words, max_benchmark_words)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    return with_batches(docs, [text_bytes()], lambda texts: shared.value.scan(texts), _COLUMNS)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

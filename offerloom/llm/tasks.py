@@ -54,13 +54,12 @@ def slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.R
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
 
-def with_computed(
-    frame: DataFrame, inputs: Sequence[Column], compute: Callable[..., tuple], columns: str
+def _with_records(
+    frame: DataFrame,
+    inputs: Sequence[Column],
+    compute: Callable[[pa.RecordBatch, pa.StructType], pa.StructArray],
+    columns: str,
 ) -> DataFrame:
-    """Add ``columns``, such as ``"n long, ok boolean"``, from ``compute(*inputs)`` of each row.
-
-    The size of the first input bounds how many rows are unpacked from Arrow at a time.
-    """
     ship_library(frame.sparkSession)
     schema = StructType.fromDDL(columns)
     record = to_arrow_type(schema)
@@ -69,13 +68,38 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(pa.RecordBatch.from_struct_array(batch)):
-                values = [column.to_pylist() for column in part.columns]
-                yield pa.array(list(map(compute, *values)), record)
+                yield compute(part, record)
 
     arguments = F.struct(*(value.alias(f"input_{n}") for n, value in enumerate(inputs)))
     return with_fields(frame, computed(arguments))
 
 
+def with_computed(
+    frame: DataFrame, inputs: Sequence[Column], compute: Callable[..., tuple], columns: str
+) -> DataFrame:
+    """Add ``columns``, such as ``"n long, ok boolean"``, from ``compute(*inputs)`` of each row.
+
+    The size of the first input bounds how many rows are unpacked from Arrow at a time.
+    """
+
+    def row_by_row(part: pa.RecordBatch, record: pa.StructType) -> pa.StructArray:
+        values = [column.to_pylist() for column in part.columns]
+        return pa.array(list(map(compute, *values)), record)
+
+    return _with_records(frame, inputs, row_by_row, columns)
+
+
+def with_batches(
+    frame: DataFrame, inputs: Sequence[Column], compute: Callable[..., Sequence], columns: str
+) -> DataFrame:
+    """:func:`with_computed` for a ``compute`` that takes and returns an array for each column."""
+
+    def at_once(part: pa.RecordBatch, record: pa.StructType) -> pa.StructArray:
+        return pa.record_batch(compute(*part.columns), schema=pa.schema(record)).to_struct_array()
+
+    return _with_records(frame, inputs, at_once, columns)
+
+
 def map_partitions(
     frame: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]],
