@@ -13,6 +13,8 @@ FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled
 
 DIGEST = ["digest_high", "digest_low"]
 
+_BITMAP_WORDS = 1 << 18
+
 
 def text_bytes(column: str = "text") -> Column:
     """A text column as UTF-8 bytes, with null as empty."""
@@ -45,6 +47,20 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return widened.drop(*widened.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted``, and a few others, without shuffling ``rows``.
+
+    The keys are hashed into a bitmap of fixed size, which is broadcast. The more keys there are,
+    the more other rows pass.
+    """
+    word, bits = unused_name(), unused_name()
+    hashed = f"xxhash64(string(`{key}`))"
+    place, bit = F.expr(f"pmod({hashed} >> 6, {_BITMAP_WORDS})"), F.expr(f"1L << int({hashed} & 63)")
+    bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    is_set = (place == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the shuffle files of each query of a block as soon as the query ends."""

@@ -7,17 +7,19 @@ either in an ordinary average, so its fixed-size chunks are held against the ban
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.llm.frames import store, text_bytes
+from offerloom.llm.band_fit import SLACK, TAIL, fit_bands
+from offerloom.llm.frames import possibly_among, text_bytes
 from offerloom.llm.tasks import with_computed
-from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.storage import exists
 
 SYMBOLS = b"#*$%&|<>"
@@ -80,54 +82,34 @@ class CompressionBands:
             return None, 0.0, 0.0, None
         ratio, failure = self._measure(text)
         outliers = Counter()
-        for start in range(0, len(text), self.chunk_bytes):
-            chunk = text[start : start + self.chunk_bytes]
+        for chunk in self._chunks(text):
             outliers[self._measure(chunk)[1]] += len(chunk)
         below, above = outliers["repetitive"] / len(text), outliers["incompressible"] / len(text)
         if not failure and below + above > self.max_outlier_share:
             failure = "repetitive chunks" if below >= above else "incompressible chunks"
         return ratio, below, above, failure
 
-    def calibrated(
-        self, trusted: DataFrame, tail: float = 0.002, slack: float = 0.05, min_texts: int = 20
-    ) -> "CompressionBands":
-        """Narrower bands for one kind of text, from all documents of a ``trusted`` table.
-
-        Texts are grouped by the nearest power of two of their length. The ratio falls with length
-        even within a group, so each is moved along the group's trend to its mean length. A group
-        of ``min_texts`` gives the band for that length from its ``tail`` quantiles, widened by the
-        share ``slack``. Texts too short to judge are left out. Lengths below and above all such
-        groups keep their present bands, and without any such group all do.
-        """
-        measured = with_computed(
-            trusted.select("text").where(F.length(text_bytes()) >= max(self.bands[0][0], 1)),
+    def measured(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by its ``n_bytes`` and ``ratio``, where it is long enough to judge."""
+        return with_computed(
+            docs.where(F.length(text_bytes()) >= max(self.bands[0][0], 1)),
             [text_bytes()],
-            lambda text: (math.log2(len(text)), self._measure(text)[0]),
-            "log_bytes double, ratio double",
-        )
-        ratios = store(measured.select(F.round("log_bytes").alias("power"), "log_bytes", "ratio"))
-        trends = ratios.groupBy("power").agg(
-            F.count("*").alias("n_texts"),
-            F.avg("log_bytes").alias("middle"),
-            F.coalesce(F.regr_slope("ratio", "log_bytes"), F.lit(0.0)).alias("slope"),
-        )
-        # Rounding bounds the memory of exact quantiles, which no partitioning can change.
-        levelled = F.expr("round(ratio - slope * (log_bytes - middle), 4)")
-        learned = sorted(
-            ratios.join(F.broadcast(trends.where(F.col("n_texts") >= min_texts)), "power")
-            .groupBy("power", "middle")
-            .agg(F.percentile(levelled, [tail, 1 - tail]))
-            .collect()
-        )
-        if not learned:
-            return self
-        bands = [
-            (round(2**middle), low * (1 - slack), high * (1 + slack))
-            for _, middle, (low, high) in learned
-        ]
-        shorter = [band for band in self.bands if band[0] < 2 ** (learned[0].power - 0.5)]
-        longer = [band for band in self.bands if band[0] > 2 ** (learned[-1].power + 0.5)]
-        return replace(self, bands=(*shorter, *bands, *longer))
+            lambda text: (len(text), self._measure(text)[0]),
+            "n_bytes long, ratio double",
+        ).drop("text")
+
+    def fitted(self, ratios: DataFrame, tail: float = TAIL, slack: float = SLACK) -> "CompressionBands":
+        """The bands that :func:`~offerloom.llm.band_fit.fit_bands` gives for all of ``ratios``."""
+        return replace(self, bands=fit_bands(ratios, self.bands, tail, slack))
+
+    def calibrated(self, trusted: DataFrame, **options) -> "CompressionBands":
+        """Narrower bands for one kind of text, :meth:`fitted` to all ``trusted`` documents."""
+        return self.fitted(self.measured(trusted.select("text")), **options)
+
+    def _chunks(self, text: bytes) -> Iterator[bytes]:
+        """A rest that is too short to judge is part of the chunk before it."""
+        later = range(self.chunk_bytes, len(text) - max(self.bands[0][0], 1) + 1, self.chunk_bytes)
+        return (text[start:end] for start, end in pairwise([0, *later, len(text)]))
 
     def _measure(self, text: bytes) -> tuple[float, str | None]:
         ratio = len(_compressor(self.level).compress(text)) / len(text)
@@ -135,17 +117,27 @@ class CompressionBands:
         return ratio, "repetitive" if ratio < low else "incompressible" if ratio > high else None
 
 
+def labelled_ratios(docs: DataFrame, labels: DataFrame, bands: CompressionBands) -> DataFrame:
+    """The length and ratio of each row of ``docs`` that has ``quality`` 1 in ``labels``.
+
+    Texts are measured where they are read, and only those numbers are joined to the labels.
+    """
+    good = labels.where(F.col("quality") == 1).select("doc_id")
+    likely = possibly_among(docs.select("doc_id", "text"), good, "doc_id")
+    return bands.measured(likely).join(good.distinct(), "doc_id", "left_semi")
+
+
 def bands_from_labels(docs: DataFrame, data_dir: str) -> CompressionBands:
-    """Bands calibrated on all ``docs`` that have ``quality`` 1 in the folder's ``labels`` table.
+    """Bands fitted to all ``docs`` that have ``quality`` 1 in the folder's ``labels`` table.
 
-    Labels are matched by ``doc_id``; null ids match nothing, and a repeated label counts once.
-    Without that table or without ids nothing is known to be good, and the general bands apply.
+    Labels are matched by ``doc_id``. Null ids and null labels match nothing, a repeated label
+    counts once, and one good label outweighs bad ones. Without that table, without ids or without
+    a match nothing is known to be good, and the general bands apply.
     """
-    spark, path = docs.sparkSession, f"{data_dir}/labels.parquet"
+    spark, path, general = docs.sparkSession, f"{data_dir}/labels.parquet", CompressionBands()
     if "doc_id" not in docs.columns or not exists(spark, path):
-        return CompressionBands()
-    good = spark.read.parquet(path).where(F.col("quality") == 1).select("doc_id")
-    return CompressionBands().calibrated(docs.join(broadcast_if_small(good), "doc_id", "left_semi"))
+        return general
+    return general.fitted(labelled_ratios(docs, spark.read.parquet(path), general))
 
 
 def _repeat_words(words: list[bytes]) -> int:

@@ -5,14 +5,22 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from offerloom.llm import jobs
-from offerloom.llm.quality import CompressionBands, assess_quality, drop_low_quality
+from offerloom.llm.quality import (
+    CompressionBands,
+    assess_quality,
+    bands_from_labels,
+    drop_low_quality,
+    labelled_ratios,
+)
 from tests.llm.corpora import documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, settings, table
 
 
 def plain_statistics(text: str | None) -> tuple:
@@ -114,6 +122,69 @@ def test_lengths_without_trusted_texts_keep_the_general_limits(spark):
         assert narrow.limits(n_bytes) == general.limits(n_bytes)
 
 
+def test_ratios_and_verdicts_match_a_plain_version(spark, medium_data):
+    docs = spark.read.parquet(f"{medium_data}/documents.parquet")
+    sizes, *edges = np.array(bands_from_labels(docs, medium_data).bands).T
+    compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+
+    def is_outside(text: bytes) -> bool:
+        low, high = (np.interp(np.log(len(text)), np.log(sizes), edge) for edge in edges)
+        return len(text) >= 64 and not low <= len(compress(text)) / len(text) <= high
+
+    expected = []
+    for row in docs.collect():
+        text = row.text.encode()
+        chunks = [text[at : at + 1024] for at in range(0, len(text), 1024)]
+        if len(chunks[-1]) < 64:
+            chunks[-2:] = [b"".join(chunks[-2:])]
+        odd_share = sum(map(len, filter(is_outside, chunks))) / len(text)
+        fails = plain_statistics(row.text)[-1] or is_outside(text) or odd_share > 0.3
+        expected.append((row.doc_id, len(compress(text)) / len(text), not fails))
+    report = jobs.compression_quality(spark, medium_data)
+    assert_rows(report.select("doc_id", "compression_ratio", "kept"), expected)
+
+
+def test_the_fit_recovers_known_quantile_curves_and_no_row_moves_it_suddenly(spark):
+    def ratio_at(n_bytes, deviation):
+        return 1.6 * n_bytes**-0.15 * np.exp(deviation * (0.2 - 0.01 * np.log2(n_bytes)))
+
+    def fitted(n_rows: int) -> CompressionBands:
+        rows = zip(lengths[:n_rows].tolist(), ratio_at(lengths, deviations)[:n_rows].tolist())
+        return CompressionBands().fitted(table(spark, rows, "n_bytes long, ratio double"), 0.05, 0)
+
+    draw = np.random.default_rng(0)
+    lengths = np.round(2 ** draw.uniform(8, 15, 20_000)).astype(int)
+    deviations = draw.uniform(-1, 1, 20_000)
+    bands = fitted(20_000)
+    for n_bytes in (300, 1000, 5000, 30_000):
+        assert bands.limits(n_bytes) == pytest.approx(ratio_at(n_bytes, np.r_[-0.9, 0.9]), rel=0.01)
+    assert np.abs(np.diff([fitted(n).limits(2000) for n in range(17, 24)], axis=0)).max() < 0.03
+
+
+def test_null_repeated_and_conflicting_labels(spark, tmp_path):
+    texts = {doc_id: prose(100 + 30 * n, n) for n, doc_id in enumerate([1, 2, 3, 4, None])}
+    docs = documents(spark, [*texts.items(), (5, None)]).withColumn("ratio", F.lit("mine"))
+    labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (None, 1), (5, 1), (6, 1)]
+    table(spark, labels, "doc_id int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    expected = CompressionBands().calibrated(docs.where("doc_id <= 2"))
+    assert bands_from_labels(docs, str(tmp_path)) == expected != CompressionBands()
+    assert bands_from_labels(docs.limit(0), str(tmp_path)) == CompressionBands()
+
+
+def test_no_text_is_shuffled_to_meet_its_label(spark, small_data):
+    docs, labels = (spark.read.parquet(f"{small_data}/{n}.parquet") for n in ("documents", "labels"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query = labelled_ratios(docs, labels, CompressionBands())._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", plan)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
+def test_a_short_rest_is_judged_with_the_chunk_before_it():
+    text = prose(400).encode()[:1024] + b"=" * 1060
+    assert CompressionBands().judge(text)[1] == 1060 / len(text)
+
+
 def test_values_right_on_a_limit_pass(spark):
     text = prose(60).encode()
     ratio = CompressionBands().judge(text)[0]
