@@ -1,48 +1,48 @@
-"""Long licences, known by the SHA-256 of their :func:`~offerloom.llm.licences.canonical_text`.
+"""Long licences, known by the SHA-256 of their :func:`~offerloom.llm.licence_text.canonical_text`.
 
 The text of a GNU licence does not say whether later versions apply, so it is named ``-only``.
 """
 
 # The texts as they are published.
 WHOLE_TEXTS = {
-    "Apache-2.0": "04e64e0427d80fdde16fa8415931bf2c09bc943f13ec322a09df188bf23a3543",
-    "Artistic-1.0-Perl": "08f1dc258c8f9e175155356aa1dd0dead8cfdec586bc1bb4c8b1452699a91702",
-    "CC0-1.0": "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
-    "GFDL-1.2-only": "94541e73869af10ab6bd68a29575eede324e54e7d5237e7386d12444f593af60",
-    "GFDL-1.3-only": "a92fdbaeafedd9cbeb812ebbded06ee07e3b1427c81cfc333e682109c594d826",
-    "GPL-1.0-only": "8f586b09c093668e2db772bdcfc1d5dc0b03e0e862fccbff035e1bf134e9b224",
-    "GPL-2.0-only": "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
-    "GPL-3.0-only": "eaab5d82fdcca441d83a1913bbf07e4de3a739e190578c0bffde24f84e93bb2a",
-    "LGPL-2.0-only": "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908",
-    "LGPL-2.1-only": "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891",
-    "LGPL-3.0-only": "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
-    "MPL-1.1": "cbbde7eeab9b4d180dc00b34252f800e97fb1cddbab38ed8c0c73b956dc2cbf6",
-    "MPL-2.0": "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d",
+    "Apache-2.0": "52234e398046915c2ba511982172e5da307a488270e386615dbb731121560b44",
+    "Artistic-1.0-Perl": "7a65fd52b57dcfab68371234c3c55b5b51368cbc0ca9b1e4eee0e29613d1a884",
+    "CC0-1.0": "adf75bc38a3fbbdcbadda90b262623acbb176db40d4de0538e4bddaa4c7f8d2a",
+    "GFDL-1.2-only": "c015dc0a33d4b0c9904c69fb6954d48550fa3a94f315fa7f95f494ff6b782e11",
+    "GFDL-1.3-only": "c2d8b161b9235157a9ce82efc229c1d6c6b617124b59302604bfa3aa1ee9a038",
+    "GPL-1.0-only": "ab36695684ff8c1b1fef307018754fb7b983ff498e89e80807e4ff1c03221d63",
+    "GPL-2.0-only": "d97641ccc1e81a2f5961a8c35aec9a1950430dc163f990e2fc2450129b2fb54e",
+    "GPL-3.0-only": "a383c0044b0c66d859510ca40c77bdd96b5be88e92a1ced2a0f7e480c7a8bef4",
+    "LGPL-2.0-only": "bbb8d829218fb3b51ec52e10d7e9a35b86fef35ae8bd4ef9005b174537d86f6f",
+    "LGPL-2.1-only": "929b07b9115512566ed078c110dbc1b657437a0ab47619a11570c098f330ef86",
+    "LGPL-3.0-only": "b8b008b2c618624815be51895bbca0c40ae0529d66951b18db868e0eaba1d42d",
+    "MPL-1.1": "32633870dec944ec006d16ab06a5d948b0a2f8a97de9839d11296aaf8019d394",
+    "MPL-2.0": "9279c220783888b164af817af4efc2aa0a7e8b2fc58d40d30f6d1f33245b7f5a",
 }
 
 # The same up to "END OF TERMS AND CONDITIONS", as copies often omit the advice that follows.
 TERMS_ALONE = {
-    "Apache-2.0": "119e2da0e9ec849d113a40405b338c1bbbd2ef9194c22bf2740fa4e195411c40",
-    "GPL-1.0-only": "6375a768fd262bf5281905a9585411d2d0fb4ea15cb08cfcba49f73fedb82abc",
-    "GPL-2.0-only": "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34",
-    "GPL-3.0-only": "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636",
-    "LGPL-2.0-only": "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260",
-    "LGPL-2.1-only": "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4",
+    "Apache-2.0": "27c2d8b8d11a32f49de51af9c2d262e21161e59373134aff946853a8f6e1a2b6",
+    "GPL-1.0-only": "95f7761d94e790da56508d64dcc1a376df67fb70e49c64ed1ede68674a468a5b",
+    "GPL-2.0-only": "86edc9899967c413116f11e91bb45293d4049a7343dcd98e9e6db0ddf67ab453",
+    "GPL-3.0-only": "a8e5882887ffefd698c78ad9bdb92281f2ff83159d7649f8d7273ef46593b5d5",
+    "LGPL-2.0-only": "f4f90242acd90671a071b58813bff0a0e86b7ab15073e03c76bc7c13083b6897",
+    "LGPL-2.1-only": "f6ac9ca6d3de90b0d5787c9cf9f3f7e17ca97096c69539f2e4f521989e0a9c23",
 }
 
 # How each canonical text opens, and the lengths of its forms above, to find it inside other text.
 OUTLINES = {
-    "Apache-2.0": ("apache license version 2 0 january 2004 ", [9886, 8870]),
-    "Artistic-1.0-Perl": ("the artistic license preamble the intent", [5833]),
-    "CC0-1.0": ("creative commons legal code cc0 1 0 univ", [6691]),
-    "GFDL-1.2-only": ("gnu free documentation license version 1", [19583]),
-    "GFDL-1.3-only": ("gnu free documentation license version 1", [22018]),
-    "GPL-1.0-only": ("gnu general public license version 1 feb", [11765, 9415]),
-    "GPL-2.0-only": ("gnu general public license version 2 jun", [17117, 14483]),
-    "GPL-3.0-only": ("gnu general public license version 3 29 ", [33406, 30968]),
-    "LGPL-2.0-only": ("gnu library general public license versi", [24130, 22277]),
-    "LGPL-2.1-only": ("gnu lesser general public license versio", [25217, 23365]),
-    "LGPL-3.0-only": ("gnu lesser general public license versio", [7104]),
-    "MPL-1.1": ("mozilla public license version 1 1 1 def", [22447]),
-    "MPL-2.0": ("mozilla public license version 2 0 1 def", [14342]),
+    "Apache-2.0": ("apache license version 2 0 january 2004 ", [9868, 8852]),
+    "Artistic-1.0-Perl": ("the artistic license preamble the intent", [5767]),
+    "CC0-1.0": ("creative commons legal code cc0 1 0 univ", [6683]),
+    "GFDL-1.2-only": ("gnu free documentation license version 1", [19560]),
+    "GFDL-1.3-only": ("gnu free documentation license version 1", [21979]),
+    "GPL-1.0-only": ("gnu general public license version 1 feb", [11702, 9384]),
+    "GPL-2.0-only": ("gnu general public license version 2 jun", [16993, 14391]),
+    "GPL-3.0-only": ("gnu general public license version 3 29 ", [33308, 30902]),
+    "LGPL-2.0-only": ("gnu library general public license versi", [24070, 22217]),
+    "LGPL-2.1-only": ("gnu lesser general public license versio", [25155, 23303]),
+    "LGPL-3.0-only": ("gnu lesser general public license versio", [7066]),
+    "MPL-1.1": ("mozilla public license version 1 1 1 def", [22367]),
+    "MPL-2.0": ("mozilla public license version 2 0 1 def", [14310]),
 }

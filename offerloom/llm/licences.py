@@ -1,73 +1,36 @@
 """Licence scans by canonical digest.
 
-Copies of a licence differ in case, punctuation, wrapping, copyright lines and a few spellings.
-With those taken out they are the same text, so recognising one is a hash join on its digest.
+Copies of a licence differ in layout, copyright notices, the holder's name and a few spellings.
+With those taken out (see :mod:`offerloom.llm.licence_text`) they are the same text, so recognising
+one is a hash join on its digest.
 """
 
-import re
-import unicodedata
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
 from importlib import resources
-from itertools import groupby, product
+from itertools import accumulate, groupby, product
 
-import numpy as np
+import ahocorasick
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.llm.frames import DIGEST, digest, store, text_bytes
 from offerloom.llm.licence_digests import OUTLINES, TERMS_ALONE, WHOLE_TEXTS
+from offerloom.llm.licence_text import RESERVATION, canonical_lines, canonical_text
 from offerloom.llm.tasks import with_computed
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.storage import local_table
 
 DOCUMENT, PARAGRAPH, LINE, EXCERPT = "document", "paragraph", "line", "excerpt"
 OPENING_CHARS = 40
+MAX_OUTLINES = 100_000
 
-# Spellings that mean the same in a licence, after the SPDX matching guidelines.
-EQUIVALENT_WORDS = {
-    "&": "and",
-    "acknowledgement": "acknowledgment",
-    "analogue": "analog",
-    "analyse": "analyze",
-    "artefact": "artifact",
-    "authorisation": "authorization",
-    "authorised": "authorized",
-    "cancelled": "canceled",
-    "catalogue": "catalog",
-    "centre": "center",
-    "favour": "favor",
-    "fulfil": "fulfill",
-    "https": "http",
-    "judgement": "judgment",
-    "labelled": "labeled",
-    "labour": "labor",
-    "licence": "license",
-    "licenced": "licensed",
-    "licencee": "licensee",
-    "licencees": "licensees",
-    "licences": "licenses",
-    "licencing": "licensing",
-    "licencor": "licensor",
-    "offence": "offense",
-    "organisation": "organization",
-    "practise": "practice",
-    "programme": "program",
-    "recognise": "recognize",
-    "sublicence": "sublicense",
-    "utilisation": "utilization",
-    "whilst": "while",
-    "wilful": "willful",
-}
-EQUIVALENT_PHRASES = {
-    " copyright owner": " copyright holder",
-    " non commercial": " noncommercial",
-    " non infringement": " noninfringement",
-    " per cent ": " percent ",
-    " sub license": " sublicense",
-}
+# A shorter text is a notice, which the words around it could deny, so it must fill whole lines.
+MIN_EMBEDDED_CHARS = 200
 
 # What licences are called in titles and in one-line notices, and how such notices begin.
 LICENCE_NAMES = {
@@ -80,7 +43,7 @@ LICENCE_NAMES = {
     "CC0-1.0": ("CC0 1.0 Universal",),
     "GPL-2.0-only": ("GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0-only": ("GNU General Public License, version 3", "GPLv3"),
-    "ISC": ("ISC License",),
+    "ISC": ("ISC License", "ISC License (ISC)"),
     "MIT": ("MIT License", "MIT License (MIT)"),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
 }
@@ -92,99 +55,74 @@ NOTICE_OPENINGS = (
     "This project is licensed under",
     "SPDX-License-Identifier:",
 )
-RIGHTS_RESERVED = ("LicenseRef-All-Rights-Reserved", "all rights reserved")
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+_OPTIONAL_FROM = "END OF TERMS AND CONDITIONS"
 _DESCRIPTION = "canonical_sha256 string, opening string, lengths array<long>"
 _CATALOGUE = f"licence string, text string, {_DESCRIPTION}"
-_RESERVATION = f" {RIGHTS_RESERVED[1]} "
-_WORD = re.compile(r"[^\W_]+|&")
-# A notice has a sign, a year or a name. A sentence that is wrapped before "copyright" has not.
-_COPYRIGHT_LINE = re.compile(
-    r"[\W_]{0,40}?(©|\([cC]\) *\d{4}|(?i:copyright):? *(©|\([cC]\)|[\d<\[{])"
-    r"|Copyright +(?!Holder|Owner|Notice|Licen)[A-Z])"
-)
-
-
-def _line_words(line: str) -> str:
-    if _COPYRIGHT_LINE.match(line):
-        return ""
-    words = _WORD.findall(unicodedata.normalize("NFKC", line).casefold())
-    return " ".join(map(EQUIVALENT_WORDS.get, words, words))
-
 
-def _joined(lines: list[str]) -> str:
-    text = f" {' '.join(filter(None, lines))} "
-    for phrase, same in EQUIVALENT_PHRASES.items():
-        text = text.replace(phrase, same)
-    # Beside other words, a reservation of rights is the tail of a copyright notice.
-    return text.replace(_RESERVATION, " ").strip() or text.strip()
 
-
-def canonical_text(text: str) -> str:
-    """The words of a text in lower case and one spelling, without its copyright lines."""
-    return _joined([_line_words(line) for line in text.splitlines()])
-
-
-def _line_borders(lines: list[str]) -> tuple[str, list[tuple[int, int]]]:
-    """The canonical text of worded lines between two spaces, and the borders of the lines in it.
-
-    A border is the offset of a space and the number of lines before it. One that falls inside a
-    rewritten phrase is left out.
-    """
-    text = f" {' '.join(lines)} "
-    offsets = np.cumsum([0, *(len(line) + 1 for line in lines)])
-    numbers = np.arange(len(offsets))
-    for phrase, same in (*EQUIVALENT_PHRASES.items(), (_RESERVATION, " ")):
-        if phrase in text:
-            places = np.array([found.start() for found in re.finditer(re.escape(phrase), text)])
-            begun = np.searchsorted(places, offsets)
-            outside = begun == np.searchsorted(places + len(phrase) - 1, offsets, "right")
-            offsets = (offsets + begun * (len(same) - len(phrase)))[outside]
-            text, numbers = text.replace(phrase, same), numbers[outside]
-    return text, list(zip(offsets.tolist(), numbers.tolist()))
-
-
-class _Outlines:
-    """The openings and lengths of the known canonical texts, which tell where one may lie."""
-
-    def __init__(self, outlines: Sequence[tuple[str, int]]):
-        self.width = min((len(opening) for opening, _ in outlines), default=0)
-        self.by_prefix = {}
-        for opening, length in outlines:
-            self.by_prefix.setdefault(opening[: self.width], []).append((opening, length))
-
-    def runs(self, lines: list[str]) -> Iterator[tuple[int, int]]:
-        """The first and last index of each run of worded lines that fits an outline."""
-        text, borders = _line_borders(lines)
-        ends = dict(reversed(borders))
-        for space, first in dict(borders).items():
-            start = space + 1
-            for opening, length in self.by_prefix.get(text[start : start + self.width], ()):
-                if start + length in ends and text.startswith(opening, start):
-                    yield first, ends[start + length] - 1
-
-
-def _passages(spelled: bytes, outlines: _Outlines) -> tuple[list[tuple]]:
+def _share_outlines(known: DataFrame, max_outlines: int) -> Broadcast:
+    """The lengths of the known texts by their openings, which tell where one may lie in a text."""
+    opening = F.substring("opening", 1, OPENING_CHARS)
+    outlines = known.where(opening != "").select(opening, F.explode("lengths")).dropna().distinct()
+    rows = outlines.limit(max_outlines + 1).collect()
+    if len(rows) > max_outlines:
+        raise ValueError(f"The catalogue has over {max_outlines} different openings and lengths.")
+    lengths = ahocorasick.Automaton()
+    for opening, length in rows:
+        lengths.add_word(f" {opening}", (*lengths.get(f" {opening}", ()), (len(opening), length)))
+    lengths.make_automaton()
+    return known.sparkSession.sparkContext.broadcast(lengths)
+
+
+def _excerpts(
+    text: str, line_starts: list[int], outlines: ahocorasick.Automaton
+) -> Iterator[tuple[int, int]]:
+    """The ranges of whole words in a canonical text that fit an outline."""
+    borders, padded = set(line_starts), f" {text} "
+    for opening_end, sizes in outlines.iter(padded) if len(outlines) else ():
+        for opening_chars, length in sizes:
+            start = opening_end - opening_chars
+            fills_lines = {start, start + length + 1} <= borders
+            ends_word = padded.startswith(" ", start + length + 1)
+            if fills_lines or (ends_word and length >= MIN_EMBEDDED_CHARS):
+                yield start, start + length
+
+
+def _passages(spelled: bytes, outlines: Broadcast) -> tuple[list[tuple]]:
     """The line numbers, scope and digest of a text, and of its paragraphs, lines and excerpts."""
-    raw = spelled.decode(errors="replace").splitlines()
-    lines = [_line_words(line) for line in raw]
+    raw = spelled.decode(errors="replace")
+    (lines, reserving), is_blank = canonical_lines(raw), [not n.strip() for n in raw.splitlines()]
     worded = [number for number, line in enumerate(lines) if line]
-    runs = outlines.runs([lines[number] for number in worded])
-    # Of passages with the same lines, the one that is written last stays.
-    scopes = {(worded[first], worded[last]): EXCERPT for first, last in runs}
-    scopes |= {(number, number): LINE for number in worded}
-    for _, block in groupby(range(len(raw)), key=lambda number: not raw[number].strip()):
-        if numbers := [number for number in block if lines[number]]:
-            scopes[numbers[0], numbers[-1]] = PARAGRAPH
-    scopes[(worded[0], worded[-1]) if worded else (0, 0)] = DOCUMENT
-    passages = [
-        (first + 1, last + 1, scope, sha256(_joined(lines[first : last + 1]).encode()).hexdigest())
-        for (first, last), scope in scopes.items()
-    ]
+    text = " ".join(filter(None, lines))
+    starts = list(accumulate((len(lines[number]) + 1 for number in worded), initial=0))
+    ranges = {number: (starts[n], starts[n + 1] - 1) for n, number in enumerate(worded)}
+
+    # Of passages with the same words, the one that is written last stays.
+    scopes = dict.fromkeys(_excerpts(text, starts, outlines.value), EXCERPT)
+    scopes |= dict.fromkeys(ranges.values(), LINE)
+    for _, block in groupby(range(len(is_blank)), key=is_blank.__getitem__):
+        if held := [ranges[number] for number in block if number in ranges]:
+            scopes[held[0][0], held[-1][1]] = PARAGRAPH
+    found = [(number, number, LINE, RESERVATION) for number in reserving]
+    if text:
+        scopes[0, len(text)] = DOCUMENT
+    else:
+        first, last = min(reserving, default=0), max(reserving, default=0)
+        found = [(first, last, DOCUMENT, RESERVATION * bool(reserving))]
+
+    def described(first: int, last: int, scope: str, words: str) -> tuple:
+        return first + 1, last + 1, scope, sha256(words.encode()).hexdigest()
+
+    passages = [described(*passage) for passage in found]
+    for (start, end), scope in scopes.items():
+        first, last = (worded[bisect_right(starts, at) - 1] for at in (start, end))
+        passages.append(described(first, last, scope, text[start:end]))
     return (passages,)
 
 
-def _with_passages(texts: DataFrame, outlines: _Outlines) -> DataFrame:
+def _with_passages(texts: DataFrame, outlines: Broadcast) -> DataFrame:
     fields = "first_line: int, last_line: int, scope: string, canonical_sha256: string"
     passages = partial(_passages, outlines=outlines)
     listed = with_computed(texts, [text_bytes()], passages, f"passages array<struct<{fields}>>")
@@ -200,13 +138,16 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
         licence: [f"{article} {name}" for article in ("", "the", "a") for name in (licence, *names)]
         for licence, names in LICENCE_NAMES.items()
     }
-    rows = [RIGHTS_RESERVED]
+    rows = [(RIGHTS_RESERVED, RESERVATION)]
     for licence in titles:
         notices = product(NOTICE_OPENINGS, titles[licence])
         rows += [(licence, " ".join(notice)) for notice in notices]
     for file in (resources.files(__package__) / "licence_texts").iterdir():
         licence, text = file.name.removesuffix(".txt").removesuffix(".header"), file.read_text()
-        rows += [(licence, f"{title}\n{text}") for title in ("", *titles.get(licence, ()))]
+        family = f"{licence.partition('-')[0]} License"
+        headings = "", family, f"The {family}", *titles.get(licence, ())
+        bodies = dict.fromkeys([text, text.partition(_OPTIONAL_FROM)[0]])
+        rows += [(licence, "\n".join(parts)) for parts in product(headings, bodies)]
     entries = [(licence, text, None, None, None) for licence, text in rows]
     for digests in (WHOLE_TEXTS, TERMS_ALONE):
         entries += [(name, None, known, *OUTLINES[name]) for name, known in digests.items()]
@@ -234,21 +175,24 @@ def _known_texts(catalogue: DataFrame) -> DataFrame:
     return known.drop("text").where(F.col("licence").isNotNull() & worded).distinct()
 
 
-def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
+def scan_licences(
+    docs: DataFrame, catalogue: DataFrame, max_outlines: int = MAX_OUTLINES
+) -> DataFrame:
     """Look up each entire text, and its paragraphs, lines and excerpts, among the known licences.
 
-    An excerpt is any other run of whole lines, across any number of paragraphs, that has the
-    opening and the length of a known text. One that is part of a longer match is not reported,
-    like the sample header in a licence. A text that shares its first or last line with other words
-    is not found.
+    An excerpt is any other run of words that has the opening and the length of a known text. One
+    that is part of a longer match is not reported, like the sample header in a licence. Nor is a
+    reservation of rights that a licence follows, as it belongs to the copyright notice.
 
     A row of ``catalogue`` has a ``licence`` with its ``text``, its ``canonical_sha256`` or both.
     To be found as an excerpt, a digest without a text needs the ``opening`` of the canonical text
-    and its possible ``lengths`` in characters. Every task holds all openings and lengths.
+    and its possible ``lengths`` in characters. Every task holds all pairs of opening and length,
+    and a catalogue with over ``max_outlines`` of them is refused.
 
     Per document: ``doc_id``; the ``canonical_sha256`` of the entire text; the ``licence`` that the
     entire text is, or null; and all ``matches``, with their licence, scope and lines counted from
-    1. A changed, added or missing word makes another text, which does not match.
+    1. A changed, added or missing word makes another text. So a licence with further terms before
+    or behind it is among the matches, but is not the document's ``licence``.
 
     A text without words, null included, has the digest of nothing and matches nothing. If several
     licences share a text, all are matches and the first by name is the ``licence``. Rows that
@@ -256,13 +200,16 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     entire = F.col("scope") == DOCUMENT
     known = store(_known_texts(catalogue))
-    outlines = known.where(F.col("opening") != "").select("opening", F.explode("lengths"))
-    outlines = _Outlines(outlines.dropna().distinct().collect())
+    outlines = _share_outlines(known, max_outlines)
     found = F.col("licence").isNotNull()
     match = F.struct("first_line", "last_line", "scope", "licence")
-    outermost = f"""filter(matches, part -> part.scope != '{EXCERPT}' OR NOT exists(matches,
-        whole -> whole.first_line <= part.first_line AND part.last_line <= whole.last_line
-            AND (whole.first_line < part.first_line OR part.last_line < whole.last_line)))"""
+    reported = f"""filter(matches, part -> CASE
+        WHEN part.licence = '{RIGHTS_RESERVED}' THEN part.first_line > coalesce(last_licensed, 0)
+        WHEN part.scope != '{EXCERPT}' THEN true
+        ELSE NOT exists(matches, whole ->
+            whole.first_line <= part.first_line AND part.last_line <= whole.last_line
+            AND (whole.first_line < part.first_line OR part.last_line < whole.last_line
+                 OR whole.scope != '{EXCERPT}')) END)"""
     return (
         _with_passages(docs.select("doc_id", "text", *digest(F.col("text"))), outlines)
         .join(broadcast_if_small(known.drop("opening", "lengths")), "canonical_sha256", "left")
@@ -272,7 +219,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.min(F.when(entire, F.col("canonical_sha256"))).alias("canonical_sha256"),
             F.min(F.when(entire, F.col("licence"))).alias("licence"),
             F.sort_array(F.collect_set(F.when(found, match))).alias("matches"),
+            F.expr(f"max(if(licence != '{RIGHTS_RESERVED}', last_line, NULL)) AS last_licensed"),
         )
-        .withColumn("matches", F.expr(outermost))
-        .drop(*DIGEST)
+        .withColumn("matches", F.expr(reported))
+        .drop(*DIGEST, "last_licensed")
     )

@@ -38,7 +38,7 @@ def test_long_licences_are_found_inside_other_text(spark):
     cases += [(published(name), name) for name in WHOLE_TEXTS]
     texts = [f"Read me\n{text}\nThe end" for text, _ in cases]
     found = scan_licences(documents(spark, enumerate(texts)), standard_catalogue(spark))
-    # The exhibits of these two hold a line and a paragraph that are notices in their own right.
-    notices = {"MPL-1.1": ["LicenseRef-All-Rights-Reserved"], "MPL-2.0": ["MPL-2.0"]}
+    # An exhibit of this one holds a paragraph that is a notice in its own right.
+    notices = {"MPL-2.0": ["MPL-2.0"]}
     expected = [[name, *notices.get(name, ())] for _, name in cases]
     assert_rows(found.select("doc_id", "matches.licence"), enumerate(expected))

@@ -1,13 +1,16 @@
 """Licence lookup on reworded, rewrapped and altered texts."""
 
+import re
 import textwrap
-from importlib import resources
+import unicodedata
+from importlib import metadata, resources
 
 import pytest
 from pyspark.sql import functions as F
 
 from offerloom.llm import jobs
-from offerloom.llm.licences import canonical_text, read_catalogue, scan_licences, standard_catalogue
+from offerloom.llm.licence_text import canonical_text
+from offerloom.llm.licences import read_catalogue, scan_licences, standard_catalogue
 from tests.llm.corpora import documents, prose, sha256_hex
 from tests.support import assert_rows, table
 
@@ -16,6 +19,13 @@ def licence_text(name: str) -> str:
     return (resources.files("offerloom.llm") / "licence_texts" / f"{name}.txt").read_text()
 
 
+def plain_words(text: str | None) -> str:
+    """The canonical form of a text without notices, lists and other spellings, letter by letter."""
+    folded = unicodedata.normalize("NFKC", text or "").casefold().replace("&", " and ")
+    words = " ".join("".join(letter if letter.isalnum() else " " for letter in folded).split())
+    return " ".join(words.replace("all rights reserved", "").replace("https", "http").split())
+
+
 @pytest.mark.parametrize(
     "text, canonical",
     [
@@ -26,6 +36,13 @@ def licence_text(name: str) -> str:
         ("THE\nCOPYRIGHT OWNERS at https://ﬁle", "the copyright holders at http file"),
         ("All Rights Reserved.", "all rights reserved"),
         (" ...\n", ""),
+        ("Copyright 2020 Someone. Commercial use is forbidden.", "commercial use is forbidden"),
+        ("Copyright 2020 Someone NOT FOR SALE", "not for sale"),
+        ("Copyright (c) 2020 Made-up, Inc. and others <a@example.com> Everyone may", "everyone may"),
+        ("Copyright 2020 One,\n  Another and The Rest\nKeep this note", "keep this note"),
+        ("met: 1. Keep it. (b) Share it;\n # 3) See part 4. Now", "met keep it share it see part 4 now"),
+        ("IN NO EVENT SHALL MADE-UP\nLTD BE LIABLE", "in no event shall the holder be liable"),
+        ("in no event shall you be liable", "in no event shall you be liable"),
     ],
 )
 def test_the_canonical_form(text, canonical):
@@ -61,7 +78,7 @@ def test_licences_of_several_paragraphs_are_found_beside_other_text(spark):
         source = f"int a;\n/* Copyright 2030 Nobody\nAll rights reserved.\n{comment} */\nint b;"
         cases += [
             (f"A non-commercial tool, 100 per\ncent free\n\n{text}\n\n{prose(80)}", held),
-            (source, [(3, 3, "line", "LicenseRef-All-Rights-Reserved"), *held]),
+            (source, held),
             (f"Read me\n\n{text.replace(' the ', ' our ', 2)}\n\n{prose(80)}", []),
         ]
     mit = licence_text("MIT").strip()
@@ -72,6 +89,50 @@ def test_licences_of_several_paragraphs_are_found_beside_other_text(spark):
     assert [row.matches for row in sorted(found.collect())] == list(expected)
 
 
+def test_flattened_texts_and_named_holders_match_and_added_terms_do_not(spark):
+    # The holders and the added terms are made up for the test.
+    mit, bsd = (" ".join(licence_text(name).split()) for name in ("MIT", "BSD-3-Clause"))
+    named = re.sub("THE COPYRIGHT HOLDERS? (AND|OR) CONTRIBUTORS", "MADE-UP, INC.", bsd)
+    named = re.sub(r"\d\. ", "\n * ", named.replace("the copyright holder", "Made-up, Inc."))
+    reserved = "Copyright 2020 Made-up, Inc. All rights reserved."
+    cases = [
+        (f"MIT License Copyright (c) 2020 Some One {mit}", "MIT", ["MIT"]),
+        (f"Copyright (c) 2020 Some One {bsd}", "BSD-3-Clause", ["BSD-3-Clause"]),
+        (f"{reserved}\n\n{named}", "BSD-3-Clause", ["BSD-3-Clause"]),
+        (licence_text("ISC").replace("THE AUTHOR", "SOME ONE"), "ISC", ["ISC"]),
+        (f'{{"name": "tool", "licence": "{mit}", "version": 1}}', None, ["MIT"]),
+        (f"Copyright 2020 Someone. Commercial use is forbidden.\n{mit}", None, ["MIT"]),
+        (mit.replace("HOLDERS BE", "HOLDERS, EXCEPT FOR PAID USE, BE"), None, []),
+        (bsd.replace("Neither the name", "The name").replace(" nor ", " and "), None, []),
+        (f"Read me\n{reserved}", None, ["LicenseRef-All-Rights-Reserved"]),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    found = scan_licences(docs, standard_catalogue(spark))
+    expected = [(number, *verdict) for number, (_, *verdict) in enumerate(cases)]
+    assert_rows(found.select("doc_id", "licence", "matches.licence"), expected)
+
+
+def test_the_licence_files_of_the_installed_packages_are_recognised(spark):
+    telltales = {
+        "MIT": "to any person obtaining a copy of this software",
+        "BSD": "redistribution and use in source and binary forms",
+        "Apache": "terms and conditions for use reproduction and distribution",
+    }
+    files = [file for package in metadata.distributions() for file in package.files or ()]
+    paths = [file.locate() for file in files if re.match("LICEN[CS]E|COPYING", file.name)]
+    texts = sorted({path.read_text(errors="replace") for path in paths if path.is_file()})
+    rows = scan_licences(documents(spark, enumerate(texts)), standard_catalogue(spark)).collect()
+    for family, telltale in telltales.items():
+        holding = [row for row in rows if telltale in plain_words(texts[row.doc_id])]
+        found = [any(match.licence.startswith(family) for match in row.matches) for row in holding]
+        assert found and sum(found) >= 0.9 * len(found)
+
+
+def test_a_catalogue_too_large_for_every_task_is_refused(spark):
+    with pytest.raises(ValueError, match="over 5 different"):
+        scan_licences(documents(spark, []), standard_catalogue(spark), max_outlines=5)
+
+
 def test_a_catalogue_of_ones_own_with_ties_and_gaps(spark, tmp_path):
     for name in ("Zeta-1.0", "Alpha-1.0"):
         (tmp_path / f"{name}.txt").write_text("Do as\nyou like.")
@@ -96,7 +157,7 @@ def test_the_report_finds_the_notices_in_the_sample(spark, corpus_dir, corpus_ro
     expected = []
     for doc_id, text in set(corpus_rows):
         held = [licence for line, licence in notices.items() if line in (text or "").split("\n")]
-        expected.append((doc_id, sha256_hex(canonical_text(text or "")), ",".join(held)))
+        expected.append((doc_id, sha256_hex(plain_words(text)), ",".join(held)))
     assert any(row[2] for row in expected)
     report = jobs.licence_scan(spark, corpus_dir)
     assert_rows(report.select("doc_id", "canonical_sha256", "licences"), expected)
