@@ -138,19 +138,26 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     used. Null headers are none, an empty payload is a payload, and repeated revisits each get a
     row. Other columns and other kinds of record are ignored.
     """
-    captures = store(
-        records.where(_is_full_response() | _is_not_modified()).select(
-            "record_id",
-            "target_uri",
-            canonical_url(F.col("target_uri")).alias("url"),
-            "captured_at",
-            "http_headers",
-            "payload",
-            _is_not_modified().eqNullSafe(True).alias("is_revisit"),
-            F.xxhash64("http_headers", "payload").alias("content_hash"),
-            F.monotonically_increasing_id().alias("row"),
-        )
+    return resolve_captures(store(relevant_captures(records)))
+
+
+def relevant_captures(records: DataFrame) -> DataFrame:
+    """The full responses and not-modified revisits, with canonical URLs and a number each."""
+    return records.where(_is_full_response() | _is_not_modified()).select(
+        "record_id",
+        "target_uri",
+        canonical_url(F.col("target_uri")).alias("url"),
+        "captured_at",
+        "http_headers",
+        "payload",
+        _is_not_modified().eqNullSafe(True).alias("is_revisit"),
+        F.xxhash64("http_headers", "payload").alias("content_hash"),
+        F.monotonically_increasing_id().alias("row"),
     )
+
+
+def resolve_captures(captures: DataFrame) -> DataFrame:
+    """:func:`resolve_revisits` from stored :func:`relevant_captures`, without the archives."""
     responses = captures.where(~F.col("is_revisit")).select(
         F.col("row").alias("original"),
         F.struct("record_id", "captured_at", "http_headers", "payload").alias("response"),

@@ -1,18 +1,28 @@
-"""Reading web archives (WARC 1.0 and 1.1) into a table with a row per record."""
+"""Web archives (WARC 1.0 and 1.1), read into and written from a table with a row per record."""
 
+import gzip
 import io
 import re
+import uuid
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.llm.frames import text_bytes
+from offerloom.llm.gzip_members import Member, members
 from offerloom.llm.tasks import SLICE_BYTES, map_partitions, with_computed
+from offerloom.sources import storage
 
+FILE_BYTES = 10**9
+
+_COMPRESSION_LEVEL = 6
 _VERSION = b"WARC/1."
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
@@ -60,6 +70,10 @@ def _parse(record: bytes) -> tuple:
     return *map(named.get, _FIELDS.values()), is_whole, status, headers, block
 
 
+def _with_dates(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("captured_at", F.col("captured_at").try_cast("timestamp"))
+
+
 def parse_records(raw: DataFrame) -> DataFrame:
     """Replace the binary column ``record`` by the record's headers, HTTP headers and ``payload``.
 
@@ -67,8 +81,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
     segments. Null, empty and other bytes that are no record give a row of nulls that is not
     whole, and an unreadable date is null. The payload keeps its transfer and content encodings.
     """
-    parsed = with_computed(raw, [text_bytes("record")], _parse, _COLUMNS).drop("record")
-    return parsed.withColumn("captured_at", F.col("captured_at").try_cast("timestamp"))
+    return _with_dates(with_computed(raw, [text_bytes("record")], _parse, _COLUMNS).drop("record"))
 
 
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
@@ -85,25 +98,85 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
             yield b"".join(parts)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _member_records(member: Member) -> Iterator[tuple[bytes, str | None]]:
+    """The records of a gzip member. Only its end shows any damage, which the last one bears."""
+    last = None
+    for record in split_records(io.BufferedReader(member)):
+        if last is not None:
+            yield last, None
+        last = record
+    if last is not None or member.damage:
+        yield last or member.opening(), member.damage
+
+
+def archive_records(file: BinaryIO, compressed: bool) -> Iterator[tuple[bytes, str | None, int | None]]:
+    """Each record of an archive, with any damage to its gzip member and that member's offset."""
+    if compressed:
+        for member in members(file, _VERSION):
+            yield from ((*found, member.offset) for found in _member_records(member))
+    else:
+        yield from ((record, None, None) for record in split_records(file))
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator]:
+    rows, size = [], 0
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
         file_system, path = FileSystem.from_uri(uri)
-        records, size = [], 0
-        with file_system.open_input_stream(path) as stream:
-            for record in split_records(io.BufferedReader(stream, SLICE_BYTES)):
-                records.append(record)
+        with io.BufferedReader(file_system.open_input_file(path), SLICE_BYTES) as file:
+            for record, damage, offset in archive_records(file, path.endswith(".gz")):
+                rows.append((uri, offset, damage, *_parse(record)))
                 size += len(record)
                 if size >= SLICE_BYTES:
-                    yield [[uri] * len(records), records]
-                    records, size = [], 0
-        yield [[uri] * len(records), records]
+                    yield zip(*rows)
+                    rows, size = [], 0
+    if rows:
+        yield zip(*rows)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed records of the ``.warc`` and ``.warc.gz`` files at ``path``, with their ``file``.
+    """The :func:`parse_records` of the ``.warc`` and ``.warc.gz`` files at ``path``.
 
-    Each file is streamed by one task, which never holds all of it.
+    ``file`` and ``member_offset`` say where a record lies. Each file is streamed by one task,
+    which never holds all of it.
+
+    A gzip member that is "cut off" or "corrupt" gives one record with that ``damage``, which is
+    not whole and has whatever could be read of it. Reading resumes at the next member. Archives
+    usually have a member per record. Where one holds several, those before the damage shows count
+    as sound. An empty file or folder has no records.
     """
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
     uris = files.selectExpr("_metadata.file_path AS uri")
-    return parse_records(map_partitions(uris, _read_files, "file string, record binary"))
+    columns = f"file string, member_offset long, damage string, {_COLUMNS}"
+    records = _with_dates(map_partitions(uris, _read_files, columns))
+    return records.withColumn("is_whole", F.expr("is_whole AND damage IS NULL"))
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], uri: str, file_bytes: int) -> Iterator[list]:
+    file_system, folder = FileSystem.from_uri(uri)
+    records = (record for batch in batches for record in batch["record"].to_pylist())
+    for number, first in enumerate(records):
+        name = f"part-{TaskContext.get().partitionId():07d}-{number:05d}.warc.gz"
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(draft, None, SLICE_BYTES) as stream:
+            for n_records, record in enumerate(chain([first], records), 1):
+                stream.write(gzip.compress(record + b"\r\n\r\n", _COMPRESSION_LEVEL, mtime=0))
+                if stream.tell() >= file_bytes:
+                    break
+        file_system.move(draft, f"{folder}/{name}")
+        yield [[n_records]]
+
+
+def write_warc(raw: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> int:
+    """Write the binary column ``record`` as ``.warc.gz`` files, and return how many records.
+
+    Each record is a gzip member, and a task starts a new file after ``file_bytes``. A file appears
+    only when it is complete, and a retried task writes the same names. Null and empty records are
+    left out, repeated ones stay, and other columns are ignored. ``folder`` must be new or empty.
+    """
+    spark = raw.sparkSession
+    if storage.list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    write = partial(_write_files, uri=storage.full_uri(spark, folder), file_bytes=file_bytes)
+    files = map_partitions(raw.select("record").where(F.length("record") > 0), write, "records long")
+    return files.agg(F.sum("records")).first()[0] or 0

@@ -1,16 +1,18 @@
 """Reading archives and resolving revisits. All URLs and records are made up for the tests."""
 
 import gzip
+import io
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from offerloom import cli
 from offerloom.llm import jobs
 from offerloom.llm.revisits import resolve_revisits
 from offerloom.llm.urls import canonical_url
-from offerloom.llm.warc import parse_records, read_warc
+from offerloom.llm.warc import archive_records, parse_records, read_warc, write_warc
 from tests.llm.corpora import sha256_hex
 from tests.support import assert_rows, table
 
@@ -68,6 +70,56 @@ def test_plain_and_compressed_files_are_read_with_damage_marked(spark, tmp_path)
     )
 
 
+def test_damage_at_any_byte_of_a_member_costs_that_record_alone():
+    # The first body holds the bytes that open a gzip member, as a false lead.
+    bodies = [b"\x1f\x8b\x08" * 9, random.Random(0).randbytes(300).hex().encode(), b"last"]
+    records = [record(f"r{n}", "http://example.com/", n, body=body) for n, body in enumerate(bodies)]
+    first, middle, last = (gzip.compress(one, level) for one, level in zip(records, (0, 6, 6)))
+    sound = [(one[:-4], None) for one in records]
+
+    def read(archive: bytes) -> list[tuple]:
+        return [found[:2] for found in archive_records(io.BytesIO(archive), compressed=True)]
+
+    assert read(first + middle + bytes(50_000) + last) == sound
+    for member, content in (first, sound[0]), (middle, sound[1]):
+        for at in range(1, len(member)):
+            flipped = member[:at] + bytes([member[at] ^ 0x55]) + member[at + 1 :]
+            for broken in (member[:at], flipped):
+                before, hit, after = read(last + broken + last)
+                assert before == after == sound[2] and (hit[1] or hit == content)
+            assert [damage for _, damage in read(last + member[:at])] == [None, "cut off"]
+
+
+def test_cut_and_corrupt_archives_give_marked_records_that_resolve_nothing(spark, tmp_path):
+    page, body = "http://example.com/", random.Random(1).randbytes(40_000)
+    packed = [gzip.compress(record(name, page, n, body=body)) for n, name in enumerate("abcd")]
+    revisit = gzip.compress(record("again", page, 9, 304))
+    # The files are cut and corrupted on purpose.
+    corrupt = packed[1][:20_000] + b"?" * 9 + packed[1][20_009:]
+    (tmp_path / "1.warc.gz").write_bytes(packed[0] + corrupt + revisit + packed[2][:-999])
+    (tmp_path / "2.warc.gz").write_bytes(b"not gzip at all")
+    (tmp_path / "3.warc.gz").write_bytes(b"")
+    one_member = gzip.compress(record("e", None, 0) + record("f", page, 5, body=body))
+    (tmp_path / "4.warc.gz").write_bytes(one_member[:-999])
+    found = read_warc(spark, str(tmp_path))
+    damage = {"b": "corrupt", "c": "cut off", None: "corrupt", "f": "cut off"}
+    expected = [(name, damage.get(name), name not in damage) for name in (*damage, "a", "again", "e")]
+    assert_rows(found.select("record_id", "damage", "is_whole"), expected)
+    assert found.where("record_id = 'b'").first().member_offset == len(packed[0])
+    assert_rows(resolve_revisits(found).select("record_id", "original_id"), [("again", "a")])
+
+
+def test_written_archives_read_back_the_same(spark, tmp_path):
+    records = [record(f"r{n % 90}", "http://example.com/", n, body=b"\xff" * n) for n in range(99)]
+    raw = table(spark, zip([*records, None, b""]), "record binary").repartition(2)
+    assert write_warc(raw, str(tmp_path), file_bytes=2000) == 99
+    assert len(list(tmp_path.glob("*.warc.gz"))) > 2
+    parsed = parse_records(raw).where("is_whole")
+    assert_rows(read_warc(spark, str(tmp_path)).select(parsed.columns), parsed.collect())
+    with pytest.raises(FileExistsError):
+        write_warc(raw, str(tmp_path))
+
+
 def test_validators_decide(spark):
     strong, weak, other = 'ETag: "1"', 'etag: W/"1"', 'ETag: "2"'
     old, new = f"Last-Modified: {MONDAY}", f"Last-Modified: {TUESDAY}"
