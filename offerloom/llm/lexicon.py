@@ -21,7 +21,7 @@ SMOOTHING = 0.1
 END = b""
 END_SYMBOL = 0
 CLASSES = 1021
-MAX_WORD_BYTES = 32
+MAX_LEXICON_BYTES = 16_000_000
 
 _FIRST_WORD_SYMBOL = 1 + CLASSES
 
@@ -55,9 +55,12 @@ def _classes(words: pa.BinaryArray) -> np.ndarray:
 
 
 def _level() -> Column:
-    """A word's count on a log scale of a thousand steps at most, or -1 if it is too long."""
-    short = F.length("word") <= MAX_WORD_BYTES
-    return F.when(short, F.floor(16 * F.log2("count"))).otherwise(-1)
+    """How much a word is worth holding, on a log scale of under two thousand steps.
+
+    That is its count, and for a word of over a kilobyte its count per kilobyte.
+    """
+    kilobytes = F.greatest(F.length("word") / 1024, F.lit(1))
+    return F.floor(16 * F.log2(F.col("count") / kilobytes))
 
 
 class Tokens(NamedTuple):
@@ -86,28 +89,38 @@ class Lexicon:
     n_distinct: int
 
     @classmethod
-    def of(cls, token_counts: DataFrame, own_symbols: int, max_words: int) -> "Lexicon":
+    def of(
+        cls,
+        token_counts: DataFrame,
+        own_symbols: int,
+        max_words: int,
+        max_bytes: int = MAX_LEXICON_BYTES,
+    ) -> "Lexicon":
         """Collect at most ``max_words`` words, of which at most ``own_symbols`` become symbols.
 
-        Both cuts fall between counts, so that equally frequent words are treated alike.
+        A word may have any length, and all together have at most ``max_bytes``. The cuts fall
+        between counts, so that equally frequent words are treated alike.
         """
         is_end = F.col("word") == F.lit(END)
         ending = F.conv(F.hex(F.substring("word", -2, 2)), 16, 10).try_cast("long") % CLASSES
         word_class = F.when(~is_end, ending).alias("class")
         cells = token_counts.groupBy(_level().alias("level"), word_class)
-        cells = cells.agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toPandas()
+        totals = "count(*) AS words", "sum(count) AS tokens", "sum(length(word)) AS bytes"
+        cells = cells.agg(*map(F.expr, totals)).toPandas()
         n_tokens, n_distinct = int(cells["tokens"].sum()), int(cells["words"].sum())
         cells = cells.dropna()
-        from_top = cells.groupby("level")["words"].sum()[::-1].cumsum()
+        from_top = cells.groupby("level")[["words", "bytes"]].sum()[::-1].cumsum()
 
         def lowest_level(limit: int) -> int:
-            return int(max(from_top.index[from_top > limit], default=-1)) + 1
+            too_many = (from_top["words"] > limit) | (from_top["bytes"] > max_bytes)
+            return int(max(from_top.index[too_many] + 1, default=min(from_top.index, default=0)))
 
         classed = cells["level"] < lowest_level(own_symbols)
         smoothed = (cells["tokens"] + SMOOTHING * cells["words"]) * classed
         lowest = lowest_level(max(max_words, own_symbols))
-        head = token_counts.where(~is_end & (_level() >= lowest)).toArrow()
-        head = head.sort_by([("count", "descending"), ("word", "ascending")])
+        head = token_counts.withColumn("level", _level()).where(~is_end & (_level() >= lowest))
+        order = [("level", "descending"), ("count", "descending"), ("word", "ascending")]
+        head = head.toArrow().sort_by(order)
         return cls(
             words=head["word"].cast(pa.binary()).combine_chunks(),
             counts=head["count"].to_numpy(),

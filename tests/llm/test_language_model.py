@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from offerloom.llm import jobs
 from offerloom.llm.hmm import HiddenMarkovModel
 from offerloom.llm.language_model import LanguageModel
-from offerloom.llm.lexicon import CLASSES
+from offerloom.llm.lexicon import CLASSES, Lexicon
 from tests.llm.corpora import documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 SEQUENCES = [[0], [1, 2, 3, 0], [3, 3, 1, 2, 2, 0], [2, 0], [1, 1, 3, 0]]
 
@@ -141,3 +141,13 @@ def test_a_model_without_training_rows_still_scores(spark):
     model = LanguageModel.train(documents(spark, []), iterations=1)
     (row,) = model.score(documents(spark, [(1, "two words")])).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -math.inf < row.score < 0
+
+
+def test_long_frequent_words_become_symbols_as_far_as_the_total_bytes_allow(spark):
+    counts = [(b"", 1), (b"x" * 100, 50), (b"common", 40), (b"rare", 2), (b"y" * 100_000, 60)]
+    token_counts = table(spark, counts, "word binary, count long")
+    assert Lexicon.of(token_counts, 10, 10).own_symbols == 4
+    bounded = Lexicon.of(token_counts, 10, 10, max_bytes=108)
+    assert bounded.words.to_pylist() == [b"x" * 100, b"common"] and bounded.own_symbols == 2
+    few_symbols = Lexicon.of(token_counts, 1, 10)
+    assert few_symbols.words[: few_symbols.own_symbols].to_pylist() == [b"x" * 100]
