@@ -71,7 +71,11 @@ def assign_shards(
 def plan_moves(
     records: DataFrame, old: Sequence[float], new: Sequence[float], key: str = "doc_id"
 ) -> DataFrame:
-    """The records that change shard when the weights do, with ``from_shard`` and ``to_shard``."""
+    """The records that change shard when the weights do, with ``from_shard`` and ``to_shard``.
+
+    Rows with one key, be it null, all move together. Other columns pass through, except any of
+    those two names. An empty table has no moves.
+    """
     ends = {"from_shard": old, "to_shard": new}
     return records.withColumns(
         {name: rendezvous_shard(F.col(key), weights) for name, weights in ends.items()}
@@ -79,5 +83,9 @@ def plan_moves(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of :func:`assign_shards` as Parquet, in a new sub-folder per shard."""
+    """Write the result of :func:`assign_shards` as Parquet, in a new sub-folder per shard.
+
+    Each file is in slot order. A shard without rows gets no sub-folder, so an empty table leaves
+    only the folder itself.
+    """
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

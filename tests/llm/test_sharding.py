@@ -1,10 +1,12 @@
 """Rendezvous hashing: shares by weight, few moves, and gapless slots."""
 
+import math
 from collections import defaultdict
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from offerloom.llm import jobs
 from offerloom.llm.sharding import assign_shards, plan_moves, rendezvous_shard, write_shards
@@ -25,6 +27,42 @@ def assert_gapless(rows) -> None:
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def spark_hash(*values: str | int) -> int:
+    """XXH64 of strings and 32-bit numbers, each seeded with the hash of those before it."""
+    seed = 42
+    for value in values:
+        spelled = value.encode() if isinstance(value, str) else value.to_bytes(4, "little")
+        seed = xxh64_intdigest(spelled, seed)
+    return seed
+
+
+def plain_winner(key: int, weights: list[float]) -> int:
+    draws = [((spark_hash(str(key), shard) >> 12) + 0.5) / 2**52 for shard in range(len(weights))]
+    scores = [weight / -math.log(draw) for weight, draw in zip(weights, draws)]
+    return scores.index(max(scores))
+
+
+def test_shards_slots_and_moves_match_a_plain_version(spark):
+    old, new, ids = [1, 0, 2.5, 4], [1, 1, 2.5, 3, 2], range(-300, 300)
+    shards = {key: plain_winner(key, old) for key in ids}
+    in_order = sorted(ids, key=lambda key: spark_hash("digest_high", 0, str(key)) ^ 2**63)
+    expected = [
+        (key, shard, slot)
+        for shard in range(len(old))
+        for slot, key in enumerate(key for key in in_order if shards[key] == shard)
+    ]
+    records = spark.range(ids.start, ids.stop).toDF("doc_id")
+    assert_rows(assign_shards(records, old), expected)
+    ends = [(key, shards[key], plain_winner(key, new)) for key in ids]
+    assert_rows(plan_moves(records, old, new), [move for move in ends if move[1] != move[2]])
+
+
+def test_an_empty_table_has_no_moves_and_no_shard_folders(keys, tmp_path):
+    assert plan_moves(keys.limit(0), [1], [1, 1]).collect() == []
+    write_shards(assign_shards(keys.limit(0), [1, 1]), str(tmp_path / "shards"))
+    assert not list((tmp_path / "shards").glob("shard=*"))
+
+
 def test_shares_follow_the_weights(keys):
     shard = rendezvous_shard(F.col("doc_id"), [1, 0, 2, 5]).alias("shard")
     shares = {number: count / N_KEYS for number, count in keys.groupBy(shard).count().collect()}
