@@ -71,9 +71,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trip": F.col("decoded") == text_bytes(),
     }
-    packed = docs.select("text", F.struct("*").dropFields("text", *results).alias("row"))
-    encoded = bpe.encode(packed, vocabulary_path(BYTE_RANKS), decode_again=True)
-    return encoded.select("row.*", *(value.alias(name) for name, value in results.items()))
+    others = F.struct("*").withField("text", F.lit("")).dropFields(*results).alias("row")
+    encoded = bpe.encode(docs.select("text", others), vocabulary_path(BYTE_RANKS), decode_again=True)
+    added = (value.alias(name) for name, value in results.items())
+    return encoded.select("row.*", *added).drop("text")
 
 
 STAGES = [
