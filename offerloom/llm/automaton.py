@@ -42,7 +42,8 @@ class Automaton:
         del levels
 
         final, one_of, pattern_of = np.unique(reached, return_index=True, return_inverse=True)
-        self.pattern_of, self.lengths = pattern_of.astype(np.int32), lengths[one_of].astype(np.int32)
+        self.pattern_of = pattern_of.astype(np.int32)
+        self.lengths = lengths[one_of].astype(np.int32)
         self._longest_match = np.full(len(self._edges), -1, np.int32)
         self._longest_match[final] = np.arange(len(final))
         self._link_states(level_ends)

@@ -53,7 +53,8 @@ class _Words(NamedTuple):
         in_word = np.frombuffer(buffer.translate(_IS_WORD_BYTE), bool)
         spans = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2)
         offsets = np.r_[0, np.cumsum(spans[:, 1] - spans[:, 0])]
-        parts = [None, pa.py_buffer(offsets), pa.py_buffer(buffer.translate(None, _SEPARATORS).lower())]
+        letters = buffer.translate(None, _SEPARATORS).lower()
+        parts = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
         first_bytes = np.cumsum(np.r_[0, pc.binary_length(texts).to_numpy()] + 1)
         spellings = pa.Array.from_buffers(pa.large_binary(), len(spans), parts)
         return cls(buffer, spellings, spans, first_bytes, np.searchsorted(spans[:, 0], first_bytes))
@@ -139,7 +140,8 @@ class BenchmarkIndex:
         words, found = _Words.of(texts), [np.empty((4, 0), np.int64)]
         for ends, windows in self._automaton.matches(self._symbols(words)):
             starts, text = ends - self._automaton.lengths[windows], words.text_of(ends - 1)
-            found.append(np.stack([starts, ends, text, windows])[:, starts >= words.first_words[text]])
+            in_one_text = starts >= words.first_words[text]
+            found.append(np.stack([starts, ends, text, windows])[:, in_one_text])
         starts, ends, text, windows = np.hstack(found)
         item_ids = self._item_lists(len(texts), text, windows)
 

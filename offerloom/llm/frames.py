@@ -55,7 +55,8 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     word, bits = unused_name(), unused_name()
     hashed = f"xxhash64(string(`{key}`))"
-    place, bit = F.expr(f"pmod({hashed} >> 6, {_BITMAP_WORDS})"), F.expr(f"1L << int({hashed} & 63)")
+    place = F.expr(f"pmod({hashed} >> 6, {_BITMAP_WORDS})")
+    bit = F.expr(f"1L << int({hashed} & 63)")
     bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
     is_set = (place == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")

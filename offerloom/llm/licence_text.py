@@ -78,7 +78,7 @@ HOLDER_TEMPLATES = {
     f"neither {_HOLDER}nor {_HOLDER}may be used to endorse": "no name may be used to endorse",
     f"the names? {_HOLDER}may not be used to endorse": "no name may be used to endorse",
     f"software is provided by {_HOLDER}as is": "software is provided as is",
-    f"as is and {_HOLDER}disclaims? all warranties": "as is and the holder disclaims all warranties",
+    f"as is and {_HOLDER}disclaims? all": "as is and the holder disclaims all",
     f"no event shall {_HOLDER}be liable": "no event shall the holder be liable",
 }
 

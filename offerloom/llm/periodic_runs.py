@@ -30,9 +30,9 @@ Run = tuple[int, int, int]
 
 
 def lyndon_roots(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and end of the longest Lyndon word at each position that has a smaller suffix later.
+    """The start and end of the longest Lyndon word at each position, if it has an end.
 
-    It ends where the first such suffix starts. ``order`` sorts as the suffixes do.
+    That is where the next smaller suffix starts. ``order`` sorts as the suffixes do.
     """
     ranks, ends, waiting = order.tolist(), [0] * len(order), []
     for position, rank in enumerate(ranks):
@@ -126,7 +126,7 @@ def summarise_runs(found: DataFrame) -> DataFrame:
     ``runs_sha256`` is that of a line ``start,length,period`` for each run.
     """
     lines = F.transform(
-        "runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
     )
     return found.withColumn("strongest", strongest_run(F.col("runs"))).select(
         "doc_id",

@@ -98,7 +98,9 @@ class CompressionBands:
             "n_bytes long, ratio double",
         ).drop("text")
 
-    def fitted(self, ratios: DataFrame, tail: float = TAIL, slack: float = SLACK) -> "CompressionBands":
+    def fitted(
+        self, ratios: DataFrame, tail: float = TAIL, slack: float = SLACK
+    ) -> "CompressionBands":
         """The bands that :func:`~offerloom.llm.band_fit.fit_bands` gives for all of ``ratios``."""
         return replace(self, bands=fit_bands(ratios, self.bands, tail, slack))
 

@@ -109,7 +109,7 @@ def _member_records(member: Member) -> Iterator[tuple[bytes, str | None]]:
         yield last or member.opening(), member.damage
 
 
-def archive_records(file: BinaryIO, compressed: bool) -> Iterator[tuple[bytes, str | None, int | None]]:
+def archive_records(file: BinaryIO, compressed: bool) -> Iterator[tuple]:
     """Each record of an archive, with any damage to its gzip member and that member's offset."""
     if compressed:
         for member in members(file, _VERSION):
@@ -178,5 +178,5 @@ def write_warc(raw: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> int
     if storage.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     write = partial(_write_files, uri=storage.full_uri(spark, folder), file_bytes=file_bytes)
-    files = map_partitions(raw.select("record").where(F.length("record") > 0), write, "records long")
-    return files.agg(F.sum("records")).first()[0] or 0
+    records = raw.select("record").where(F.length("record") > 0)
+    return map_partitions(records, write, "written long").agg(F.sum("written")).first()[0] or 0

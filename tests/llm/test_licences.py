@@ -38,9 +38,9 @@ def plain_words(text: str | None) -> str:
         (" ...\n", ""),
         ("Copyright 2020 Someone. Commercial use is forbidden.", "commercial use is forbidden"),
         ("Copyright 2020 Someone NOT FOR SALE", "not for sale"),
-        ("Copyright (c) 2020 Made-up, Inc. and others <a@example.com> Everyone may", "everyone may"),
+        ("(c) 2020 Made-up, Inc. and others <a@example.com> Everyone may", "everyone may"),
         ("Copyright 2020 One,\n  Another and The Rest\nKeep this note", "keep this note"),
-        ("met: 1. Keep it. (b) Share it;\n # 3) See part 4. Now", "met keep it share it see part 4 now"),
+        ("met: 1. Keep. (b) Share;\n # 3) See part 4. Now", "met keep share see part 4 now"),
         ("IN NO EVENT SHALL MADE-UP\nLTD BE LIABLE", "in no event shall the holder be liable"),
         ("in no event shall you be liable", "in no event shall you be liable"),
     ],

@@ -22,7 +22,9 @@ from tests.support import assert_rows
 
 THOROUGH = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 POWERS = st.builds(list.__mul__, st.lists(st.sampled_from("abc"), max_size=5), st.integers(1, 9))
-LOOPING = st.builds(lambda parts, n: sum(parts, []) * n, st.lists(POWERS, max_size=4), st.integers(1, 3))
+LOOPING = st.builds(
+    lambda parts, n: sum(parts, []) * n, st.lists(POWERS, max_size=4), st.integers(1, 3)
+)
 
 
 def brute_force_runs(words: list, min_words: int = 24, min_repeats: int = 3) -> list[tuple]:
@@ -58,7 +60,7 @@ def brute_force_summary(doc_id: int | None, words: list[bytes]) -> tuple:
 def test_the_tree_gives_every_common_extension_and_the_suffix_order(symbols):
     tree, starts = CommonExtensions(symbols), range(len(symbols) + 1)
     left, right = np.array([(one, other) for one in starts for other in starts]).T
-    direct = [len(commonprefix([symbols[one:], symbols[other:]])) for one, other in zip(left, right)]
+    direct = [len(commonprefix([symbols[one:], symbols[two:]])) for one, two in zip(left, right)]
     assert tree.between(left, right).tolist() == direct
     assert np.argsort(tree.order).tolist() == sorted(starts, key=lambda at: symbols[at:])
 

@@ -172,7 +172,8 @@ def test_null_repeated_and_conflicting_labels(spark, tmp_path):
 
 
 def test_no_text_is_shuffled_to_meet_its_label(spark, small_data):
-    docs, labels = (spark.read.parquet(f"{small_data}/{n}.parquet") for n in ("documents", "labels"))
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    labels = spark.read.parquet(f"{small_data}/labels.parquet")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         query = labelled_ratios(docs, labels, CompressionBands())._jdf.queryExecution()
         plan = spark._jvm.PythonSQLUtils.explainString(query, "formatted")

@@ -73,7 +73,7 @@ def test_plain_and_compressed_files_are_read_with_damage_marked(spark, tmp_path)
 def test_damage_at_any_byte_of_a_member_costs_that_record_alone():
     # The first body holds the bytes that open a gzip member, as a false lead.
     bodies = [b"\x1f\x8b\x08" * 9, random.Random(0).randbytes(300).hex().encode(), b"last"]
-    records = [record(f"r{n}", "http://example.com/", n, body=body) for n, body in enumerate(bodies)]
+    records = [record(f"r{n}", None, n, body=body) for n, body in enumerate(bodies)]
     first, middle, last = (gzip.compress(one, level) for one, level in zip(records, (0, 6, 6)))
     sound = [(one[:-4], None) for one in records]
 
@@ -103,7 +103,8 @@ def test_cut_and_corrupt_archives_give_marked_records_that_resolve_nothing(spark
     (tmp_path / "4.warc.gz").write_bytes(one_member[:-999])
     found = read_warc(spark, str(tmp_path))
     damage = {"b": "corrupt", "c": "cut off", None: "corrupt", "f": "cut off"}
-    expected = [(name, damage.get(name), name not in damage) for name in (*damage, "a", "again", "e")]
+    names = *damage, "a", "again", "e"
+    expected = [(name, damage.get(name), name not in damage) for name in names]
     assert_rows(found.select("record_id", "damage", "is_whole"), expected)
     assert found.where("record_id = 'b'").first().member_offset == len(packed[0])
     assert_rows(resolve_revisits(found).select("record_id", "original_id"), [("again", "a")])
