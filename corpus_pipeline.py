@@ -72,7 +72,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "round_trip": F.col("decoded") == text_bytes(),
     }
     others = F.struct("*").withField("text", F.lit("")).dropFields(*results).alias("row")
-    encoded = bpe.encode(docs.select("text", others), vocabulary_path(BYTE_RANKS), decode_again=True)
+    packed = docs.select("text", others)
+    encoded = bpe.encode(packed, vocabulary_path(BYTE_RANKS), decode_again=True)
     added = (value.alias(name) for name, value in results.items())
     return encoded.select("row.*", *added).drop("text")
 

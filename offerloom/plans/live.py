@@ -15,7 +15,7 @@ from offerloom.sources import feeds
 from offerloom.sources.outputs import PARQUET, OutputFolder
 from offerloom.sources.storage import materialize, read_note, write_note
 from offerloom.sources.tables import InputTables
-from offerloom.streaming.deliveries import IncrementalMart, ProfileStore
+from offerloom.streaming.deliveries import IncrementalMart, ProfileStore, content_digest
 from offerloom.streaming.ingest import live_events
 from offerloom.streaming.labels import live_labels
 from offerloom.streaming.scoring import live_scores
@@ -124,19 +124,19 @@ def incremental_engagement(
 ) -> DataFrame:
     """Merge the deliveries that the stored engagement mart lacks into it, one after another.
 
-    The log is read once, to lay those deliveries out in a folder each.
+    One pass over the log tells which deliveries are new or have changed, and a second lays those
+    out in a folder each. One that has grown is merged again, and one that has lost rows is an
+    error. Deliveries that have been taken out of the log altogether stay in the mart.
     """
     campaign = Campaign(spark, data_dir)
     mart = IncrementalMart(spark, OutputFolder(spark, output_dir).path("live_engagement_mart"))
-    is_applied = F.col("batch_no").isin(mart.applied())
-    log = campaign.tables.read("campaign_events").where(F.col("batch_no").isNull() | ~is_applied)
-    pending = materialize(log, ["batch_no"])
-    deliveries = {row.batch_no for row in pending.select("batch_no").distinct().collect()}
-    if None in deliveries:
+    digests = dict(campaign.events.groupBy("batch_no").agg(content_digest()).collect())
+    if None in digests:
         raise ValueError("Every event needs a batch_no for the mart to be built by delivery.")
-    for batch_no in sorted(deliveries):
-        delivery = valid_events(pending.where(F.col("batch_no") == batch_no))
-        mart.apply(batch_no, delivery, campaign.offers)
+    deliveries = sorted(batch_no for batch_no, _ in digests.items() - mart.digests().items())
+    pending = materialize(campaign.events.where(F.col("batch_no").isin(deliveries)), ["batch_no"])
+    for batch_no in deliveries:
+        mart.apply(batch_no, pending.where(F.col("batch_no") == batch_no), campaign.offers)
     return mart.read()
 
 

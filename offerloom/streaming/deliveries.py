@@ -1,6 +1,8 @@
 """Stored tables that take in one delivery at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.attribution import attribute_completions
@@ -10,48 +12,102 @@ from offerloom.operators.events import OFFER_EVENTS, is_kind, transactions
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.revised_table import RevisedTable
 from offerloom.sources.schemas import ENGAGEMENT_MART, PROFILES
-from offerloom.sources.storage import materialize, scratch_scope
+from offerloom.sources.storage import list_names, materialize, scratch_scope, write_note
 from offerloom.streaming.history import CUSTOMER_OFFER, ActivityHistory
 
 _PURCHASE_HOUR = ["customer_id", "transaction_time"]
 _MART_ORDER = ["transaction_time", "transaction_id"]
 
 
+def _event_hash() -> Column:
+    return F.xxhash64("customer_id", "event", "time", "payload").alias("event_hash")
+
+
+def content_digest() -> Column:
+    """Aggregate: the number of valid events and the sum of their hashes, in whatever order."""
+    total = F.coalesce(F.sum(_event_hash().cast("decimal(28, 0)")), F.lit(0))
+    return F.concat_ws("x", F.count("*"), total).alias("digest")
+
+
+class _Attempt(NamedTuple):
+    """A delivery's content as it was when it began to be merged as a revision."""
+
+    revision: int
+    batch_no: int
+    digest: str
+
+
 class IncrementalMart:
     """The engagement mart, kept equal to a full rebuild over the deliveries applied so far.
 
     A delivery writes rows for its own transactions, and anew for the earlier transactions whose
     attribution its offer events can change. All other rows stay where they are, and keep the
     offer attributes that the catalogue had when they were written.
+
+    A delivery is remembered by its content. Merging its rows a second time changes nothing, since
+    transactions keep their ids and repeats of offer events do not count. So one that has grown is
+    simply merged again, whereas one that has lost or changed rows is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._mart = RevisedTable(
             spark, path, ENGAGEMENT_MART, ["transaction_id"], cluster_by=_MART_ORDER
         )
         self._history = ActivityHistory(spark, f"{path}/history")
 
+    def digests(self) -> dict[int, str]:
+        """The :func:`content_digest` of each finished delivery, as it was last merged."""
+        finished = set(self._mart.revisions())
+        return {one.batch_no: one.digest for one in self._attempts() if one.revision in finished}
+
     def applied(self) -> list[int]:
         """The numbers of the finished deliveries."""
-        return self._mart.revisions()
+        return sorted(self.digests())
 
     def read(self) -> DataFrame:
         """The mart as of the last finished delivery."""
         return self._mart.read()
 
     def apply(self, batch_no: int, events: DataFrame, offers: DataFrame) -> None:
-        """Merge in one delivery's valid events. A finished delivery is left alone."""
-        if batch_no not in self.applied():
+        """Merge in a stored table of all valid events of one delivery, unless that is done."""
+        digest = events.agg(content_digest()).first()[0]
+        if self.digests().get(batch_no) != digest:
             with scratch_scope():
-                self._mart.write(self._changed_rows(batch_no, events, offers), batch_no)
-
-    def _changed_rows(self, batch_no: int, events: DataFrame, offers: DataFrame) -> DataFrame:
-        arrived = self._history.add(events.where(is_kind(*OFFER_EVENTS)), batch_no)
+                revision = self._begin(batch_no, digest, events)
+                self._mart.write(self._changed_rows(revision, batch_no, events, offers), revision)
+
+    def _attempts(self) -> list[_Attempt]:
+        names = (name.split("_") for name in list_names(self._spark, f"{self._path}/attempts"))
+        return sorted(_Attempt(*map(int, numbers), digest) for *numbers, digest in names)
+
+    def _begin(self, batch_no: int, digest: str, events: DataFrame) -> int:
+        """Check that the delivery has only grown, and record it under a revision never yet used."""
+        folder, contents = f"{self._path}/contents", events.groupBy(_event_hash()).count()
+        if earlier := [one.revision for one in self._attempts() if one.batch_no == batch_no]:
+            before = self._spark.read.parquet(f"{folder}/{earlier[-1]}")
+            compared = before.toDF("event_hash", "before").join(contents, "event_hash", "left")
+            if lost := compared.where("before > coalesce(count, 0)").count():
+                raise ValueError(
+                    f"Delivery {batch_no} has lost or changed {lost} events since it was merged. "
+                    "Restore them, or build the mart anew in another folder."
+                )
+        revision = max([0, *self._mart.revisions(), *map(int, list_names(self._spark, folder))]) + 1
+        contents.write.parquet(f"{folder}/{revision}")
+        write_note(self._spark, f"{self._path}/attempts/{revision}_{batch_no}_{digest}", "")
+        return revision
+
+    def _changed_rows(
+        self, revision: int, batch_no: int, events: DataFrame, offers: DataFrame
+    ) -> DataFrame:
+        arrived = self._history.add(events.where(is_kind(*OFFER_EVENTS)), revision)
         purchases = materialize(transactions(events.withColumn("batch_no", F.lit(batch_no))))
         touched = arrived.select("customer_id", "time").union(purchases.select(_PURCHASE_HOUR))
         known = materialize(self._history.offer_hours(touched))
-        if self.applied():
-            purchases = purchases.unionByName(self._revised(arrived, known, purchases.columns))
+        if self._mart.revisions():
+            revised = self._revised(arrived, known, purchases.columns)
+            others = revised.join(purchases, "transaction_id", "left_anti")
+            purchases = purchases.unionByName(others)
         return engagement_mart(purchases, attribute_completions(known), offers)
 
     def _revised(self, arrived: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:

@@ -139,6 +139,40 @@ def test_a_stopped_mart_resumes_at_the_unfinished_delivery(
     assert_matches_sql(again, messy_data, "transaction_engagement")
 
 
+def test_deliveries_that_grow_or_come_out_of_turn_are_merged(spark, tmp_path):
+    tables = campaigns.messy()
+    events = [row for row in tables["campaign_events"] if row[-1] < 3]
+    is_early = [row[-1] == 2 and place % 2 for place, row in enumerate(events)]
+    early, late = ([row for row, flag in zip(events, is_early) if flag == side] for side in (1, 0))
+    data_dir = campaigns.write(tmp_path, {**tables, "campaign_events": early})
+    before = live.incremental_engagement(spark, data_dir, f"{data_dir}/out").collect()
+
+    write_table(tmp_path, "campaign_events", late, "rest")
+    mart = live.incremental_engagement(spark, data_dir, f"{data_dir}/out")
+    assert_matches_sql(mart, data_dir, "transaction_engagement")
+    earlier_ids, ids = ({row.transaction_id for row in rows} for rows in (before, mart.collect()))
+    assert set() < earlier_ids < ids
+
+
+def test_a_delivery_that_grows_after_a_stop_is_whole_and_a_changed_one_is_refused(
+    spark, tmp_path, monkeypatch
+):
+    first_file = [bought("c", "9", 20), bought("c", "9", 20), viewed("c", "bogo5", 5)]
+    tables = {"offers": campaigns.OFFERS, "campaign_events": first_file}
+    data_dir = campaigns.write(tmp_path, tables)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        _stop_after_storing(patch, 1)
+        live.incremental_engagement(spark, data_dir, data_dir)
+    write_table(tmp_path, "campaign_events", [completed("c", "bogo5", 20)], "1")
+    mart = live.incremental_engagement(spark, data_dir, data_dir).collect()
+    assert [row.offer_viewed_time for row in mart] == [5, 5]
+
+    write_table(tmp_path, "campaign_events", [bought("c", "8", 20), *first_file[1:]])
+    with pytest.raises(ValueError, match="Delivery 1 has lost or changed 1 events"):
+        live.incremental_engagement(spark, data_dir, data_dir)
+    assert_rows(IncrementalMart(spark, f"{data_dir}/live_engagement_mart").read(), mart)
+
+
 def test_the_latest_whole_record_of_a_member_wins(spark, tmp_path):
     stored = [(name, "F", 30, 20200101, None) for name in ("same", "moved", "absent")]
     # Made-up member records; the last one is deliberately of the wrong type.
