@@ -1,5 +1,6 @@
 """MLlib estimators bound to named feature columns, and the models they produce."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,10 +14,13 @@ from offerloom.functions.literals import double_array
 from offerloom.ml.preprocessing import Standardizer
 from offerloom.operators.metrics import SCORE
 
+log = logging.getLogger(__name__)
+
 DECISION_THRESHOLD = 0.5
 
 FIT_PARTITIONS_SETTING = "spark.offerloom.fitPartitions"
 DEFAULT_FIT_PARTITIONS = 4
+ADVISED_ROWS_PER_TASK = 1_000_000
 
 # Declaring the two classes spares a pass over the labels, and keeps a probability for class 1
 # even when a fold happens to hold only zeros.
@@ -32,6 +36,24 @@ def fit_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(FIT_PARTITIONS_SETTING, str(DEFAULT_FIT_PARTITIONS)))
 
 
+def warn_if_crowded(spark: SparkSession, n_rows: int) -> None:
+    """Log a warning if a fit on ``n_rows`` would have too few tasks for them."""
+    advised = -(-n_rows // ADVISED_ROWS_PER_TASK)
+    if advised > fit_partitions(spark):
+        log.warning("Set %s to %d or more for %d rows", FIT_PARTITIONS_SETTING, advised, n_rows)
+
+
+def in_fitting_order(rows: DataFrame, features: Sequence[str], *labels: str) -> DataFrame:
+    """Deal rows to :func:`fit_partitions` tasks, and sort them there by their values alone.
+
+    MLlib's samples follow that order, so the same rows give the same model on any cluster, and
+    after any reshuffle or task retry. Any subset of the result is in its own fitting order.
+    """
+    identity = [name for name in ("customer_id", *features) if name in rows.columns]
+    spread = rows.repartition(fit_partitions(rows.sparkSession), *identity)
+    return spread.sortWithinPartitions(double_array([*features, *labels]))
+
+
 @dataclass(frozen=True)
 class FittedModel:
     """An MLlib model together with the columns it reads and their scaling, if any."""
@@ -74,19 +96,14 @@ class Learner:
     standardize: bool = False
 
     def fit(self, rows: DataFrame) -> FittedModel:
-        """Fit on a stored table.
+        """Fit on a stored table."""
+        return self.fit_in_order(in_fitting_order(rows, self.features, self.label))
 
-        The rows are dealt to :func:`fit_partitions` tasks and sorted there by their values alone.
-        Bootstrap samples follow that order, so the same rows give the same model on any cluster,
-        and after any reshuffle or task retry.
-        """
+    def fit_in_order(self, rows: DataFrame) -> FittedModel:
+        """Fit on rows that are :func:`in_fitting_order` already, without moving them."""
         scaler = Standardizer(inputCols=self.features).fit(rows) if self.standardize else None
-        if scaler:
-            rows = scaler.transform(rows)
-        identity = [name for name in ("customer_id", *self.features) if name in rows.columns]
-        spread = rows.repartition(fit_partitions(rows.sparkSession), *identity)
         metadata = _BINARY_LABEL if isinstance(self.estimator, Classifier) else {}
-        training = spread.sortWithinPartitions(double_array([*self.features, self.label])).select(
+        training = (scaler.transform(rows) if scaler else rows).select(
             array_to_vector(double_array(self.features)).alias("features"),
             F.col(self.label).cast("double").alias("label", metadata=metadata),
         )

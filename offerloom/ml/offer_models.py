@@ -1,8 +1,6 @@
 """One completion model per offer key: training, scoring, saving and loading them as a family."""
 
-import json
 import logging
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -12,18 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.ml.forests import ForestSettings, load_classifier
-from offerloom.ml.learners import FittedModel, Learner
+from offerloom.ml.learners import FittedModel, Learner, warn_if_crowded
+from offerloom.ml.model_store import ModelStore
 from offerloom.operators.examples import CANDIDATES, LABEL
 from offerloom.operators.offers import OFFER_KEY
 from offerloom.session import run_concurrently
 from offerloom.sources.schemas import DOUBLE, INT, MODEL_SPECS, STRING, schema_of
-from offerloom.sources.storage import local_table, materialize_each, read_note, write_note
+from offerloom.sources.storage import local_table, materialize_each
 
 log = logging.getLogger(__name__)
 
 _SCORES = schema_of(pred_proba=DOUBLE, y_predict=INT)
 _SKIPPED = schema_of(offer_type_v2=STRING, reason=STRING)
-_INDEX = "index.json"
 
 
 class ModelSpec(NamedTuple):
@@ -81,6 +79,7 @@ def trainable_slices(
             skipped[spec.key] = f"{positives} positive and {negatives} negative train rows"
         else:
             rows = train.where(F.col(OFFER_KEY) == spec.key)
+            warn_if_crowded(train.sparkSession, negatives + positives)
             slices.append(OfferSlice(spec, rows, negatives + positives, label))
     for key, reason in skipped.items():
         log.warning("Skipping offer %s: %s", key, reason)
@@ -133,40 +132,34 @@ class OfferModels:
             self.spark, lambda key: self.models[key].score(rows_for(key)), self.models, schema
         )
 
-    def save(self, path: str, notes: Mapping[str, object] | None = None) -> None:
-        """Store each forest in a folder of its own, and an index of the folders and their specs.
+    def save(
+        self, path: str, notes: Mapping[str, object] | None = None, publish: bool = True
+    ) -> str:
+        """Add the forests and their specs to the :class:`ModelStore` at ``path``, as one version.
 
-        The index is blank while the forests are written, so a half-saved set is never loaded.
-        It also keeps ``notes`` on how the models were made, and a ``run`` id of this one saving.
+        It also keeps ``notes`` on how the models were made. Returns the version's name.
         """
-        index = {f"forest-{number}": spec for number, spec in enumerate(sorted(self.specs))}
-
-        def save_forest(folder: str) -> None:
-            self.models[index[folder].key].model.write().overwrite().save(f"{path}/{folder}")
-
-        write_note(self.spark, f"{path}/{_INDEX}", "")
-        run_concurrently(self.spark, save_forest, index)
-        entries = {folder: spec._asdict() for folder, spec in index.items()}
-        whole = {**(notes or {}), "run": uuid.uuid4().hex, "forests": entries}
-        write_note(self.spark, f"{path}/{_INDEX}", json.dumps(whole, indent=2))
+        store = ModelStore(self.spark, path)
+        forests = [(spec._asdict(), self.models[spec.key].model) for spec in sorted(self.specs)]
+        version = store.add(forests, notes or {})
+        if publish:
+            store.publish(version)
+        return version
 
     @staticmethod
-    def saved_index(spark: SparkSession, path: str) -> dict:
-        """The index that :meth:`save` wrote at ``path``; empty unless it finished."""
-        return json.loads(read_note(spark, f"{path}/{_INDEX}") or "{}")
-
-    @classmethod
-    def saved_specs(cls, spark: SparkSession, path: str) -> dict[str, ModelSpec]:
-        """The spec of each saved forest, by its folder."""
-        entries = cls.saved_index(spark, path).get("forests")
+    def saved_specs(
+        spark: SparkSession, path: str, version: str | None = None
+    ) -> dict[str, ModelSpec]:
+        """The spec of each forest of a version, by default the published one, by its folder."""
+        entries = ModelStore(spark, path).index(version).get("forests")
         if entries is None:
             raise FileNotFoundError(f"{path} holds no whole set of offer models")
         return {folder: ModelSpec(**entry) for folder, entry in entries.items()}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "OfferModels":
-        """Load what :meth:`save` stored."""
-        index = cls.saved_specs(spark, path)
+    def load(cls, spark: SparkSession, path: str, version: str | None = None) -> "OfferModels":
+        """Load a version that :meth:`save` stored, by default the published one."""
+        index = cls.saved_specs(spark, path, version)
 
         def load_forest(folder: str) -> tuple[str, FittedModel]:
             forest = load_classifier(f"{path}/{folder}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from offerloom.ml import selection, validation
+from offerloom.ml.model_store import ModelStore
 from offerloom.ml.offer_models import OfferModels, collect_specs, skipped_table
 from offerloom.ml.preprocessing import learned_values
 from offerloom.operators import curves, engagement, events, examples, funnel, recommend
@@ -147,7 +148,7 @@ def train_on_model_specs(campaign: Campaign, out: OutputFolder) -> OfferModels:
 
 def model_index(out: OutputFolder) -> dict:
     """What is known of the saved forests: their ``basis``, ``preprocessing`` and ``run``."""
-    return OfferModels.saved_index(out.spark, out.path(MODELS))
+    return ModelStore(out.spark, out.path(MODELS)).index()
 
 
 def update_models(campaign: Campaign, out: OutputFolder) -> bool:

@@ -75,6 +75,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def add_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file, which readers see either whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_note(spark, draft, text)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """Read what :func:`write_note` wrote, or None if there is no such file."""
     file_system, location = _locate(spark, path)
