@@ -7,8 +7,9 @@ place away (Deng, Li and Feng, "A pivotal prefix based filtering algorithm for s
 search", 2014).
 
 There are only so many bigrams, so their lists grow with the vocabulary. A long list is divided by
-where the edit is: its words are cut into zones, and the two words of a pair agree outside one
-zone. The longer the list, the narrower the zones. No pair is lost that way.
+where the edit is: its words are cut into zones, and the two words of a pair agree outside one zone.
+The words that agree outside a zone form a *cell*, and the zone of a crowded cell is cut again. That
+loses no pair, and a pivot meets a bounded number of words whatever they have in common.
 """
 
 import heapq
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 from offerloom.llm.frames import store
 from offerloom.llm.tasks import with_computed
 from offerloom.operators.joins import broadcast_if_small
+from offerloom.session import shuffle_partitions
 
 GRAM = 2
 PIVOTS = 2
 PREFIX = GRAM * (PIVOTS - 1) + 1
 SHORTEST_WORD = PREFIX + GRAM - 1
-LIST_WORDS = 32
+MAX_CELL = 32
 
 # Bigrams are counted in this many slots, which bounds the table whatever the alphabet.
 _SLOTS = 1 << 18
@@ -82,7 +84,8 @@ def with_signatures(words: DataFrame) -> DataFrame:
     bigrams = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{{GRAM}}}))."), 1)
     slots = words.select(F.explode(bigrams).alias("gram")).groupBy(F.crc32("gram") % _SLOTS)
     frequencies = words.sparkSession.sparkContext.broadcast(dict(slots.count().collect()))
-    return with_computed(words, [F.col("word")], partial(_signature, frequencies), _SIGNATURE)
+    spread = words.repartition(shuffle_partitions(words.sparkSession), "word")
+    return with_computed(spread, [F.col("word")], partial(_signature, frequencies), _SIGNATURE)
 
 
 def _postings(signed: DataFrame, positions: str) -> DataFrame:
@@ -91,28 +94,35 @@ def _postings(signed: DataFrame, positions: str) -> DataFrame:
     return placed.withColumns({"gram": gram, "length": F.length("word")})
 
 
-def _by_zone(postings: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each posting once per zone of its list, in a ``cell`` for the letters outside that zone."""
-    zoned = postings.join(lists, _LIST).withColumn("zone", F.expr("explode(sequence(1, zones))"))
+def _in_zone(postings: DataFrame, start: str, end: str) -> DataFrame:
+    """Put postings in the ``cell`` of their list and of their letters outside a zone."""
+    zone = {"zone_start": F.expr(f"int({start})"), "zone_end": F.expr(f"int({end})")}
     outside = F.expr("left(word, zone_start)"), F.expr("right(word, length - zone_end)")
-    return zoned.selectExpr(
-        "*",
-        "int((zone - 1) * length DIV zones) AS zone_start",
-        "int(zone * length DIV zones) AS zone_end",
-    ).withColumn("cell", F.xxhash64(*_LIST, "zone", *outside))
+    return postings.withColumns(zone).withColumn("cell", F.xxhash64(*_LIST, *zone, *outside))
 
 
-def candidate_pairs(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
+def _crowded_cells(index: DataFrame, max_cell: int) -> DataFrame:
+    """The cells to divide, each with more ``zones`` the more crowded it is."""
+    wanted = F.ceil(F.log(float(max_cell), F.count("*")))
+    zones = F.least(wanted, F.expr("min(zone_end - zone_start)")).alias("zones")
+    return store(index.groupBy("cell").agg(zones).where("zones > 1"))
+
+
+def _divided(postings: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each posting of a crowded cell once for each part of its zone, and the others as they are."""
+    sized = postings.join(crowded, "cell", "left").fillna(1, "zones")
+    parts = sized.withColumn("part", F.expr("explode(sequence(1, zones))"))
+    edge = "zone_start + {} * (zone_end - zone_start) DIV zones".format
+    return _in_zone(parts, edge("(part - 1)"), edge("part")).drop("zones", "part")
+
+
+def candidate_pairs(words: DataFrame, max_cell: int = MAX_CELL) -> DataFrame:
     """``word`` and ``other`` wherever a pivot of the one is in place in the prefix of the other.
 
-    ``words`` is a stored table of distinct words. A list gets one more zone each time that it is
-    ``list_words`` times longer, up to a zone per letter.
+    ``words`` is a stored table of distinct words. A cell ends up with at most ``max_cell`` of
+    them, or else with words that differ in a single letter.
     """
     signed = store(with_signatures(words.select("word")))
-    indexed = _postings(signed, "prefix")
-    zones = F.least(F.floor(F.log(float(list_words), F.count("*"))) + 1, F.col("length"))
-    lists = broadcast_if_small(store(indexed.groupBy(_LIST).agg(zones.alias("zones"))))
-
     shifts = ", ".join(f"struct{shift}" for shift in _SHIFTS)
     pivots = _postings(signed, "pivots").selectExpr("*", f"inline(array({shifts})) (grown, moved)")
     sought = pivots.withColumns(
@@ -121,19 +131,25 @@ def candidate_pairs(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame
     # An edit that moves the pivot lies before it. One that only changes the length lies behind it.
     edit_fits_zone = f"""CASE WHEN moved != 0 THEN zone_start <= position
         WHEN grown != 0 THEN zone_end >= position + {GRAM} ELSE true END"""
-    probes = _by_zone(sought, lists).where(edit_fits_zone).select("cell", "word", "last_gram")
-    index = _by_zone(indexed, lists).selectExpr("cell", "word AS other", "last_gram AS other_last")
+
+    probes = _in_zone(sought, "0", "length")
+    index = unsettled = _in_zone(_postings(signed, "prefix"), "0", "length")
+    while not (crowded := broadcast_if_small(_crowded_cells(unsettled, max_cell))).isEmpty():
+        probes, index = _divided(probes, crowded).where(edit_fits_zone), _divided(index, crowded)
+        unsettled = _divided(store(unsettled.join(crowded, "cell", "left_semi")), crowded)
+
+    others = index.selectExpr("cell", "word AS other", "last_gram AS other_last")
     ends_earlier = "last_gram < other_last OR (last_gram = other_last AND word < other)"
-    return probes.join(index, "cell").where(ends_earlier).select("word", "other")
+    return probes.join(others, "cell").where(ends_earlier).select("word", "other")
 
 
-def near_pairs(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
+def near_pairs(words: DataFrame, max_cell: int = MAX_CELL) -> DataFrame:
     """Each ``word`` and ``other`` that differ by one inserted, deleted or replaced code point.
 
     A pair is listed once, in either order, and a word has at most about twice its length times the
     alphabet of them. Repeated words count once. Null words, and those too short for two pivots,
-    are left out. Other columns are ignored, and ``list_words`` changes no result.
+    are left out. Other columns are ignored, and ``max_cell``, from 2 up, changes no result.
     """
     distinct = store(words.select("word").where(F.length("word") >= SHORTEST_WORD).distinct())
-    candidates = candidate_pairs(distinct, list_words)
+    candidates = candidate_pairs(distinct, max_cell)
     return candidates.where(F.levenshtein("word", "other", 1) == 1).distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.frames import store, store_outcome
-from offerloom.llm.pivotal_grams import LIST_WORDS, SHORTEST_WORD, near_pairs
+from offerloom.llm.pivotal_grams import MAX_CELL, SHORTEST_WORD, near_pairs
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
 MIN_WORD_LENGTH = 7
@@ -27,10 +27,10 @@ def word_occurrences(
     return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
-def _neighbourhoods(counts: DataFrame, list_words: int) -> DataFrame:
+def _neighbourhoods(counts: DataFrame, max_cell: int) -> DataFrame:
     """Per word with near words: their number, and the most frequent, or first, with its count."""
     both_ways = "inline(array(struct(word, other), struct(other AS word, word AS other)))"
-    pairs = near_pairs(counts, list_words).selectExpr(both_ways)
+    pairs = near_pairs(counts, max_cell).selectExpr(both_ways)
     counted = pairs.join(counts.selectExpr("word AS other", "n"), "other")
     return counted.groupBy("word").agg(
         F.count("*").alias("n_near"),
@@ -63,7 +63,7 @@ def group_variants(
     min_length: int = MIN_WORD_LENGTH,
     min_occurrences: int = MIN_OCCURRENCES,
     min_dominance: float = MIN_DOMINANCE,
-    list_words: int = LIST_WORDS,
+    max_cell: int = MAX_CELL,
 ) -> DataFrame:
     """Per distinct ``word``: its ``form``, ``root``, count ``n``, ``n_near`` and ``form_n``.
 
@@ -74,7 +74,7 @@ def group_variants(
     is where following the forms ends, so words with one root are the variants of one spelling.
 
     Null words are left out, words of any length are compared whole, and other columns are ignored.
-    An empty table has no words. ``list_words`` is that of :func:`near_pairs`.
+    An empty table has no words. ``max_cell`` is that of :func:`near_pairs`.
     """
     if min_length < SHORTEST_WORD or min_dominance <= 1:
         raise ValueError(f"min_length must be at least {SHORTEST_WORD}, and min_dominance over 1")
@@ -84,7 +84,7 @@ def group_variants(
     dominated = F.col("form_n") >= min_dominance * F.col("n")
 
     def with_forms() -> DataFrame:
-        return counts.join(_neighbourhoods(counts, list_words), "word", "left").withColumns(
+        return counts.join(_neighbourhoods(counts, max_cell), "word", "left").withColumns(
             {name: F.when(dominated, F.col(name)) for name in ("form", "form_n")}
         )
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations, product
+from string import ascii_letters
 
 import pytest
 from hypothesis import given, settings
@@ -64,22 +65,24 @@ def test_pivots_are_the_cheapest_grams_that_do_not_overlap(frequencies, count):
     assert choose_pivots(grams, count) == min(choices)[1]
 
 
-@pytest.mark.parametrize("list_words", [2, 32, 10**9])
-def test_no_near_pair_is_lost_however_the_lists_are_divided(spark, list_words):
-    draw = random.Random(list_words)
+@pytest.mark.parametrize("max_cell", [2, 32, 10**9])
+def test_no_near_pair_is_lost_however_the_lists_are_divided(spark, max_cell):
+    draw = random.Random(max_cell)
     words = {"".join(word) for size in range(4, 10) for word in product("aé", repeat=size)}
     words |= {"".join(draw.choices("abÿ漢🙂\n", k=draw.randint(4, 6))) for _ in range(3000)}
     words |= {"ab" * 300, "ab" * 299 + "a", "b" + "ab" * 300, "a" * 500, "a" * 501}
     listed = table(spark, zip([*words, *words, None, "abc"]), "word string")
-    found = [tuple(sorted(pair)) for pair in near_pairs(listed, list_words).collect()]
+    found = [tuple(sorted(pair)) for pair in near_pairs(listed, max_cell).collect()]
     near = near_words(words)
     assert sorted(found) == sorted((one, two) for one in near for two in near[one] if one < two)
 
 
-def test_candidates_stay_in_proportion_when_all_words_share_their_rare_grams(spark):
+@pytest.mark.parametrize("stem, n_varying, most", [("wxyz", 40, 1), (ascii_letters * 3, 24, 32)])
+def test_candidates_stay_few_when_all_words_share_their_rare_grams(spark, stem, n_varying, most):
     draw = random.Random(0)
-    words = {"wxyz" + "".join(draw.choices("ab", k=40)) for _ in range(5000)}
-    assert candidate_pairs(store(table(spark, zip(words), "word string"))).count() < len(words)
+    words = {stem + "".join(draw.choices("01", k=n_varying)) for _ in range(5000)}
+    candidates = candidate_pairs(store(table(spark, zip(words), "word string")))
+    assert candidates.count() < most * len(words)
 
 
 def test_the_report_matches_brute_force(spark, corpus_dir, corpus_rows):
