@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from types import ModuleType
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from offerloom.plans import (
     ingestion,
     live,
     marts,
+    model_refresh,
     next_send,
     offer_modelling,
     recommendations,
@@ -32,6 +34,7 @@ JOB_MODULES = (
     features,
     feature_choice,
     offer_modelling,
+    model_refresh,
     next_send,
     customer_modelling,
     evaluation,
@@ -60,7 +63,7 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            kind = str if parameter.default is None else type(parameter.default)
+            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 **({"action": "store_true"} if kind is bool else {"type": kind}),

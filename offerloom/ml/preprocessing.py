@@ -5,7 +5,7 @@ Each step is a ``pyspark.ml`` estimator, so steps chain in a ``Pipeline`` and th
 """
 
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params
@@ -14,7 +14,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.literals import double_literal, quoted
+from offerloom.functions.literals import array_literal, double_literal, quoted
 from offerloom.operators.customers import BINNED_MEASURES, MISSING, bin_labels
 from offerloom.operators.moments import moments
 from offerloom.operators.profiling import column_constancy
@@ -23,6 +23,8 @@ from offerloom.operators.quantiles import evenly_spaced, exact_quantiles
 # The age that the sign-up form stores when a member gives none.
 UNKNOWN_AGE = 118
 
+MAX_CATEGORIES = 100_000
+
 
 def _param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
@@ -90,13 +92,18 @@ class QuantileBinner(_Stage, Estimator):
     """Learns the exact edges of equal-frequency bins, for several columns in one go."""
 
     measures = _param("measures", "per column: the prefix of its outputs and its number of bins")
+    strict = _param("strict", "whether values outside the learned range get no bin")
+
+    def __init__(self, strict: bool = False, **params):
+        super().__init__(strict=strict, **params)
 
     def _fit(self, dataset: DataFrame) -> "QuantileBinnerModel":
         measures = self.getOrDefault(self.measures)
         wanted = {name: evenly_spaced(bins) for name, (_, bins) in measures.items()}
         edges = exact_quantiles(dataset, wanted)
         return QuantileBinnerModel(
-            edges={name: (prefix, edges[name]) for name, (prefix, _) in measures.items()}
+            edges={name: (prefix, edges[name]) for name, (prefix, _) in measures.items()},
+            strict=self.getOrDefault(self.strict),
         )
 
 
@@ -104,10 +111,14 @@ class QuantileBinnerModel(_Stage, Model):
     """Adds ``<prefix>_quantile_label``, ``_quantile_range``, ``_low`` and ``_high``.
 
     Bins include their upper edge, unlike those of ``Bucketizer``. Values outside the learned
-    range fall in the outer bins, and equal edges leave bins empty.
+    range fall in the outer bins, or get nulls if ``strict``. Equal edges leave bins empty.
     """
 
     edges = _param("edges", "per column: the prefix of its outputs and its ascending edges")
+    strict = _param("strict", "whether values outside the learned range get no bin")
+
+    def __init__(self, strict: bool = False, **params):
+        super().__init__(strict=strict, **params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         columns = []
@@ -120,7 +131,9 @@ class QuantileBinnerModel(_Stage, Model):
                 "high": bounds[1:],
             }
             passed = [f"int({quoted(name)} > {bound})" for bound in bounds[1:-1]]
-            index = " + ".join([f"nvl2({quoted(name)}, 0, NULL)", *passed])
+            in_range = f"BETWEEN {bounds[0]} AND {bounds[-1]}"
+            has_bin = in_range if self.getOrDefault(self.strict) else "IS NOT NULL"
+            index = " + ".join([f"if({quoted(name)} {has_bin}, 0, NULL)", *passed])
             columns += [
                 f"get(array({', '.join(values)}), {index}) AS {quoted(f'{prefix}_{part}')}"
                 for part, values in per_bin.items()
@@ -128,6 +141,64 @@ class QuantileBinnerModel(_Stage, Model):
         return dataset.selectExpr("*", *columns)
 
 
+class CategoryEncoder(_Stage, HasInputCols, Estimator):
+    """Learns the distinct values of the text columns ``inputCols``, in code-point order.
+
+    All are found in one pass. Over ``max_categories`` together are refused, as a column of ids
+    would be, since every row gets a flag for each.
+    """
+
+    max_categories = _param("max_categories", "the most values of all columns together")
+
+    def __init__(self, max_categories: int = MAX_CATEGORIES, **params):
+        super().__init__(max_categories=max_categories, **params)
+
+    def _fit(self, dataset: DataFrame) -> "CategoryEncoderModel":
+        columns, limit = self.getInputCols(), self.getOrDefault(self.max_categories)
+        values = F.posexplode(F.array(*(F.col(quoted(name)).cast("string") for name in columns)))
+        found = dataset.select(values).dropna().distinct().limit(limit + 1).collect()
+        if len(found) > limit:
+            raise ValueError(f"{columns} have over {limit} categories")
+        vocabularies = {name: [] for name in columns}
+        for place, category in sorted(found):
+            vocabularies[columns[place]].append(category)
+        return CategoryEncoderModel(vocabularies=vocabularies)
+
+
+class CategoryEncoderModel(_Stage, Model):
+    """Adds ``<column>_code``, the place of the value in the vocabulary, and ``<column>_one_hot``.
+
+    No level is dropped. Null and unknown values get a null code and all zeros.
+    """
+
+    vocabularies = _param("vocabularies", "per column: its categories in order")
+
+    def _encoded(self, name: str) -> dict[str, Column]:
+        levels = array_literal(self.getOrDefault(self.vocabularies)[name], "string")
+        category = F.col(quoted(name)).cast("string")
+        return {
+            "category": category,
+            "n_levels": F.size(levels),
+            "code": (F.nullif(F.array_position(levels, category), F.lit(0)) - 1).cast("int"),
+            "one_hot": F.transform(levels, lambda level: level.eqNullSafe(category).cast("int")),
+        }
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        names = product(self.getOrDefault(self.vocabularies), ("code", "one_hot"))
+        return dataset.withColumns({f"{n}_{part}": self._encoded(n)[part] for n, part in names})
+
+    def as_rows(self, dataset: DataFrame, *keep: str) -> DataFrame:
+        """The encoding in long form: a row for each row and ``column_name``."""
+        records = [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                *(value.alias(part) for part, value in self._encoded(name).items()),
+            )
+            for name in self.getOrDefault(self.vocabularies)
+        ]
+        return dataset.select(*keep, F.inline(F.array(*records)))
+
+
 class ConstantColumnDropper(_Stage, HasInputCols, Estimator):
     """Learns which of ``inputCols`` hold exactly one distinct non-null value."""
 

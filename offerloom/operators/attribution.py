@@ -68,6 +68,21 @@ def attribute_completions(offer_hours: DataFrame) -> DataFrame:
     )
 
 
+def without_expired(completions: DataFrame, offers: DataFrame, tolerance: int = 0) -> DataFrame:
+    """Take receipt and views from completions that came over ``tolerance`` hours after expiry.
+
+    An offer that the catalogue lacks never expires.
+    """
+    expired = f"time - offer_received_time > bigint(duration) + {tolerance}"
+    expired = f"offer_received_time != {NO_TIME} AND {expired}"
+    unattributed = {
+        "offer_received_time": F.expr(f"if({expired}, {NO_TIME}, offer_received_time)"),
+        "view_times": F.expr(f"if({expired}, array(), view_times)"),
+    }
+    timed = with_offer(completions, offers, ["duration"], "left")
+    return timed.withColumns(unattributed).select(completions.columns)
+
+
 def label_receipts(activity: DataFrame) -> DataFrame:
     """One row per distinct receipt and completion hour attributed to it.
 
@@ -133,11 +148,16 @@ def audit_attribution(activity: DataFrame, offers: DataFrame) -> DataFrame:
 def receipt_journeys(
     offer_hours: DataFrame, purchase_hours: DataFrame, offers: DataFrame
 ) -> DataFrame:
-    """For each receipt of a catalogued offer: what happened while it was open.
+    """The :func:`receipt_windows`, with the number and amount of the purchases in each."""
+    return _with_spend_in_window(receipt_windows(offer_hours, offers), purchase_hours)
+
+
+def receipt_windows(offer_hours: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each receipt of a catalogued offer: its first view and completion while it was open.
 
     The window ends at expiry, or in the hour before the same offer is received again.
     """
-    windows = (
+    return (
         with_latest_receipt(with_offer(offer_hours, offers, ["duration"]))
         .where(f"offer_received_time != {NO_TIME}")
         .groupBy(*RECEIPT, "duration")
@@ -154,7 +174,6 @@ def receipt_journeys(
             f"if(completed <= window_end, completed, {NO_TIME}) AS first_completed_time",
         )
     )
-    return _with_spend_in_window(windows, purchase_hours)
 
 
 def _with_spend_in_window(windows: DataFrame, purchase_hours: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ stand for, and which can be drawn from a stored mart or straight from the log:
     Offer events as logged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from offerloom.operators.events import OFFER_COUNTS, OFFER_EVENTS, hourly_activi
 from offerloom.operators.offers import CHANNELS, INFORMATIONAL, with_offer
 from offerloom.sources.schemas import OFFER_ATTRIBUTES
 
+# Gives the SQL for the "sum", "min" or "max" of a value of the ledger rows.
+Aggregate = Callable[[str, str], str]
+
 # How offer types and stages are spelled in feature names.
 _TYPE_NAMES = {"bogo": "bogo", INFORMATIONAL: "info", "discount": "discount"}
 _STAGE_NAMES = {"receipts": "received", "views": "viewed", "completions": "completed"}
@@ -36,66 +40,73 @@ def _per(total: str, count: str, places: int | None = None) -> str:
     return quotient if places is None else f"rint({quotient} * 1e{places}) / 1e{places}"
 
 
-def _mean_gap(hour: str, count: str) -> str:
-    """Consecutive gaps add up to last minus first, so their mean needs no sorting."""
-    return _per(f"max({hour}) - min({hour})", f"{count} - 1")
-
-
-_PURCHASES = "sum(purchases)"
-_COMPLETING = "sum(if(completing, purchases, 0))"
-_NOT_COMPLETING = "sum(if(completing, 0, purchases))"
-_DIRECT = "sum(if(completing AND direct, purchases, 0))"
-_SPEND = "sum(mart_cents) / 100"
-_COMPLETING_SPEND = "sum(if(completing, mart_cents, 0)) / 100"
-_OTHER_SPEND = "sum(if(completing, 0, mart_cents)) / 100"
-_COMPLETED = "sum(completed_rows)"
-_REWARD = "double(sum(reward * completed_rows))"
-_BY_TYPE = {
-    f"num_{type_name}_offer_{stage}": f"sum(if(offer_type = '{offer_type}', {count}, 0))"
-    for count, stage in _STAGE_NAMES.items()
-    for offer_type, type_name in _TYPE_NAMES.items()
-}
-
-# Each feature as an aggregate over a customer's ledger rows. Undefined values become 0.
-FEATURE_DEFINITIONS = {
-    "transaction_amount": _SPEND,
-    "transaction_cnt": _PURCHASES,
-    "transaction_aos": _per(_SPEND, _PURCHASES, places=2),
-    "transaction_oc_amount": _COMPLETING_SPEND,
-    "transaction_aos_oc": _per(_COMPLETING_SPEND, _COMPLETING),
-    "transaction_no_oc_amount": _OTHER_SPEND,
-    "transaction_aos_no_oc": _per(_OTHER_SPEND, _NOT_COMPLETING),
-    "num_transactions_no_oc": _NOT_COMPLETING,
-    "num_transactions_oc_direct": _DIRECT,
-    "num_transactions_oc_indirect": f"{_COMPLETING} - {_DIRECT}",
-    "percent_oc_direct_transactions": _per(_DIRECT, _PURCHASES, places=4),
-    "avg_hrs_bw_transactions": _mean_gap(
-        "if(purchases > 0, time, NULL)", f"{_NOT_COMPLETING} + {_COMPLETED}"
-    ),
-    "num_offer_received": "sum(receipts)",
-    "num_offer_viewed": "sum(views)",
-    **_BY_TYPE,
-    "num_offer_completed": _COMPLETED,
-    "num_offer_completed_viewed": "sum(if(viewed, completed_rows, 0))",
-    "num_offer_completed_not_viewed": "sum(if(viewed, 0, completed_rows))",
-    **{f"num_oc_ch_{channel}": f"sum(ch_{channel} * completed_rows)" for channel in CHANNELS},
-    "offer_view_rate": _per("sum(views)", "sum(receipts)", places=2),
-    "offer_completion_rate": _per(
-        _COMPLETED, f"sum(receipts) - {_BY_TYPE['num_info_offer_received']}", places=2
-    ),
-    "info_view_rate": _per(_BY_TYPE["num_info_offer_viewed"], _BY_TYPE["num_info_offer_received"]),
-    "total_reward_amount": _REWARD,
-    "avg_reward_per_oc_transaction": _per(_REWARD, _COMPLETING, places=2),
-    # This keeps one counter per distinct duration, of which the catalogue has only a few.
-    "median_offer_duration": "percentile(coalesce(duration, 0), 0.5, completed_rows)",
-    "avg_offer_completion_time": _per(
-        "sum(double(time - offer_received_time) * completed_rows)", _COMPLETED
-    ),
-    # A single receipt has no gap, so the wait for it since the campaign began stands in.
-    "avg_offer_received_freq": (
-        f"if(sum(receipts) = 1, min({RECEIPT_HOUR}), {_mean_gap(RECEIPT_HOUR, 'sum(receipts)')})"
-    ),
-}
+def feature_definitions(aggregate: Aggregate, median_duration: str) -> dict[str, str]:
+    """SQL for each feature, from sums, minima and maxima of ledger rows; null if undefined."""
+    total = partial(aggregate, "sum")
+
+    def mean_gap(hour: str, count: str) -> str:
+        """Consecutive gaps add up to last minus first, so their mean needs no sorting."""
+        return _per(f"{aggregate('max', hour)} - {aggregate('min', hour)}", f"{count} - 1")
+
+    purchases, receipts, views = total("purchases"), total("receipts"), total("views")
+    completing = total("if(completing, purchases, 0)")
+    not_completing = total("if(completing, 0, purchases)")
+    direct = total("if(completing AND direct, purchases, 0)")
+    spend = f"{total('mart_cents')} / 100"
+    completing_spend = f"{total('if(completing, mart_cents, 0)')} / 100"
+    other_spend = f"{total('if(completing, 0, mart_cents)')} / 100"
+    completed = total("completed_rows")
+    reward = f"double({total('reward * completed_rows')})"
+    by_type = {
+        f"num_{type_name}_offer_{stage}": total(f"if(offer_type = '{offer_type}', {count}, 0)")
+        for count, stage in _STAGE_NAMES.items()
+        for offer_type, type_name in _TYPE_NAMES.items()
+    }
+    info_receipts = by_type["num_info_offer_received"]
+    first_receipt = aggregate("min", RECEIPT_HOUR)
+    return {
+        "transaction_amount": spend,
+        "transaction_cnt": purchases,
+        "transaction_aos": _per(spend, purchases, places=2),
+        "transaction_oc_amount": completing_spend,
+        "transaction_aos_oc": _per(completing_spend, completing),
+        "transaction_no_oc_amount": other_spend,
+        "transaction_aos_no_oc": _per(other_spend, not_completing),
+        "num_transactions_no_oc": not_completing,
+        "num_transactions_oc_direct": direct,
+        "num_transactions_oc_indirect": f"{completing} - {direct}",
+        "percent_oc_direct_transactions": _per(direct, purchases, places=4),
+        "avg_hrs_bw_transactions": mean_gap(
+            "if(purchases > 0, time, NULL)", f"{not_completing} + {completed}"
+        ),
+        "num_offer_received": receipts,
+        "num_offer_viewed": views,
+        **by_type,
+        "num_offer_completed": completed,
+        "num_offer_completed_viewed": total("if(viewed, completed_rows, 0)"),
+        "num_offer_completed_not_viewed": total("if(viewed, 0, completed_rows)"),
+        **{f"num_oc_ch_{channel}": total(f"ch_{channel} * completed_rows") for channel in CHANNELS},
+        "offer_view_rate": _per(views, receipts, places=2),
+        "offer_completion_rate": _per(completed, f"{receipts} - {info_receipts}", places=2),
+        "info_view_rate": _per(by_type["num_info_offer_viewed"], info_receipts),
+        "total_reward_amount": reward,
+        "avg_reward_per_oc_transaction": _per(reward, completing, places=2),
+        "median_offer_duration": median_duration,
+        "avg_offer_completion_time": _per(
+            total("double(time - offer_received_time) * completed_rows"), completed
+        ),
+        # A single receipt has no gap, so the wait for it since the campaign began stands in.
+        "avg_offer_received_freq": (
+            f"if({receipts} = 1, {first_receipt}, {mean_gap(RECEIPT_HOUR, receipts)})"
+        ),
+    }
+
+
+# Each feature as an aggregate over all of a customer's ledger rows. The median keeps one counter
+# per distinct duration, of which the catalogue has only a few.
+FEATURE_DEFINITIONS = feature_definitions(
+    "{}({})".format, "percentile(coalesce(duration, 0), 0.5, completed_rows)"
+)
 ALL_FEATURES = tuple(FEATURE_DEFINITIONS)
 
 

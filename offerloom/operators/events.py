@@ -18,12 +18,20 @@ COMPLETED = "offer completed"
 OFFER_EVENTS = (RECEIVED, VIEWED, COMPLETED)
 OFFER_COUNTS = {"receipts": RECEIVED, "views": VIEWED, "completions": COMPLETED}
 
+PAYLOAD_KEYS_SETTING = "spark.offerloom.payloadKeys"
+
 AMOUNT_PATTERN = r"\A[0-9]{1,9}(\.[0-9]{1,2})?\z"
 JSON_NUMBER_PATTERN = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def payload() -> Column:
-    """An event's amount or offer id: the first value of its map, whatever the key is called."""
+def payload_of(log: DataFrame) -> Column:
+    """An event's amount or offer id: the first value of its map, whatever the key is called.
+
+    For sources that do not keep the order of keys, ``spark.offerloom.payloadKeys`` lists the keys
+    to try instead, such as ``amount,offer_id``.
+    """
+    if keys := log.sparkSession.conf.get(PAYLOAD_KEYS_SETTING, ""):
+        return F.coalesce(*(F.try_element_at("value", F.lit(key)) for key in keys.split(",")))
     return F.expr("get(map_values(value), 0)")
 
 
@@ -37,14 +45,14 @@ def count_kind(kind: str) -> Column:
     return F.count_if(is_kind(kind))
 
 
-def _requirements() -> dict[str, Column]:
+def _requirements(payload: Column) -> dict[str, Column]:
     """What a valid event satisfies, by the reason reported when it does not."""
     return {
         "missing person": F.col("person").isNotNull(),
         "unknown event kind": is_kind(TRANSACTION, *OFFER_EVENTS),
         "missing or negative time": F.col("time") >= 0,
-        "missing payload": payload().isNotNull(),
-        "malformed amount": ~is_kind(TRANSACTION) | payload().rlike(AMOUNT_PATTERN),
+        "missing payload": payload.isNotNull(),
+        "malformed amount": ~is_kind(TRANSACTION) | payload.rlike(AMOUNT_PATTERN),
     }
 
 
@@ -56,35 +64,36 @@ def valid_events(log: DataFrame) -> DataFrame:
     """
     if "batch_no" not in log.columns:
         log = log.withColumn("batch_no", F.lit(None).cast("int"))
-    return log.where(reduce(and_, _requirements().values())).select(
+    payload = payload_of(log)
+    return log.where(reduce(and_, _requirements(payload).values())).select(
         F.col("person").alias("customer_id"),
         "event",
         "time",
-        payload().alias("payload"),
-        F.when(~is_kind(TRANSACTION), payload()).alias("offer_id"),
-        F.when(is_kind(TRANSACTION), to_cents(payload())).alias("amount_cents"),
+        payload.alias("payload"),
+        F.when(~is_kind(TRANSACTION), payload).alias("offer_id"),
+        F.when(is_kind(TRANSACTION), to_cents(payload)).alias("amount_cents"),
         "batch_no",
     )
 
 
 def invalid_events(log: DataFrame) -> DataFrame:
     """The rows that :func:`valid_events` leaves out, unchanged, with the first ``reason``."""
-    failures = [
-        F.when(~holds.eqNullSafe(True), reason) for reason, holds in _requirements().items()
-    ]
+    requirements = _requirements(payload_of(log)).items()
+    failures = [F.when(~holds.eqNullSafe(True), reason) for reason, holds in requirements]
     return log.withColumn("reason", F.coalesce(*failures)).where(F.col("reason").isNotNull())
 
 
 def flatten_events(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type each payload as an offer id or an amount, without judging or dropping any row."""
-    is_amount = is_kind(TRANSACTION) & payload().rlike(JSON_NUMBER_PATTERN)
+    payload = payload_of(records)
+    is_amount = is_kind(TRANSACTION) & payload.rlike(JSON_NUMBER_PATTERN)
     return records.select(
         *keep,
         F.col("person").alias("customer_id"),
         "event",
         "time",
-        F.when(is_kind(*OFFER_EVENTS), payload()).alias("offer_id"),
-        F.when(is_amount, payload().try_cast("double")).alias("transaction_amount"),
+        F.when(is_kind(*OFFER_EVENTS), payload).alias("offer_id"),
+        F.when(is_amount, payload.try_cast("double")).alias("transaction_amount"),
     )
 
 

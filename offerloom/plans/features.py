@@ -1,18 +1,27 @@
 """Jobs that build the customer feature table, its parts, and its model-ready forms."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from offerloom.ml.preprocessing import ConstantColumnDropper, DemographicImputer, Standardizer
+from pyspark.sql import functions as F
+
+from offerloom.ml.preprocessing import (
+    CategoryEncoder,
+    ConstantColumnDropper,
+    DemographicImputer,
+    Standardizer,
+)
 from offerloom.operators import customers
+from offerloom.operators import feature_history as history
 from offerloom.operators.customers import FEATURES, TRAIN, in_split
 from offerloom.operators.profiling import column_constancy
 from offerloom.plans import stages
 from offerloom.plans.campaign import Campaign
 from offerloom.session import run_concurrently
-from offerloom.sources.outputs import OutputFolder
+from offerloom.sources.outputs import PARQUET, OutputFolder
 from offerloom.sources.schemas import IMPUTATION_FLAGS
 from offerloom.sources.storage import materialize
 
+_CATEGORIES = "gender,age_quantile_label,income_quantile_label,days_reg_quantile_label,join_month"
+
 
 def customer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -32,6 +41,38 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Campaign(spark, data_dir).encoded
 
 
+def fit_category_encoders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: str = _CATEGORIES
+) -> DataFrame:
+    """Learn ordinal and one-hot codes from the train customers, and apply them to all members.
+
+    ``columns`` lists demographic columns by commas; ``join_month`` is the month of registration.
+    Categories that only test customers have get no code, and are stored as ``unseen_categories``.
+    """
+    members = Campaign(spark, data_dir).demographics.replace("O", customers.MISSING, "gender")
+    members = members.withColumn("join_month", F.date_format("date_registered", "yyyy-MM"))
+    encoder = CategoryEncoder(inputCols=list(dict.fromkeys(columns.split(","))))
+    encoded = encoder.fit(members.where(in_split(TRAIN))).as_rows(members, "customer_id", "split")
+    unseen = encoded.where("category IS NOT NULL AND code IS NULL")
+    counts = unseen.groupBy("column_name", "category").count()
+    OutputFolder(spark, output_dir).write("unseen_categories", counts)
+    return encoded
+
+
+def feature_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each member's behaviour features as of every hour in which they had an event.
+
+    ``receipts_with_history`` has each labelled receipt with what was known before it. Unlike the
+    lifetime features, that cannot contain the label.
+    """
+    campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
+    rows = history.feature_history(campaign.customers, campaign.ledger, campaign.offers)
+    stored = out.publish("feature_history", rows, PARQUET)
+    receipts = history.with_features_before(campaign.labels, stored)
+    out.write("receipts_with_history", receipts, PARQUET)
+    return stored
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the encoded features to the train customers' zero mean and unit deviation."""
     encoded = materialize(Campaign(spark, data_dir).encoded)

@@ -2,17 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.operators import attribution, engagement, funnel, payoff
+from offerloom.operators import attribution, engagement, funnel, payoff, reconciliation, retention
 from offerloom.plans import stages
 from offerloom.plans.campaign import Campaign
 from offerloom.sources.outputs import OutputFolder
+from offerloom.sources.storage import materialize
 
 
 def transaction_engagement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    expiry_tolerance: int | None = None,
 ) -> DataFrame:
-    """Build the engagement mart: each purchase with the offers, receipts and views behind it."""
-    return stages.export_engagement_mart(Campaign(spark, data_dir), OutputFolder(spark, output_dir))
+    """Build the engagement mart: each purchase with the offers, receipts and views behind it.
+
+    With ``expiry_tolerance``, a receipt explains completions only up to that many hours after it
+    has expired.
+    """
+    campaign = Campaign(spark, data_dir)
+    if expiry_tolerance is not None:
+        kept = attribution.without_expired(campaign.completions, campaign.offers, expiry_tolerance)
+        campaign = campaign.replacing(completions=kept)
+    return stages.export_engagement_mart(campaign, OutputFolder(spark, output_dir))
 
 
 def engagement_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +71,24 @@ def offer_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_rewards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay spend against each offer's terms, and store the rewards that are owed or unearned."""
+    campaign = Campaign(spark, data_dir)
+    hours = campaign.offer_hours, campaign.purchase_hours
+    judged = materialize(reconciliation.reconcile_rewards(*hours, campaign.offers))
+    OutputFolder(spark, output_dir).write("reward_corrections", judged.where("reward_owed != 0"))
+    return judged
+
+
+def purchase_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how soon customers buy again, after purchases with and without a completed offer."""
+    campaign = Campaign(spark, data_dir)
+    waits = retention.visit_waits(campaign.events, campaign.last_hour or 0)
+    return retention.kaplan_meier(waits, ["segment"])
+
+
 def offer_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the funnel mart: each offer's view and completion rates, and spend per completer."""
     return stages.build_funnel_mart(Campaign(spark, data_dir), OutputFolder(spark, output_dir))
