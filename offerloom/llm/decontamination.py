@@ -20,7 +20,7 @@ from offerloom.llm.frames import store, text_bytes
 from offerloom.llm.tasks import with_batches
 
 WINDOW_WORDS = 10
-MAX_BENCHMARK_WORDS = 5_000_000
+MAX_BENCHMARK_WORDS = 2_500_000
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

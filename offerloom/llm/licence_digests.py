@@ -10,8 +10,8 @@ WHOLE_TEXTS = {
     "CC0-1.0": "adf75bc38a3fbbdcbadda90b262623acbb176db40d4de0538e4bddaa4c7f8d2a",
     "GFDL-1.2-only": "c015dc0a33d4b0c9904c69fb6954d48550fa3a94f315fa7f95f494ff6b782e11",
     "GFDL-1.3-only": "c2d8b161b9235157a9ce82efc229c1d6c6b617124b59302604bfa3aa1ee9a038",
-    "GPL-1.0-only": "ab36695684ff8c1b1fef307018754fb7b983ff498e89e80807e4ff1c03221d63",
-    "GPL-2.0-only": "d97641ccc1e81a2f5961a8c35aec9a1950430dc163f990e2fc2450129b2fb54e",
+    "GPL-1.0-only": "a0737d07aa5d65d69960713cd377fb87a6d3084d9cfdc8771481ebd0e7c337c7",
+    "GPL-2.0-only": "1c61d65693fe62587f462f12a4d05e4a37d1a95270434cf99d6e9dced934c7eb",
     "GPL-3.0-only": "a383c0044b0c66d859510ca40c77bdd96b5be88e92a1ced2a0f7e480c7a8bef4",
     "LGPL-2.0-only": "bbb8d829218fb3b51ec52e10d7e9a35b86fef35ae8bd4ef9005b174537d86f6f",
     "LGPL-2.1-only": "929b07b9115512566ed078c110dbc1b657437a0ab47619a11570c098f330ef86",
@@ -37,8 +37,8 @@ OUTLINES = {
     "CC0-1.0": ("creative commons legal code cc0 1 0 univ", [6683]),
     "GFDL-1.2-only": ("gnu free documentation license version 1", [19560]),
     "GFDL-1.3-only": ("gnu free documentation license version 1", [21979]),
-    "GPL-1.0-only": ("gnu general public license version 1 feb", [11702, 9384]),
-    "GPL-2.0-only": ("gnu general public license version 2 jun", [16993, 14391]),
+    "GPL-1.0-only": ("gnu general public license version 1 feb", [11722, 9384]),
+    "GPL-2.0-only": ("gnu general public license version 2 jun", [17013, 14391]),
     "GPL-3.0-only": ("gnu general public license version 3 29 ", [33308, 30902]),
     "LGPL-2.0-only": ("gnu library general public license versi", [24070, 22217]),
     "LGPL-2.1-only": ("gnu lesser general public license versio", [25155, 23303]),

@@ -103,11 +103,12 @@ _NOTICE = re.compile(
     re.MULTILINE,
 )
 _NOTICE_HINTS = ("opyright", "OPYRIGHT", "©", "(c)", "(C)")
-_TOKEN = re.compile(r"(\s*)(\S+)")
+_TOKEN = re.compile(r"(\s*)(\S{1,200})")
 _ADDRESS = re.compile(r"@|://|\w\.[a-z]{2}")
 _SENTENCE_END = re.compile(r"(?<!\b[A-Z])(?<!\b(?:Jr|St|Co))(?<!\d)[.!;][^\w,]*$")
 _NAME_GOES_ON = re.compile(r"(?<=[,&])|(?<= and)|\s[\s#*/;%-]*(?:and |[<&]|\(?http)")
-_MAX_PLAIN_WORDS = 3
+_MAX_PLAIN_WORDS = 1
+_MAX_NOTICE_CHARS = 400
 
 
 def _words(text: str) -> list[str]:
@@ -122,6 +123,7 @@ def _notice_end(text: str, position: int) -> int:
     come first, it is before the line or the capital that opens those.
     """
     fallback, is_first_line, plain_words = None, True, 0
+    farthest = position + _MAX_NOTICE_CHARS
     while token := _TOKEN.match(text, position):
         gap, spelled = token.groups()
         if gap.count("\n") > 1 or spelled == "Copyright":
@@ -136,7 +138,7 @@ def _notice_end(text: str, position: int) -> int:
         is_plain = spelled.islower() and not NAME_WORDS.issuperset(words)
         plain_words += is_plain and not _is_placeholder(text, token.start(2))
         is_prose = plain_words > _MAX_PLAIN_WORDS or (is_plain and not is_first_line)
-        if is_prose or TERM_WORDS.intersection(words):
+        if is_prose or TERM_WORDS.intersection(words) or token.end() > farthest:
             return fallback
         position = token.end()
         if _SENTENCE_END.search(spelled) and not _NAME_GOES_ON.match(text, position):
