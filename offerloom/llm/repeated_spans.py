@@ -5,82 +5,100 @@ worked out only as deep as the shortest repeat and only where a repeat can be:
 
 1. Every text is cut into phrases. A string of ``min_bytes`` holds the trigger that closes the
    phrase in which it starts, so nothing repeats from a phrase whose trigger occurs in one place.
-2. The other phrases are listed with the parse that follows them. Equal entries are counted and
-   kept once, so a passage costs the same however many documents share it.
-3. Equal phrase suffixes end in the same trigger, so the corpus order falls apart by trigger.
-   Each task combines the suffix arrays of its part of the dictionary and of the parse, and
-   compares neighbours in the resulting order.
-
-Each step reports the starts that it has proved unique, because those have one place to report to.
-All other starts are repeats, and no list of the places of a frequent passage is ever made.
+2. The other phrases are listed with the parse that follows them.
+3. Tasks combine the suffix arrays of their parts of the dictionary and of the parse, and report
+   the strings that differ from their neighbours (see :mod:`offerloom.llm.suffix_buckets`).
+4. All other strings are repeats, and are cut out of the texts by built-in functions.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from offerloom.llm.frames import DIGEST, digest, store, text_bytes, unused_name
-from offerloom.llm.prefix_free import ParseSuffixArray, corpus_order, find_triggers
+from offerloom.llm import byte_ranges
+from offerloom.llm.byte_ranges import START_SHIFT, end_of, gaps, packed, start_of
+from offerloom.llm.frames import (
+    DIGEST,
+    computed_once,
+    digest,
+    store,
+    store_outcome,
+    text_bytes,
+    unused_name,
+)
+from offerloom.llm.prefix_free import find_triggers
 from offerloom.llm.salting import look_up_texts
-from offerloom.llm.tasks import map_buckets, map_partitions, map_slices, slices, with_computed
-from offerloom.operators.joins import broadcast_if_small
+from offerloom.llm.suffix_buckets import ENTRY_COLUMNS, MAX_BUCKET, sortable_entries, unique_starts
+from offerloom.llm.tasks import map_partitions, map_slices, slices
 
 MIN_REPEAT_BYTES = 400
 MIN_PASSAGE_WORDS = 51
-MAX_TRIGGER_ENTRIES = 500
 
 _ENTRIES_PER_BATCH = 10_000
-_SUFFIXES_PER_SORT = 40_000
 
-# A run of starts is one long: the first start times _RUN, plus the last start.
-_RUN = 1 << 32
-_PLACE = [*DIGEST, "run"]
-_PLACE_COLUMNS = ", ".join(f"{name} long" for name in _PLACE)
 
-
-def _phrase_runs(text: bytes, min_bytes: int) -> np.ndarray:
-    """For each phrase in which a whole string starts: its starts, up to its closing trigger."""
-    last = find_triggers(text, min_bytes // 2)
-    first = np.concatenate([[0], last + 1])[:-1]
-    return (first * _RUN + last)[first <= len(text) - min_bytes]
+def _phrases(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first start and the closing trigger of each phrase in which a whole string starts."""
+    closing = find_triggers(text, min_bytes // 2)
+    first = np.concatenate([[0], closing + 1])[:-1]
+    n_phrases = np.searchsorted(first, len(text) - min_bytes, "right")
+    return first[:n_phrases], closing[:n_phrases]
 
 
 def _parse(batch: pa.RecordBatch, min_bytes: int) -> list:
-    window, runs, triggers = min_bytes // 2, [], []
+    window, starts, triggers = min_bytes // 2, [], []
     for text in batch["text"].to_pylist():
-        runs.append(_phrase_runs(text, min_bytes))
-        triggers += [xxh3_64_intdigest(text[at : at + window]) for at in (runs[-1] % _RUN).tolist()]
-    row = np.repeat(np.arange(len(runs)), list(map(len, runs)))
+        first, closing = _phrases(text, min_bytes)
+        starts.append((first << START_SHIFT) + np.minimum(closing, len(text) - min_bytes) + 1)
+        triggers += [xxh3_64_intdigest(text[at : at + window]) for at in closing.tolist()]
+    row = np.repeat(np.arange(len(starts)), list(map(len, starts)))
     hashes = np.array(triggers, np.uint64).view(np.int64)
-    return [hashes, *(batch[name].take(row) for name in DIGEST), np.concatenate(runs)]
+    return [hashes, *(batch[name].take(row) for name in DIGEST), np.concatenate(starts)]
 
 
-def _private_phrases(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per distinct text, the runs of the phrases whose trigger is found at no other place."""
-    parse = partial(_parse, min_bytes=min_bytes)
-    phrases = map_slices(texts, parse, f"trigger long, {_PLACE_COLUMNS}")
-    one_place = " AND ".join(f"min({name}) = max({name})" for name in _PLACE)
+def shared_starts(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The texts that have copies or share a trigger: their ``count``, and the ``shared`` starts."""
+    texts = docs.select(text_bytes().alias("text"), *digest(text_bytes()))
+    place = [*DIGEST, "starts"]
+    phrases = map_slices(
+        texts.where(F.length("text") >= min_bytes),
+        partial(_parse, min_bytes=min_bytes),
+        ", ".join(f"{name} long" for name in ("trigger", *place)),
+    )
+    one_place = " AND ".join(f"min({name}) = max({name})" for name in place)
     triggers = phrases.groupBy("trigger").agg(
-        F.expr(one_place).alias("private"), *(F.min(name).alias(name) for name in _PLACE)
+        F.expr(one_place).alias("private"), *(F.min(name).alias(name) for name in place)
     )
-    return triggers.where("private").groupBy(DIGEST).agg(F.collect_list("run").alias("runs"))
-
-
-def _spell_out(batches, min_bytes: int):
-    window, entries = min_bytes // 2, []
+    n_starts = F.greatest(F.length("text") - min_bytes + 1, F.lit(0))
+    rows = texts.select(*DIGEST, n_starts.alias("n_starts"))
+    per_text = triggers.where("private").unionByName(rows, allowMissingColumns=True).groupBy(DIGEST)
+    return per_text.agg(
+        F.count("n_starts").alias("count"),
+        F.max("n_starts").alias("n_starts"),
+        gaps(F.collect_list("starts"), F.max("n_starts")).alias("shared"),
+    ).where("count > 1 OR size(shared) > 0")
+
+
+def _entries_of(text: bytes, shared: Sequence[int], min_bytes: int) -> Iterator[tuple]:
+    """Each phrase in the ranges of ``shared`` starts. Only those stretches are parsed again."""
+    for start, end in (divmod(starts, 1 << START_SHIFT) for starts in shared):
+        edges = _phrases(text[start : end + min_bytes - 1], min_bytes)
+        for first, closing in zip(*((edge + start).tolist() for edge in edges)):
+            yield text[first:closing], text[closing : closing + min_bytes], first
+
+
+def _spell_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[Sequence]:
+    entries = []
     for batch in (part for whole in batches for part in slices(whole)):
-        for text, high, low, private in zip(*(column.to_pylist() for column in batch.columns)):
-            for run in sorted(set(_phrase_runs(text, min_bytes).tolist()) - set(private or ())):
-                first, last = divmod(run, _RUN)
-                ahead = text[last : last + min_bytes]
-                trigger = xxh3_64_intdigest(ahead[:window]) >> 1
-                entries.append((trigger, text[first:last], ahead, high, low, run))
+        for text, shared, *identity in zip(*(column.to_pylist() for column in batch.columns)):
+            for lead, ahead, start in _entries_of(text, shared, min_bytes):
+                trigger = xxh3_64_intdigest(ahead[: min_bytes // 2]) >> 1
+                entries.append((trigger, lead, ahead, *identity, start))
                 if len(entries) == _ENTRIES_PER_BATCH:
                     yield zip(*entries)
                     entries = []
@@ -88,128 +106,61 @@ def _spell_out(batches, min_bytes: int):
         yield zip(*entries)
 
 
-def _shared_entries(texts: DataFrame, private: DataFrame, min_bytes: int) -> DataFrame:
-    """The distinct pairs of a phrase that is not private and the parse after it.
+def shared_phrases(docs: DataFrame, shared: DataFrame, min_bytes: int) -> DataFrame:
+    """An entry for each phrase in the :func:`shared_starts` of each distinct text."""
+    texts = docs.select(text_bytes().alias("text"), *digest(text_bytes())).dropDuplicates(DIGEST)
+    sharing = texts.join(shared.where("size(shared) > 0"), DIGEST).select("text", "shared", *DIGEST)
+    return map_partitions(sharing, partial(_spell_out, min_bytes=min_bytes), ENTRY_COLUMNS)
 
-    ``lead`` is the phrase before its closing trigger, and ``ahead`` spells the parse from that
-    trigger on. The place means something only for an entry with one occurrence.
-    """
-    distinct = texts.dropDuplicates(DIGEST).join(private, DIGEST, "left")
-    occurrences = map_partitions(
-        distinct.select("text", *DIGEST, "runs"),
-        partial(_spell_out, min_bytes=min_bytes),
-        f"trigger long, lead binary, ahead binary, {_PLACE_COLUMNS}",
-    )
-    return occurrences.groupBy("trigger", "lead", "ahead").agg(
-        F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in _PLACE)
-    )
 
+def _repeats(docs: DataFrame, min_bytes: int, max_bucket: int) -> DataFrame:
+    """For the texts with any: the longest ranges of bytes in which every string is repeated."""
+    shared = store(shared_starts(docs, min_bytes))
+    entries = sortable_entries(shared_phrases(docs, shared, min_bytes), min_bytes, max_bucket)
+    unique = unique_starts(entries, min_bytes).groupBy(DIGEST).agg(F.collect_list("starts"))
+    judged = shared.join(unique.toDF(*DIGEST, "unique"), DIGEST, "left")
 
-def _repeated_starts(leads: list[bytes], aheads: list[bytes], min_bytes: int) -> np.ndarray:
-    """For each entry and offset in its phrase, whether another entry has the same string."""
-    window = min_bytes // 2
-    repeated = np.zeros((len(leads), window), bool)
-    parse = ParseSuffixArray(aheads, window)
-    lead_bytes = np.fromiter(map(len, leads), np.int64, len(leads))
-
-    # A later start would need more of the parse than this entry shares with any other.
-    open_starts = lead_bytes + parse.longest_match - min_bytes + 1
-    phrase, offset = np.nonzero(np.arange(window) < open_starts[:, None])
-    if len(phrase):
-        phrases = [lead + ahead[:window] for lead, ahead in zip(leads, aheads)]
-        order, same_suffix = corpus_order(phrases, parse, phrase, offset)
-        left, right = order[:-1][same_suffix], order[1:][same_suffix]
-        to_trigger = lead_bytes[phrase[left]] - offset[left]
-        equal = to_trigger + parse.common_prefix(phrase[left], phrase[right]) >= min_bytes
-        found = np.r_[left[equal], right[equal]]
-        repeated[phrase[found], offset[found]] = True
-    return repeated
-
-
-def _unique_by_order(batch: pa.RecordBatch, min_bytes: int) -> list:
-    leads, aheads = batch["lead"].to_pylist(), batch["ahead"].to_pylist()
-    n_starts = pc.binary_length(batch["lead"]).to_numpy() + 1
-
-    # Sort a few triggers at a time, to bound the memory of the suffixes.
-    borders = np.unique(batch["trigger"].to_numpy(), return_index=True)[1]
-    sort_number = np.cumsum(n_starts)[borders] // _SUFFIXES_PER_SORT
-    cuts = [*borders[np.unique(sort_number, return_index=True)[1]], len(leads)]
-    repeated = np.concatenate(
-        [_repeated_starts(leads[a:b], aheads[a:b], min_bytes) for a, b in zip(cuts, cuts[1:])]
-    )
+    n_starts, nothing = F.col("n_starts"), F.array().cast("array<long>")
+    own = F.concat(gaps(F.col("shared"), n_starts), F.coalesce("unique", nothing))
+    repeated = gaps(F.when(F.col("count") == 1, own).otherwise(nothing), n_starts)
+    covered = F.transform(repeated, lambda at: packed(start_of(at), end_of(at) + min_bytes - 1))
+    return judged.select(*DIGEST, "count", covered.alias(f"repeats_{min_bytes}"))
 
-    unique = ~repeated & (np.arange(repeated.shape[1]) < n_starts[:, None])
-    unique[batch["occurrences"].to_numpy() > 1] = False
-    row, edge = np.nonzero(np.diff(unique, axis=1, prepend=False, append=False))
-    first = batch["run"].to_numpy()[row[::2]] // _RUN
-    runs = (first + edge[::2]) * _RUN + first + edge[1::2] - 1
-    return [*(batch[name].take(row[::2]) for name in DIGEST), runs]
 
+def _with_repeats(docs: DataFrame, name: str, sizes: set[int], max_bucket: int) -> DataFrame:
+    """Add the struct ``name`` of a text's :func:`_repeats` for each of ``sizes``, in one join."""
+    if min(sizes) < 4:
+        raise ValueError("A repeat must have at least 4 bytes")
+    searches = (partial(_repeats, docs, size, max_bucket) for size in sorted(sizes))
+    tables = [store_outcome(docs.sparkSession, search) for search in searches]
+    combined = reduce(lambda one, other: one.join(other, [*DIGEST, "count"], "full"), tables)
+    return look_up_texts(docs, combined, tables[0], name)
 
-def _unique_by_counting(entries: DataFrame, min_bytes: int) -> DataFrame:
-    """The unique starts of entries whose trigger is too crowded for one task to sort.
 
-    Their suffixes are spread over all tasks by the whole string that each starts with.
-    """
-    offsets = f"sequence(0, length(lead) + length(ahead) - {min_bytes})"
-    suffixes = entries.withColumn("offset", F.explode(F.expr(offsets))).select(
-        *DIGEST,
-        "occurrences",
-        F.expr(f"(run DIV {_RUN} + offset) * {_RUN + 1}").alias("run"),
-        F.expr(f"substring(concat(lead, ahead), offset + 1, {min_bytes})").alias("string"),
-    )
-    identity = [part.alias(f"string_{n}") for n, part in enumerate(digest(F.col("string")))]
-    counted = suffixes.groupBy(identity).agg(
-        F.sum("occurrences").alias("occurrences"), *(F.min(name).alias(name) for name in _PLACE)
-    )
-    return counted.where("occurrences = 1").select(_PLACE)
+def _repeats_in(name: str, size: int) -> Column:
+    return F.coalesce(F.col(name)[f"repeats_{size}"], F.array().cast("array<long>"))
 
 
-def _unique_starts(docs: DataFrame, min_bytes: int, max_trigger_entries: int) -> DataFrame:
-    """Per distinct text: its ``count``, and the ``runs`` of starts that no other place has."""
-    texts = docs.select(text_bytes().alias("text"), *digest(text_bytes()))
-    texts = texts.where(F.length("text") >= min_bytes)
-    private = store(_private_phrases(texts, min_bytes))
-    entries = store(_shared_entries(texts, private, min_bytes))
-
-    sizes = entries.groupBy("trigger").count()
-    crowded = broadcast_if_small(store(sizes.where(F.col("count") > max_trigger_entries)))
-    sorted_out = map_buckets(
-        entries.join(crowded, "trigger", "left_anti"),
-        "trigger",
-        partial(_unique_by_order, min_bytes=min_bytes),
-        _PLACE_COLUMNS,
-    ).unionByName(_unique_by_counting(entries.join(crowded, "trigger", "left_semi"), min_bytes))
-
-    findings = private.unionByName(sorted_out.select(*DIGEST, F.array("run").alias("runs")))
-    copies = docs.select(*digest(text_bytes()), F.lit(1).alias("count"))
-    return (
-        findings.unionByName(copies, allowMissingColumns=True)
-        .groupBy(DIGEST)
-        .agg(F.flatten(F.collect_list("runs")).alias("runs"), F.sum("count").alias("count"))
-    )
+def _passage_seed(min_words: int, min_bytes: int) -> int:
+    """The fewest bytes that a passage can take: one for each word and each gap."""
+    return min(2 * min_words - 1, min_bytes)
 
 
-def _cut(text: bytes, unique_runs: list[int] | None, min_bytes: int, qualifies: Callable) -> tuple:
-    n_starts, spans, start = len(text) - min_bytes + 1, [], 0
-    for first, last in [*(divmod(run, _RUN) for run in sorted(unique_runs or ())), (n_starts, 0)]:
-        stop = min(first, n_starts)
-        if start < stop and qualifies(text[start : stop - 1 + min_bytes]):
-            if spans and start <= spans[-1][1]:
-                start = spans.pop()[0]
-            spans.append((start, stop - 1 + min_bytes))
-        start = last + 1
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    kept = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-    shortened = "".join(part.decode(errors="ignore") for part in kept) if spans else None
-    return spans, b"".join(kept), shortened
+def _passages_in(name: str, min_words: int, min_bytes: int) -> Column:
+    def is_long(text: Column, repeat: Column) -> Column:
+        passage = byte_ranges.bytes_in(text, repeat).cast("string")
+        n_words = F.regexp_count(passage, F.lit(r"[^\x20\x09-\x0D]+"))
+        return (end_of(repeat) - start_of(repeat) >= min_bytes) | (n_words >= min_words)
+
+    repeats = _repeats_in(name, _passage_seed(min_words, min_bytes))
+    return computed_once(text_bytes(), lambda text: F.filter(repeats, lambda at: is_long(text, at)))
 
 
 def find_repeated_spans(
     docs: DataFrame,
     min_bytes: int = MIN_REPEAT_BYTES,
-    max_trigger_entries: int = MAX_TRIGGER_ENTRIES,
-    qualifies: Callable[[bytes], bool] = bool,
+    max_bucket: int = MAX_BUCKET,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeated_spans``, as half-open ranges of UTF-8 bytes, and the other ``kept_bytes``.
 
@@ -218,44 +169,52 @@ def find_repeated_spans(
     occurrence goes, so there are no ties, and rows that repeat a text lose all of it. Null, empty
     and shorter texts have no spans. No column but ``text`` is read.
 
-    ``shortened_text`` is what is left in whole characters, or null if nothing was removed.
-    ``max_trigger_entries`` bounds what one task sorts for one trigger. It changes no result.
-    ``qualifies`` can spare a repeat: it gets each longest passage whose strings are all repeated.
+    With ``min_words``, ``passage_spans`` is what :func:`remove_repeated_passages` would cut.
+    ``max_bucket`` bounds how many phrases are sorted together. It changes no result.
     """
-    if min_bytes < 4:
-        raise ValueError("min_bytes must be at least 4")
-    found = unused_name()
-    unique = store(_unique_starts(docs, min_bytes, max_trigger_entries))
-    single = unique.where(F.col("count") == 1)
-    return with_computed(
-        look_up_texts(docs, single, unique, found),
-        [text_bytes(), F.col(found)["runs"]],
-        partial(_cut, min_bytes=min_bytes, qualifies=qualifies),
-        "repeated_spans array<struct<start: long, end: long>>, kept_bytes binary, "
-        "shortened_text string",
-    ).drop(found)
+    found, n_bytes = unused_name(), F.length(text_bytes())
+    kept, sizes = gaps(_repeats_in(found, min_bytes), n_bytes), {min_bytes}
+    results = {
+        "repeated_spans": byte_ranges.unpacked(gaps(kept, n_bytes)),
+        "kept_bytes": byte_ranges.joined_parts(text_bytes(), kept),
+    }
+    if min_words is not None:
+        outside = gaps(_passages_in(found, min_words, min_bytes), n_bytes)
+        results["passage_spans"] = byte_ranges.unpacked(gaps(outside, n_bytes))
+        sizes.add(_passage_seed(min_words, min_bytes))
+    return _with_repeats(docs, found, sizes, max_bucket).withColumns(results).drop(found)
+
+
+def _without(docs: DataFrame, spans: Column) -> DataFrame:
+    """Cut ``spans`` out of each text that has any, and drop it if only white space is left."""
+
+    def remains(cuts: Column) -> Column:
+        kept = gaps(cuts, F.length(text_bytes()))
+        rest = byte_ranges.joined_parts(text_bytes(), kept, whole_characters=True).cast("string")
+        worded = F.filter(F.array(rest), lambda text: text.rlike(r"\S"))
+        return F.when(F.size(cuts) > 0, worded).otherwise(F.array("text"))
+
+    return docs.withColumn("text", F.explode(computed_once(spans, remains)))
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, **options
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
     """The documents with the spans of :func:`find_repeated_spans` cut out of ``text``.
 
     A character that a span cuts in two goes with it, and so does a document of which only white
     space is left. Documents without a span stay as they are, null texts included.
     """
-    packed = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    shortened = F.col("shortened_text")
-    return (
-        find_repeated_spans(packed, min_bytes, **options)
-        .where(shortened.isNull() | shortened.rlike(r"\S"))
-        .select(F.col("row").withField("text", F.coalesce(shortened, "text")).alias("row"))
-        .select("row.*")
-    )
+    found = unused_name()
+    searched = _with_repeats(docs, found, {min_bytes}, max_bucket)
+    return _without(searched, _repeats_in(found, min_bytes)).drop(found)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS, min_bytes: int = MIN_REPEAT_BYTES
+    docs: DataFrame,
+    min_words: int = MIN_PASSAGE_WORDS,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    max_bucket: int = MAX_BUCKET,
 ) -> DataFrame:
     """:func:`remove_repeated_spans` for passages that are long in either words or bytes.
 
@@ -264,8 +223,6 @@ def remove_repeated_passages(
     each word and each gap, and an unbroken run of them goes if it has ``min_words`` or
     ``min_bytes``. Words are split at ASCII white space, and one that is cut by the edge counts.
     """
-
-    def is_long(passage: bytes) -> bool:
-        return len(passage) >= min_bytes or len(passage.split()) >= min_words
-
-    return remove_repeated_spans(docs, min(2 * min_words - 1, min_bytes), qualifies=is_long)
+    found = unused_name()
+    searched = _with_repeats(docs, found, {_passage_seed(min_words, min_bytes)}, max_bucket)
+    return _without(searched, _passages_in(found, min_words, min_bytes)).drop(found)
