@@ -31,6 +31,15 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+# What exact_duplicate_groups returns, in DuckDB's SQL, for a table with distinct ids.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = min(doc_id) OVER copies AS kept, sha256(text) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
+      FROM documents)
+WINDOW copies AS (PARTITION BY text)
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
@@ -102,14 +111,22 @@ def hidden_markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs twice out of the documents."""
-    n_bytes = F.length(text_bytes()).cast("long")
-    return repeated_spans.find_repeated_spans(_documents(spark, data_dir)).select(
+    """Cut every string of 400 bytes that occurs twice out of the documents.
+
+    Fifty words can take fewer bytes than that. So ``n_passage_bytes`` and ``has_repeat`` report
+    what the pipeline cuts, which is also every repeat of over fifty words.
+    """
+    docs, n_bytes = _documents(spark, data_dir), F.length(text_bytes()).cast("long")
+    found = repeated_spans.find_repeated_spans(docs, min_words=repeated_spans.MIN_PASSAGE_WORDS)
+    in_passages = "aggregate(passage_spans, 0L, (total, span) -> total + span.end - span.start)"
+    return found.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.expr(in_passages).alias("n_passage_bytes"),
+        (F.size("passage_spans") > 0).alias("has_repeat"),
     )
 
 

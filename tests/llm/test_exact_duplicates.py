@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,13 @@ def test_the_report_matches_brute_force(spark, corpus_dir, corpus_rows):
     assert_rows(jobs.exact_duplicate_groups(spark, corpus_dir), brute_force(corpus_rows))
 
 
+def test_the_report_matches_its_sql(spark, medium_data):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{medium_data}/documents.parquet").create_view("documents")
+        expected = connection.sql(jobs.EXACT_DUPLICATE_GROUPS_SQL).fetchall()
+    assert_rows(jobs.exact_duplicate_groups(spark, medium_data), expected)
+
+
 @pytest.mark.parametrize("ranks, fan_in, run_entries", [(1, 8, 10**6), (13, 2, 5), (65, 8, 100)])
 def test_the_shape_of_the_tree_changes_nothing(spark, ranks, fan_in, run_entries):
     rows = crowd(3000) + odd_rows()

@@ -11,12 +11,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from offerloom.llm import jobs
+from offerloom.llm.frames import store
 from offerloom.llm.prefix_free import ParseSuffixArray, corpus_order, find_triggers
 from offerloom.llm.repeated_spans import (
     find_repeated_spans,
     remove_repeated_passages,
     remove_repeated_spans,
+    shared_phrases,
+    shared_starts,
 )
+from offerloom.llm.suffix_buckets import MAX_BUCKET, sortable_entries
 from tests import support
 from tests.llm.corpora import documents, prose, sha256_hex
 from tests.support import assert_rows
@@ -71,17 +75,69 @@ def test_dictionary_and_parse_combine_into_the_true_suffix_order(texts, window):
     assert [spelled[at] for at in order] == sorted(spelled)
 
 
+def brute_force_passages(texts: list[str | None]) -> list[set[int]]:
+    """The offsets in unbroken runs of 101-byte repeats that have 51 words or 400 bytes."""
+    spelled = [(text or "").encode() for text in texts]
+    strings = [[hash(text[at : at + 101]) for at in range(len(text) - 100)] for text in spelled]
+    counts, results = Counter(string for own in strings for string in own), []
+    for text, own in zip(spelled, strings):
+        runs = re.finditer(b"\1+", bytes(counts[string] > 1 for string in own))
+        passages = [(run.start(), run.end() + 100) for run in runs]
+        long = [(a, b) for a, b in passages if b - a >= 400 or len(text[a:b].split()) > 50]
+        results.append({at for passage in long for at in range(*passage)})
+    return results
+
+
 def test_the_report_matches_brute_force(spark, corpus_dir, corpus_rows):
-    expected = []
-    results = brute_force([text for _, text in corpus_rows], 400)
-    for (doc_id, text), (spans, kept) in zip(corpus_rows, results):
+    expected, texts = [], [text for _, text in corpus_rows]
+    results = zip(corpus_rows, brute_force(texts, 400), brute_force_passages(texts))
+    for (doc_id, text), (spans, kept), passages in results:
         size = len((text or "").encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), sha256_hex(kept)))
+        removal = size, size - len(kept), len(spans), sha256_hex(kept)
+        expected.append((doc_id, *removal, len(passages), bool(passages)))
     assert_rows(jobs.repeated_span_removal(spark, corpus_dir), expected)
 
 
+def test_passages_cover_every_repeat_of_51_words_and_some_that_400_bytes_miss(spark, medium_data):
+    docs = spark.read.parquet(f"{medium_data}/documents.parquet")
+    rows, windows = find_repeated_spans(docs, min_words=51).collect(), []
+    for row in rows:
+        text = row.text.encode()
+        words = [word.span() for word in re.finditer(rb"\S+", text)]
+        windows += [(hash(text[a:b]), row, a, b) for (a, _), (_, b) in zip(words, words[50:])]
+    counts = Counter(words for words, *_ in windows)
+    repeats = [place for words, *place in windows if counts[words] > 1]
+    for row, start, end in repeats:
+        assert any(span.start <= start and end <= span.end for span in row.passage_spans)
+    assert any(not row.repeated_spans for row, _, _ in repeats)
+
+
+@pytest.mark.parametrize("size", [101, 400])
+def test_thousands_of_near_copies_are_sorted_in_small_buckets_of_few_entries(spark, size):
+    draw, original, texts = random.Random(size), prose(size // 3, 7).split(" "), []
+    for _ in range(5000):
+        words = original.copy()
+        for at in draw.sample(range(len(words)), 2):
+            words[at] = draw.randbytes(3).hex()
+        texts.append(" ".join(words))
+    docs = documents(spark, enumerate(texts))
+
+    phrases = store(shared_phrases(docs, shared_starts(docs, size), size))
+    sizes = [
+        entries.select("bucket", "lead", "ahead").distinct().groupBy("bucket").count()
+        for entries in (phrases, sortable_entries(phrases, size, MAX_BUCKET))
+    ]
+    unsplit, split = (counts.agg(F.max("count"), F.sum("count")).first() for counts in sizes)
+    assert unsplit[0] > 2 * MAX_BUCKET and split[0] <= MAX_BUCKET
+    assert split[1] < 4 * unsplit[1]
+
+    rows = sorted(find_repeated_spans(docs, size).collect())
+    actual = [([tuple(span) for span in row.repeated_spans], row.kept_bytes) for row in rows]
+    assert actual == brute_force(texts, size)
+
+
 @pytest.mark.parametrize("size, max_entries", [(14, 10**6), (14, 0), (21, 6), (400, 3)])
-def test_sorted_and_crowded_triggers_both_match_brute_force(spark, size, max_entries):
+def test_whole_and_split_buckets_both_match_brute_force(spark, size, max_entries):
     draw, passage = random.Random(size), prose(200, 1)
     texts = ["".join(draw.choices("a\0", k=draw.randrange(200))) for _ in range(40)]
     texts += [f"{prose(40, n)}{passage[n : n + 380 + 2 * n]}{prose(30, -n)}" for n in range(2, 40)]
@@ -104,6 +160,13 @@ def test_removal_keeps_whole_characters_clean_rows_and_other_columns(spark):
     assert_rows(cleaned, [(*row, "mine", "mine", "mine") for row in expected])
 
 
+def test_characters_of_any_width_go_whole_at_either_edge_of_a_span(spark):
+    shared = random.Random(4).randbytes(200).hex()
+    # The characters on either side of the shared part have all but one byte in common.
+    texts = [f"a\U0001f600{shared}\U0001f600b", f"c\U0005f600{shared}\U0001f601d"]
+    assert_rows(remove_repeated_spans(documents(spark, enumerate(texts))), [(0, "ab"), (1, "cd")])
+
+
 def test_passages_go_if_they_are_long_in_words_or_in_bytes(spark):
     draw = random.Random(2)
 
