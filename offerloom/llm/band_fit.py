@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 Bands = tuple[tuple[int, float, float], ...]
 
 TAIL = 0.002
-SLACK = 0.03
+SLACK = 0.04
 
 _LENGTH_STEPS, _RATIO_STEPS = 16, 500
 # A text informs the curves up to this many doublings of its length away.
