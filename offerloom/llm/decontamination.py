@@ -111,7 +111,7 @@ class BenchmarkIndex:
         if (size or 0) > max_words:
             raise ValueError(
                 f"The benchmark amounts to {size:.0f} words, over the limit of {max_words}. Raise "
-                "it along with the memory of driver and workers, or screen one suite at a time."
+                "it if every process has the memory, or screen one suite at a time."
             )
         item_ids, texts = (column.combine_chunks() for column in texts.toArrow().columns)
         return cls(item_ids.cast(pa.string()), texts, window_words)

@@ -113,6 +113,7 @@ def test_cut_and_corrupt_archives_give_marked_records_that_resolve_nothing(spark
 def test_written_archives_read_back_the_same(spark, tmp_path):
     records = [record(f"r{n % 90}", "http://example.com/", n, body=b"\xff" * n) for n in range(99)]
     raw = table(spark, zip([*records, None, b""]), "record binary").repartition(2)
+    assert write_warc(raw.limit(0), str(tmp_path)) == read_warc(spark, str(tmp_path)).count() == 0
     assert write_warc(raw, str(tmp_path), file_bytes=2000) == 99
     assert len(list(tmp_path.glob("*.warc.gz"))) > 2
     parsed = parse_records(raw).where("is_whole")
