@@ -9,12 +9,13 @@ BWTs", 2019).
 
 from collections.abc import Sequence
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
-_STRETCH_BYTES = 1 << 20
+_STRETCH_BYTES = 1 << 16
 
 
 def find_triggers(text: bytes, window: int) -> np.ndarray:
@@ -42,6 +43,42 @@ def _triggers_within(text: bytes, window: int) -> np.ndarray:
     return np.flatnonzero(np.minimum(hashes[: len(smallest)], hashes[per_window - 1 :]) == smallest)
 
 
+class Parse(NamedTuple):
+    """The phrases of several texts in which a whole string of some length starts.
+
+    Offsets are in ``joined``, which has the texts one after the other.
+    """
+
+    joined: bytes
+    text: np.ndarray
+    text_start: np.ndarray
+    text_end: np.ndarray
+    first_start: np.ndarray
+    closing_trigger: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes], string_bytes: int, window: int) -> "Parse":
+        joined, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        closing = find_triggers(joined, window)
+        text = np.searchsorted(edges, closing, "right") - 1
+        first = np.maximum(np.r_[0, closing + 1][:-1], edges[text])
+        # This also drops the triggers that reach into the next text, as no string ends that early.
+        kept = first + string_bytes <= edges[text + 1]
+        text = text[kept]
+        return cls(joined, text, edges[text], edges[text + 1], first[kept], closing[kept])
+
+    def trigger_hashes(self, window: int) -> np.ndarray:
+        """A hash of each closing trigger, from up to eight words of it."""
+        word_bytes = min(8, window)
+        words = np.ndarray(len(self.joined), "<u8", self.joined + bytes(8), strides=1)
+        hashes = np.zeros(len(self.text), np.uint64)
+        for offset in np.unique(np.linspace(0, window - word_bytes, 8, dtype=int)):
+            hashes += words[self.closing_trigger + offset] << np.uint64(64 - 8 * word_bytes)
+            hashes *= _SCRAMBLE
+            hashes ^= hashes >> np.uint64(32)
+        return hashes.view(np.int64)
+
+
 def _padded(strings: Sequence[bytes], width: int) -> np.ndarray:
     return np.array(strings, f"S{width}").view(np.uint8).reshape(-1, width)
 

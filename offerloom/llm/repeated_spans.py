@@ -9,16 +9,20 @@ worked out only as deep as the shortest repeat and only where a repeat can be:
 3. Tasks combine the suffix arrays of their parts of the dictionary and of the parse, and report
    the strings that differ from their neighbours (see :mod:`offerloom.llm.suffix_buckets`).
 4. All other strings are repeats, and are cut out of the texts by built-in functions.
+
+A long repeat lies within shorter ones. So a search for a second, greater length skips the first
+step, and parses only what the search before it has found.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from offerloom.llm import byte_ranges
 from offerloom.llm.byte_ranges import START_SHIFT, end_of, gaps, packed, start_of
@@ -31,34 +35,23 @@ from offerloom.llm.frames import (
     text_bytes,
     unused_name,
 )
-from offerloom.llm.prefix_free import find_triggers
+from offerloom.llm.prefix_free import Parse
 from offerloom.llm.salting import look_up_texts
-from offerloom.llm.suffix_buckets import ENTRY_COLUMNS, MAX_BUCKET, sortable_entries, unique_starts
-from offerloom.llm.tasks import map_partitions, map_slices, slices
+from offerloom.llm.suffix_buckets import MAX_BUCKET, sortable_entries, unique_starts
+from offerloom.llm.tasks import SLICE_BYTES, map_partitions, map_slices, slices
 
 MIN_REPEAT_BYTES = 400
 MIN_PASSAGE_WORDS = 51
 
-_ENTRIES_PER_BATCH = 10_000
-
-
-def _phrases(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first start and the closing trigger of each phrase in which a whole string starts."""
-    closing = find_triggers(text, min_bytes // 2)
-    first = np.concatenate([[0], closing + 1])[:-1]
-    n_phrases = np.searchsorted(first, len(text) - min_bytes, "right")
-    return first[:n_phrases], closing[:n_phrases]
+_DIGEST_COLUMNS = ", ".join(f"{name} long" for name in DIGEST)
 
 
 def _parse(batch: pa.RecordBatch, min_bytes: int) -> list:
-    window, starts, triggers = min_bytes // 2, [], []
-    for text in batch["text"].to_pylist():
-        first, closing = _phrases(text, min_bytes)
-        starts.append((first << START_SHIFT) + np.minimum(closing, len(text) - min_bytes) + 1)
-        triggers += [xxh3_64_intdigest(text[at : at + window]) for at in closing.tolist()]
-    row = np.repeat(np.arange(len(starts)), list(map(len, starts)))
-    hashes = np.array(triggers, np.uint64).view(np.int64)
-    return [hashes, *(batch[name].take(row) for name in DIGEST), np.concatenate(starts)]
+    parse = Parse.of(batch["text"].to_pylist(), min_bytes, min_bytes // 2)
+    last_start = np.minimum(parse.closing_trigger, parse.text_end - min_bytes) - parse.text_start
+    starts = ((parse.first_start - parse.text_start) << START_SHIFT) + last_start + 1
+    identity = (batch[name].take(parse.text) for name in DIGEST)
+    return [parse.trigger_hashes(min_bytes // 2), *identity, starts]
 
 
 def shared_starts(docs: DataFrame, min_bytes: int) -> DataFrame:
@@ -68,73 +61,98 @@ def shared_starts(docs: DataFrame, min_bytes: int) -> DataFrame:
     phrases = map_slices(
         texts.where(F.length("text") >= min_bytes),
         partial(_parse, min_bytes=min_bytes),
-        ", ".join(f"{name} long" for name in ("trigger", *place)),
+        f"trigger long, {_DIGEST_COLUMNS}, starts long",
     )
     one_place = " AND ".join(f"min({name}) = max({name})" for name in place)
     triggers = phrases.groupBy("trigger").agg(
         F.expr(one_place).alias("private"), *(F.min(name).alias(name) for name in place)
     )
-    n_starts = F.greatest(F.length("text") - min_bytes + 1, F.lit(0))
-    rows = texts.select(*DIGEST, n_starts.alias("n_starts"))
+    rows = texts.select(*DIGEST, F.length("text").alias("n_bytes"))
     per_text = triggers.where("private").unionByName(rows, allowMissingColumns=True).groupBy(DIGEST)
     return per_text.agg(
-        F.count("n_starts").alias("count"),
-        F.max("n_starts").alias("n_starts"),
-        gaps(F.collect_list("starts"), F.max("n_starts")).alias("shared"),
+        F.count("n_bytes").alias("count"),
+        F.max("n_bytes").alias("n_bytes"),
+        gaps(F.collect_list("starts"), _n_starts(F.max("n_bytes"), min_bytes)).alias("shared"),
     ).where("count > 1 OR size(shared) > 0")
 
 
-def _entries_of(text: bytes, shared: Sequence[int], min_bytes: int) -> Iterator[tuple]:
-    """Each phrase in the ranges of ``shared`` starts. Only those stretches are parsed again."""
-    for start, end in (divmod(starts, 1 << START_SHIFT) for starts in shared):
-        edges = _phrases(text[start : end + min_bytes - 1], min_bytes)
-        for first, closing in zip(*((edge + start).tolist() for edge in edges)):
-            yield text[first:closing], text[closing : closing + min_bytes], first
+def _n_starts(n_bytes: Column, min_bytes: int) -> Column:
+    return F.greatest(n_bytes - min_bytes + 1, F.lit(0))
+
 
+def _cut_out(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ranges that are in order, and may overlap."""
+    lengths = ends - starts
+    width, stretch = lengths.max() + 1, joined[starts[0] : ends[-1]]
+    rows = sliding_window_view(np.frombuffer(stretch + bytes(width), np.uint8), width)
+    spelled = rows[starts - starts[0]][np.arange(width) < lengths[:, None]]
+    buffers = [None, *map(pa.py_buffer, (np.cumsum(np.r_[0, lengths], dtype=np.int32), spelled))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
-def _spell_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[Sequence]:
-    entries = []
+
+def _spell_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[list]:
+    """The entries of the ranges of ``shared`` starts. Only those stretches are parsed again."""
     for batch in (part for whole in batches for part in slices(whole)):
-        for text, shared, *identity in zip(*(column.to_pylist() for column in batch.columns)):
-            for lead, ahead, start in _entries_of(text, shared, min_bytes):
-                trigger = xxh3_64_intdigest(ahead[: min_bytes // 2]) >> 1
-                entries.append((trigger, lead, ahead, *identity, start))
-                if len(entries) == _ENTRIES_PER_BATCH:
-                    yield zip(*entries)
-                    entries = []
-    if entries:
-        yield zip(*entries)
+        texts, row = batch["text"].to_pylist(), batch["shared"].value_parent_indices().to_numpy()
+        starts, ends = np.divmod(batch["shared"].flatten().to_numpy(), 1 << START_SHIFT)
+        places = zip(row.tolist(), starts.tolist(), (ends + min_bytes - 1).tolist())
+        parse = Parse.of([texts[at][a:b] for at, a, b in places], min_bytes, min_bytes // 2)
+
+        at_once = SLICE_BYTES // min_bytes + 1
+        for done in range(0, len(parse.text), at_once):
+            stretch, origin, end, first, closing = (own[done : done + at_once] for own in parse[1:])
+            yield [
+                _cut_out(parse.joined, first, closing),
+                _cut_out(parse.joined, closing, np.minimum(closing + min_bytes, end)),
+                *(batch[name].take(row[stretch]) for name in DIGEST),
+                starts[stretch] + first - origin,
+            ]
 
 
 def shared_phrases(docs: DataFrame, shared: DataFrame, min_bytes: int) -> DataFrame:
-    """An entry for each phrase in the :func:`shared_starts` of each distinct text."""
+    """An entry for each phrase in the ``shared`` starts of each distinct text."""
     texts = docs.select(text_bytes().alias("text"), *digest(text_bytes())).dropDuplicates(DIGEST)
     sharing = texts.join(shared.where("size(shared) > 0"), DIGEST).select("text", "shared", *DIGEST)
-    return map_partitions(sharing, partial(_spell_out, min_bytes=min_bytes), ENTRY_COLUMNS)
+    columns = f"lead binary, ahead binary, {_DIGEST_COLUMNS}, start long"
+    entries = map_partitions(sharing, partial(_spell_out, min_bytes=min_bytes), columns)
+    return entries.withColumn("bucket", F.xxhash64(F.substring("ahead", 1, min_bytes // 2)))
+
 
+def _lengthened(ranges: Column, extra: int) -> Column:
+    """Move the end of each range by ``extra``, and leave out those that become empty."""
+    remaining = F.filter(ranges, lambda span: start_of(span) < end_of(span) + extra)
+    return F.transform(remaining, lambda span: span + extra)
 
-def _repeats(docs: DataFrame, min_bytes: int, max_bucket: int) -> DataFrame:
-    """For the texts with any: the longest ranges of bytes in which every string is repeated."""
-    shared = store(shared_starts(docs, min_bytes))
+
+def _repeated_starts(
+    docs: DataFrame, min_bytes: int, max_bucket: int, candidates: DataFrame | None
+) -> DataFrame:
+    """The :func:`shared_starts`, or other ``candidates``, without those of unique strings."""
+    shared = store(shared_starts(docs, min_bytes)) if candidates is None else candidates
     entries = sortable_entries(shared_phrases(docs, shared, min_bytes), min_bytes, max_bucket)
     unique = unique_starts(entries, min_bytes).groupBy(DIGEST).agg(F.collect_list("starts"))
     judged = shared.join(unique.toDF(*DIGEST, "unique"), DIGEST, "left")
 
-    n_starts, nothing = F.col("n_starts"), F.array().cast("array<long>")
-    own = F.concat(gaps(F.col("shared"), n_starts), F.coalesce("unique", nothing))
-    repeated = gaps(F.when(F.col("count") == 1, own).otherwise(nothing), n_starts)
-    covered = F.transform(repeated, lambda at: packed(start_of(at), end_of(at) + min_bytes - 1))
-    return judged.select(*DIGEST, "count", covered.alias(f"repeats_{min_bytes}"))
+    n_starts = _n_starts(F.col("n_bytes"), min_bytes)
+    own = F.concat(gaps(F.col("shared"), n_starts), F.coalesce("unique", F.array()))
+    return judged.withColumn("shared", gaps(own, n_starts)).drop("unique")
 
 
 def _with_repeats(docs: DataFrame, name: str, sizes: set[int], max_bucket: int) -> DataFrame:
-    """Add the struct ``name`` of a text's :func:`_repeats` for each of ``sizes``, in one join."""
+    """Add a struct of the longest ranges in which all strings are repeats, for each size."""
     if min(sizes) < 4:
         raise ValueError("A repeat must have at least 4 bytes")
-    searches = (partial(_repeats, docs, size, max_bucket) for size in sorted(sizes))
-    tables = [store_outcome(docs.sparkSession, search) for search in searches]
-    combined = reduce(lambda one, other: one.join(other, [*DIGEST, "count"], "full"), tables)
-    return look_up_texts(docs, combined, tables[0], name)
+    tables, found = [], None
+    for shorter, size in pairwise([0, *sorted(sizes)]):
+        if shorter:
+            found = found.withColumn("shared", _lengthened(F.col("shared"), shorter - size))
+        search = partial(_repeated_starts, docs, size, max_bucket, found)
+        found = store_outcome(docs.sparkSession, search)
+        whole = _lengthened(F.array(packed(F.lit(0), F.col("n_bytes"))), 1 - size)
+        starts = F.when(F.col("count") > 1, whole).otherwise(F.col("shared"))
+        tables.append(found.select(*DIGEST, _lengthened(starts, size - 1).alias(f"repeats_{size}")))
+    combined = reduce(lambda one, other: one.join(other, DIGEST), tables)
+    return look_up_texts(docs, combined, found, name)
 
 
 def _repeats_in(name: str, size: int) -> Column:

@@ -37,7 +37,6 @@ MAX_BUCKET = 500
 
 # Where an entry's first string starts. That means something only if it has one occurrence.
 _PLACE = [*DIGEST, "start"]
-ENTRY_COLUMNS = "bucket long, lead binary, ahead binary, " + " long, ".join(_PLACE) + " long"
 
 _PARTS_PER_SPLIT = 4
 _SUFFIXES_PER_SORT = 40_000
@@ -116,17 +115,18 @@ def _unique_in_buckets(batch: pa.RecordBatch, min_bytes: int) -> list:
     batch = batch.filter(pc.is_in(batch["bucket"], batch["bucket"].filter(once)))
     if not batch.num_rows:
         return [[] for _ in _PLACE]
-    leads, aheads = batch["lead"].to_pylist(), batch["ahead"].to_pylist()
     n_bytes = pc.add(pc.binary_length(batch["lead"]), pc.binary_length(batch["ahead"])).to_numpy()
-    n_starts = n_bytes - min_bytes + 1
+    n_starts, buckets = n_bytes - min_bytes + 1, batch["bucket"].to_numpy()
+    together = buckets[1:] == buckets[:-1]
+    rivals = np.flatnonzero(np.r_[False, together] | np.r_[together, False])
 
     # Sort a few buckets at a time, to bound the memory of the suffixes.
-    borders = np.unique(batch["bucket"].to_numpy(), return_index=True)[1]
-    sort_number = np.cumsum(n_starts)[borders] // _SUFFIXES_PER_SORT
-    cuts = [*borders[np.unique(sort_number, return_index=True)[1]], len(leads)]
-    repeated = np.concatenate(
-        [_repeated_starts(leads[a:b], aheads[a:b], min_bytes) for a, b in zip(cuts, cuts[1:])]
-    )
+    borders = np.unique(buckets[rivals], return_index=True)[1]
+    sort_number = np.cumsum(n_starts[rivals])[borders] // _SUFFIXES_PER_SORT
+    repeated = np.zeros((batch.num_rows, min_bytes // 2), bool)
+    for rows in np.split(rivals, borders[np.unique(sort_number, return_index=True)[1]])[1:]:
+        leads, aheads = (batch[name].take(rows).to_pylist() for name in ("lead", "ahead"))
+        repeated[rows] = _repeated_starts(leads, aheads, min_bytes)
 
     unique = ~repeated & (np.arange(repeated.shape[1]) < n_starts[:, None])
     unique[batch["occurrences"].to_numpy() > 1] = False

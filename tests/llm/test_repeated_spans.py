@@ -149,6 +149,20 @@ def test_whole_and_split_buckets_both_match_brute_force(spark, size, max_entries
     assert actual == brute_force(texts, size)
 
 
+def test_texts_of_megabytes_with_thousands_of_repeats(spark):
+    draw = random.Random(5)
+    passages = [draw.randbytes(200).hex() for _ in range(3000)]
+    texts = [
+        "".join(f"{draw.randbytes(299).hex()}{mark}{passage}{mark}" for passage in passages)
+        for mark in "<>|"
+    ]
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = find_repeated_spans(documents(spark, enumerate(texts)).coalesce(1), min_words=51)
+        rows = found.select("repeated_spans", "passage_spans", F.length("kept_bytes")).collect()
+    spans = [(1000 * n + 599, 1000 * n + 999) for n in range(3000)]
+    assert rows == [(spans, spans, 1_800_000)] * 3
+
+
 def test_removal_keeps_whole_characters_clean_rows_and_other_columns(spark):
     draw = random.Random(1)
     shared, nearly = draw.randbytes(200).hex(), draw.randbytes(200).hex()[1:]
