@@ -5,7 +5,9 @@ customer has at most one row per offer and hour of the campaign, however many ev
 produced, and that bounds every window and list below.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import from_cents
@@ -68,21 +70,34 @@ def attribute_completions(offer_hours: DataFrame) -> DataFrame:
     )
 
 
+def reset_if_expired(tolerance: int, **blanks: int | str) -> dict[str, Column]:
+    """The named columns, with their ``blanks`` in hours over ``tolerance`` after a receipt expired.
+
+    Rows need ``time``, ``offer_received_time`` and ``duration``. A null duration never ends.
+    """
+    late = f"time - offer_received_time > bigint(duration) + {tolerance}"
+    return {
+        name: F.expr(f"if(offer_received_time != {NO_TIME} AND {late}, {blank}, {name})")
+        for name, blank in blanks.items()
+    }
+
+
 def without_expired(completions: DataFrame, offers: DataFrame, tolerance: int = 0) -> DataFrame:
     """Take receipt and views from completions that came over ``tolerance`` hours after expiry.
 
     An offer that the catalogue lacks never expires.
     """
-    expired = f"time - offer_received_time > bigint(duration) + {tolerance}"
-    expired = f"offer_received_time != {NO_TIME} AND {expired}"
-    unattributed = {
-        "offer_received_time": F.expr(f"if({expired}, {NO_TIME}, offer_received_time)"),
-        "view_times": F.expr(f"if({expired}, array(), view_times)"),
-    }
+    unattributed = reset_if_expired(tolerance, offer_received_time=NO_TIME, view_times="array()")
     timed = with_offer(completions, offers, ["duration"], "left")
     return timed.withColumns(unattributed).select(completions.columns)
 
 
+def without_late_completions(activity: DataFrame, offers: DataFrame, tolerance: int) -> DataFrame:
+    """Hourly activity less the completions that :func:`without_expired` leaves without receipt."""
+    timed = with_offer(with_latest_receipt(activity), offers, ["duration"], "left")
+    return timed.withColumns(reset_if_expired(tolerance, completions=0)).select(activity.columns)
+
+
 def label_receipts(activity: DataFrame) -> DataFrame:
     """One row per distinct receipt and completion hour attributed to it.
 
@@ -106,6 +121,36 @@ def label_receipts(activity: DataFrame) -> DataFrame:
     )
 
 
+def expiry_sensitivity(
+    labels: DataFrame, offers: DataFrame, tolerances: Sequence[int]
+) -> DataFrame:
+    """Per catalogue offer that was sent and ``tolerance``: how many receipts stay completed.
+
+    ``labels`` come from :func:`label_receipts` with expiry ignored. A receipt is in time if its
+    first completion is. All tolerances share one pass, and only a row per offer is expanded.
+    """
+    hours = "min(if(offer_completed = 1, offer_completed_time - offer_received_time, NULL))"
+    receipts = labels.groupBy(RECEIPT).agg(F.expr(hours).alias("hours"))
+    counts = [
+        F.struct(
+            F.lit(tolerance).alias("tolerance"),
+            F.expr(f"count_if(hours <= bigint(duration) + {tolerance})").alias("n_in_time"),
+        )
+        for tolerance in sorted(set(tolerances))
+    ]
+    return (
+        with_offer(receipts, offers, ["duration"])
+        .groupBy("offer_id")
+        .agg(
+            F.count("*").alias("n_receipts"),
+            F.count("hours").alias("n_completed"),
+            F.array(*counts).alias("counts"),
+        )
+        .select("offer_id", "n_receipts", "n_completed", F.inline("counts"))
+        .withColumn("completion_rate", F.col("n_in_time") / F.col("n_receipts"))
+    )
+
+
 def audit_attribution(activity: DataFrame, offers: DataFrame) -> DataFrame:
     """Count each catalogue offer's distinct completions by how far their attribution holds.
 

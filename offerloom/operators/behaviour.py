@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import to_cents
-from offerloom.operators.attribution import RECEIPT_HOUR, SAME_HOUR, by_customer, with_view_hours
+from offerloom.operators.attribution import (
+    NO_TIME,
+    RECEIPT_HOUR,
+    SAME_HOUR,
+    by_customer,
+    reset_if_expired,
+    with_view_hours,
+)
 from offerloom.operators.events import OFFER_COUNTS, OFFER_EVENTS, hourly_activity, is_kind
 from offerloom.operators.offers import CHANNELS, INFORMATIONAL, with_offer
 from offerloom.sources.schemas import OFFER_ATTRIBUTES
@@ -137,12 +144,17 @@ def tiered_activity(events: DataFrame, offers: DataFrame) -> DataFrame:
     return packed.selectExpr(*grain, *[f"counts[{at}] AS {name}" for at, name in enumerate(counts)])
 
 
-def ledger_from_log(activity: DataFrame, offers: DataFrame) -> DataFrame:
+def ledger_from_log(
+    activity: DataFrame, offers: DataFrame, expiry_tolerance: int | None = None
+) -> DataFrame:
     """Count the mart's rows without making them, from the log's :func:`tiered_activity`."""
     activity = with_view_hours(activity)
     rows_per_purchase = "if(completions > 0, greatest(view_hours, 1), 0)"
     hardest = "max(if(completions > 0, coalesce(difficulty, 0), NULL))"
     described = with_offer(activity, offers, ["offer_type", *OFFER_ATTRIBUTES.names], "left")
+    if expiry_tolerance is not None:
+        unattributed = reset_if_expired(expiry_tolerance, offer_received_time=NO_TIME, view_hours=0)
+        described = described.withColumns(unattributed)
     return described.selectExpr(
         "*",
         f"sum(completions) {SAME_HOUR} > 0 AS completing",

@@ -30,7 +30,8 @@ class Campaign:
 
     ``before_hour`` hides the events from that hour on, to see the campaign as it stood then.
     With ``use_catalogue=False`` every offer counts as uncatalogued, for jobs whose result does
-    not depend on what the offers are.
+    not depend on what the offers are. With ``expiry_tolerance``, a receipt explains completions
+    only up to that many hours after it has expired, in the mart, the features and the labels alike.
     """
 
     def __init__(
@@ -39,15 +40,20 @@ class Campaign:
         data_dir: str,
         before_hour: int | None = None,
         use_catalogue: bool = True,
+        expiry_tolerance: int | None = None,
     ):
+        if expiry_tolerance is not None and expiry_tolerance < 0:
+            raise ValueError("expiry_tolerance must not be negative")
         self.spark = spark
         self.tables = InputTables(spark, data_dir)
         self.before_hour = before_hour
         self.use_catalogue = use_catalogue
+        self.expiry_tolerance = expiry_tolerance
 
     def replacing(self, **parts: DataFrame | PipelineModel) -> "Campaign":
         """A campaign with other ``events``, ``customers`` or the like, and all that follows."""
-        other = Campaign(self.spark, self.tables.folder, self.before_hour, self.use_catalogue)
+        options = self.before_hour, self.use_catalogue, self.expiry_tolerance
+        other = Campaign(self.spark, self.tables.folder, *options)
         vars(other).update(parts)
         return other
 
@@ -99,7 +105,10 @@ class Campaign:
     @cached_property
     def completions(self) -> DataFrame:
         """Distinct completions with their receipts and views."""
-        return attribution.attribute_completions(self.offer_hours)
+        completions = attribution.attribute_completions(self.offer_hours)
+        if self.expiry_tolerance is None:
+            return completions
+        return attribution.without_expired(completions, self.offers, self.expiry_tolerance)
 
     @cached_property
     def journeys(self) -> DataFrame:
@@ -119,7 +128,12 @@ class Campaign:
     @cached_property
     def labels(self) -> DataFrame:
         """Receipts, labelled as completed or not."""
-        return attribution.label_receipts(attribution.by_customer(self.activity_without_views))
+        return self._labelled(attribution.by_customer(self.activity_without_views))
+
+    def _labelled(self, activity: DataFrame) -> DataFrame:
+        if (tolerance := self.expiry_tolerance) is not None:
+            activity = attribution.without_late_completions(activity, self.offers, tolerance)
+        return attribution.label_receipts(activity)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -145,7 +159,7 @@ class Campaign:
     @cached_property
     def ledger(self) -> DataFrame:
         """The rows that behaviour features are summed from, drawn from the log."""
-        return ledger_from_log(self.activity, self.offers)
+        return ledger_from_log(self.activity, self.offers, self.expiry_tolerance)
 
     def behaviour(self, *features: str) -> DataFrame:
         """Each member's split and the named behaviour features."""
@@ -171,5 +185,4 @@ class Campaign:
     @cached_property
     def examples(self) -> DataFrame:
         """Labelled receipts with offer attributes and encoded customer features."""
-        labels = attribution.label_receipts(self.activity)
-        return examples.training_set(labels, self.encoded, self.offers)
+        return examples.training_set(self._labelled(self.activity), self.encoded, self.offers)

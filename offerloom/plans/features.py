@@ -24,10 +24,17 @@ _CATEGORIES = "gender,age_quantile_label,income_quantile_label,days_reg_quantile
 
 
 def customer_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    expiry_tolerance: int | None = None,
 ) -> DataFrame:
-    """Build the engagement mart, and from it the lifetime features of train and test customers."""
-    campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
+    """Build the engagement mart, and from it the lifetime features of train and test customers.
+
+    With ``expiry_tolerance``, completions over that many hours after expiry lose receipt and view.
+    """
+    campaign = Campaign(spark, data_dir, expiry_tolerance=expiry_tolerance)
+    out = OutputFolder(spark, output_dir)
     independent_steps = [
         lambda: stages.hand_over_engagement_mart(campaign, out),
         lambda: campaign.demographics,
@@ -92,10 +99,18 @@ def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropper.transform(encoded)
 
 
-def training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every member's labelled receipts with the offer's attributes and their features."""
-    campaign, out = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
-    return stages.store_examples(campaign.examples, out)
+def training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    expiry_tolerance: int | None = None,
+) -> DataFrame:
+    """Store every member's labelled receipts with the offer's attributes and their features.
+
+    ``expiry_tolerance`` holds for the labels and the features alike.
+    """
+    campaign = Campaign(spark, data_dir, expiry_tolerance=expiry_tolerance)
+    return stages.store_examples(campaign.examples, OutputFolder(spark, output_dir))
 
 
 def customer_targets(spark: SparkSession, data_dir: str) -> DataFrame:

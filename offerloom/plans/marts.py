@@ -20,10 +20,7 @@ def transaction_engagement(
     With ``expiry_tolerance``, a receipt explains completions only up to that many hours after it
     has expired.
     """
-    campaign = Campaign(spark, data_dir)
-    if expiry_tolerance is not None:
-        kept = attribution.without_expired(campaign.completions, campaign.offers, expiry_tolerance)
-        campaign = campaign.replacing(completions=kept)
+    campaign = Campaign(spark, data_dir, expiry_tolerance=expiry_tolerance)
     return stages.export_engagement_mart(campaign, OutputFolder(spark, output_dir))
 
 
@@ -47,9 +44,25 @@ def attribute_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def label_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each receipt by whether a purchase went on to complete it."""
-    return Campaign(spark, data_dir).labels
+def label_receipts(
+    spark: SparkSession, data_dir: str, expiry_tolerance: int | None = None
+) -> DataFrame:
+    """Label each receipt by whether a purchase went on to complete it.
+
+    With ``expiry_tolerance``, completions over that many hours after expiry do not count.
+    """
+    return Campaign(spark, data_dir, expiry_tolerance=expiry_tolerance).labels
+
+
+def expiry_sensitivity(
+    spark: SparkSession, data_dir: str, tolerances: str = "0,6,24,72,168"
+) -> DataFrame:
+    """Show how many of each offer's completed receipts an expiry tolerance would keep.
+
+    ``tolerances`` lists hours by commas. The report helps to choose one before training with it.
+    """
+    campaign, hours = Campaign(spark, data_dir), [int(value) for value in tolerances.split(",")]
+    return attribution.expiry_sensitivity(campaign.labels, campaign.offers, hours)
 
 
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
