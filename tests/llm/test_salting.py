@@ -71,7 +71,9 @@ def test_a_hub_with_half_of_all_links_is_shared_between_tasks(
 
 def test_a_frequent_word_outside_the_lexicon_is_shared_between_tasks(spark, plain_shuffles):
     long_word = "w" * 40
-    model = LanguageModel.train(documents(spark, [(1, f"{long_word} a {long_word}")]), iterations=0)
+    training = documents(spark, [(1, f"a {long_word} a {long_word} a")])
+    model = LanguageModel.train(training, iterations=0, word_symbols=1, max_lexicon_words=1)
+    assert model.lexicon.words.to_pylist() == [b"a"]
     word = F.when(F.col("id") % 2 == 0, long_word).otherwise(F.col("id").cast("string"))
     mentions = spark.range(ROWS).withColumn("word", word.cast("binary"))
     rows = spread_rows(model.with_rare_counts(mentions))
