@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 DECISION_THRESHOLD = 0.5
 
 FIT_PARTITIONS_SETTING = "spark.offerloom.fitPartitions"
-DEFAULT_FIT_PARTITIONS = 4
+FIT_PARTITION_STEP = 4
+ROWS_PER_FIT_TASK = 125_000
 ADVISED_ROWS_PER_TASK = 1_000_000
 
 # Declaring the two classes spares a pass over the labels, and keeps a probability for class 1
@@ -27,19 +28,26 @@ ADVISED_ROWS_PER_TASK = 1_000_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """How many tasks share the rows of one fit.
+def fixed_fit_partitions(spark: SparkSession) -> int | None:
+    """The number of tasks that the session prescribes for every fit, if it does."""
+    fixed = spark.conf.get(FIT_PARTITIONS_SETTING, None)
+    return None if fixed is None else int(fixed)
+
+
+def fit_partitions(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks share a fit on ``n_rows``, so that each holds a bounded number of them.
 
     MLlib draws its bootstrap samples per partition, so this is part of a model, like its seed.
-    It is a setting, and follows neither the amount of data nor the size of the cluster.
+    It follows the number of rows unless it is set, and never the size of the cluster.
     """
-    return int(spark.conf.get(FIT_PARTITIONS_SETTING, str(DEFAULT_FIT_PARTITIONS)))
+    steps = max(1, -(-n_rows // (FIT_PARTITION_STEP * ROWS_PER_FIT_TASK)))
+    return fixed_fit_partitions(spark) or FIT_PARTITION_STEP * steps
 
 
 def warn_if_crowded(spark: SparkSession, n_rows: int) -> None:
-    """Log a warning if a fit on ``n_rows`` would have too few tasks for them."""
+    """Log a warning if the session prescribes too few tasks for a fit on ``n_rows``."""
     advised = -(-n_rows // ADVISED_ROWS_PER_TASK)
-    if advised > fit_partitions(spark):
+    if advised > fit_partitions(spark, n_rows):
         log.warning("Set %s to %d or more for %d rows", FIT_PARTITIONS_SETTING, advised, n_rows)
 
 
@@ -47,10 +55,10 @@ def in_fitting_order(rows: DataFrame, features: Sequence[str], *labels: str) ->
     """Deal rows to :func:`fit_partitions` tasks, and sort them there by their values alone.
 
     MLlib's samples follow that order, so the same rows give the same model on any cluster, and
-    after any reshuffle or task retry. Any subset of the result is in its own fitting order.
+    after any reshuffle or task retry. Any subset of the result is in a fitting order too.
     """
     identity = [name for name in ("customer_id", *features) if name in rows.columns]
-    spread = rows.repartition(fit_partitions(rows.sparkSession), *identity)
+    spread = rows.repartition(fit_partitions(rows.sparkSession, rows.count()), *identity)
     return spread.sortWithinPartitions(double_array([*features, *labels]))
 
 

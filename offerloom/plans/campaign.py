@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.ml.forests import ForestSettings
-from offerloom.ml.learners import fit_partitions
+from offerloom.ml.learners import fixed_fit_partitions
 from offerloom.ml.offer_models import ModelSpec, collect_specs
 from offerloom.ml.preprocessing import demographics_pipeline
 from offerloom.operators import attribution, customers, events, examples
@@ -66,7 +66,7 @@ class Campaign:
         return {
             **{name: self.tables.fingerprint(name) for name in inputs},
             "forest": asdict(self.forest),
-            "fit_partitions": fit_partitions(self.spark),
+            "fit_partitions": fixed_fit_partitions(self.spark),
         }
 
     @cached_property
