@@ -134,7 +134,8 @@ def incremental_engagement(
     if None in digests:
         raise ValueError("Every event needs a batch_no for the mart to be built by delivery.")
     deliveries = sorted(batch_no for batch_no, _ in digests.items() - mart.digests().items())
-    pending = materialize(campaign.events.where(F.col("batch_no").isin(deliveries)), ["batch_no"])
+    pending = campaign.events.where(F.col("batch_no").isin(deliveries))
+    pending = materialize(pending, ["batch_no"], even=False)
     for batch_no in deliveries:
         mart.apply(batch_no, pending.where(F.col("batch_no") == batch_no), campaign.offers)
     return mart.read()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources import storage
 from offerloom.sources.schemas import LONG, schema_of
 
@@ -64,6 +65,18 @@ class RevisedTable:
         """The current rows."""
         return self._merged(*self._layout(self.revisions()))
 
+    def read_seldom_replaced(self) -> DataFrame:
+        """Like :meth:`read`, for a table in which most keys are written only once.
+
+        A pass over the hashes of the keys finds the others now, and only their rows are ranked.
+        """
+        rows = self._scan_both(*self._layout(self.revisions()))
+        rows = rows.withColumn("_hash", F.xxhash64(*self.key))
+        written = rows.groupBy("_hash").agg(F.expr("min(number) < max(number) AS again"))
+        replaced = broadcast_if_small(storage.materialize(written.where("again").drop("again")))
+        latest = self._latest(rows.join(replaced, "_hash", "left_semi"))
+        return latest.unionByName(rows.join(replaced, "_hash", "left_anti")).drop("_hash", "number")
+
     def read_revision(self, revision: int) -> DataFrame:
         """The rows that one revision brought."""
         return self._scan("revision", [revision]).drop("number")
@@ -96,11 +109,14 @@ class RevisedTable:
             # The oldest folder is usually most of the table, so it is filtered and not ranked.
             is_oldest = F.col("number") == numbers[0]
             newer = rows.where(~is_oldest)
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("number")))
             kept = rows.where(is_oldest).join(newer.select(self.key), self.key, "left_anti")
-            rows = newer.withColumn("_age", age).where("_age = 1").drop("_age").unionByName(kept)
+            rows = self._latest(newer).unionByName(kept)
         return rows.drop("number")
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("number")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _scan_both(self, snapshots: list[int], revisions: list[int]) -> DataFrame:
         rows = self._scan("revision", revisions)
         return rows.unionByName(self._scan("snapshot", snapshots)) if snapshots else rows

@@ -155,15 +155,19 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     return frame.to(schema.toNullable())
 
 
-def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    frame: DataFrame, partition_by: Sequence[str] = (), even: bool = True
+) -> DataFrame:
     """Compute ``frame`` once into a scratch Parquet table and return a scan of that table.
 
     Unlike a cache this survives the loss of executors, and it ends the lineage, so that the
-    plans built on top stay small and read only the columns and partitions they need.
+    plans built on top stay small and read only the columns and partitions they need. Rows that
+    mostly lie together by ``partition_by`` already need no shuffle to make the files ``even``.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    in_even_files(frame, partition_by).write.partitionBy(*partition_by).parquet(path)
+    arranged = in_even_files(frame, partition_by) if even else frame
+    arranged.write.partitionBy(*partition_by).parquet(path)
     return conform(spark.read.schema(frame.schema).parquet(path), frame.schema)
 
 

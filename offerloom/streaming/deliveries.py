@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from offerloom.operators.attribution import attribute_completions
 from offerloom.operators.customers import UNCHANGED, merge_profiles
 from offerloom.operators.engagement import engagement_mart
-from offerloom.operators.events import OFFER_EVENTS, is_kind, transactions
+from offerloom.operators.events import OFFER_EVENTS, TRANSACTION, is_kind, transactions
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.sources.revised_table import RevisedTable
 from offerloom.sources.schemas import ENGAGEMENT_MART, PROFILES
 from offerloom.sources.storage import list_names, materialize, scratch_scope, write_note
-from offerloom.streaming.history import CUSTOMER_OFFER, ActivityHistory
+from offerloom.streaming.history import ActivityHistory, hourly_totals_of, pair_hash
 
-_PURCHASE_HOUR = ["customer_id", "transaction_time"]
 _MART_ORDER = ["transaction_time", "transaction_id"]
 
 
@@ -23,6 +22,10 @@ def _event_hash() -> Column:
     return F.xxhash64("customer_id", "event", "time", "payload").alias("event_hash")
 
 
+def _hour_hash(time: str = "time") -> Column:
+    return F.xxhash64("customer_id", time).alias("hour")
+
+
 def content_digest() -> Column:
     """Aggregate: the number of valid events and the sum of their hashes, in whatever order."""
     total = F.coalesce(F.sum(_event_hash().cast("decimal(28, 0)")), F.lit(0))
@@ -67,7 +70,7 @@ class IncrementalMart:
 
     def read(self) -> DataFrame:
         """The mart as of the last finished delivery."""
-        return self._mart.read()
+        return self._mart.read_seldom_replaced()
 
     def apply(self, batch_no: int, events: DataFrame, offers: DataFrame) -> None:
         """Merge in a stored table of all valid events of one delivery, unless that is done."""
@@ -100,34 +103,40 @@ class IncrementalMart:
     def _changed_rows(
         self, revision: int, batch_no: int, events: DataFrame, offers: DataFrame
     ) -> DataFrame:
+        """The mart rows of the delivery's transactions, and of the stored ones that it can change.
+
+        Only the offers completed in the hours of those are attributed. They are found by hashes,
+        and a collision merely rebuilds a transaction that had no need of it.
+        """
         arrived = self._history.add(events.where(is_kind(*OFFER_EVENTS)), revision)
-        purchases = materialize(transactions(events.withColumn("batch_no", F.lit(batch_no))))
-        touched = arrived.select("customer_id", "time").union(purchases.select(_PURCHASE_HOUR))
-        known = materialize(self._history.offer_hours(touched))
-        if self._mart.revisions():
-            revised = self._revised(arrived, known, purchases.columns)
-            others = revised.join(purchases, "transaction_id", "left_anti")
-            purchases = purchases.unionByName(others)
+        purchases = transactions(events.withColumn("batch_no", F.lit(batch_no)))
+        logged = self._history.offer_rows(events).select("*", pair_hash(), _hour_hash())
+        completed = materialize(logged.where("completions > 0").select("pair", "hour", "time"))
+        hours = events.where(is_kind(TRANSACTION)).select(_hour_hash())
+        if finished := set(self._mart.revisions()):
+            earliest = arrived.groupBy(pair_hash()).agg(F.min("time").alias("earliest"))
+            since = completed.join(earliest, "pair").where("time >= earliest")
+            stale = materialize(since.select("hour", "time"))
+            revised = self._stored_purchases(stale, purchases.columns)
+            if finished - {one.revision for one in self._attempts() if one.batch_no != batch_no}:
+                revised = revised.join(purchases, "transaction_id", "left_anti")
+            purchases, hours = purchases.unionByName(revised), hours.union(stale.select("hour"))
+        pairs = materialize(completed.join(hours, "hour", "left_semi").select("pair"))
+        known = hourly_totals_of(logged, pairs)
         return engagement_mart(purchases, attribute_completions(known), offers)
 
-    def _revised(self, arrived: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
-        """Stored transactions that complete an offer at or after a newly arrived event of it.
+    def _stored_purchases(self, hours: DataFrame, columns: list[str]) -> DataFrame:
+        """The stored transactions of the given customer hours.
 
         The mart is clustered by hour, so what lies outside the range of those hours is not read.
         """
-        earliest = arrived.groupBy(CUSTOMER_OFFER).agg(F.min("time").alias("earliest"))
-        hours = materialize(
-            known.where("completions > 0")
-            .join(broadcast_if_small(earliest), CUSTOMER_OFFER)
-            .where("time >= earliest")
-            .selectExpr("customer_id", "time AS transaction_time")
-        )
-        hour = F.col("transaction_time")
+        first, last = hours.agg(F.min("time"), F.max("time")).first()
         return (
             self._mart.read_unmerged()
-            .where(hour.between(*hours.agg(F.min(hour), F.max(hour)).first()))
-            .select(columns)
-            .join(broadcast_if_small(hours), _PURCHASE_HOUR, "left_semi")
+            .where(F.col("transaction_time").between(first, last))
+            .select(*columns, _hour_hash("transaction_time"))
+            .join(broadcast_if_small(hours.select("hour")), "hour", "left_semi")
+            .drop("hour")
             .distinct()
         )
 

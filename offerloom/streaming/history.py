@@ -22,6 +22,11 @@ def _bucket() -> Column:
     return F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
 
 
+def pair_hash() -> Column:
+    """Stands for a customer and an offer in filters, where a collision only lets more rows pass."""
+    return F.xxhash64(*CUSTOMER_OFFER).alias("pair")
+
+
 class ActivityHistory:
     """Event counts per customer, offer and hour, stored batch by batch and compacted.
 
@@ -41,16 +46,20 @@ class ActivityHistory:
         self._table.write(hourly_activity(events).withColumn("bucket", _bucket()), batch_no)
         return self._table.read_revision(batch_no)
 
+    def offer_rows(self, wanted: DataFrame) -> DataFrame:
+        """The offer events batch by batch, for the buckets of the customers in ``wanted``."""
+        buckets, _ = self._bounds(wanted)
+        return self._table.read().where((F.col("purchases") == 0) & buckets)
+
     def offer_hours(self, wanted: DataFrame) -> DataFrame:
         """The offer events of all batches, for the customers in the stored table ``wanted``."""
-        buckets, _ = self._bounds(wanted)
-        return self._totals((F.col("purchases") == 0) & buckets, wanted.select("customer_id"))
+        return hourly_totals_of(self.offer_rows(wanted), wanted.select("customer_id"))
 
     def purchase_hours(self, wanted: DataFrame) -> DataFrame:
         """The purchases of all batches, for the customers and hours in the stored ``wanted``."""
         buckets, hours = self._bounds(wanted)
-        keys = wanted.select("customer_id", "time")
-        return self._totals((F.col("purchases") > 0) & buckets & hours, keys)
+        rows = self._table.read().where((F.col("purchases") > 0) & buckets & hours)
+        return hourly_totals_of(rows, wanted.select("customer_id", "time"))
 
     @staticmethod
     def _bounds(wanted: DataFrame) -> tuple[Column, Column]:
@@ -63,11 +72,11 @@ class ActivityHistory:
         listed = ", ".join(map(str, sorted(buckets))) or "NULL"
         return F.expr(f"bucket IN ({listed}) OR bucket IS NULL"), F.col("time").between(first, last)
 
-    def _totals(self, within: Column, keys: DataFrame) -> DataFrame:
-        return (
-            self._table.read()
-            .where(within)
-            .join(broadcast_if_small(keys), keys.columns, "left_semi")
-            .groupBy(*CUSTOMER_OFFER, "time")
-            .agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        )
+
+def hourly_totals_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add up, over the batches, those rows of a history that match one of ``keys``."""
+    return (
+        rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
+        .groupBy(*CUSTOMER_OFFER, "time")
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    )
