@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -27,10 +29,16 @@ def _squared_distance(point: Column, centre: Column) -> Column:
 
 
 def _nearest(point: Column, centres: Centres) -> Column:
-    def measured(centre: Column, number: Column) -> Column:
-        return F.struct(_squared_distance(point, centre), number.alias("cohort"))
+    @F.arrow_udf("int")
+    def nearest(points: pa.Array) -> pa.Array:
+        columns = points.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(centres[0])).T
+        distances = np.zeros((len(centres), len(points)))
+        # Summed feature by feature, a distance is rounded the same in a batch of any size.
+        for column, places in zip(columns, np.transpose(centres)):
+            distances += (column - places[:, None]) ** 2
+        return pa.array(distances.argmin(axis=0), pa.int32())
 
-    return F.array_min(F.transform(array_literal(centres, "array<double>"), measured))["cohort"]
+    return nearest(point)
 
 
 @dataclass(frozen=True)
@@ -48,7 +56,8 @@ class Cohorts:
     @classmethod
     def around(cls, seeds: Centres, train: DataFrame, features: Sequence[str]) -> "Cohorts":
         """The cohorts that ``seeds`` draw from the train rows. A seed that draws none goes."""
-        drawn = train.groupBy(_nearest(double_array(features), seeds))
+        nearest = _nearest(double_array(features), seeds)
+        drawn = train.withColumn("_seed", nearest).groupBy("_seed")
         found = sorted(drawn.agg(F.array(*map(F.avg, features)), F.count("*")).collect())
         numbers, centres, sizes = zip(*found)
         return cls(features, [seeds[number] for number in numbers], list(centres), list(sizes))
