@@ -21,3 +21,13 @@ def test_more_rows_get_more_tasks(spark, n_rows, n_tasks):
 def test_a_set_number_of_tasks_holds_for_any_number_of_rows(spark):
     with settings(spark, {FIT_PARTITIONS_SETTING: "3"}):
         assert len(_task_sizes(spark, 600_000)) == 3
+
+
+def test_rows_are_sorted_by_their_values_without_building_arrays(spark):
+    rows = spark.range(300).selectExpr(
+        "array(NULL, -1.5D, 0D, 2D, double('NaN'))[id % 5] AS a", "hash(id) % 9 AS b", "id % 2 AS y"
+    )
+    ordered = in_fitting_order(rows, ["a", "b"], "y")
+    by_array = rows.repartition(4, "a", "b").sortWithinPartitions(F.array("a", "b", "y"))
+    assert str(ordered.collect()) == str(by_array.collect())
+    assert "array(" not in ordered._jdf.queryExecution().optimizedPlan().order().toString()
