@@ -43,6 +43,12 @@ def collect_specs(specs: DataFrame) -> list[ModelSpec]:
     return collected
 
 
+def model_columns(rows: DataFrame, specs: Iterable[ModelSpec], *keep: str) -> DataFrame:
+    """Cut ``rows`` to the customer, the offer key, the features of ``specs`` and ``keep``."""
+    used = {"customer_id", OFFER_KEY, *keep, *(name for spec in specs for name in spec.features)}
+    return rows.select([name for name in rows.columns if name in used])
+
+
 @dataclass(frozen=True)
 class OfferSlice:
     """The train rows of one offer key."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.ml.model_store import ModelStore
-from offerloom.ml.offer_models import OfferModels, skipped_table
+from offerloom.ml.offer_models import OfferModels, model_columns, skipped_table
 from offerloom.ml.preprocessing import learned_values
 from offerloom.operators import curves
 from offerloom.operators.customers import TEST, TRAIN, in_split
@@ -41,7 +41,8 @@ def _rows_per_key(rows: DataFrame) -> dict[str, int]:
 
 def _train_version(campaign: Campaign, out: OutputFolder, name: str) -> tuple[str, DataFrame]:
     """Save models of the campaign as an unpublished version. Returns it, and the test rows."""
-    rows = materialize(campaign.examples, ["split", OFFER_KEY])
+    rows = model_columns(campaign.examples, campaign.specs, "split", LABEL)
+    rows = materialize(rows, ["split", OFFER_KEY])
     train = rows.where(in_split(TRAIN))
     family = OfferModels.train(train, campaign.specs, campaign.forest)
     out.report(f"skipped_{name}_models", skipped_table(out.spark, family.skipped), JSON)
