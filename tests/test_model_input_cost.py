@@ -2,9 +2,11 @@
 
 import pytest
 
+from offerloom.operators import attribution
 from offerloom.operators.examples import CANDIDATES
-from offerloom.plans import model_refresh
+from offerloom.plans import model_refresh, offer_modelling
 from offerloom.plans.campaign import Campaign
+from tests.support import assert_rows
 
 
 def _first_call(monkeypatch, module, name: str, job, *arguments) -> tuple:
@@ -24,3 +26,14 @@ def test_a_refresh_stores_only_listed_features(spark, messy_data, monkeypatch):
     stored, _ = _first_call(monkeypatch, model_refresh, "materialize", job, spark, messy_data)
     listed = {name for spec in Campaign(spark, messy_data).specs for name in spec.features}
     assert set(stored.columns) & set(CANDIDATES) == listed < set(CANDIDATES)
+
+
+def test_later_receipts_are_labelled_from_later_hours_alone(spark, messy_data, monkeypatch):
+    labels = Campaign(spark, messy_data).labels.collect()
+    hours = sorted({row.offer_received_time for row in labels})
+    cutoff, job = hours[len(hours) // 2], offer_modelling.forward_validation
+    arguments = spark, messy_data, cutoff
+    (given,) = _first_call(monkeypatch, attribution, "label_receipts", job, *arguments)
+    assert given.where(f"time < {cutoff}").isEmpty()
+    later = [row for row in labels if row.offer_received_time >= cutoff]
+    assert_rows(attribution.label_receipts(given), later)
