@@ -37,3 +37,12 @@ def test_later_receipts_are_labelled_from_later_hours_alone(spark, messy_data, m
     assert given.where(f"time < {cutoff}").isEmpty()
     later = [row for row in labels if row.offer_received_time >= cutoff]
     assert_rows(attribution.label_receipts(given), later)
+
+
+def test_views_are_traced_for_informational_offers_alone(spark, messy_data, monkeypatch):
+    campaign, job = Campaign(spark, messy_data), offer_modelling.predict_informational_views
+    given = _first_call(monkeypatch, attribution, "receipt_journeys", job, spark, messy_data)
+    ids = {row.offer_id for row in campaign.offers.where("type_informational = 1").collect()}
+    expected = [row for row in campaign.journeys.collect() if row.offer_id in ids]
+    assert expected
+    assert_rows(attribution.receipt_journeys(*given), expected)
