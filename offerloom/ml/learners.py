@@ -132,19 +132,24 @@ class Learner:
     standardize: bool = False
 
     def fit(self, rows: DataFrame) -> FittedModel:
-        """Fit on a stored table."""
-        return self.fit_in_order(in_fitting_order(rows, self.features, self.label), rows.count())
+        """Fit on a stored table.
 
-    def fit_in_order(self, rows: DataFrame, n_rows: int | None = None) -> FittedModel:
-        """Fit on rows that are :func:`in_fitting_order` already, without moving them.
-
-        They are counted unless ``n_rows`` is given. That decides only when the fit starts.
+        The ordered rows are cached meanwhile, or MLlib would shuffle them anew for each use.
         """
+        columns = dict.fromkeys([*self.features, self.label])
+        ordered = in_fitting_order(rows, self.features, self.label).select(*columns).persist()
+        try:
+            return self.fit_in_order(ordered)
+        finally:
+            ordered.unpersist()
+
+    def fit_in_order(self, rows: DataFrame) -> FittedModel:
+        """Fit on rows that are :func:`in_fitting_order` already, without moving them."""
         scaler = Standardizer(inputCols=self.features).fit(rows) if self.standardize else None
         metadata = _BINARY_LABEL if isinstance(self.estimator, Classifier) else {}
         training = (scaler.transform(rows) if scaler else rows).select(
             array_to_vector(double_array(self.features)).alias("features"),
             F.col(self.label).cast("double").alias("label", metadata=metadata),
         )
-        with _turn_to_fit(rows.sparkSession, rows.count() if n_rows is None else n_rows):
+        with _turn_to_fit(rows.sparkSession, rows.count()):
             return FittedModel(self.estimator.copy().fit(training), self.features, scaler)
