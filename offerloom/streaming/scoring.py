@@ -40,7 +40,9 @@ def live_scores(
     def score(batch: DataFrame, batch_id: int) -> None:
         # Stored first, a small batch can be broadcast, and the features are not shuffled.
         receipts = materialize(with_offer(batch.distinct(), modelled, [OFFER_KEY]))
-        rows = materialize(features.join(broadcast_if_small(receipts), "customer_id"), [OFFER_KEY])
+        rows = features.join(broadcast_if_small(receipts), "customer_id")
+        # Gathered into even files, an offer's receipts would be scored by a single task or a few.
+        rows = materialize(rows, [OFFER_KEY], even=False)
         scores.write(family.score(rows, RECEIPT), batch_id)
 
     return LiveTable(offer_stage(events, RECEIVED).select(RECEIPT), scores, score)
