@@ -46,3 +46,10 @@ def test_views_are_traced_for_informational_offers_alone(spark, messy_data, monk
     expected = [row for row in campaign.journeys.collect() if row.offer_id in ids]
     assert expected
     assert_rows(attribution.receipt_journeys(*given), expected)
+
+
+def test_past_features_are_stored_only_if_listed(spark, messy_data, monkeypatch):
+    job = offer_modelling.point_in_time_validation
+    stored, _ = _first_call(monkeypatch, offer_modelling, "materialize", job, spark, messy_data)
+    listed = {name for spec in Campaign(spark, messy_data).specs for name in spec.features}
+    assert set(stored.columns) & set(CANDIDATES) == listed < set(CANDIDATES)
