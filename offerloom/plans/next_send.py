@@ -83,6 +83,7 @@ def score_next_delivery(
     arrived = events.valid_events(_accepted(lines, feeds.EVENTS, out))
     refreshed = campaign.replacing(
         events=campaign.events.unionByName(arrived),
+        n_events=campaign.n_events + arrived.count(),
         customers=customers.split_customers(members),
         demographics_model=restore_demographics(stages.model_index(trained)["preprocessing"]),
     )
